@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone or on the clock."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +8,45 @@ from pyspark.sql import functions as F
 
 EXCHANGE_ZONE = "Asia/Kolkata"
 
+_SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
-def exchange_day(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
-    """The calendar day on which an instant falls in the exchange's zone."""
+def calendar_day(instant: str, zone: str = EXCHANGE_ZONE) -> Column:
+    """The day on which an instant falls in a zone; by default that of the exchange."""
     wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
     return F.date_from_unix_date(F.floor(wall_clock / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(instant: str) -> Column:
+    """The start of the UTC clock hour that holds an instant."""
+    return F.expr(f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), {_SECONDS_PER_HOUR}))")
+
+
+def week_start(day: str = "date") -> Column:
+    """The Monday of a day's week."""
+    return F.trunc(day, "week")
+
+
+def month_start(day: str = "date") -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")
+
+
+def months_of(days: Collection[date]) -> set[date]:
+    """The first days of the months in which some days fall."""
+    return {day.replace(day=1) for day in days}
+
+
 def local_time(moment: datetime) -> Column:
     """A literal timestamp without a zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """Whether a date is among `days`. Unlike `isin` it doesn't call the JVM once per value."""
+    literals = ", ".join(f"DATE '{value.isoformat()}'" for value in days)
+    return F.expr(f"{day} IN ({literals})" if days else "false")
 
 
 def in_lookback(as_of: Column | date, days_back: int) -> Column:
@@ -28,4 +56,9 @@ def in_lookback(as_of: Column | date, days_back: int) -> Column:
 
 def latest_date(rows: DataFrame) -> Column:
     """The greatest `date` of some rows, as a scalar subquery that filters can push down to a scan."""
-    return rows.agg(F.max("date").alias("latest_date")).scalar()
+    return rows.selectExpr("max(date) AS latest_date").scalar()
+
+
+def distinct_dates(rows: DataFrame, day: Column | str = "date") -> list[date]:
+    """The days that occur in some rows, in order. However many rows there are, that is 366 values a year at most."""
+    return sorted(value for (value,) in rows.select(day).distinct().collect() if value is not None)

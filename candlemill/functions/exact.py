@@ -1,8 +1,9 @@
 """Exact fixed-point arithmetic, rounded half away from zero.
 
 Spark's decimal division keeps a limited number of places and its `stddev` works in doubles, so both can land on the
-wrong side of a tie. Here a price is a whole number of ticks (ten-thousandths) and every rounding is an integer
-division. A stored price is below 10^12 ticks, which keeps all products in this module inside their types.
+wrong side of a tie; decimals of more than 18 digits are also slow. Here a price is a whole number of *ticks*
+(ten-thousandths) and every rounding is an integer division. A stored price is below 10^12 ticks, which keeps the
+products in this module inside a bigint. Arguments are column names or SQL expressions.
 """
 
 from decimal import Decimal
@@ -11,74 +12,97 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from candlemill.schemas import PRICE, RETURN
+from candlemill.schemas import PRICE, RETURN, VOLUME_SUM
 
 TICKS_PER_UNIT = 10_000
 
+# Sums that could exceed a bigint are taken digit by digit: a price in ticks has two digits of 20 bits, a volume two
+# of 32. The templates below give the terms to add up, with {0} standing for the price or the volume.
+_PRICE_BASE = 2**20
+_HIGH_DIGIT = "shiftright({0}, 20)"
+_LOW_DIGIT = f"({{0}} & {_PRICE_BASE - 1})"
+SQUARE_TERMS = (f"{_HIGH_DIGIT} * {_HIGH_DIGIT}", f"2 * {_HIGH_DIGIT} * {_LOW_DIGIT}", f"{_LOW_DIGIT} * {_LOW_DIGIT}")
 
-def to_ticks(value: Column | str) -> Column:
+_VOLUME_BASE = 2**32
+VOLUME_TERMS = ("shiftright({0}, 32)", f"({{0}} & {_VOLUME_BASE - 1})")
+
+
+def _ticks(value: str) -> str:
+    return f"CAST({value} * {TICKS_PER_UNIT} AS bigint)"
+
+
+def _quotient(dividend: str, divisor: str) -> str:
+    half_step = f"if({dividend} < 0, -1, 1) * ({divisor})"
+    return f"(2 * ({dividend}) + {half_step}) div if({divisor} > 0, 2 * ({divisor}), NULL)"
+
+
+def to_ticks(value: str) -> Column:
     """A decimal of up to four places as a whole number of ticks."""
-    value = F.col(value) if isinstance(value, str) else value
-    return (value * TICKS_PER_UNIT).cast("long")
+    return F.expr(_ticks(value))
 
 
-def from_units(units: Column, kind: DecimalType) -> Column:
+def from_units(units: str, kind: DecimalType) -> Column:
     """The decimal of type `kind` that is `units` times its last place."""
-    return (units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-kind.scale))).cast(kind.simpleString())
+    return F.expr(f"CAST(CAST({units} AS decimal(19,0)) * {Decimal(1).scaleb(-kind.scale)} AS {kind.simpleString()})")
 
 
-def divide_rounded(dividend: Column, divisor: Column) -> Column:
-    """The quotient of two whole numbers, rounded to a bigint. The divisor must be positive or null."""
-    half_step = F.when(dividend < 0, -divisor).otherwise(divisor)
-    return F.call_function("div", dividend * 2 + half_step, divisor * 2)
+def whole_quotient(dividend: str, divisor: str) -> Column:
+    """The quotient of two whole numbers, rounded to a bigint; null unless the divisor is positive."""
+    return F.expr(_quotient(dividend, divisor))
 
 
-def divide_rounded_up(dividend: Column, divisor: Column) -> Column:
-    """`divide_rounded` for a dividend that is never negative, which it then evaluates only once."""
-    return F.call_function("div", dividend * 2 + divisor, divisor * 2)
+def decimal_quotient(dividend: str, divisor: str, kind: DecimalType) -> Column:
+    """`whole_quotient`, read as a number of the last place of `kind`."""
+    return from_units(_quotient(dividend, divisor), kind)
 
 
-def percent_change(old_ticks: Column, new_ticks: Column, kind: DecimalType = RETURN) -> Column:
+def percent_change(old_ticks: str, new_ticks: str, kind: DecimalType = RETURN) -> Column:
     """The percent change between two prices in ticks; null unless the old one is positive."""
-    units = divide_rounded((new_ticks - old_ticks) * (100 * 10**kind.scale), old_ticks)
-    return from_units(F.when(old_ticks > 0, units), kind)
+    return decimal_quotient(f"({new_ticks} - {old_ticks}) * {100 * 10**kind.scale}", old_ticks, kind)
 
 
-def price_change(old: Column | str, new: Column | str, kind: DecimalType = RETURN) -> Column:
+def price_change(old: str, new: str, kind: DecimalType = RETURN) -> Column:
     """The percent change between two decimal prices; null unless the old one is positive."""
-    return percent_change(to_ticks(old), to_ticks(new), kind)
+    return percent_change(_ticks(old), _ticks(new), kind)
 
 
-def mean_of_total(total: Column, count: Column) -> Column:
+def mean_of_total(total: str, count: str) -> Column:
     """A sum of returns divided by their number, to four places; null if there are none."""
-    ticks = (total.cast("decimal(32,4)") * TICKS_PER_UNIT).cast("decimal(34,0)")
-    return from_units(F.when(count > 0, divide_rounded(ticks, count)), RETURN)
+    return decimal_quotient(f"CAST(CAST({total} AS decimal(32,4)) * {TICKS_PER_UNIT} AS decimal(34,0))", count, RETURN)
 
 
-def mean_return(returns: Column | str = "daily_return_pct") -> Column:
+def mean_return(returns: str = "daily_return_pct") -> Column:
     """Aggregate: the mean of the non-null returns. Unlike `round(avg(...))` it rounds only once."""
-    return mean_of_total(F.sum(returns), F.count(returns))
+    return mean_of_total(f"sum({returns})", f"count({returns})")
 
 
-def square(ticks: Column) -> Column:
-    """The square of a price in ticks, which can exceed a bigint."""
-    wide = ticks.cast("decimal(16,0)")
-    return wide * wide
+def total_volume() -> Column:
+    """Aggregate: the sum of the non-null volumes, which may exceed a bigint."""
+    return F.expr(f"sum(CAST(volume AS {VOLUME_SUM.simpleString()}))")
 
 
-def scaled_variance(count: Column, total: Column, squares: Column) -> Column:
-    """`count * (count - 1)` times the sample variance, as a whole number, from the sums of ticks and of squares."""
-    return squares * count - square(total)
+def mean_volume(count: str, high: str, low: str) -> Column:
+    """The mean of `count` volumes as a whole number, from the sums of their `VOLUME_TERMS`."""
+    narrow = _quotient(f"{high} * {_VOLUME_BASE} + {low}", count)
+    wide = _quotient(f"CAST({high} AS decimal(19,0)) * {_VOLUME_BASE} + {low}", count)
+    return F.expr(f"if(abs({high}) < {2**61 // _VOLUME_BASE}, {narrow}, {wide})")
 
 
-def sample_stddev(count: Column, spread: Column) -> Column:
-    """The sample standard deviation as a price, given `scaled_variance`; null for a single value.
+def sample_stddev(count: str, total: str, *squares: str) -> Column:
+    """The sample standard deviation of `count` prices, from the sums of their ticks and of their `SQUARE_TERMS`.
 
-    A double finds the root to well within a tick. Only next to a tie do whole numbers have to settle the side.
+    A double finds the root to within a thousandth of a tick. Only next to a tie do decimals have to settle the side.
+    The result is null for a single price.
     """
-    pairs = count * (count - 1)
-    root = F.sqrt(spread.cast("double") / pairs)
-    below = F.floor(root)
-    past_half = root - below - 0.5
-    rounds_up = F.when(F.abs(past_half) > 0.01, past_half > 0).otherwise(spread * 4 >= square(below * 2 + 1) * pairs)
-    return from_units(F.when(count > 1, below + rounds_up.cast("long")), PRICE)
+    high, middle, low = (f"({count} * {sum_} - {term.format(total)})" for sum_, term in zip(squares, SQUARE_TERMS))
+
+    def scaled_variance(kind: str) -> str:
+        return f"((CAST({high} AS {kind}) * {_PRICE_BASE} + {middle}) * {_PRICE_BASE} + {low})"
+
+    scale = f"if({count} > 1, {count} * ({count} - 1), NULL)"
+    root = f"sqrt({scaled_variance('double')} / {scale})"
+    twice_tie = f"CAST(2 * floor({root}) + 1 AS decimal(13,0))"
+    reaches_tie = f"4 * {scaled_variance('decimal(19,0)')} >= {twice_tie} * {twice_tie} * {scale}"
+    past_tie = f"{root} - floor({root}) - 0.5D"
+    goes_up = f"if(abs({past_tie}) < 0.001D, {reaches_tie}, {past_tie} > 0)"
+    return from_units(f"floor({root}) + CAST({goes_up} AS int)", PRICE)

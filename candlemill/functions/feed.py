@@ -1,8 +1,5 @@
 """Conversions from what the vendor sends to what the store holds, and the rules that a bar is held to."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +9,25 @@ from candlemill.schemas import PRICE, PRICES
 TICKER_SUFFIX = ".NS"
 MAX_SYMBOL_LENGTH = 20
 
-# The least price that rounds to 10^8, and the least volume beyond a bigint.
+# The least price that is stored as 10^8, and the least volume beyond a bigint.
 _PRICE_LIMIT = 99_999_999.99995
 _VOLUME_LIMIT = 2.0**63
 
 
-def symbol_of(ticker: Column | str = "ticker") -> Column:
+def _price_fits(name: str) -> str:
+    return f"abs({name}) < {_PRICE_LIMIT!r}D"
+
+
+def _volume_fits(name: str) -> str:
+    return f"{name} >= -{_VOLUME_LIMIT!r}D AND {name} < {_VOLUME_LIMIT!r}D"
+
+
+def _overflows(prefix: str) -> str:
+    fits = [*(_price_fits(prefix + name) for name in PRICES), _volume_fits(f"{prefix}volume")]
+    return f"NOT coalesce({' AND '.join(fits)}, true)"
+
+
+def symbol_of(ticker: str = "ticker") -> Column:
     """The ticker without any literal exchange suffix. Case and white space stay."""
     return F.replace(ticker, F.lit(TICKER_SUFFIX))
 
@@ -29,12 +39,7 @@ def nan_to_null(name: str) -> Column:
 
 def price_fits(name: str) -> Column:
     """Whether a raw price fits the stored type once rounded; null for a null price."""
-    return F.expr(f"abs({name}) < {_PRICE_LIMIT!r}D")
-
-
-def volume_fits() -> Column:
-    """Whether the raw volume fits a bigint; null for a null volume."""
-    return F.expr(f"volume >= -{_VOLUME_LIMIT!r}D AND volume < {_VOLUME_LIMIT!r}D")
+    return F.expr(_price_fits(name))
 
 
 def stored_price(name: str) -> Column:
@@ -45,18 +50,22 @@ def stored_price(name: str) -> Column:
     """
     below = f"floor(abs({name}) * {TICKS_PER_UNIT})"
     size = f"{below} + if(abs({name}) >= ({below} + 0.5D) / {TICKS_PER_UNIT}, 1, 0)"
-    return from_units(F.when(price_fits(name), F.expr(f"if({name} < 0, -1, 1) * ({size})")), PRICE)
+    return from_units(f"if({_price_fits(name)}, if({name} < 0, -1, 1) * ({size}), NULL)", PRICE)
 
 
 def stored_volume() -> Column:
     """The raw volume truncated toward zero; null if it doesn't fit."""
-    return F.when(volume_fits(), F.expr("try_cast(volume AS bigint)"))
+    return F.expr(f"CAST(if({_volume_fits('volume')}, volume, NULL) AS bigint)")
 
 
 def has_overflow() -> Column:
     """Whether any of the five raw numbers is too large to store. NaN must have become null."""
-    too_large = [~fits for fits in (*map(price_fits, PRICES), volume_fits())]
-    return F.coalesce(reduce(or_, too_large), F.lit(False))
+    return F.expr(_overflows(""))
+
+
+def any_overflow(bars: str) -> Column:
+    """`has_overflow` for any element of an array of raw bars."""
+    return F.expr(f"exists({bars}, bar -> {_overflows('bar.')})")
 
 
 def has_long_symbol() -> Column:

@@ -7,6 +7,8 @@ a window partitioned by symbol is therefore small and can't be skewed. All of th
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_BY_STOCK = "PARTITION BY symbol ORDER BY date"
+
 
 def by_stock() -> WindowSpec:
     """A stock's bars, oldest first."""
@@ -18,48 +20,46 @@ def newest_first() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy(F.desc("date"))
 
 
-def so_far(window: WindowSpec | None = None) -> WindowSpec:
-    """The rows of an ordered window up to and including the current one; by default those of the stock."""
-    return (window or by_stock()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window that precede the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def before(window: WindowSpec | None = None) -> WindowSpec:
-    """The rows of an ordered window that precede the current one; by default those of the stock."""
-    return (window or by_stock()).rowsBetween(Window.unboundedPreceding, -1)
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window. Keeping the order lets Spark evaluate it in the same pass as other frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def previous(value: Column | str, bars: int = 1) -> Column:
+def previous(value: str, bars: int = 1) -> Column:
     """The value `bars` bars earlier."""
-    return F.lag(value, bars).over(by_stock())
+    return F.expr(f"lag({value}, {bars}) OVER ({_BY_STOCK})")
 
 
-def following(value: Column | str, bars: int = 1) -> Column:
+def following(value: str, bars: int = 1) -> Column:
     """The value `bars` bars later."""
-    return F.lead(value, bars).over(by_stock())
+    return F.expr(f"lead({value}, {bars}) OVER ({_BY_STOCK})")
 
 
 def bar_number() -> Column:
     """The bar's position in its stock's history, from 1."""
-    return F.row_number().over(by_stock())
+    return F.expr(f"row_number() OVER ({_BY_STOCK})")
 
 
-def trailing_count(bars: int) -> Column:
-    """How many bars a frame of `bars` holds: fewer at the start of a history."""
-    return F.least(bar_number(), F.lit(bars))
+def running(aggregate: str) -> Column:
+    """An aggregate over the stock's bars up to and including the current one."""
+    return F.expr(f"{aggregate} OVER ({_BY_STOCK} ROWS UNBOUNDED PRECEDING)")
 
 
-def trailing_sum(value: Column, bars: int) -> Column:
-    """The sum of a non-null whole number over the last `bars` bars.
+def trailing_sum(column: str, bars: int, term: str = "{0}") -> Column:
+    """The sum of a whole-number column over the last `bars` bars, or of `term` with the column in place of {0}.
 
     Spark adds up a sliding frame anew for every row. Adding what enters and taking away what leaves costs the same
-    for any length, and is exact for whole numbers.
+    for any length, and is exact for whole numbers. Nulls add nothing.
     """
-    window = by_stock()
-    return F.sum(value - F.lag(value, bars, 0).over(window)).over(so_far(window))
-
-
-def run_number(value: Column | str, window: WindowSpec | None = None) -> Column:
-    """Number the runs of consecutive rows with an equal value; null equals null."""
-    window = window or by_stock()
-    starts_run = ~F.equal_null(value, F.lag(value).over(window))
-    return F.count_if(starts_run).over(so_far(window))
+    leaving = f"lag({column}, {bars}) OVER ({_BY_STOCK})"
+    return running(f"sum(coalesce({term.format(column)}, 0) - coalesce({term.format(leaving)}, 0))")

@@ -2,17 +2,15 @@
 
 The recursion `y[t] = decay * y[t - 1] + x[t]` unrolls to `decay^t * sum(x[i] / decay^i)`, a running sum. Its weights
 would overflow a double on a long history, so they start again every block of bars, and each block adds what is left
-of the block before. A block is long enough for anything older to lie far below a double's precision.
+of the last earlier block in which anything happened. A block is long enough for all that is older to lie far below a
+double's precision.
 """
 
 import math
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.rolling import before, so_far
-
 _USUAL_BLOCK = 2048
 
 # Across one block, weights shrink by at least the first and at most the second number of decimal digits.
@@ -26,25 +24,26 @@ def block_length(decay: float) -> int:
     return min(max(_USUAL_BLOCK, math.ceil(_LEAST_DIGITS / digits_per_bar)), int(_MOST_DIGITS / digits_per_bar))
 
 
-def with_decayed_sums(rows: DataFrame, position: str, series: Mapping[str, tuple[Column, float]]) -> DataFrame:
-    """For each `name: (x, decay)` add the column `y[t] = decay * y[t - 1] + x[t]`, stock by stock.
+def with_decayed_sums(rows: DataFrame, **series: tuple[str, float]) -> DataFrame:
+    """For each `name=(x, decay)` add the column `y[t] = decay * y[t - 1] + x[t]`, stock by stock.
 
-    `position` must number each stock's rows consecutively from 1, and `decay` must lie strictly between 0 and 1.
+    `bar_no` must number each stock's rows consecutively from 1, and `decay` must lie strictly between 0 and 1.
     """
-    blocks, partial_sums, sums = {}, {}, {}
+    blocks, weights, block_sums, sums = {}, {}, {}, {}
     for name, (value, decay) in series.items():
         if not 0 < decay < 1:
             raise ValueError(f"the decay of {name} must lie between 0 and 1, not {decay}")
         length = block_length(decay)
-        block = f"block_of_{length}"
-        blocks[block] = F.expr(f"({position} - 1) div {length}")
-        step = F.expr(f"({position} - 1) % {length}")
-        weight = F.pow(F.lit(decay), step)
-
-        in_block = so_far(Window.partitionBy("symbol", block).orderBy(position))
-        partial_sums[name] = weight * F.sum(value / weight).over(in_block)
-
-        earlier = before(Window.partitionBy("symbol").orderBy(block, position))
-        carried = F.last(F.when(step == length - 1, F.col(name)), ignorenulls=True).over(earlier)
-        sums[name] = F.col(name) + F.coalesce(carried * weight * decay, F.lit(0.0))
-    return rows.withColumns(blocks).withColumns(partial_sums).withColumns(sums).drop(*blocks)
+        block, weight, rate = f"block_of_{length}", f"{name}_weight", f"{math.log(decay)!r}D"
+        if block not in rows.columns:
+            blocks[block] = F.expr(f"(bar_no - 1) div {length}")
+        weights[weight] = F.expr(f"exp({rate} * (bar_no - {block} * {length}))")
+
+        in_block = f"PARTITION BY symbol, {block} ORDER BY bar_no ROWS UNBOUNDED PRECEDING"
+        block_sums[name] = F.expr(f"{weight} * sum(({value}) / {weight}) OVER ({in_block})")
+
+        earlier = f"PARTITION BY symbol ORDER BY {block}, bar_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        ends_block = f"bar_no = ({block} + 1) * {length} AND {name} != 0"
+        carried, since = (f"last(if({ends_block}, {kept}, NULL), true) OVER ({earlier})" for kept in (name, "bar_no"))
+        sums[name] = F.expr(f"{name} + coalesce({carried} * exp({rate} * (bar_no - {since})), 0)")
+    return rows.withColumns(blocks).withColumns(weights).withColumns(block_sums).withColumns(sums).drop(*weights)

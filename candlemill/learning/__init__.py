@@ -1 +1 @@
-"""Models learned from the stored bars."""
+"""Models that are learned from the bars, with MLlib or with plain aggregates."""

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. None of them changes a warehouse table."""
+"""DataFrame transformations. They write to no warehouse table and can be chained with `DataFrame.transform`."""

@@ -1,24 +1,21 @@
-"""Per-stock returns, rolling statistics and technical indicators.
-
-Frames count bars, not days: a return spans holidays and dropped rows. There is no warm-up, so a short frame uses the
-bars it has. Each layer works on the rounded values of the one before. The input must hold one row per (date, symbol).
-"""
+"""Technical indicators and signals. Each works on the rounded values of the daily metrics layer."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions import exact
-from candlemill.functions.exact import TICKS_PER_UNIT, from_units, to_ticks
-from candlemill.functions.rolling import bar_number, newest_first, previous, so_far, trailing_count, trailing_sum
+from candlemill.functions.rolling import bar_number, previous, running, trailing_sum
 from candlemill.functions.smoothing import with_decayed_sums
+from candlemill.operators.metrics import SLOW_BARS, daily_metrics, daily_return, previous_close
 
-FAST_BARS = 20
-SLOW_BARS = 50
 RSI_BARS = 14
-BAND_WIDTH = 2
 RSI_UPPER = 70
 RSI_LOWER = 30
+BAND_WIDTH = 2
+
+# A row of the indicator mart depends on its own bar and on this many before it.
+MART_REACH = SLOW_BARS - 1
 
 OVERBOUGHT = "Overbought"
 OVERSOLD = "Oversold"
@@ -26,121 +23,28 @@ BULLISH = "Bullish"
 BEARISH = "Bearish"
 NEUTRAL = "Neutral"
 
-# A larger daily move, in percent, is taken for a split or a data error by the statistical studies.
-ORDINARY_RETURN = 20
-
-# No loss exceeds 100 percent, so gains of this many ticks already round to an RSI of 100.
+# No loss exceeds 100 percent, so gains of this many ticks already give an RSI of 100.00.
 _SATURATING_GAINS = 10**14
 
 
-def with_close_ticks(bars: DataFrame) -> DataFrame:
-    """Add `close_ticks`, which the rolling expressions of this module read."""
-    return bars.withColumn("close_ticks", to_ticks("close"))
-
-
-def mean_close_cents(bars: int) -> Column:
-    """The mean of the last `bars` values of `close_ticks`, rounded to hundredths of the currency."""
-    return exact.divide_rounded_up(trailing_sum(F.col("close_ticks"), bars), trailing_count(bars) * 100)
-
-
-def _mean_close(bars: int) -> Column:
-    return from_units(mean_close_cents(bars), schemas.MEAN_PRICE)
-
-
-def _mean_volume(bars: int) -> Column:
-    total = trailing_sum(F.expr("CAST(coalesce(volume, 0) AS decimal(19,0))"), bars)
-    known = trailing_sum(F.expr("CAST(volume IS NOT NULL AS int)"), bars)
-    return F.round(F.try_divide(total, known)).cast("long")
-
-
-def _spread_sums(bars: int) -> dict[str, Column]:
-    ticks = F.col("close_ticks")
-    count = trailing_count(bars)
-    spread = exact.scaled_variance(count, trailing_sum(ticks, bars), trailing_sum(exact.square(ticks), bars))
-    return {"frame_bars": count, "spread": spread}
-
-
-def _stddev() -> Column:
-    return exact.sample_stddev(F.col("frame_bars"), F.col("spread"))
-
-
-def _return() -> Column:
-    return exact.percent_change(F.col("prev_ticks"), F.col("close_ticks"))
-
-
-def last_bars(bars: DataFrame, count: int) -> DataFrame:
-    """Each stock's newest `count` bars. Spark drops the others before it shuffles."""
-    return bars.withColumn("age", F.row_number().over(newest_first())).where(f"age <= {count}").drop("age")
-
-
-def previous_close(bars: DataFrame) -> DataFrame:
-    """Add `prev_close`, null on a stock's first bar."""
-    return bars.withColumn("prev_close", previous("close"))
-
-
-def daily_return(bars: DataFrame) -> DataFrame:
-    """Add `daily_return_pct`, the percent change in close from the previous bar."""
-    paired = with_close_ticks(bars).withColumn("prev_ticks", previous("close_ticks"))
-    return paired.withColumn("daily_return_pct", _return()).drop("close_ticks", "prev_ticks")
-
-
-def ordinary_returns(returns: DataFrame, limit: int = ORDINARY_RETURN) -> DataFrame:
-    """Keep the rows whose `daily_return_pct` lies within `limit` percent either way."""
-    return returns.where(f"abs(daily_return_pct) <= {limit}")
-
-
-def moving_averages(bars: DataFrame, *lengths: int) -> DataFrame:
-    """Add `ma_<n>`, the mean close to two places, for each length; by default `ma_20` and `ma_50`."""
-    averages = {f"ma_{length}": _mean_close(length) for length in lengths or (FAST_BARS, SLOW_BARS)}
-    return with_close_ticks(bars).withColumns(averages).drop("close_ticks")
-
-
-def volume_average(bars: DataFrame, length: int = FAST_BARS) -> DataFrame:
-    """Add `vol_ma_<n>`, the mean of the non-null volumes to a whole number."""
-    return bars.withColumn(f"vol_ma_{length}", _mean_volume(length))
-
-
-def rolling_stddev(bars: DataFrame, length: int = FAST_BARS) -> DataFrame:
-    """Add `stddev_<n>`, the sample standard deviation of the close to four places."""
-    sums = with_close_ticks(bars).withColumns(_spread_sums(length))
-    return sums.select(*bars.columns, _stddev().alias(f"stddev_{length}"))
-
-
-def daily_metrics(staged: DataFrame) -> DataFrame:
-    """The daily metrics layer: each bar with its return, both mean closes, mean volume and standard deviation."""
-    rolling = {
-        "prev_ticks": previous("close_ticks"),
-        "ma_20": _mean_close(FAST_BARS),
-        "ma_50": _mean_close(SLOW_BARS),
-        "vol_ma_20": _mean_volume(FAST_BARS),
-        **_spread_sums(FAST_BARS),
-    }
-    derived = {"daily_return_pct": _return(), "stddev_20": _stddev()}
-    return with_close_ticks(staged).withColumns(rolling).withColumns(derived).select(*schemas.DAILY_METRICS.names)
-
-
 def gain_loss(returns: DataFrame) -> DataFrame:
     """Add `gain` and `loss`: the size of the return on its own side, else 0. A null return is neither."""
-    return returns.withColumns(
-        {
-            "gain": F.expr("greatest(daily_return_pct, 0)").cast(schemas.RETURN),
-            "loss": F.expr("greatest(-daily_return_pct, 0)").cast(schemas.RETURN),
-        }
-    )
+    sides = {"gain": "daily_return_pct", "loss": "-daily_return_pct"}
+    return returns.withColumns({name: F.expr(f"greatest({move}, 0)") for name, move in sides.items()})
 
 
 def _with_move_sums(returns: DataFrame, length: int) -> DataFrame:
     """Add `gains` and `losses`, the sums of the frame's rises and falls in ticks."""
     sums = {
-        "gains": trailing_sum(F.expr("greatest(return_ticks, 0)"), length),
-        "losses": trailing_sum(F.expr("greatest(-return_ticks, 0)"), length),
+        "gains": trailing_sum("move", length, "greatest({0}, 0)"),
+        "losses": trailing_sum("move", length, "greatest(-{0}, 0)"),
     }
-    return returns.withColumn("return_ticks", to_ticks("daily_return_pct")).withColumns(sums).drop("return_ticks")
+    return returns.withColumn("move", exact.to_ticks("daily_return_pct")).withColumns(sums).drop("move")
 
 
 def average_gain_loss(returns: DataFrame, length: int = RSI_BARS) -> DataFrame:
     """Add `avg_gain_<n>` and `avg_loss_<n>`, the unrounded plain means behind the RSI."""
-    divisor = trailing_count(length) * TICKS_PER_UNIT
+    divisor = F.least(bar_number(), F.lit(length)) * exact.TICKS_PER_UNIT
     means = {f"avg_gain_{length}": F.col("gains") / divisor, f"avg_loss_{length}": F.col("losses") / divisor}
     return _with_move_sums(returns, length).withColumns(means).drop("gains", "losses")
 
@@ -152,33 +56,37 @@ def rsi(returns: DataFrame, length: int = RSI_BARS, upper: int = RSI_UPPER, lowe
     scores 100 even if it is flat. The signal compares the unrounded value with strict bounds, so a row can show
     70.00 and be overbought.
     """
-    gains = F.expr(f"if(losses = 0, 1, least(gains, {_SATURATING_GAINS}))")
-    moves = gains + F.col("losses")
-    percent = gains * 100
-    columns = {
-        f"rsi_{length}": from_units(exact.divide_rounded_up(percent * 100, moves), schemas.RSI),
-        "rsi_signal": F.when(percent > moves * upper, OVERBOUGHT)
-        .when(percent < moves * lower, OVERSOLD)
-        .otherwise(NEUTRAL),
-    }
+    gains = f"if(losses = 0, 1, least(gains, {_SATURATING_GAINS}))"
+    moves = f"({gains} + losses)"
+    signal = f"""
+        CASE
+            WHEN 100 * {gains} > {upper} * {moves} THEN '{OVERBOUGHT}'
+            WHEN 100 * {gains} < {lower} * {moves} THEN '{OVERSOLD}'
+            ELSE '{NEUTRAL}'
+        END"""
+    hundredths = f"100 * 100 * {gains}"
+    columns = {f"rsi_{length}": exact.decimal_quotient(hundredths, moves, schemas.RSI), "rsi_signal": F.expr(signal)}
     return _with_move_sums(returns, length).withColumns(columns).drop("gains", "losses")
 
 
 def bollinger_bands(metrics: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """Add `bb_upper` and `bb_lower`, `width` standard deviations around the 20-bar average."""
-    return metrics.withColumns(
-        {
-            "bb_upper": F.expr(f"round(ma_20 + {width} * stddev_20, 2)").cast(schemas.MEAN_PRICE),
-            "bb_lower": F.expr(f"round(ma_20 - {width} * stddev_20, 2)").cast(schemas.MEAN_PRICE),
-        }
-    )
+
+    def band(side: str) -> Column:
+        return F.expr(f"CAST(ma_20 {side} {width} * stddev_20 AS {schemas.MEAN_PRICE.simpleString()})")
+
+    return metrics.withColumns({"bb_upper": band("+"), "bb_lower": band("-")})
 
 
 def trend_signal(metrics: DataFrame) -> DataFrame:
     """Add `trend_signal`: whether the close and both rounded averages are stacked upward, downward or neither."""
-    rising = F.expr("close > ma_20 AND ma_20 > ma_50")
-    falling = F.expr("close < ma_20 AND ma_20 < ma_50")
-    return metrics.withColumn("trend_signal", F.when(rising, BULLISH).when(falling, BEARISH).otherwise(NEUTRAL))
+    signal = f"""
+        CASE
+            WHEN close > ma_20 AND ma_20 > ma_50 THEN '{BULLISH}'
+            WHEN close < ma_20 AND ma_20 < ma_50 THEN '{BEARISH}'
+            ELSE '{NEUTRAL}'
+        END"""
+    return metrics.withColumn("trend_signal", F.expr(signal))
 
 
 def pct_from_ma50(metrics: DataFrame) -> DataFrame:
@@ -186,16 +94,25 @@ def pct_from_ma50(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("pct_from_ma50", exact.price_change("ma_50", "close", schemas.DISTANCE))
 
 
+def with_indicators(metrics: DataFrame) -> DataFrame:
+    """Add the RSI, the bands, both signals and the distance from the 50-bar average to rows of daily metrics."""
+    return metrics.transform(rsi).transform(bollinger_bands).transform(trend_signal).transform(pct_from_ma50)
+
+
 def technical_indicators(metrics: DataFrame) -> DataFrame:
     """The rows of the indicator mart, from the daily metrics layer."""
-    indicators = metrics.transform(rsi).transform(bollinger_bands).transform(trend_signal).transform(pct_from_ma50)
-    return indicators.select(*schemas.INDICATOR_MART.names)
+    return with_indicators(metrics).selectExpr(*schemas.INDICATOR_MART.names)
+
+
+def indicators_of(bars: DataFrame) -> DataFrame:
+    """The rows of the indicator mart, from staged bars."""
+    return technical_indicators(daily_metrics(bars))
 
 
 def rsi_components(bars: DataFrame) -> DataFrame:
     """The values behind each RSI that the mart leaves out."""
     parts = bars.transform(previous_close).transform(daily_return).transform(average_gain_loss).transform(gain_loss)
-    return parts.select(
+    return parts.selectExpr(
         "date", "symbol", "prev_close", "daily_return_pct", "gain", "loss", "avg_gain_14", "avg_loss_14"
     )
 
@@ -203,18 +120,15 @@ def rsi_components(bars: DataFrame) -> DataFrame:
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Each bar's MACD line, signal line and histogram. Every exponential average starts at its first value."""
 
-    def average_of(value: str, periods: int) -> tuple[Column, float]:
-        share = 2 / (periods + 1)
-        return F.col(value) * share, 1 - share
+    def average_of(value: str, periods: int) -> tuple[str, float]:
+        return f"{value} * 2 / {periods + 1}", 1 - 2 / (periods + 1)
 
     # Measured from the first close, every average starts at 0 and their difference is unchanged.
-    moved = (F.col("close") - F.first("close").over(so_far())).cast("double")
+    moved = (F.col("close") - running("first(close)")).cast("double")
     series = bars.select("date", "symbol", bar_number().alias("bar_no"), moved.alias("moved"))
-    averages = {"fast": average_of("moved", fast), "slow": average_of("moved", slow)}
-    lines = with_decayed_sums(series, "bar_no", averages).selectExpr(
-        "date", "symbol", "bar_no", "fast - slow AS macd_line"
-    )
-    return with_decayed_sums(lines, "bar_no", {"signal_line": average_of("macd_line", signal)}).selectExpr(
+    averages = with_decayed_sums(series, fast=average_of("moved", fast), slow=average_of("moved", slow))
+    lines = averages.withColumn("macd_line", F.expr("fast - slow"))
+    return with_decayed_sums(lines, signal_line=average_of("macd_line", signal)).selectExpr(
         "date", "symbol", "macd_line", "signal_line", "macd_line - signal_line AS histogram"
     )
 
@@ -226,12 +140,11 @@ def smoothed_rsi(bars: DataFrame, length: int = RSI_BARS) -> DataFrame:
 
     # The first changes are scaled up by the decay they will undergo, so that they arrive as a plain mean.
     decay = (length - 1) / length
-    share = F.pow(F.lit(decay), F.expr(f"least(bar_no - {length + 1}, 0)")) / length
-    sums = {
-        "gains": (F.expr("greatest(change, 0)") * share, decay),
-        "losses": (F.expr("greatest(0 - change, 0)") * share, decay),
-    }
-    return with_decayed_sums(series, "bar_no", sums).selectExpr(
+    share = f"pow({decay!r}D, least(bar_no - {length + 1}, 0)) / {length}"
+    smoothed = with_decayed_sums(
+        series, gains=(f"greatest(change, 0) * {share}", decay), losses=(f"greatest(0 - change, 0) * {share}", decay)
+    )
+    return smoothed.selectExpr(
         "date",
         "symbol",
         f"if(bar_no > {length}, gains, NULL) AS avg_gain",

@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+from candlemill.session import shuffle_partitions
+from candlemill.storage.scratch import materialize
+
+# Spark's search for frequent items keeps at most this many counters.
+_MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,22 +18,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A test that holds for every key with more than one task's share of `rows`, and perhaps for a few others.
+
+    Finding them takes one pass over the key columns and as many counters as there are tasks.
+    """
+    fingerprint = f"xxhash64({', '.join(key)})"
+    share = 1 / min(shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    [(frequent,)] = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], share).collect()
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `lookup` so that no key of the facts, however frequent, ends up in one task.
 
-    A lookup that passes the size check is broadcast. A larger one is repeated once per salt, and the rows of each
-    key are spread over the salts by a hash of the columns `spread_by`. Null keys match each other. `how` is one of
-    `inner`, `left`, `left_semi` and `left_anti`.
+    A lookup that passes the size check is broadcast. One that merely looks large, as an aggregate of a large table
+    does, is first written down to learn its size. Beyond that the join is a shuffle in which hot keys are salted.
+    Null keys match each other. `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
     """
-    keys = list(on)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        keys.append("salt")
-    renamed = {key: f"lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop("salt", *renamed.values())
+    is_small = fits_broadcast(lookup)
+    if not is_small:
+        lookup = materialize(lookup, "lookup")
+        is_small = fits_broadcast(lookup)
+    if is_small:
+        return _join_on(facts, F.broadcast(lookup), on, how)
+
+    # The salt is the number of the task that holds a row, so even exact copies spread, and a retry salts alike.
+    salts = F.when(has_hot_key(facts, on), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    salted_facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
+    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join_on(salted_facts, salted_lookup, [*on, "salt"], how).drop("salt")
+
+
+def _join_on(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    renamed = {name: f"lookup_{name}" for name in on}
+    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table with at most one row per calendar day. That is 366 rows a year, so it is always broadcast."""
+    return facts.join(F.broadcast(days), on, how)

@@ -1,38 +1,36 @@
-"""Reducing a batch to one bar per (date, symbol).
+"""Reducing a batch to one bar per (date, symbol), and matching it with the stored bars.
 
-These are aggregates rather than windows: every task first reduces its own rows, so a bar that was quoted a billion
-times reaches the shuffle once per task.
+The reductions are aggregates rather than windows: every task first reduces its own rows, so a bar that was quoted a
+billion times reaches the shuffle once per task.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.schemas import BAR_KEY, NUMBERS
 
 
-def _one_per_key(batch: DataFrame, order_by: Sequence[str], pick: Callable, also: Sequence[Column]) -> DataFrame:
+def _one_per_key(batch: DataFrame, pick: str, order_by: list[str], also: tuple[Column, ...]) -> DataFrame:
     columns = [*order_by, *(name for name in NUMBERS if name in batch.columns and name not in order_by)]
-    by_key = batch.groupBy(*BAR_KEY)
+    by_key = batch.groupBy("symbol", "date")
     if len(order_by) == 1:
         # Fixed-width buffers keep this a hash aggregate; a struct needs a sort.
-        return by_key.agg(*(pick(name, order_by[0]).alias(name) for name in columns), *also)
-    picked = by_key.agg(pick(F.struct(*columns), F.struct(*order_by)).alias("picked"), *also)
-    return picked.select("*", "picked.*").drop("picked")
+        return by_key.agg(*(F.expr(f"{pick}({name}, {order_by[0]}) AS {name}") for name in columns), *also)
+    picked = F.expr(f"{pick}(struct({', '.join(columns)}), struct({', '.join(order_by)})) AS picked")
+    return by_key.agg(picked, *also).select("*", "picked.*").drop("picked")
 
 
-def first_bar_per_key(batch: DataFrame, order_by: Sequence[str], *also: Column) -> DataFrame:
+def first_bar_per_key(batch: DataFrame, order_by: list[str], *also: Column) -> DataFrame:
     """The numbers of the row that comes first by `order_by`, plus any further aggregates of the key's rows.
 
     The order columns must not be null, and rows that are equal in them must be copies.
     """
-    return _one_per_key(batch, order_by, F.min_by, also)
+    return _one_per_key(batch, "min_by", order_by, also)
 
 
-def last_bar_per_key(batch: DataFrame, order_by: Sequence[str], *also: Column) -> DataFrame:
+def last_bar_per_key(batch: DataFrame, order_by: list[str], *also: Column) -> DataFrame:
     """Like `first_bar_per_key`, but the last row stands, as when corrections replace what they correct."""
-    return _one_per_key(batch, order_by, F.max_by, also)
+    return _one_per_key(batch, "max_by", order_by, also)
 
 
 def new_bars(batch: DataFrame, stored: DataFrame) -> DataFrame:

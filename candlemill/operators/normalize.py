@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import feed
-from candlemill.functions.dates import EXCHANGE_ZONE, exchange_day, in_lookback
+from candlemill.functions.dates import EXCHANGE_ZONE, calendar_day, in_lookback
 from candlemill.operators.joins import join_lookup
 from candlemill.operators.staging import filter_valid_bars
 from candlemill.schemas import BAR_COLUMNS, NUMBERS, PRICES
@@ -19,21 +19,15 @@ BACKFILL_DAYS = 365
 DAILY_LOOKBACK = 2
 
 
-def _join_universe(quotes: DataFrame, tickers: DataFrame, how: str) -> DataFrame:
-    # A ticker that is polled all day can hold a large share of the feed.
-    spread_by = [name for name in ("date", "file_id") if name in quotes.columns]
-    return join_lookup(quotes, tickers, ["ticker"], how, spread_by=spread_by or quotes.columns)
-
-
 def restrict_to_universe(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep the rows whose `ticker` is listed, exactly as spelled."""
-    return _join_universe(quotes, universe.select("ticker"), "left_semi")
+    return join_lookup(quotes, universe.select("ticker"), ["ticker"], "left_semi")
 
 
 def flag_listed(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """Add `is_listed`. A ticker that is listed twice doesn't multiply rows."""
     tickers = universe.select("ticker").distinct().withColumn("is_listed", F.lit(True))
-    return _join_universe(quotes, tickers, "left").fillna(False, "is_listed")
+    return join_lookup(quotes, tickers, ["ticker"], "left").withColumn("is_listed", F.isnotnull("is_listed"))
 
 
 def filter_lookback(bars: DataFrame, as_of: Column | date, days_back: int, keep_undated: bool = False) -> DataFrame:
@@ -49,7 +43,9 @@ def drop_incomplete(bars: DataFrame) -> DataFrame:
 
 def unpivot_quotes(downloads: DataFrame) -> DataFrame:
     """One row per entry of each download line's `bars` list, dated by the line's calendar day."""
-    return downloads.selectExpr("download_id", "CAST(date AS date) AS date", "inline(bars)")
+    return downloads.selectExpr("download_id", "CAST(date AS date) AS date", "bars").selectExpr(
+        "download_id", "date", "inline(bars)"
+    )
 
 
 def nest_ticker_columns(wide: DataFrame, download_id: int, date_column: str = "Date") -> DataFrame:
@@ -71,13 +67,13 @@ def download_bars(downloads: DataFrame, universe: DataFrame, as_of: date, days_b
     """The raw bars of bulk downloads: listed tickers, complete bars, inside the lookback or undated."""
     recent = filter_lookback(unpivot_quotes(downloads), as_of, days_back, keep_undated=True)
     listed = restrict_to_universe(drop_incomplete(recent), universe)
-    return listed.withColumn("symbol", feed.symbol_of()).select("download_id", *BAR_COLUMNS)
+    return listed.withColumn("symbol", feed.symbol_of()).selectExpr("download_id", *BAR_COLUMNS)
 
 
 def normalize_quotes(quotes: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """Turn per-ticker quotes into raw bars dated in the exchange's zone. Their other columns stay."""
     numbers = {name: feed.nan_to_null(name) for name in NUMBERS}
-    return quotes.withColumns({"date": exchange_day("date", zone), "symbol": feed.symbol_of(), **numbers})
+    return quotes.withColumns({"date": calendar_day("date", zone), "symbol": feed.symbol_of(), **numbers})
 
 
 def coerce_bars(bars: DataFrame) -> DataFrame:
@@ -86,33 +82,33 @@ def coerce_bars(bars: DataFrame) -> DataFrame:
 
 
 def listed_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The quotes of listed tickers as raw bars."""
-    return restrict_to_universe(normalize_quotes(quotes), universe)
+    """The quotes of listed tickers as raw bars. Repeated rows stay repeated."""
+    return normalize_quotes(restrict_to_universe(quotes, universe))
 
 
 def storable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The quotes of listed tickers that the store could hold, as raw bars. Repeated rows stay repeated."""
-    return listed_quotes(quotes, universe).where(feed.storage_fault().isNull())
+    """The quotes of listed tickers that the store could hold, as raw bars."""
+    return listed_quotes(quotes, universe).where(F.isnull(feed.storage_fault()))
 
 
 def valid_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """The storable quotes that staging would keep, in the stored types."""
-    return filter_valid_bars(coerce_bars(storable_quotes(quotes, universe))).select("quote_id", *BAR_COLUMNS)
+    return filter_valid_bars(coerce_bars(storable_quotes(quotes, universe))).selectExpr("quote_id", *BAR_COLUMNS)
 
 
 def classify_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """Each distinct quote in the stored types, with `status` saying whether it can be stored or why not."""
-    distinct = quotes.select("quote_id", "ticker", "date", *NUMBERS).distinct()
-    status = F.when(~F.col("is_listed"), "unlisted").otherwise(F.coalesce(feed.storage_fault(), F.lit("ok")))
-    classified = flag_listed(normalize_quotes(distinct), universe).withColumn("status", status)
-    return coerce_bars(classified).select("quote_id", *BAR_COLUMNS, "status")
+    distinct = flag_listed(quotes.selectExpr("quote_id", "ticker", "date", *NUMBERS), universe).distinct()
+    status = F.when(F.col("is_listed"), F.coalesce(feed.storage_fault(), F.lit("ok"))).otherwise("unlisted")
+    classified = normalize_quotes(distinct).withColumn("status", status)
+    return coerce_bars(classified).selectExpr("quote_id", *BAR_COLUMNS, "status")
 
 
 def label_source(bars: DataFrame, source: str, id_column: str) -> DataFrame:
     """Raw bars with the name of their feed and their id in it."""
-    return bars.select(F.lit(source).alias("source"), F.col(id_column).alias("source_id"), *BAR_COLUMNS)
+    return bars.withColumn("source", F.lit(source)).selectExpr("source", f"{id_column} AS source_id", *BAR_COLUMNS)
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of several batches with the same columns. Duplicates stay."""
-    return reduce(DataFrame.unionByName, batches)
+    return reduce(lambda rows, more: rows.unionByName(more), batches)

@@ -1,16 +1,17 @@
 """The quality gate, the store's constraints and the counts that are checked after a load.
 
-A *batch* is the raw bars that share the values of the columns `by`; with no such columns, all rows are one batch.
+Functions that judge *batches* take their ids in `batches`, once each, which is how a batch without bars gets
+reported. Without `batches`, all bars are one batch.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import feed
-from candlemill.schemas import BAR_KEY, NUMBERS
+from candlemill.schemas import BAR_KEY
 
 GATE_RULES = ("not_empty", "positive_prices", "high_low", "critical_nulls")
 BATCH_CONSTRAINTS = ("null_dates", "long_symbols", "overflows", "repeated_keys")
@@ -30,7 +31,11 @@ def _type_violations() -> dict[str, Column]:
 
 
 def _counts(violations: Mapping[str, Column]) -> list[Column]:
-    return [F.count("*").alias("row_count"), *(F.count_if(broken).alias(rule) for rule, broken in violations.items())]
+    return [F.expr("count(*) AS row_count"), *(F.count_if(broken).alias(rule) for rule, broken in violations.items())]
+
+
+def _batch_ids(batches: DataFrame | None) -> list[str]:
+    return [] if batches is None else batches.columns
 
 
 def _with_empty_batches(totals: DataFrame, batches: DataFrame | None) -> DataFrame:
@@ -39,81 +44,70 @@ def _with_empty_batches(totals: DataFrame, batches: DataFrame | None) -> DataFra
     return totals.fillna(0).withColumn("not_empty", F.expr("CAST(row_count = 0 AS bigint)"))
 
 
-def validate_batches(bars: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """Apply the gate: one row per batch and rule, passed or not. One violation fails the whole batch.
+def breaks_none(*rules: str) -> Column:
+    """Whether a batch's counts of violations are 0 for all of the rules."""
+    return F.expr(f"{' + '.join(rules)} = 0")
 
-    `batches` lists the batch ids once each, which is how a batch without bars gets reported. Without it, all bars
-    are one batch.
-    """
-    by = batches.columns if batches is not None else []
-    totals = bars.groupBy(*by).agg(*_counts(_gate_violations()), F.count_distinct("symbol").alias("symbol_count"))
-    judged = _with_empty_batches(totals, batches).withColumn("batch_passed", F.greatest(*GATE_RULES) == 0)
+
+def validate_batches(bars: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """Apply the gate to raw bars: one row per batch and rule, passed or not. One violation fails the whole batch."""
+    ids = _batch_ids(batches)
+    totals = bars.groupBy(*ids).agg(*_counts(_gate_violations()), F.expr("count(DISTINCT symbol) AS symbol_count"))
+    judged = _with_empty_batches(totals, batches).withColumn("batch_passed", breaks_none(*GATE_RULES))
     summary = ["batch_passed", "row_count", "symbol_count"]
-    rules = judged.unpivot([*by, *summary], list(GATE_RULES), "rule", "violations")
-    return rules.selectExpr(*by, "rule", "violations", "violations = 0 AS passed", *summary)
+    rules = judged.unpivot([*ids, *summary], list(GATE_RULES), "rule", "violations")
+    return rules.selectExpr(*ids, "rule", "violations", "violations = 0 AS passed", *summary)
 
 
-def inspect_keys(bars: DataFrame, stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per batch and key: how many of its bars break each rule and constraint, and its numbers.
+def check_constraints(bars: DataFrame, stored: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """One row per batch that counts its raw bars, and those that break each gate rule and each of `CONSTRAINTS`.
 
-    The numbers mean something only where the key occurs once, as it does in every batch that can be stored.
+    Parquet enforces neither keys nor lengths, so this stands in for a database's constraints.
     """
-    counts = _counts(_gate_violations() | _type_violations())
-    keys = bars.groupBy(*by, *BAR_KEY).agg(*counts, *(F.min(name).alias(name) for name in NUMBERS))
-    taken = stored.select(*BAR_KEY, F.lit(True).alias("is_stored"))
-    clashes = {
-        "repeated_keys": F.expr("if(row_count > 1 AND date IS NOT NULL, row_count, 0)"),
-        "stored_keys": F.expr("if(is_stored, row_count, 0)"),
-    }
-    return keys.join(taken, BAR_KEY, "left").withColumns(clashes).drop("is_stored")
-
-
-def count_violations(keys: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-    """Add up `inspect_keys` to one row per batch, with a column for each gate rule and each constraint."""
-    by = batches.columns if batches is not None else []
-    counted = [name for name in ("row_count", *GATE_RULES, *CONSTRAINTS) if name in keys.columns]
-    return _with_empty_batches(keys.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counted)), batches)
-
-
-def check_constraints(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count the bars of one batch that the store's key and types forbid. Parquet itself enforces none of this."""
-    return count_violations(inspect_keys(bars, stored)).select("row_count", *CONSTRAINTS)
+    ids = _batch_ids(batches)
+    violations = _gate_violations() | _type_violations()
+    keys = bars.groupBy(*ids, *BAR_KEY).agg(*_counts(violations))
+    matched = keys.join(stored.selectExpr(*BAR_KEY, "true AS is_stored"), BAR_KEY, "left")
+    totals = matched.groupBy(*ids).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("row_count", *violations)),
+        F.expr("sum(row_count) FILTER (WHERE row_count > 1 AND date IS NOT NULL) AS repeated_keys"),
+        F.expr("sum(row_count) FILTER (WHERE is_stored) AS stored_keys"),
+    )
+    return _with_empty_batches(totals, batches)
 
 
-def contested_keys(keys: DataFrame, batch_id: str) -> DataFrame:
-    """For each batch that shares keys with batches of lower id, the number of those keys."""
-    owners = keys.groupBy(*BAR_KEY).agg(F.min(batch_id).alias("owner"), F.count("*").alias("claims"))
-    lost = keys.join(owners.where("claims > 1"), BAR_KEY).where(f"{batch_id} > owner")
-    return lost.groupBy(batch_id).agg(F.count("*").alias("contested_keys"))
+def first_claims(bars: DataFrame, batch_id: str) -> DataFrame:
+    """For each batch, `claimed_keys`: the number of its keys that no batch of lower id has."""
+    owners = bars.groupBy(*BAR_KEY).agg(F.min(batch_id).alias(batch_id))
+    return owners.groupBy(batch_id).agg(F.expr("count(*) AS claimed_keys"))
 
 
-def batch_summary(bars: DataFrame, *by: str) -> DataFrame:
-    """The rows, distinct symbols and unstorable rows of each batch."""
-    return bars.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbol_count"),
+def batch_summary(bars: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """The rows, distinct symbols and unstorable rows of each batch of raw bars."""
+    totals = bars.groupBy(*_batch_ids(batches)).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT symbol) AS symbol_count"),
         F.count(feed.storage_fault()).alias("unstorable_rows"),
     )
+    return _with_empty_batches(totals, batches).drop("not_empty")
 
 
 def rows_per_symbol(bars: DataFrame) -> DataFrame:
     """The number of rows of each symbol."""
-    return bars.groupBy("symbol").agg(F.count("*").alias("row_count"))
+    return bars.groupBy("symbol").agg(F.expr("count(*) AS row_count"))
 
 
 def check_freshness(bronze: DataFrame, as_of: date) -> DataFrame:
     """One row with the store's size, its rows dated `as_of`, and its latest day up to then."""
-    day = F.lit(as_of)
-    per_day = bronze.groupBy("date").agg(F.count("*").alias("day_rows"))
-    symbols = bronze.agg(F.count_distinct("symbol").alias("symbols"))
-    past_date = F.when(F.col("date") <= day, F.col("date"))
-    totals = per_day.unionByName(symbols, allowMissingColumns=True).agg(
-        day.alias("as_of"),
-        F.sum("day_rows").alias("total_rows"),
-        F.sum("symbols").alias("symbol_count"),
-        F.sum(F.when(F.col("date") == day, F.col("day_rows"))).alias("today_rows"),
-        (F.count_if(F.col("date") == day) == 0).alias("is_stale"),
-        F.max(past_date).alias("latest_date"),
-        F.max_by("day_rows", past_date).alias("latest_rows"),
+    day = f"DATE '{as_of.isoformat()}'"
+    per_day = bronze.groupBy("date").agg(F.expr("count(*) AS day_rows"))
+    symbols = bronze.select("symbol").distinct()
+    return per_day.unionByName(symbols, allowMissingColumns=True).selectExpr(
+        f"{day} AS as_of",
+        "coalesce(sum(day_rows), 0) AS total_rows",
+        "count(symbol) AS symbol_count",
+        f"coalesce(sum(day_rows) FILTER (WHERE date = {day}), 0) AS today_rows",
+        f"count_if(date = {day}) = 0 AS is_stale",
+        f"max(date) FILTER (WHERE date <= {day}) AS latest_date",
+        f"coalesce(max_by(day_rows, date) FILTER (WHERE date <= {day}), 0) AS latest_rows",
     )
-    return totals.fillna(0)

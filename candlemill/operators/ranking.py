@@ -1,76 +1,87 @@
-"""Exact ranks and positions inside groups that are too large for one task, such as all stocks of one day."""
+"""Exact ranks, medians and positions inside groups that are too large for one task, such as all stocks of one day.
 
+A group is cut into *slices* of neighbouring values. Counting the slices is a partial aggregate with a small result,
+and tells each slice how many rows lie ahead of it. A window then never has to hold more than one slice.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.rolling import so_far
+from candlemill.functions.rolling import so_far, whole
 from candlemill.operators.joins import join_lookup
-from candlemill.session import materialize
-
-# Bands are logarithmic, so that there are fewer than 6,000 for any 64-bit value and they are finest around zero.
-_BANDS_PER_LOG_UNIT = 64
+from candlemill.session import shuffle_partitions
+from candlemill.storage.scratch import materialize
 
 
-def tally_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct number, saying where it stands in the group.
+def with_slice(rows: DataFrame, value: str) -> DataFrame:
+    """Add `slice`, which grows with the numeric column `value` and is -1 for nulls.
 
-    `ties` counts the rows with that value, `rows_below` those with a smaller one and `group_rows` all of the group.
-    Equal values are counted before they are shuffled. Counts are then accumulated inside narrow bands of values and
-    across the bands' totals, so no task sorts a whole group. Neither the group nor the value may be null.
+    The cuts are quantiles, and a value on a cut is a slice to itself. So a slice holds either one value or about one
+    task's share of all rows at most, however skewed they are. The cuts are fixed here, so a retried task agrees.
     """
-    band = F.expr(f"CAST(signum({value}) * floor({_BANDS_PER_LOG_UNIT} * log1p(abs({value}))) AS int)")
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("ties")).withColumn("band", F.coalesce(band, F.lit(0)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    cuts = rows.approxQuantile(value, [step / tasks for step in range(tasks)], 0.25 / tasks) or [0.0]
+    edges = {-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf}
+    sliced = Bucketizer(splits=sorted(edges), inputCol=value, outputCol="slice").transform(rows)
+    return sliced.withColumn("slice", F.expr("coalesce(CAST(slice AS int), -1)"))
 
-    whole_group = Window.partitionBy(*group)
-    band_totals = counts.groupBy(*group, "band").agg(F.sum("ties").alias("band_rows"))
-    bands = band_totals.select(
-        *group,
-        "band",
-        (F.sum("band_rows").over(so_far(whole_group.orderBy("band"))) - F.col("band_rows")).alias("below_band"),
-        F.sum("band_rows").over(whole_group).alias("group_rows"),
-    )
-    through_value = F.sum("ties").over(so_far(Window.partitionBy(*group, "band").orderBy(value)))
-    rows_below = F.col("below_band") + through_value - F.col("ties")
-    return counts.join(bands, [*group, "band"]).select(
-        *group, value, "ties", rows_below.alias("rows_below"), "group_rows"
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, spread_by: str) -> DataFrame:
+    """Add the column `name`: 1 plus the number of the group's rows with a greater value. Nulls tie for last.
+
+    Rows of a slice with a single value all have the same rank, so they are spread over tasks by `spread_by`.
+    """
+    sliced = with_slice(rows, value)
+    sizes = sliced.groupBy(*group, "slice").agg(
+        F.expr("count(*) AS size"), F.expr(f"min({value}) <=> max({value}) AS all_tied")
     )
+    through_slice = F.sum("size").over(so_far(Window.partitionBy(*group).orderBy(F.desc("slice"))))
+    offsets = sizes.withColumn("rows_ahead", through_slice - F.col("size")).drop("size")
+
+    in_slice = Window.partitionBy(*group, "slice", F.expr(f"if(all_tied, {spread_by}, NULL)")).orderBy(F.desc(value))
+    rank = F.col("rows_ahead") + F.rank().over(in_slice)
+    return join_lookup(sliced, offsets, [*group, "slice"]).withColumn(name, rank).drop("slice", "all_tied", "rows_ahead")
+
+
+def _holder_of_place(sizes: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Of each group's consecutive parts, the one that holds the row at `place`, which becomes a place in that part."""
+    ahead = F.sum("size").over(so_far(Window.partitionBy(*group).orderBy(order))) - F.col("size")
+    return sizes.withColumn("place", F.col("place") - ahead).where("place BETWEEN 1 AND size").drop("size")
+
+
+def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact middle `value`, the lower one of an even number. `rows` is read three times."""
+    sliced = with_slice(rows.where(f"{value} IS NOT NULL"), value)
+    size = F.expr("count(*) AS size")
+    middle = F.expr(f"(sum(size) OVER (PARTITION BY {', '.join(group)}) + 1) div 2")
+    slices = sliced.groupBy(*group, "slice").agg(size).withColumn("place", middle)
+    candidates = join_lookup(sliced, _holder_of_place(slices, group, "slice"), [*group, "slice"])
+    return _holder_of_place(candidates.groupBy(*group, "place", value).agg(size), group, value).drop("place")
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `position`, from 1, by a unique ascending `order` within each group, and the group's size `group_rows`.
 
-    The rows are range-partitioned and numbered inside each partition; the sizes of a group's pieces then give their
-    offsets. The numbering is written down first because range bounds are sampled and could differ on a second pass.
+    The order may have several columns of any type, so the slices are Spark's range partitions. Their numbering is
+    written down first, because range bounds are sampled and could differ on a second pass.
     """
     numbered = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}),
+        .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}),
         "positions",
     )
-    whole_group = Window.partitionBy(*group)
-    sizes = numbered.groupBy(*group, "piece").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    pieces = sizes.select(
+    in_order = Window.partitionBy(*group).orderBy("slice")
+    sizes = numbered.groupBy(*group, "slice").agg(F.expr("count(*) AS size"), F.expr("max(serial) AS last_serial"))
+    offsets = sizes.select(
         *group,
-        "piece",
-        (F.sum("size").over(so_far(whole_group.orderBy("piece"))) - F.col("last_serial")).alias("shift"),
-        F.sum("size").over(whole_group).alias("group_rows"),
+        "slice",
+        (F.sum("size").over(so_far(in_order)) - F.col("last_serial")).alias("shift"),
+        F.sum("size").over(whole(in_order)).alias("group_rows"),
     )
-    placed = join_lookup(numbered, materialize(pieces, "pieces"), [*group, "piece"], spread_by=["serial"])
-    return placed.withColumn("position", F.expr("serial + shift")).drop("piece", "serial", "shift")
-
-
-def with_slice(rows: DataFrame, order: str, slices: int | None = None) -> DataFrame:
-    """Add `slice`, which cuts all rows into about equally large stretches of the numeric column `order`.
-
-    A window over (key, slice) holds at most one stretch, whatever share of the rows the key has. By default there
-    are as many stretches as shuffle partitions. The cuts are fixed here, so a repeated task finds the same slices.
-    """
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(order, [step / slices for step in range(slices)], 0.25 / slices)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
-    return sliced.withColumn("slice", F.col("slice").cast("int"))
+    placed = join_lookup(numbered, offsets, [*group, "slice"])
+    return placed.withColumn("position", F.expr("serial + shift")).drop("slice", "serial", "shift")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import latest_date
-from candlemill.operators.indicators import last_bars
+from candlemill.operators.metrics import last_bars
 from candlemill.operators.sectors import sector_days
 
 TOP_MOVERS = 10

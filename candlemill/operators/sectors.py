@@ -1,70 +1,57 @@
 """Sector means, the market-wide daily rank, and studies of sectors over time.
 
-One day holds every stock and one sector may hold most of them, so nothing here runs a window over the stocks of a
-day. Means are partial aggregates and ranks come from `tally_values`.
+One day holds every stock and one sector may hold most of them, so nothing here lets a window hold the stocks of a
+day. Means are partial aggregates that are joined back, and ranks come from `with_rank`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.functions.dates import month_start
 from candlemill.functions.exact import mean_return
 from candlemill.functions.rolling import so_far
 from candlemill.operators.joins import join_lookup
-from candlemill.operators.ranking import tally_values
-from candlemill.session import materialize
+from candlemill.operators.ranking import with_rank
+from candlemill.storage.scratch import materialize
 
 SECTOR_DAY = ["date", "sector"]
 
 # The columns that the sector mart takes over from the indicator mart.
 INDICATOR_COLUMNS = [name for name in schemas.SECTOR_MART.names if name in schemas.INDICATOR_MART.names]
 
-# No price falls by more than 100 percent, so this stands for a missing return and ranks behind all others.
-_NO_RETURN = -101
-
 
 def stock_sectors(sector_map: DataFrame) -> DataFrame:
     """One sector per symbol. The map is kept by hand, so where it names several, the least one stands."""
-    return sector_map.groupBy("symbol").agg(F.min("sector").alias("sector"))
+    return sector_map.groupBy("symbol").agg(F.expr("min(sector) AS sector"))
 
 
 def attach_sector(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Add `sector`, null for unmapped stocks. Repeated map entries never multiply rows."""
-    return rows.join(stock_sectors(sector_map), "symbol", "left").select(*rows.columns, "sector")
+    return rows.join(stock_sectors(sector_map), "symbol", "left").selectExpr(*rows.columns, "sector")
 
 
 def sector_days(rows: DataFrame) -> DataFrame:
     """Each sector's number of bars and equal-weight mean return per day. Unmapped stocks form one null sector."""
-    return rows.groupBy(*SECTOR_DAY).agg(F.count("*").alias("stock_count"), mean_return().alias("sector_avg_return"))
-
-
-def _join_sector_means(rows: DataFrame, population: DataFrame) -> DataFrame:
-    means = materialize(sector_days(population).drop("stock_count"), "sector-means")
-    return join_lookup(rows, means, SECTOR_DAY, spread_by=["symbol"])
-
-
-def _join_ranks(rows: DataFrame, population: DataFrame) -> DataFrame:
-    shortfall = F.expr(f"-coalesce(daily_return_pct, {_NO_RETURN})")
-    tally = tally_values(population.withColumn("shortfall", shortfall), ["date"], "shortfall")
-    ranks = tally.selectExpr("date", "shortfall", "rows_below + 1 AS daily_return_rank")
-    # Many stocks can tie on one day. Both sides are plain shuffles, so adaptive execution splits such a key.
-    return rows.withColumn("shortfall", shortfall).join(ranks, ["date", "shortfall"]).drop("shortfall")
+    return rows.groupBy(*SECTOR_DAY).agg(F.expr("count(*) AS stock_count"), mean_return().alias("sector_avg_return"))
 
 
-def sector_avg_return(rows: DataFrame) -> DataFrame:
-    """Add the mean return of the row's sector on its day, the row itself included."""
-    return _join_sector_means(rows, rows)
+def sector_avg_return(rows: DataFrame, population: DataFrame | None = None) -> DataFrame:
+    """Add the mean return of the row's sector on its day, among `population` or else among the rows themselves."""
+    means = sector_days(rows if population is None else population).drop("stock_count")
+    return join_lookup(rows, means, SECTOR_DAY)
 
 
 def daily_return_rank(rows: DataFrame) -> DataFrame:
     """Add the row's rank among all stocks of its day: best first, ties leaving gaps, null returns last."""
-    return _join_ranks(rows, rows)
+    return with_rank(rows, ["date"], "daily_return_pct", "daily_return_rank", spread_by="symbol")
 
 
 def sector_performance(indicators: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """The rows of the sector mart. `indicators` is read three times, so it should be a stored table."""
-    mapped = attach_sector(indicators.select(*INDICATOR_COLUMNS), sector_map)
-    return _join_sector_means(_join_ranks(mapped, indicators), mapped).select(*schemas.SECTOR_MART.names)
+    """The rows of the sector mart. The returns of `indicators` are read four times, so it should be a stored table."""
+    rows = indicators.selectExpr(*INDICATOR_COLUMNS)
+    ranked = attach_sector(daily_return_rank(rows), sector_map)
+    return sector_avg_return(ranked, attach_sector(rows, sector_map)).selectExpr(*schemas.SECTOR_MART.names)
 
 
 def sector_index(returns: DataFrame) -> DataFrame:
@@ -78,9 +65,9 @@ def sector_rotation(returns: DataFrame) -> DataFrame:
     """Rank the named sectors in each month by the sum of their daily means, next to the month before."""
     months = (
         sector_days(returns)
-        .dropna(subset=["sector", "sector_avg_return"])
-        .groupBy(F.trunc("date", "month").alias("month_start"), "sector")
-        .agg(F.count("*").alias("session_count"), F.sum("sector_avg_return").alias("return_sum"))
+        .where("sector IS NOT NULL AND sector_avg_return IS NOT NULL")
+        .groupBy(month_start().alias("month_start"), "sector")
+        .agg(F.expr("count(*) AS session_count"), F.expr("sum(sector_avg_return) AS return_sum"))
     )
     best_first = Window.partitionBy("month_start").orderBy(F.desc("return_sum"))
     history = Window.partitionBy("sector").orderBy("month_start")
@@ -92,16 +79,24 @@ def sector_rotation(returns: DataFrame) -> DataFrame:
 def sector_leaders(returns: DataFrame, places: int = 3) -> DataFrame:
     """The best stocks of each sector and day, ties kept, with their lead over the sector's mean.
 
-    Spark applies a limit on a rank in every task before the shuffle, so only each task's own leaders meet.
+    Each task passes on only its `places` best returns of a group. The stocks that reach one of the group's are then
+    found by a join, so even a tie of the whole sector never meets in one task.
     """
-    known = returns.dropna(subset=["daily_return_pct"])
+    known = returns.selectExpr("date", "symbol", "sector", "daily_return_pct").where("daily_return_pct IS NOT NULL")
+    known = materialize(known, "sector-returns")
     best_first = Window.partitionBy(*SECTOR_DAY).orderBy(F.desc("daily_return_pct"))
-    leaders = known.withColumn("sector_rank", F.rank().over(best_first)).where(f"sector_rank <= {places}")
-    return _join_sector_means(leaders, known).selectExpr(
+    podiums = (
+        known.withColumn("place", F.row_number().over(best_first))
+        .where(f"place <= {places}")
+        .groupBy(*SECTOR_DAY, "daily_return_pct")
+        .agg(F.expr("CAST(min(place) AS bigint) AS sector_rank"))
+    )
+    leaders = join_lookup(known, podiums, [*SECTOR_DAY, "daily_return_pct"])
+    return sector_avg_return(leaders, known).selectExpr(
         "date",
         "symbol",
         "sector",
-        "CAST(sector_rank AS bigint) AS sector_rank",
+        "sector_rank",
         "daily_return_pct",
         "daily_return_pct - sector_avg_return AS excess_return",
     )
@@ -109,14 +104,24 @@ def sector_leaders(returns: DataFrame, places: int = 3) -> DataFrame:
 
 def sector_board(returns: DataFrame) -> DataFrame:
     """Each sector's number of returns, their mean and its best stock per day; ties go to the lesser symbol."""
-    days = (
-        returns.dropna(subset=["daily_return_pct"])
+    return (
+        returns.where("daily_return_pct IS NOT NULL")
         .groupBy(*SECTOR_DAY)
         .agg(
-            F.count("*").alias("return_count"),
+            F.expr("count(*) AS return_count"),
             mean_return().alias("avg_return"),
             F.expr("min(struct(-daily_return_pct AS shortfall, symbol)).symbol AS best_symbol"),
-            F.max("daily_return_pct").alias("best_return"),
+            F.expr("max(daily_return_pct) AS best_return"),
         )
     )
-    return days.select(*schemas.SECTOR_BOARD.names)
+
+
+def return_quantiles(returns: DataFrame, rank_error: float = 0.002) -> DataFrame:
+    """Estimate the 5th, 50th and 95th percentile of each sector's daily returns per month, by a mergeable sketch."""
+    percentiles = f"percentile_approx(daily_return_pct, array(0.05D, 0.5D, 0.95D), {round(1 / rank_error)})"
+    return (
+        returns.where("daily_return_pct IS NOT NULL")
+        .groupBy("sector", month_start().alias("month_start"))
+        .agg(F.expr("count(*) AS return_count"), F.expr(f"{percentiles} AS p"))
+        .selectExpr("sector", "month_start", "return_count", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
+    )

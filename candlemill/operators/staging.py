@@ -1,10 +1,9 @@
-"""The staging layer, and an audit of what it lets through."""
+"""The staging layer: the typed, valid bars on which every later layer is built."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.feed import fails_gate, is_valid_bar
+from candlemill.functions.feed import is_valid_bar
 
 
 def cast_staging(bronze: DataFrame) -> DataFrame:
@@ -20,17 +19,5 @@ def filter_valid_bars(bars: DataFrame) -> DataFrame:
 
 
 def stage_prices(bronze: DataFrame) -> DataFrame:
-    """The typed, valid bars on which every later layer is built."""
+    """The rows of the staging layer. Nothing else is checked: a null or negative open or volume stays."""
     return filter_valid_bars(cast_staging(bronze))
-
-
-def staging_audit(bronze: DataFrame) -> DataFrame:
-    """Stored rows that staging drops, that the gate would refuse, or that are faulty although they pass both."""
-    flags = {
-        "dropped_by_staging": ~F.coalesce(is_valid_bar(), F.lit(False)),
-        "fails_gate": fails_gate(),
-        "outside_range": F.expr("coalesce(greatest(open, close) > high OR least(open, close) < low, false)"),
-        "bad_volume": F.expr("coalesce(volume < 0, true)"),
-        "missing_open": F.isnull("open"),
-    }
-    return bronze.withColumns(flags).where(" OR ".join(flags)).select("date", "symbol", "id", *flags)

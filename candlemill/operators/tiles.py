@@ -1,0 +1,96 @@
+"""The matrix arithmetic that compares two blocks of stocks inside one task.
+
+The input is an Arrow table with one row per stock: its `symbol`, the `days` on which it has a return, and those
+returns in `ticks`. Ticks are whole numbers, so sums of their products are exact in a double and don't depend on how
+stocks were grouped. This module imports nothing from the package, so that it can be sent to executors by value.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def _entries(stocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the day and the value of every return."""
+    rows = np.repeat(np.arange(len(stocks)), np.asarray(pc.list_value_length(stocks["days"])))
+    return rows, np.asarray(pc.list_flatten(stocks["days"])), np.asarray(pc.list_flatten(stocks["ticks"]), float)
+
+
+def _matrix(stocks: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    """The returns with one column for each of the sorted `days`, and NaN where a stock has none."""
+    rows, own_days, values = _entries(stocks)
+    wanted = np.isin(own_days, days, kind="table")
+    matrix = np.full((len(stocks), len(days)), np.nan)
+    matrix[rows[wanted], np.searchsorted(days, own_days[wanted])] = values[wanted]
+    return matrix
+
+
+def _days(stocks: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.sort(np.asarray(pc.unique(pc.list_flatten(stocks["days"]))))
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]:
+    """A tile's two blocks in symbol order, and their returns on the days that both have."""
+    tile = tile.sort_by("symbol")
+    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block"))
+    days = np.intersect1d(_days(left), _days(right))
+    return left, right, _matrix(left, days), _matrix(right, days)
+
+
+def _is_diagonal(tile: pa.Table) -> bool:
+    return tile["left_block"][0] == tile["right_block"][0]
+
+
+def correlated(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
+    """The tile's pairs whose Pearson correlation over their common days reaches the threshold."""
+    left, right, x, y = _sides(tile)
+    has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float).T
+    x, y = np.nan_to_num(x), np.nan_to_num(y).T
+    days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    covariance = days * (x @ y) - sum_x * sum_y
+    variances = (days * (x**2 @ has_y) - sum_x**2) * (days * (has_x @ y**2) - sum_y**2)
+    is_close = (days >= least_days) & (variances > 0) & (covariance >= threshold * np.sqrt(np.abs(variances)))
+    pairs = np.nonzero(np.triu(is_close, 1) if _is_diagonal(tile) else is_close)
+    return pa.table(
+        {
+            "symbol": left["symbol"].take(pairs[0]),
+            "peer": right["symbol"].take(pairs[1]),
+            "sector": left["sector"].take(pairs[0]),
+            "common_days": days[pairs].astype(np.int64),
+            "correlation": covariance[pairs] / np.sqrt(variances[pairs]),
+        }
+    )
+
+
+def _squared_lengths(stocks: pa.Table) -> np.ndarray:
+    rows, _, values = _entries(stocks)
+    return np.bincount(rows, values**2, len(stocks))
+
+
+def most_similar(tile: pa.Table, count: int, threshold: float) -> pa.Table:
+    """For each stock of the tile, its `count` best peers on the other side whose cosine reaches the threshold."""
+    left, right, x, y = _sides(tile)
+    cosines = np.nan_to_num(x) @ np.nan_to_num(y).T / np.sqrt(np.outer(_squared_lengths(left), _squared_lengths(right)))
+    if _is_diagonal(tile):
+        np.fill_diagonal(cosines, -np.inf)
+    lefts, rights = np.nonzero(cosines >= threshold)
+    similarity = cosines[lefts, rights]
+
+    def best(stocks: pa.Table, own: np.ndarray, peers: pa.Table, other: np.ndarray) -> pa.Table:
+        order = np.lexsort((other, -similarity, own))
+        kept = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
+        columns = [stocks["symbol"].take(own[kept]), peers["symbol"].take(other[kept]), similarity[kept]]
+        return pa.table(columns, names=["symbol", "peer", "similarity"])
+
+    forward = best(left, lefts, right, rights)
+    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, rights, left, lefts)])
+
+
+def with_signatures(stocks: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.RecordBatch:
+    """Add `buckets`: for each of `tables` hash tables, the sides of `bits` random hyperplanes on which a stock lies."""
+    days = _days(stocks)
+    # Seeding by day gives every task the same planes, whichever days it sees.
+    planes = np.array([np.random.default_rng([seed, int(day) + 2**31]).standard_normal(tables * bits) for day in days])
+    sides = np.nan_to_num(_matrix(stocks, days)) @ planes > 0
+    buckets = sides.reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
+    return stocks.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))

@@ -1 +1 @@
-"""Batch jobs. Each can be run again after a stop and then leaves the same tables."""
+"""Batch jobs. Each takes its sources as DataFrames and a `Warehouse` as its target, and is safe to run again."""

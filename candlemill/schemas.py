@@ -64,11 +64,13 @@ SECTOR_MAP = schema_of(symbol=TEXT, sector=TEXT)
 
 # The store and the model layers
 
+RAW_BARS = schema_of(date=DATE, symbol=TEXT, **_RAW_NUMBERS)
 BARS = schema_of(date=DATE, symbol=TEXT, **_STORED_PRICES, volume=LONG)
 BRONZE = schema_of(StructField("id", LONG), *BARS, loaded_at=LOCAL_TIME)
 
-# `inserted_on` names the scheduled run that brought a bar. It is null for bars loaded any other way.
-STORE = schema_of(*BRONZE, inserted_on=DATE)
+# The store also says where a bar came from: the kind of load, the id of its quote, file or download, and the day of
+# the scheduled run if one brought it. All three are null for bars that were taken over from an existing table.
+STORE = schema_of(*BRONZE, origin=TEXT, origin_id=LONG, inserted_on=DATE)
 
 DAILY_METRICS = schema_of(
     *BARS, daily_return_pct=RETURN, ma_20=MEAN_PRICE, ma_50=MEAN_PRICE, vol_ma_20=LONG, stddev_20=PRICE
@@ -115,10 +117,39 @@ RUN_LOG = schema_of(
     today_rows=LONG,
     is_stale=FLAG,
 )
+DOWNLOAD_LOG = schema_of(
+    download_id=LONG,
+    row_count=LONG,
+    not_empty=LONG,
+    positive_prices=LONG,
+    high_low=LONG,
+    critical_nulls=LONG,
+    null_dates=LONG,
+    long_symbols=LONG,
+    overflows=LONG,
+    repeated_keys=LONG,
+    stored_keys=LONG,
+    contested_keys=LONG,
+    appended_rows=LONG,
+    checked_at=LOCAL_TIME,
+)
+FILE_LOG = schema_of(
+    file_id=LONG,
+    symbol=TEXT,
+    status=TEXT,
+    record_count=LONG,
+    inserted_rows=LONG,
+    inserted_volume=VOLUME_SUM,
+    fault=TEXT,
+    checked_at=LOCAL_TIME,
+)
+SKIPPED_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, reason=TEXT)
 QUARANTINE = schema_of(quote_id=LONG, run_date=DATE, ticker=TEXT, date=DATE, **_RAW_NUMBERS, reason=TEXT)
 
 # Tables kept by streams
 
+QUOTED_BARS = schema_of(StructField("quote_id", LONG), *BARS)
+QUOTED_CLOSES = schema_of(date=DATE, symbol=TEXT, quote_id=LONG, close=PRICE)
 LATEST_QUOTES = schema_of(
     symbol=TEXT,
     date=DATE,
@@ -130,15 +161,15 @@ LATEST_QUOTES = schema_of(
     prev_date=DATE,
     prev_quote_id=LONG,
 )
+CHECKED_QUOTES = schema_of(
+    quote_id=LONG, fetched_on=DATE, window_start=INSTANT, bad_prices=FLAG, high_below_low=FLAG, critical_nulls=FLAG
+)
 FEED_QUALITY = schema_of(
     window_start=INSTANT, quote_count=LONG, bad_prices=LONG, high_below_low=LONG, critical_nulls=LONG, passed=FLAG
 )
 WEEKLY_BARS = schema_of(symbol=TEXT, week_start=DATE, **_STORED_PRICES, volume=VOLUME_SUM, day_count=LONG)
-RSI_ALERTS = schema_of(
-    date=DATE, symbol=TEXT, quote_id=LONG, close=PRICE, rsi_14=RSI, rsi_signal=TEXT, previous_signal=TEXT
-)
-ALERT_HISTORY = schema_of(date=DATE, symbol=TEXT, quote_id=LONG, close=PRICE)
-BAR_RETURNS = schema_of(date=DATE, symbol=TEXT, sector=TEXT, close=PRICE, daily_return_pct=RETURN)
+RSI_ALERTS = schema_of(*QUOTED_CLOSES, rsi_14=RSI, rsi_signal=TEXT, previous_signal=TEXT)
+BAR_RETURNS = schema_of(date=DATE, symbol=TEXT, close=PRICE, daily_return_pct=RETURN)
 SECTOR_BOARD = schema_of(
     date=DATE, sector=TEXT, return_count=LONG, avg_return=RETURN, best_symbol=TEXT, best_return=RETURN
 )

@@ -1,24 +1,16 @@
-"""Session set-up and the shared scratch folder in which jobs cut their lineage."""
+"""Session set-up, and small DataFrames that are made without a Python worker."""
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candlemill.storage import files
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs a dozen JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,53 +23,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
-    return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared checkpoint folder. It lasts until the application ends."""
-    path = f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into shared scratch storage and read them back.
-
-    The result survives the loss of executors, and its size on disk is known to the joins that follow.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A DataFrame of a few literal rows, handed over as Arrow so that no Python worker has to start."""
+    """A DataFrame of a few literal rows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -1 +1 @@
-"""Readers for vendor feeds, landed files, hand-kept lists and relational databases."""
+"""Readers for the vendor's feeds, landed text files, relational databases and the built-in stock list."""

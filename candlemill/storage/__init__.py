@@ -1 +1 @@
-"""The Parquet tables that jobs write to."""
+"""Where jobs write: the warehouse's Parquet tables and shared scratch folders."""

@@ -2,53 +2,64 @@
 
 from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.dates import local_time
+from candlemill.storage import files
 from candlemill.storage.table import Draft, Table
 
 
 class BronzeStore(Table):
-    """The table of stored bars. It remembers its greatest id and load time, so a load never scans for them."""
+    """The table of stored bars. It remembers its greatest id and load time, so a load never scans it for them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.STORE, schemas.BAR_KEY)
+        super().__init__(spark, path, schemas.STORE, schemas.BAR_KEY, "date")
 
     @property
     def last_id(self) -> int:
+        """No stored id is greater than this."""
         return self.properties.get("last_id", 0)
 
     @property
     def last_loaded_at(self) -> datetime:
-        return datetime.fromisoformat(self.properties.get("last_loaded_at", datetime.min.isoformat()))
+        """No stored load time is later than this."""
+        return datetime.fromisoformat(self.properties.get("last_loaded_at", "1970-01-01"))
 
-    def next_load_time(self) -> Column:
+    def copy_from(self, source: str) -> Self:
+        """Create the store as a copy of an existing Parquet bronze table, unless it exists.
+
+        The copy is shallow. It shares the source's files, which it never changes, until it rewrites their rows.
+        """
+        if not self.exists:
+            self.publish(Draft(self, {files.qualified(self.spark, source): None}))
+        return self
+
+    def next_load_time(self) -> datetime:
         """The UTC time now, but always after every earlier load: incremental refreshes rely on that order."""
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return local_time(max(now, self.last_loaded_at + timedelta(microseconds=1)))
+        return max(datetime.now(UTC).replace(tzinfo=None), self.last_loaded_at + timedelta(microseconds=1))
 
     def add_audit_columns(self, bars: DataFrame) -> DataFrame:
-        """Stamp bars with the load time and leave their ids open, to be numbered as they are written."""
-        audit = {"id": F.lit(None).cast("long"), "loaded_at": self.next_load_time()}
+        """Stamp bars with the load time and with ids above all stored ones. The ids have gaps and need no shuffle."""
+        audit = {
+            "id": F.expr(f"monotonically_increasing_id() + {self.last_id + 1}"),
+            "loaded_at": local_time(self.next_load_time()),
+        }
         if "inserted_on" not in bars.columns:
-            audit["inserted_on"] = F.lit(None).cast("date")
+            audit["inserted_on"] = F.expr("CAST(NULL AS date)")
         return bars.withColumns(audit)
 
-    def insert(self, bars: DataFrame) -> DataFrame:
-        """Append typed bars whose keys are known to be new. Returns them as read back."""
+    def insert(self, bars: DataFrame) -> Draft:
+        """Append typed bars, with their `origin` and `origin_id`, whose keys are known to be new."""
         return self.append(self.add_audit_columns(bars))
 
-    def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> None:
+    def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
+        """Publish a draft together with the greatest id and load time in it."""
         if draft.folders:
-            last_id, last_loaded_at = draft.rows.agg(F.max("id"), F.max("loaded_at")).first()
+            [(last_id, last_loaded_at)] = draft.rows.selectExpr("max(id)", "max(loaded_at)").collect()
             properties["last_id"] = max(self.last_id, last_id or 0)
             properties["last_loaded_at"] = max(self.last_loaded_at, last_loaded_at or datetime.min).isoformat()
-        super().publish(draft, replacing, **properties)
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        # Ids are drawn after the last shuffle and sort, so a task that is run again draws the same ones.
-        new_id = F.monotonically_increasing_id() + (self.last_id + 1)
-        return super()._lay_out(rows).withColumn("id", F.coalesce("id", new_id))
+        return super().publish(draft, replacing, **properties)

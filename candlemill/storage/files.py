@@ -32,7 +32,7 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest name that matches a glob pattern."""
     system, location = _locate(spark, pattern)
     matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -58,10 +58,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder with a new random name inside `parent`. It alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

@@ -1,8 +1,11 @@
 """Write-then-publish for plain Parquet.
 
-Spark's own overwrite deletes the old files before the new ones exist, and its append shows files one by one. Here
-every write goes to a new folder and becomes visible when a small numbered file lists it among the table's folders.
-A job that stops at any point therefore leaves the last complete table. Nothing is ever deleted.
+Spark's own overwrite deletes the old files before the new ones exist, and its append shows files one by one. A load
+must be all or nothing, so every write here goes to a new folder and becomes visible when a small numbered manifest
+lists it. A job that stops at any point leaves the last complete table. Nothing is ever deleted.
+
+    <table>/data/<write id>/month=2025-01-01/part-....parquet
+    <table>/manifests/0000000007.json
 """
 
 import json
@@ -10,203 +13,164 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
 from candlemill.session import empty_frame
 from candlemill.storage import files
 
-_MONTH = "month"
+# Each folder of a table with the month that it holds, or None if it may hold any.
+Folders = dict[str, str | None]
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the table after this one opened it. Run the job again."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class Draft:
-    """Rows that are written but not published. `folders` maps each folder to its month, if it has one."""
-
-    folders: dict[str, str | None]
-    rows: DataFrame
+    """Rows that are written but not yet published."""
 
+    table: "Table"
+    folders: Folders
 
-def months_of(rows: DataFrame, column: str = "date") -> list[date]:
-    """The first days of the months that occur in a date column: twelve values a year at most."""
-    months = rows.select(F.trunc(column, "month")).dropna().distinct().collect()
-    return sorted(month for (month,) in months)
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as read back from their files."""
+        return self.table.scan(self.folders)
 
 
 class Table:
-    """A Parquet table with a declared schema and a key, laid out by the month of the column `dated_by`.
+    """A Parquet table with a declared schema and a key, partitioned by the month of the column `dated_by`, if any.
 
     The object shows the table as it was when opened, plus its own writes. One job should write at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: str | None = "date"
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: str | None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.schema = schema
         self.key = list(key)
         self.dated_by = dated_by
-        latest = files.last_matching_name(spark, f"{self.path}/versions/*.json")
-        state = json.loads(files.read_text(spark, f"{self.path}/versions/{latest}")) if latest else {}
-        self.version: int = state.get("version", 0)
-        self.folders: dict[str, str | None] = state.get("folders", {})
-        self.properties: dict = state.get("properties", {})
+        latest = files.last_matching_name(spark, f"{path}/manifests/*.json")
+        manifest = json.loads(files.read_text(spark, f"{path}/manifests/{latest}")) if latest else {}
+        self.version: int = manifest.get("version", 0)
+        self.folders: Folders = manifest.get("folders", {})
+        self.properties: dict = manifest.get("properties", {})
 
     @property
     def exists(self) -> bool:
+        """Whether the table has been created, be it empty."""
         return self.version > 0
 
-    @property
-    def locations(self) -> list[str]:
-        """The Parquet folders that make up the table now."""
-        return [self._location(folder) for folder in self.folders]
-
-    def create(self) -> Self:
-        """Create the table, empty, unless it exists."""
-        if not self.exists:
-            self._write_version({}, {})
-        return self
+    def location(self, folder: str) -> str:
+        """The path of one of the table's folders."""
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def clone_from(self, source: str) -> Self:
-        """Create the table as a copy of existing Parquet data, unless it exists.
+    def folders_holding(self, months: Collection[date] | None) -> list[str]:
+        """The folders that may hold rows of `months`, each given by its first day. None stands for all months."""
+        if months is None:
+            return list(self.folders)
+        wanted = {None, *(month.isoformat() for month in months)} if months else set()
+        return [folder for folder, month in self.folders.items() if month in wanted]
 
-        The copy is shallow. It shares the source's files, which it never changes, until it rewrites their rows.
-        """
-        if not self.exists:
-            folders = {files.qualified(self.spark, source): None}
-            self.publish(Draft(folders, self._scan(folders, self.schema)))
-        return self
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.location, folders), recursiveFileLookup=True)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows. Given `months`, only theirs; the folders of other months aren't even listed."""
-        if months is None:
-            return self._scan(self.folders, self.schema)
+        rows = self.scan(self.folders_holding(months))
         if not months:
-            return empty_frame(self.spark, self.schema)
-        day = F.col(self.dated_by)
-        rows = self._scan(self._folders_holding(months), self.schema)
+            return rows
         # The range reaches the Parquet statistics of folders that hold several months.
-        in_range = day.between(min(months), max(months) + timedelta(days=30))
-        listed = ", ".join(f"DATE '{month}'" for month in months)
-        return rows.where(in_range).where(f"trunc({self.dated_by}, 'month') IN ({listed})")
+        in_range = F.col(self.dated_by).between(min(months), max(months) + timedelta(days=30))
+        return rows.where(in_range & is_one_of(f"trunc({self.dated_by}, 'month')", months))
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows to a new folder without publishing them.
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days."""
+        return self.scan(self.folders_holding(months_of(days))).where(is_one_of(self.dated_by, days))
 
-        Columns beyond the table's schema go into the files too, and show in `Draft.rows` only.
-        """
-        self._check_columns(rows)
+    def months_touched_by(self, rows: DataFrame) -> list[date] | None:
+        """The months in which `rows` fall; None, which stands for all months, if the table has none to skip."""
+        return distinct_dates(rows, month_start(self.dated_by)) if any(self.folders.values()) else None
+
+    def create(self) -> Self:
+        """Create the table, empty, unless it exists."""
+        self.publish(Draft(self, {}))
+        return self
+
+    def write(self, rows: DataFrame) -> Draft:
+        """Write rows to a new folder without publishing them."""
+        rows = self._conform(rows)
         folder = f"data/{uuid.uuid4().hex}"
-        writer = self._lay_out(rows).write
-        if self.dated_by:
-            writer.partitionBy(_MONTH).parquet(self._location(folder))
-            names = files.matching_names(self.spark, f"{self._location(folder)}/{_MONTH}=*")
-            folders = {f"{folder}/{name}": name.partition("=")[2] for name in names}
-        else:
-            writer.parquet(self._location(folder))
-            folders = {folder: None}
-        return Draft(folders, self._scan(folders, rows.schema))
-
-    def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> None:
+        if not self.dated_by:
+            rows.write.parquet(self.location(folder))
+            return Draft(self, {folder: None})
+        rows.withColumn("month", month_start(self.dated_by)).write.partitionBy("month").parquet(self.location(folder))
+        months = files.matching_names(self.spark, f"{self.location(folder)}/month=*")
+        return Draft(self, {f"{folder}/{name}": name.removeprefix("month=") for name in months})
+
+    def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
         """In one step add a draft, retire the folders in `replacing` and record `properties`."""
-        kept = {folder: month for folder, month in self.folders.items() if folder not in replacing}
-        folders, properties = kept | draft.folders, self.properties | properties
+        folders = {folder: month for folder, month in self.folders.items() if folder not in replacing} | draft.folders
+        properties = self.properties | properties
         if not self.exists or (folders, properties) != (self.folders, self.properties):
-            self._write_version(folders, properties)
-
-    def append(self, rows: DataFrame, **properties) -> DataFrame:
-        """Add all of the rows or none. Returns them as read back."""
-        draft = self.draft(rows)
-        self.publish(draft, **properties)
-        return draft.rows
-
-    def append_missing(self, rows: DataFrame) -> DataFrame:
+            version = self.version + 1
+            manifest = json.dumps({"version": version, "folders": folders, "properties": properties}, indent=1)
+            try:
+                files.create_text(self.spark, f"{self.path}/manifests/{version:010d}.json", manifest)
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.path} changed while this job was running") from error
+            self.version, self.folders, self.properties = version, folders, properties
+        return draft
+
+    def append(self, rows: DataFrame) -> Draft:
+        """Add all of the rows or none."""
+        return self.publish(self.write(rows))
+
+    def append_missing(self, rows: DataFrame) -> Draft:
         """Add the rows whose key the table lacks, so that a repeated call adds nothing."""
-        if self.folders:
-            stored = self.read(months_of(rows, self.dated_by) if self.dated_by else None)
-            rows = rows.join(stored, self.key, "left_anti")
-        return self.append(rows)
+        return self.append(rows.join(self.read(self.months_touched_by(rows)), self.key, "left_anti"))
 
-    def overwrite(self, rows: DataFrame, **properties) -> DataFrame:
+    def overwrite(self, rows: DataFrame, **properties) -> Draft:
         """Replace the whole table. The old rows stay readable until the new ones are complete."""
-        self.publish(self.draft(rows), self.folders, **properties)
-        return self.read()
+        return self.publish(self.write(rows), self.folders, **properties)
+
+    def rewrite(self, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame], **properties) -> Draft:
+        """Replace the folders that may hold `months` by what `change` makes of their rows."""
+        touched = self.folders_holding(months)
+        return self.publish(self.write(change(self.scan(touched))), touched, **properties)
 
-    def rewrite(
-        self, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame], **properties
-    ) -> DataFrame:
-        """Replace the folders that may hold `months` by what `change` makes of their rows.
+    def merge(self, rows: DataFrame, updates: DataFrame | None = None, **properties) -> Draft:
+        """Insert rows, replacing stored ones with the same key. Only the months of `rows` are rewritten.
 
-        Returns the whole new table, with any further columns of `change`, which are null on untouched rows.
+        `rows` is read up to three times, so pass a stored table where it is costly to compute. If it is known which
+        of them have a stored key, passing those as `updates` narrows the rewrite to their months.
         """
-        touched = self._folders_holding(months)
-        untouched = self._scan([folder for folder in self.folders if folder not in touched], self.schema)
-        draft = self.draft(change(self._scan(touched, self.schema)))
-        self.publish(draft, touched, **properties)
-        return untouched.unionByName(draft.rows, allowMissingColumns=True)
-
-    def merge(self, rows: DataFrame, **properties) -> None:
-        """Insert rows, replacing stored ones with the same key. Only the months of `rows` are rewritten."""
-        rows = rows.select(*self.schema.names)
-        if not self.folders:
-            self.append(rows, **properties)
-            return
-        keys = rows.selectExpr(*(f"{name} AS new_{name}" for name in self.key))
+        rows = self._conform(rows)
+        updates = rows if updates is None else updates
+        keys = updates.selectExpr(*(f"{name} AS new_{name}" for name in self.key))
         same_key = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in self.key))
-        rows.persist()
-        try:
-            months = months_of(rows, self.dated_by) if self.dated_by else None
-            self.rewrite(months, lambda old: old.join(keys, same_key, "left_anti").unionByName(rows), **properties)
-        finally:
-            rows.unpersist()
+        months = self.months_touched_by(updates)
+        return self.rewrite(months, lambda old: old.join(keys, same_key, "left_anti").unionByName(rows), **properties)
 
     def unused_locations(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention policy to clear while no job is running."""
         used = {folder.split("/")[1] for folder in self.folders if folder.startswith("data/")}
         written = files.matching_names(self.spark, f"{self.path}/data/*")
-        return [self._location(f"data/{name}") for name in written if name not in used]
+        return [self.location(f"data/{name}") for name in written if name not in used]
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows into files of even size. Rebalancing splits a large month over as many tasks as it needs."""
-        if not self.dated_by:
-            return rows
-        by_month = rows.withColumn(_MONTH, F.trunc(self.dated_by, "month")).hint("rebalance", _MONTH)
-        return by_month.sortWithinPartitions(_MONTH, *self.key)
-
-    def _check_columns(self, rows: DataFrame) -> None:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         given = {field.name: field.dataType for field in rows.schema}
         wrong = [field.simpleString() for field in self.schema if given.get(field.name) != field.dataType]
         if wrong:
             raise TypeError(f"rows for {self.path} lack the columns {', '.join(wrong)}")
-
-    def _folders_holding(self, months: Collection[date] | None) -> list[str]:
-        if months is None:
-            return list(self.folders)
-        wanted = {None, *(month.isoformat() for month in months)} if months else set()
-        return [folder for folder, month in self.folders.items() if month in wanted]
-
-    def _location(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
-
-    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(self._location, folders))
-
-    def _write_version(self, folders: dict[str, str | None], properties: dict) -> None:
-        version = self.version + 1
-        state = {"version": version, "schema": self.schema.simpleString(), "folders": folders, "properties": properties}
-        try:
-            files.create_text(self.spark, f"{self.path}/versions/{version:010d}.json", json.dumps(state, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed while this job was running") from error
-        self.version, self.folders, self.properties = version, folders, properties
+        return rows.selectExpr(*self.schema.names)

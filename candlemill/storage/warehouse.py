@@ -1,4 +1,4 @@
-"""The warehouse: one folder that holds the store, the marts, the logs and the streams' checkpoints."""
+"""The warehouse: one folder that holds the store, the marts, the logs, the models and the streams' checkpoints."""
 
 from dataclasses import dataclass
 
@@ -10,31 +10,41 @@ from candlemill.storage.bronze import BronzeStore
 from candlemill.storage.table import Table
 
 BRONZE = "bronze_stock_prices"
-STAGING_VIEW = "stg_stock_prices"
-METRICS_VIEW = "int_daily_returns"
 INDICATOR_MART = "mart_technical_indicators"
 SECTOR_MART = "mart_sector_performance"
+
 RUN_LOG = "run_log"
+DOWNLOAD_LOG = "download_log"
+FILE_LOG = "file_log"
+SKIPPED_FILES = "skipped_files"
 QUARANTINE = "quarantined_quotes"
+
 LATEST_QUOTES = "latest_quotes"
+CHECKED_QUOTES = "checked_quotes"
 FEED_QUALITY = "feed_quality"
+STANDING_QUOTES = "standing_quotes"
 WEEKLY_BARS = "weekly_bars"
+ACCEPTED_CLOSES = "accepted_closes"
 RSI_ALERTS = "rsi_alerts"
-ALERT_HISTORY = "rsi_alert_history"
 BAR_RETURNS = "bar_returns"
 SECTOR_BOARD = "sector_board"
 
-# Each table's schema, its key, and the date column by whose month it is laid out.
+# Each table's schema, its key, and the date column by whose month it is partitioned.
 _LAYOUTS = {
     INDICATOR_MART: (schemas.INDICATOR_MART, BAR_KEY, "date"),
     SECTOR_MART: (schemas.SECTOR_MART, BAR_KEY, "date"),
     RUN_LOG: (schemas.RUN_LOG, ["run_date"], None),
+    DOWNLOAD_LOG: (schemas.DOWNLOAD_LOG, ["checked_at", "download_id"], None),
+    FILE_LOG: (schemas.FILE_LOG, ["checked_at", "file_id"], None),
+    SKIPPED_FILES: (schemas.SKIPPED_FILES, ["file_id"], None),
     QUARANTINE: (schemas.QUARANTINE, ["quote_id"], "run_date"),
     LATEST_QUOTES: (schemas.LATEST_QUOTES, ["symbol"], None),
+    CHECKED_QUOTES: (schemas.CHECKED_QUOTES, ["quote_id"], "fetched_on"),
     FEED_QUALITY: (schemas.FEED_QUALITY, ["window_start"], None),
+    STANDING_QUOTES: (schemas.QUOTED_BARS, BAR_KEY, "date"),
     WEEKLY_BARS: (schemas.WEEKLY_BARS, ["week_start", "symbol"], "week_start"),
+    ACCEPTED_CLOSES: (schemas.QUOTED_CLOSES, BAR_KEY, None),
     RSI_ALERTS: (schemas.RSI_ALERTS, BAR_KEY, "date"),
-    ALERT_HISTORY: (schemas.ALERT_HISTORY, BAR_KEY, None),
     BAR_RETURNS: (schemas.BAR_RETURNS, BAR_KEY, "date"),
     SECTOR_BOARD: (schemas.SECTOR_BOARD, ["date", "sector"], None),
 }
@@ -60,28 +70,6 @@ class Warehouse:
         """The rows of a table; none if it hasn't been created."""
         return self.table(name).read()
 
-    def checkpoint(self, stream: str) -> str:
+    def checkpoint_path(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
-
-    def register(self, database: str) -> None:
-        """Create a catalog database if it is missing and show the current store and marts in it, for SQL users.
-
-        The entries are views of the files as they are now, so call this again after a load.
-        """
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, self.root])
-        for name in (BRONZE, INDICATOR_MART, SECTOR_MART):
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {_select_statement(self.table(name))}")
-
-
-def _select_statement(table: Table) -> str:
-    schema = schemas.BRONZE if isinstance(table, BronzeStore) else table.schema
-    typed_nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    scans = [f"SELECT {', '.join(schema.names)} FROM parquet.`{location}`" for location in table.locations]
-    return " UNION ALL ".join(scans) or f"SELECT {typed_nulls} LIMIT 0"
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make rows available to SQL in this session under `name` and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

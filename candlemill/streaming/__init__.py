@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep warehouse tables current as files arrive."""
+"""Structured Streaming jobs.
+
+No quote is ever too late, so none of these streams has a watermark, and what they have to remember grows without
+bound. They keep it in warehouse tables, of which a micro-batch reads only the months that it touches, rather than in
+executors' memory. Every micro-batch can be applied twice without harm, which makes a restart exact.
+"""
