@@ -1 +1 @@
-"""Column expressions: exact arithmetic, rolling frames and feed conversions."""
+"""Building blocks of the operators: column expressions, and the matrix arithmetic that runs inside tasks."""

@@ -51,7 +51,7 @@ def is_one_of(day: str, days: Collection[date]) -> Column:
 
 def in_lookback(as_of: Column | date, days_back: int) -> Column:
     """Whether `date` is one of the `days_back` calendar days before `as_of`. That day itself is unfinished."""
-    return F.datediff(F.lit(as_of), "date").between(1, days_back)
+    return F.col("date").between(F.date_sub(F.lit(as_of), days_back), F.date_sub(F.lit(as_of), 1))
 
 
 def latest_date(rows: DataFrame) -> Column:

@@ -27,6 +27,14 @@ def _overflows(prefix: str) -> str:
     return f"NOT coalesce({' AND '.join(fits)}, true)"
 
 
+def _stored_ticks(name: str) -> str:
+    # A double's shortest decimal form reaches a tie exactly when the double reaches the double nearest to that tie.
+    # Comparing the two avoids the trip through text that a cast makes for every value.
+    below = f"floor(abs({name}) * {TICKS_PER_UNIT})"
+    size = f"{below} + CAST(abs({name}) >= ({below} + 0.5D) / {TICKS_PER_UNIT} AS int)"
+    return f"if({name} < 0, -1, 1) * ({size})"
+
+
 def symbol_of(ticker: str = "ticker") -> Column:
     """The ticker without any literal exchange suffix. Case and white space stay."""
     return F.replace(ticker, F.lit(TICKER_SUFFIX))
@@ -43,14 +51,8 @@ def price_fits(name: str) -> Column:
 
 
 def stored_price(name: str) -> Column:
-    """A raw price rounded to four places as its shortest decimal form would be; null if it doesn't fit.
-
-    That form reaches a tie exactly when the double reaches the double nearest to the tie. Comparing the two avoids
-    the trip through text that a cast makes for every value.
-    """
-    below = f"floor(abs({name}) * {TICKS_PER_UNIT})"
-    size = f"{below} + if(abs({name}) >= ({below} + 0.5D) / {TICKS_PER_UNIT}, 1, 0)"
-    return from_units(f"if({_price_fits(name)}, if({name} < 0, -1, 1) * ({size}), NULL)", PRICE)
+    """A raw price rounded to four places as its shortest decimal form would be; null if it doesn't fit."""
+    return from_units(f"if({_price_fits(name)}, {_stored_ticks(name)}, NULL)", PRICE)
 
 
 def stored_volume() -> Column:
@@ -73,6 +75,11 @@ def has_long_symbol() -> Column:
     return F.expr(f"length(symbol) > {MAX_SYMBOL_LENGTH}")
 
 
+def is_storable() -> Column:
+    """Whether the store can hold a raw bar; `storage_fault` says why not."""
+    return F.isnotnull("date") & ~has_long_symbol() & ~has_overflow()
+
+
 def storage_fault() -> Column:
     """Why a raw bar can't be stored; null if it can."""
     return (
@@ -106,3 +113,9 @@ def fails_gate() -> Column:
 def is_valid_bar() -> Column:
     """Whether a bar may enter the model layers. This is not the gate: it ignores `open` but needs a whole range."""
     return F.expr("close > 0 AND high >= low AND date IS NOT NULL AND symbol IS NOT NULL")
+
+
+def is_valid_once_stored() -> Column:
+    """Whether a raw bar can be stored and would then pass `is_valid_bar`, its prices being rounded."""
+    is_upright = f"high >= low OR {_stored_ticks('high')} = {_stored_ticks('low')}"
+    return F.when(is_storable(), F.expr(f"close >= {0.5 / TICKS_PER_UNIT!r}D AND ({is_upright})"))

@@ -1,10 +1,12 @@
-"""The matrix arithmetic that compares two blocks of stocks inside one task.
+"""The matrix arithmetic that one task does on its share of the stocks.
 
 The input is an Arrow table with one row per stock: its `symbol`, the `days` on which it has a return, and those
 returns in `ticks`. Ticks are whole numbers, so sums of their products are exact in a double and don't depend on how
 stocks were grouped. This module imports nothing from the package, so that it can be sent to executors by value.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -94,3 +96,12 @@ def with_signatures(stocks: pa.RecordBatch, tables: int, bits: int, seed: int) -
     sides = np.nan_to_num(_matrix(stocks, days)) @ planes > 0
     buckets = sides.reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
     return stocks.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+
+
+def gram_product(batches: Iterable[pa.RecordBatch], days: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's share of `returns.T @ returns @ basis`, with a row for each of `days`. Missing returns count as 0."""
+    product = np.zeros_like(basis)
+    for stocks in batches:
+        returns = np.nan_to_num(_matrix(stocks, days))
+        product += returns.T @ (returns @ basis)
+    yield pa.record_batch({"day": days, "product": pa.array(list(product), pa.list_(pa.float64()))})

@@ -2,8 +2,7 @@
 
 The recursion `y[t] = decay * y[t - 1] + x[t]` unrolls to `decay^t * sum(x[i] / decay^i)`, a running sum. Its weights
 would overflow a double on a long history, so they start again every block of bars, and each block adds what is left
-of the last earlier block in which anything happened. A block is long enough for all that is older to lie far below a
-double's precision.
+of the one before. A block is long enough for all that is older to have faded away.
 """
 
 import math
@@ -11,39 +10,43 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_USUAL_BLOCK = 2048
+# By how many decimal digits a value has to shrink before it is lost next to newer ones, and before it is lost even
+# among zeros. The second matters where two sums are divided by each other.
+BELOW_PRECISION = 40
+BELOW_RANGE = 340
 
-# Across one block, weights shrink by at least the first and at most the second number of decimal digits.
-_LEAST_DIGITS = 40
-_MOST_DIGITS = 250
+# The weights of one block may span this many digits, half of them on either side of 1.
+_MOST_DIGITS = 500
+_USUAL_BLOCK = 2048
 
 
-def block_length(decay: float) -> int:
+def _block_length(decay: float, fade: int) -> int:
     """The bars per block. The usual periods all get the same length and so share one sort."""
     digits_per_bar = -math.log10(decay)
-    return min(max(_USUAL_BLOCK, math.ceil(_LEAST_DIGITS / digits_per_bar)), int(_MOST_DIGITS / digits_per_bar))
+    return min(max(_USUAL_BLOCK, math.ceil(fade / digits_per_bar)), int(_MOST_DIGITS / digits_per_bar))
 
 
-def with_decayed_sums(rows: DataFrame, **series: tuple[str, float]) -> DataFrame:
+def with_decayed_sums(rows: DataFrame, fade: int = BELOW_PRECISION, **series: tuple[str, float]) -> DataFrame:
     """For each `name=(x, decay)` add the column `y[t] = decay * y[t - 1] + x[t]`, stock by stock.
 
-    `bar_no` must number each stock's rows consecutively from 1, and `decay` must lie strictly between 0 and 1.
+    `bar_no` must number each stock's rows consecutively from 1, and `decay` must lie strictly between 0 and 1. The
+    columns that number the blocks stay, so that a second call needs no further sort.
     """
     blocks, weights, block_sums, sums = {}, {}, {}, {}
     for name, (value, decay) in series.items():
         if not 0 < decay < 1:
             raise ValueError(f"the decay of {name} must lie between 0 and 1, not {decay}")
-        length = block_length(decay)
+        length = _block_length(decay, fade)
         block, weight, rate = f"block_of_{length}", f"{name}_weight", f"{math.log(decay)!r}D"
+        step = f"(bar_no - {block} * {length})"
         if block not in rows.columns:
             blocks[block] = F.expr(f"(bar_no - 1) div {length}")
-        weights[weight] = F.expr(f"exp({rate} * (bar_no - {block} * {length}))")
+        weights[weight] = F.expr(f"exp({rate} * ({step} - {length // 2}))")
 
         in_block = f"PARTITION BY symbol, {block} ORDER BY bar_no ROWS UNBOUNDED PRECEDING"
         block_sums[name] = F.expr(f"{weight} * sum(({value}) / {weight}) OVER ({in_block})")
 
         earlier = f"PARTITION BY symbol ORDER BY {block}, bar_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        ends_block = f"bar_no = ({block} + 1) * {length} AND {name} != 0"
-        carried, since = (f"last(if({ends_block}, {kept}, NULL), true) OVER ({earlier})" for kept in (name, "bar_no"))
-        sums[name] = F.expr(f"{name} + coalesce({carried} * exp({rate} * (bar_no - {since})), 0)")
+        carried = f"last(if({step} = {length}, {name}, NULL), true) OVER ({earlier})"
+        sums[name] = F.expr(f"{name} + coalesce({carried} * exp({rate} * {step}), 0)")
     return rows.withColumns(blocks).withColumns(weights).withColumns(block_sums).withColumns(sums).drop(*weights)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.feed import fails_gate
-from candlemill.functions.rolling import before, by_stock
+from candlemill.functions.rolling import before, by_stock, previous
 from candlemill.operators.joins import join_lookup
+from candlemill.operators.keys import last_bar_per_key
 from candlemill.operators.normalize import normalize_quotes
 from candlemill.schemas import BAR_KEY, NUMBERS
 from candlemill.storage.scratch import materialize
@@ -21,8 +22,8 @@ TAIL_SHARE = 0.005
 SUSPECT_SCORE = 3.0
 MAX_SCORE = 1000.0
 
-# A stock's usual move starts out as if this many days had shown this relative change, and no day counts for more than
-# the largest move.
+# A stock's usual move starts out as if this many days had shown this relative change. Days that move by more than
+# the largest move are left out of it.
 _PRIOR_DAYS = 5
 _PRIOR_MOVE = 0.015
 _LARGEST_MOVE = 0.1
@@ -30,6 +31,9 @@ _LARGEST_MOVE = 0.1
 # The least distance from a median to its outer quantiles, for ratios that normally don't vary at all.
 _LEAST_SPREAD = 0.01
 
+# Stands in for the quote id of a stored bar, which no quote replaces.
+_STORED = 2**63 - 1
+
 # A jump is measured from the closer of two earlier closes, so that the bar after a faulty one isn't blamed.
 _JUMPS = (f"abs(ln(close / {base}))" for base in ("prev_close", "earlier_close", "(prev_close / split)"))
 _RATIOS = {
@@ -37,7 +41,7 @@ _RATIOS = {
     "open_gap": "ln(open / close) / usual_move",
     "day_range": "ln(high / low) / usual_move",
     "outside_range": "greatest(ln(greatest(open, close) / high), ln(low / least(open, close)), 0) / usual_move",
-    "volume": "log1p(volume) - usual_volume",
+    "volume_level": "ln(volume) - usual_volume",
 }
 
 
@@ -55,32 +59,35 @@ class NormalRange:
         return F.greatest((self.median - F.col(ratio)) / below, (F.col(ratio) - self.median) / above)
 
 
-def bar_context(bars: DataFrame) -> DataFrame:
-    """For each key among raw bars, what its stock's earlier days lead one to expect of it."""
-    days = bars.groupBy(*BAR_KEY).agg(
-        F.expr("max_by(close, arrival) FILTER (WHERE close > 0 AND close < double('inf')) AS close"),
-        F.expr("max_by(log1p(volume), arrival) FILTER (WHERE volume > 0 AND volume < double('inf')) AS log_volume"),
-    )
-    earlier = before(by_stock())
-    move = F.expr(f"if(abs(ln(close / prev_close)) > {_LARGEST_MOVE}, NULL, nullif(abs(ln(close / prev_close)), 0))")
-    total_move = F.coalesce(F.sum(move).over(earlier), F.lit(0)) + _PRIOR_DAYS * _PRIOR_MOVE
-    return days.withColumn("prev_close", F.last("close", True).over(earlier)).select(
-        *BAR_KEY,
-        "prev_close",
-        F.last("prev_close").over(earlier).alias("earlier_close"),
-        (total_move / (F.count(move).over(earlier) + _PRIOR_DAYS)).alias("usual_move"),
-        F.avg("log_volume").over(earlier).alias("usual_volume"),
+def _with_usable_numbers(bars: DataFrame) -> DataFrame:
+    """Make the numbers doubles, and null where they have no logarithm."""
+    return bars.withColumns(
+        {name: F.expr(f"CAST(if({name} > 0 AND {name} < double('inf'), {name}, NULL) AS double)") for name in NUMBERS}
     )
 
 
-def _with_ratios(bars: DataFrame, context: DataFrame) -> DataFrame:
-    usable = {name: F.expr(f"if({name} > 0 AND {name} < double('inf'), {name}, NULL)") for name in NUMBERS}
-    ratios = {name: F.expr(value) for name, value in _RATIOS.items()}
-    return join_lookup(bars, context, BAR_KEY, "left").withColumns(usable).withColumns(ratios)
+def _with_ratios(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({name: F.expr(value) for name, value in _RATIOS.items()})
 
 
-def learn_normal_ranges(ratios: DataFrame) -> dict[str, NormalRange]:
-    """The normal range of each ratio that occurs at all."""
+def with_expectations(days: DataFrame) -> DataFrame:
+    """Add what its stock's earlier days lead one to expect of each bar: two closes, a usual move and a usual volume."""
+    earlier = before(by_stock())
+    # A frozen price says as little about the usual move as a faulty one.
+    move = F.expr(f"if(change > 0 AND change <= {_LARGEST_MOVE}, change, NULL)")
+    total_move = F.coalesce(F.sum(move).over(earlier), F.lit(0)) + _PRIOR_DAYS * _PRIOR_MOVE
+    expectations = {
+        "earlier_close": previous("prev_close"),
+        "usual_move": total_move / (F.count(move).over(earlier) + _PRIOR_DAYS),
+        "usual_volume": F.avg(F.ln("volume")).over(earlier),
+    }
+    paired = days.withColumn("prev_close", F.last("close", ignorenulls=True).over(earlier))
+    return paired.withColumn("change", F.expr("abs(ln(close / prev_close))")).withColumns(expectations).drop("change")
+
+
+def learn_normal_ranges(days: DataFrame) -> dict[str, NormalRange]:
+    """The normal range of each ratio that occurs at all among bars `with_expectations`."""
+    ratios = _with_ratios(days.withColumn("split", F.lit(1)))
     quantiles = ratios.approxQuantile(list(_RATIOS), [TAIL_SHARE, 0.5, 1 - TAIL_SHARE], TAIL_SHARE / 5)
     return {name: NormalRange(*found) for name, found in zip(_RATIOS, quantiles) if found}
 
@@ -91,30 +98,28 @@ def bad_bar_scores(quotes: DataFrame, stored_bars: DataFrame, suspect_score: flo
     A quote without a date, or with a missing, infinite or negative number or a price of 0, is 'unusable' and gets
     `MAX_SCORE`. `passes_gate` tells the suspects that only this model finds from those the gate would refuse too.
     """
-    distinct = quotes.selectExpr("quote_id", "ticker", "date", *NUMBERS, "stock_splits").distinct()
-    is_usable = "least(open, high, low, close) > 0 AND volume >= 0 AND open + high + low + close + volume < double('inf')"
-    incoming = normalize_quotes(distinct).withColumn("passes_gate", ~fails_gate()).selectExpr(
-        "*",
-        "quote_id AS arrival",
-        "if(stock_splits > 0 AND stock_splits < double('inf'), stock_splits, 1) AS split",
-        f"(date IS NOT NULL AND {is_usable}) IS TRUE AS is_usable",
-    )
-    incoming = materialize(incoming.drop("ticker", "stock_splits"), "quotes")
-    stored = stored_bars.selectExpr(
-        *BAR_KEY, *(f"CAST({name} AS double) AS {name}" for name in NUMBERS), f"{-(2**63)}L AS arrival", "1D AS split"
-    )
-    both = stored.unionByName(incoming.where("date IS NOT NULL").selectExpr(*stored.columns))
-    context = materialize(bar_context(both), "bar-context")
+    is_finite = "open + high + low + close + volume < double('inf')"
+    checks = {
+        "passes_gate": ~fails_gate(),
+        "is_usable": F.expr(f"date IS NOT NULL AND least(open, high, low, close) > 0 AND volume >= 0 AND {is_finite}"),
+        "split": F.expr("if(stock_splits > 0 AND stock_splits < double('inf'), stock_splits, 1)"),
+    }
+    incoming = _with_usable_numbers(normalize_quotes(quotes).withColumns(checks))
+
+    # A stock's history is its stored bars, continued by the latest quotes of the days that aren't stored.
+    stored = _with_usable_numbers(stored_bars).withColumn("quote_id", F.lit(_STORED))
+    known = stored.unionByName(incoming.where("date IS NOT NULL").selectExpr(*stored.columns))
+    days = materialize(with_expectations(last_bar_per_key(known, ["quote_id"])), "expectations")
+    ranges = learn_normal_ranges(days.where(F.col("quote_id") == _STORED))
 
-    ranges = learn_normal_ranges(_with_ratios(stored, context))
     scores = {"none": F.lit(0.0), "unusable": F.expr("if(is_usable, NULL, double('inf'))")}
     scores |= {name: normal.score(name) for name, normal in ranges.items()}
-    worst = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in scores.items()))
-    return _with_ratios(incoming, context).withColumn("worst", worst).selectExpr(
-        "quote_id",
-        *BAR_KEY,
-        f"least(worst.score, {MAX_SCORE}D) AS score",
-        "worst.reason",
-        f"worst.score > {suspect_score} AS is_suspect",
-        "passes_gate",
+    reason = F.coalesce(*(F.expr(f"if({name} = score, '{name}', NULL)") for name in scores))
+    return (
+        _with_ratios(join_lookup(incoming, days.drop("quote_id", *NUMBERS), BAR_KEY, "left"))
+        .withColumns(scores)
+        .withColumn("score", F.greatest(*scores))
+        .select("quote_id", *BAR_KEY, F.least("score", F.lit(MAX_SCORE)).alias("score"), reason.alias("reason"), "passes_gate")
+        .distinct()
+        .withColumn("is_suspect", F.col("score") > suspect_score)
     )

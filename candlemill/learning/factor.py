@@ -1,49 +1,67 @@
 """The common factor behind the market's daily moves: the leading singular vector of the matrix of returns."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.functions import matrices
+from candlemill.functions.exact import TICKS_PER_UNIT
+from candlemill.operators.comovement import return_vectors
 from candlemill.operators.joins import join_calendar
-from candlemill.schemas import BAR_KEY
 from candlemill.session import literal_frame
 from candlemill.storage.scratch import materialize
 
+BASIS_WIDTH = 512
 
-def market_factor(returns: DataFrame) -> DataFrame:
+_TOLERANCE = 1e-10
+_MOST_PASSES = 200
+
+
+def market_factor(returns: DataFrame, basis_width: int = BASIS_WIDTH) -> DataFrame:
     """Each stock's loading on the factor, and the share of its squared returns that the factor explains.
 
     Missing days count as 0 and nothing is centred. The factor has unit length and the loadings don't sum below 0.
     """
-    moves = materialize(returns.selectExpr(*BAR_KEY, "CAST(daily_return_pct AS double) AS move"), "moves")
-    stocks = join_calendar(moves, _factor(moves.where("move != 0")), "date", "left").groupBy("symbol").agg(
-        F.expr("count(*) AS return_count"),
-        F.expr("coalesce(sum(move * weight), 0) AS loading"),
-        F.expr("sum(move * move) AS energy"),
+    vectors = materialize(return_vectors(returns, least_days=1), "return-vectors")
+    moves = vectors.selectExpr("symbol", "inline(arrays_zip(days, ticks)) AS (day, ticks)").selectExpr(
+        "symbol", "day", f"ticks / {TICKS_PER_UNIT} AS move"
+    )
+    totals = dict(sorted(moves.groupBy("day").sum("move").collect()))
+    weights = _leading_direction(vectors, np.array(list(totals)), basis_width) if totals else np.empty(0)
+    weights = weights if weights @ list(totals.values()) >= 0 else -weights
+
+    factor = literal_frame(returns.sparkSession, zip(totals, weights), schemas.schema_of(day=schemas.LONG, weight=schemas.DOUBLE))
+    return (
+        join_calendar(moves, factor, "day")
+        .groupBy("symbol")
+        .agg(
+            F.expr("count(*) AS return_count"),
+            F.expr("sum(move * weight) AS loading"),
+            F.expr("try_divide(pow(sum(move * weight), 2), sum(move * move)) AS explained_share"),
+        )
+    )
+
+
+def _leading_direction(vectors: DataFrame, days: np.ndarray, basis_width: int) -> np.ndarray:
+    """Subspace iteration over the days. A basis as wide as the calendar is long is exact after a single pass."""
+    product = np.random.default_rng(0).standard_normal((len(days), min(len(days), basis_width)))
+    for _ in range(_MOST_PASSES):
+        basis = np.linalg.qr(product).Q
+        product = _gram_product(vectors, days, basis)
+        values, directions = np.linalg.eigh(basis.T @ product)
+        residual = (product - values[-1] * basis) @ directions[:, -1]
+        if np.linalg.norm(residual) <= _TOLERANCE * values[-1]:
+            return basis @ directions[:, -1]
+    raise ArithmeticError(f"no factor stood out after {_MOST_PASSES} passes; use a wider basis")
+
+
+def _gram_product(vectors: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """`returns.T @ returns @ basis`. The stocks stay distributed; the result has one row per day."""
+    shares = vectors.select("days", "ticks").mapInArrow(
+        lambda batches: matrices.gram_product(batches, days, basis), "day bigint, product array<double>"
     )
-    return stocks.withColumn("explained_share", F.expr("try_divide(loading * loading, energy)")).drop("energy")
-
-
-def _factor(moves: DataFrame) -> DataFrame:
-    """The factor's `weight` on each day. Stocks stay distributed as the matrix's rows; only days are ever gathered."""
-    spark = moves.sparkSession
-    totals = dict(sorted(moves.groupBy("date").sum("move").collect()))
-    weights = []
-    if totals:
-        places = [(day, place) for place, day in enumerate(totals)]
-        columns = literal_frame(spark, places, schemas.schema_of(date=schemas.DATE, place=schemas.LONG))
-        weights = _row_matrix(join_calendar(moves, columns, "date"), len(totals)).computeSVD(1).V.toArray()[:, 0]
-        weights = weights if weights @ list(totals.values()) >= 0 else -weights
-    return literal_frame(spark, zip(totals, weights), schemas.schema_of(date=schemas.DATE, weight=schemas.DOUBLE))
-
-
-def _row_matrix(moves: DataFrame, width: int) -> RowMatrix:
-    """One row per stock, with each move at its `place` and zeros between them."""
-    gap = "CAST(entry.place - coalesce(get(entries, index - 1).place, -1) - 1 AS int)"
-    up_to_last = f"flatten(transform(entries, (entry, index) -> array_append(array_repeat(0D, {gap}), entry.move)))"
-    padded = F.expr(f"slice({up_to_last} || array_repeat(0D, {width}), 1, {width})")
-    stocks = moves.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(place, move))) AS entries"))
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(stocks.select(array_to_vector(padded).alias("moves"))))
+    rows = shares.groupBy("day").agg(Summarizer.sum(array_to_vector(F.col("product")))).collect()
+    return np.array([product.toArray() for _, product in sorted(rows, key=lambda row: row.day)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.comovement import LEAST_DAYS
 from candlemill.operators.indicators import BULLISH
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.joins import join_summary
 from candlemill.operators.market import market_return
 from candlemill.operators.ranking import with_position
 from candlemill.operators.sectors import attach_sector
@@ -45,7 +45,7 @@ def infer_sectors(
     length = F.sqrt(F.expr("sum(total * total)").over(Window.partitionBy("sector")))
     profiles = sums.select("sector", "date", F.try_divide("total", length).alias("sector_move"))
 
-    scores = join_lookup(moves, profiles, ["date"]).groupBy("symbol", "sector").agg(F.expr("sum(move * sector_move) AS fit"))
+    scores = join_summary(moves, profiles, ["date"]).groupBy("symbol", "sector").agg(F.expr("sum(move * sector_move) AS fit"))
     best = scores.groupBy("symbol").agg(F.expr("max(struct(fit, sector)).sector AS best_sector"))
     # A stock that shares no day with any training stock still gets one of their sectors.
     fallback = roles.where("role = 'train'").selectExpr("mode(sector, true)").scalar()

@@ -7,12 +7,14 @@ from candlemill.functions import feed
 from candlemill.functions.dates import month_start
 from candlemill.functions.exact import from_units, percent_change, to_ticks, total_volume
 from candlemill.functions.rolling import following, previous
+from candlemill.operators.episodes import find_episodes
 from candlemill.operators.keys import last_bar_per_key
 from candlemill.operators.quality import rows_per_symbol
 from candlemill.schemas import BAR_KEY, PRICE
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST
 
 JUMP_PERCENT = 20
+FROZEN_BARS = 5
 
 
 def staging_audit(bronze: DataFrame) -> DataFrame:
@@ -55,6 +57,14 @@ def price_jump_suspects(bars: DataFrame, percent: int = JUMP_PERCENT) -> DataFra
     )
 
 
+def frozen_prices(bars: DataFrame, least_bars: int = FROZEN_BARS) -> DataFrame:
+    """Stretches of at least `least_bars` bars with the same close. A long one makes the RSI read overbought."""
+    stretches = find_episodes(bars.withColumn("level", F.col("close")), price="level")
+    return stretches.where(F.col("bar_count") >= least_bars).selectExpr(
+        "symbol", "date AS start_date", "end_date", "close", "bar_count", "next_signal IS NULL AS is_open"
+    )
+
+
 def universe_drift(ticker_lists: DataFrame, sector_map: DataFrame, bronze: DataFrame) -> DataFrame:
     """The stocks that are not on both ticker lists, in exactly one sector and in the store."""
     mentions = (

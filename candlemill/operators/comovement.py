@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from candlemill import schemas
+from candlemill.functions import matrices
 from candlemill.functions.exact import to_ticks
-from candlemill.operators import tiles
 from candlemill.operators.components import connected_components
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.joins import join_summary
 from candlemill.operators.sectors import attach_sector
 from candlemill.storage.scratch import materialize
 
-cloudpickle.register_pickle_by_value(tiles)
+cloudpickle.register_pickle_by_value(matrices)
 
 LEAST_DAYS = 60
 CORRELATION_THRESHOLD = 0.8
@@ -46,7 +46,7 @@ def _by_tile(vectors: DataFrame, group: Sequence[str], block_size: int) -> Group
     """Send each stock to every tile of its block, so that any two stocks of a group meet in exactly one tile."""
     blocks = vectors.groupBy(*group).agg(F.expr(f"CAST(ceil(count(*) / {block_size}) AS int) AS blocks"))
     return (
-        join_lookup(vectors, blocks, group)
+        join_summary(vectors, blocks, group)
         .selectExpr("*", "pmod(hash(symbol), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
         .drop("blocks", "other")
@@ -67,7 +67,7 @@ def correlated_pairs(
     """
     mapped = attach_sector(return_vectors(returns, least_days), sector_map).where("sector IS NOT NULL")
     pairs = _by_tile(materialize(mapped, "return-vectors"), ["sector"], block_size).applyInArrow(
-        lambda tile: tiles.correlated(tile, least_days, threshold),
+        lambda tile: matrices.correlated(tile, least_days, threshold),
         "symbol string, peer string, sector string, common_days bigint, correlation double",
     )
     return pairs.selectExpr(
@@ -85,7 +85,7 @@ def comovement_groups(pairs: DataFrame) -> DataFrame:
     )
     members = connected_components(links.select("symbol_a", "symbol_b")).withColumnRenamed("node", "symbol")
     groups = members.groupBy("component").agg(F.expr("min(symbol) AS group_symbol"), F.expr("count(*) AS group_size"))
-    grouped = join_lookup(members, groups, ["component"]).join(stocks, "symbol")
+    grouped = join_summary(members, groups, ["component"]).join(stocks, "symbol")
     return grouped.select("symbol", "group_symbol", "group_size", "sector", "link_count")
 
 
@@ -128,7 +128,7 @@ def similar_stocks(
     tables, bits = hashing_plan(vectors.count(), threshold, block_size)
     if bits:
         signed = vectors.mapInArrow(
-            lambda batches: (tiles.with_signatures(batch, tables, bits, seed) for batch in batches),
+            lambda batches: (matrices.with_signatures(batch, tables, bits, seed) for batch in batches),
             schemas.schema_of(*vectors.schema, buckets=ArrayType(schemas.LONG)),
         )
         signed = materialize(signed, "signatures")
@@ -136,7 +136,7 @@ def similar_stocks(
         signed = vectors.withColumn("buckets", F.expr("array(0L)"))
     bucketed = signed.selectExpr("symbol", "days", "ticks", "posexplode(buckets) AS (hash_table, bucket)")
     candidates = _by_tile(bucketed, ["hash_table", "bucket"], block_size).applyInArrow(
-        lambda tile: tiles.most_similar(tile, count, threshold), "symbol string, peer string, similarity double"
+        lambda tile: matrices.most_similar(tile, count, threshold), "symbol string, peer string, similarity double"
     )
     best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
     # A pair that shares several buckets is found several times, with the same similarity.

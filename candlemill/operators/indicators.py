@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions import exact
 from candlemill.functions.rolling import bar_number, previous, running, trailing_sum
-from candlemill.functions.smoothing import with_decayed_sums
+from candlemill.functions.smoothing import BELOW_RANGE, with_decayed_sums
 from candlemill.operators.metrics import SLOW_BARS, daily_metrics, daily_return, previous_close
 
 RSI_BARS = 14
@@ -141,9 +141,8 @@ def smoothed_rsi(bars: DataFrame, length: int = RSI_BARS) -> DataFrame:
     # The first changes are scaled up by the decay they will undergo, so that they arrive as a plain mean.
     decay = (length - 1) / length
     share = f"pow({decay!r}D, least(bar_no - {length + 1}, 0)) / {length}"
-    smoothed = with_decayed_sums(
-        series, gains=(f"greatest(change, 0) * {share}", decay), losses=(f"greatest(0 - change, 0) * {share}", decay)
-    )
+    gains, losses = ((f"greatest({move}, 0) * {share}", decay) for move in ("change", "0 - change"))
+    smoothed = with_decayed_sums(series, BELOW_RANGE, gains=gains, losses=losses)
     return smoothed.selectExpr(
         "date",
         "symbol",

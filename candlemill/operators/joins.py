@@ -32,15 +32,10 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `lookup` so that no key of the facts, however frequent, ends up in one task.
 
-    A lookup that passes the size check is broadcast. One that merely looks large, as an aggregate of a large table
-    does, is first written down to learn its size. Beyond that the join is a shuffle in which hot keys are salted.
+    A lookup that passes the size check is broadcast. Beyond that the join is a shuffle in which hot keys are salted.
     Null keys match each other. `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
     """
-    is_small = fits_broadcast(lookup)
-    if not is_small:
-        lookup = materialize(lookup, "lookup")
-        is_small = fits_broadcast(lookup)
-    if is_small:
+    if fits_broadcast(lookup):
         return _join_on(facts, F.broadcast(lookup), on, how)
 
     # The salt is the number of the task that holds a row, so even exact copies spread, and a retry salts alike.
@@ -50,6 +45,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return _join_on(salted_facts, salted_lookup, [*on, "salt"], how).drop("salt")
 
 
+def join_summary(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` for an aggregate. Spark takes that to be as large as its input, so it is measured if in doubt."""
+    return join_lookup(facts, summary if fits_broadcast(summary) else materialize(summary, "summary"), on, how)
+
+
 def _join_on(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"lookup_{name}" for name in on}
     matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import feed
 from candlemill.functions.dates import EXCHANGE_ZONE, calendar_day, in_lookback
 from candlemill.operators.joins import join_lookup
-from candlemill.operators.staging import filter_valid_bars
-from candlemill.schemas import BAR_COLUMNS, NUMBERS, PRICES
+from candlemill.schemas import BAR_COLUMNS, NUMBERS, PRICES, QUARANTINE
 
 BACKFILL_DAYS = 365
 DAILY_LOOKBACK = 2
@@ -88,12 +87,18 @@ def listed_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
 
 def storable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """The quotes of listed tickers that the store could hold, as raw bars."""
-    return listed_quotes(quotes, universe).where(F.isnull(feed.storage_fault()))
+    return listed_quotes(quotes, universe).where(feed.is_storable())
+
+
+def unstorable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
+    """The other quotes of listed tickers, once each, with the `reason`."""
+    judged = listed_quotes(quotes, universe).withColumn("reason", feed.storage_fault())
+    return judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names).distinct()
 
 
 def valid_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The storable quotes that staging would keep, in the stored types."""
-    return filter_valid_bars(coerce_bars(storable_quotes(quotes, universe))).selectExpr("quote_id", *BAR_COLUMNS)
+    """The storable quotes that staging would keep, as raw bars."""
+    return listed_quotes(quotes, universe).where(feed.is_valid_once_stored()).selectExpr("quote_id", *BAR_COLUMNS)
 
 
 def classify_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:

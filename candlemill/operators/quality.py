@@ -14,7 +14,7 @@ from candlemill.functions import feed
 from candlemill.schemas import BAR_KEY
 
 GATE_RULES = ("not_empty", "positive_prices", "high_low", "critical_nulls")
-BATCH_CONSTRAINTS = ("null_dates", "long_symbols", "overflows", "repeated_keys")
+BATCH_CONSTRAINTS = ("null_dates", "null_symbols", "long_symbols", "overflows", "repeated_keys")
 CONSTRAINTS = (*BATCH_CONSTRAINTS, "stored_keys")
 
 
@@ -27,7 +27,12 @@ def _gate_violations() -> dict[str, Column]:
 
 
 def _type_violations() -> dict[str, Column]:
-    return {"null_dates": F.isnull("date"), "long_symbols": feed.has_long_symbol(), "overflows": feed.has_overflow()}
+    return {
+        "null_dates": F.isnull("date"),
+        "null_symbols": F.isnull("symbol"),
+        "long_symbols": feed.has_long_symbol(),
+        "overflows": feed.has_overflow(),
+    }
 
 
 def _counts(violations: Mapping[str, Column]) -> list[Column]:

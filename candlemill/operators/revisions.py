@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import has_hot_key, join_lookup
+from candlemill.operators.joins import has_hot_key, join_summary
 from candlemill.operators.ranking import with_slice
 from candlemill.schemas import BAR_KEY, NUMBERS
+from candlemill.storage.scratch import materialize
 
 _SLICE = [*BAR_KEY, "slice"]
 _VERSION = [*BAR_KEY, "version", "numbers", "quote_id", "quote_count", "replaced_by"]
@@ -20,10 +21,10 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
     A stock that is polled all day can have more quotes of one bar than a task should hold. The quotes of such stocks
     are versioned in slices of `quote_id`, and versions that go on across a cut are joined up afterwards.
     """
-    rows = quotes.selectExpr(*BAR_KEY, "quote_id", f"struct({', '.join(NUMBERS)}) AS numbers")
+    quotes = materialize(quotes.selectExpr(*BAR_KEY, "quote_id", *NUMBERS), "quotes")
     is_hot = has_hot_key(quotes, ["symbol"])
-    ordinary = _versions(rows.where(~is_hot).distinct(), BAR_KEY)
-    hot = _join_up(_versions(with_slice(rows.where(is_hot), "quote_id").distinct(), _SLICE))
+    ordinary = _versions(quotes.where(~is_hot), BAR_KEY)
+    hot = _join_up(_versions(with_slice(quotes.where(is_hot), "quote_id").distinct(), _SLICE))
     versions = ordinary.selectExpr(*_VERSION).unionByName(hot.selectExpr(*_VERSION))
     return versions.selectExpr(
         *BAR_KEY, "CAST(version AS int)", "numbers.*", "quote_id AS first_quote_id", "quote_count", "replaced_by"
@@ -31,22 +32,21 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
 
 
 def _versions(quotes: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The first quote of each version among the distinct quotes that agree in the columns `within`."""
+    """The first quote of each version among the quotes that agree in the columns `within`. Copies count once."""
     arrival = Window.partitionBy(*within).orderBy("quote_id")
-    starts = quotes.withColumns(
-        {
-            "is_repeat": F.equal_null("numbers", F.lag("numbers").over(arrival)),
-            "position": F.row_number().over(arrival),
-            "end_position": F.count("*").over(whole(arrival)) + 1,
-        }
-    ).where("NOT is_repeat")
-    return starts.withColumns(
-        {
-            "version": F.row_number().over(arrival),
-            "quote_count": F.coalesce(F.lead("position").over(arrival), "end_position") - F.col("position"),
-            "replaced_by": F.lead("quote_id").over(arrival),
-        }
-    )
+    marks = {
+        "position": F.dense_rank().over(arrival).cast("long"),
+        "is_start": ~F.equal_null("numbers", F.lag("numbers").over(arrival)),
+        "is_last": F.isnull(F.lead("quote_id").over(arrival)),
+    }
+    marked = quotes.withColumn("numbers", F.struct(*NUMBERS)).withColumns(marks).where("is_start OR is_last")
+    next_start = F.lead(F.expr("if(is_start, position, NULL)")).over(arrival)
+    spans = {
+        "version": F.row_number().over(arrival),
+        "quote_count": F.coalesce(next_start, F.max("position").over(whole(arrival)) + 1) - F.col("position"),
+        "replaced_by": F.lead(F.expr("if(is_start, quote_id, NULL)")).over(arrival),
+    }
+    return marked.withColumns(spans).where("is_start")
 
 
 def _join_up(versions: DataFrame) -> DataFrame:
@@ -69,11 +69,11 @@ def _join_up(versions: DataFrame) -> DataFrame:
         F.expr("min(if(goes_on, head.replaced_by, head.quote_id)) AS successor"),
     )
     renumbered = (
-        join_lookup(versions, shifts, _SLICE)
+        join_summary(versions, shifts, _SLICE)
         .where("version > 1 OR NOT goes_on")
         .withColumn("version", F.expr("version + shift"))
     )
-    return join_lookup(renumbered, sequels, [*BAR_KEY, "version"], "left").withColumns(
+    return join_summary(renumbered, sequels, [*BAR_KEY, "version"], "left").withColumns(
         {
             "quote_count": F.expr("quote_count + coalesce(later_quotes, 0)"),
             "replaced_by": F.coalesce("replaced_by", "successor"),

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.exact import mean_return, percent_change, price_change, to_ticks
-from candlemill.functions.rolling import bar_number, by_stock, following, previous, whole
+from candlemill.functions.rolling import following, previous
+from candlemill.operators.episodes import find_episodes
 from candlemill.operators.metrics import moving_averages
 from candlemill.operators.ranking import lower_median
 from candlemill.schemas import BAR_KEY
@@ -25,43 +26,9 @@ def ma_crossovers(averages: DataFrame) -> DataFrame:
     return crossed.selectExpr(*BAR_KEY, "if(is_above, 'up', 'down') AS direction", "close", "ma_20", "ma_50")
 
 
-def _episodes(rows: DataFrame, **signals: str) -> DataFrame:
-    """The first row of each run of equal values in each of the columns `signals`, whose keyword is the `indicator`.
-
-    It gets the run's `signal`, `bar_count`, `end_date` and `end_close`, and the `next_signal`. A run ends just before
-    the next one starts, so after one pass over all rows only the starts are looked at.
-    """
-    history = whole(by_stock())
-    framed = rows.withColumns(
-        {
-            "bar_no": bar_number(),
-            "prev_date": previous("date"),
-            "prev_close": previous("close"),
-            "last_no": F.count("*").over(history),
-            "last_date": F.last("date").over(history),
-            "last_close": F.last("close").over(history),
-            **{f"prev_{column}": previous(column) for column in signals.values()},
-        }
-    )
-    changes = ", ".join(
-        f"struct('{name}' AS indicator, {column} AS signal, NOT {column} <=> prev_{column} AS has_changed)"
-        for name, column in signals.items()
-    )
-    starts = framed.selectExpr("*", f"inline(array({changes}))").where("has_changed")
-    in_order = Window.partitionBy("symbol", "indicator").orderBy("date")
-    return starts.withColumns(
-        {
-            "bar_count": F.coalesce(F.lead("bar_no").over(in_order), F.expr("last_no + 1")) - F.col("bar_no"),
-            "end_date": F.coalesce(F.lead("prev_date").over(in_order), "last_date"),
-            "end_close": F.coalesce(F.lead("prev_close").over(in_order), "last_close"),
-            "next_signal": F.lead("signal").over(in_order),
-        }
-    )
-
-
 def signal_episodes(indicators: DataFrame) -> DataFrame:
     """Condense the daily RSI and trend signals into runs, with their length, price change and successor."""
-    episodes = _episodes(indicators, rsi="rsi_signal", trend="trend_signal")
+    episodes = find_episodes(indicators, rsi="rsi_signal", trend="trend_signal")
     return episodes.withColumn("change_pct", price_change("close", "end_close")).selectExpr(
         "symbol", "indicator", "date AS start_date", "end_date", "signal", "bar_count", "change_pct", "next_signal"
     )
@@ -70,7 +37,7 @@ def signal_episodes(indicators: DataFrame) -> DataFrame:
 def band_breakouts(indicators: DataFrame) -> DataFrame:
     """The closes that leave the Bollinger Bands, with their relative volume and the bars that they stay outside."""
     side = F.expr("CASE WHEN close > bb_upper THEN 'upper' WHEN close < bb_lower THEN 'lower' END")
-    episodes = _episodes(indicators.withColumn("side", side), bands="side")
+    episodes = find_episodes(indicators.withColumn("side", side), bands="side")
     return episodes.where("side IS NOT NULL").selectExpr(
         *BAR_KEY,
         "side",

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.dates import in_lookback, is_one_of, local_time
-from candlemill.operators import quality
+from candlemill.operators import normalize, quality
 from candlemill.operators.changes import INSERTED, UPDATED
 from candlemill.operators.joins import join_calendar
 from candlemill.operators.keys import last_bar_per_key
-from candlemill.operators.normalize import DAILY_LOOKBACK, filter_lookback, listed_quotes, storable_quotes, valid_quotes
+from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.schemas import BAR_KEY, NUMBERS
 from candlemill.session import literal_frame
@@ -46,7 +46,7 @@ def daily_load(
     else:
         days = literal_frame(warehouse.spark, [(day,) for day in set(run_days)], schemas.schema_of(run_date=schemas.DATE))
         quotes = quotes.where(is_one_of("run_date", run_days))
-    offered = filter_lookback(listed_quotes(quotes, universe), F.col("run_date"), days_back)
+    offered = normalize.filter_lookback(normalize.listed_quotes(quotes, universe), F.col("run_date"), days_back)
     status = f"CASE WHEN row_count = 0 THEN '{EMPTY}' WHEN unstorable_rows > 0 THEN '{FAILED}' ELSE '{LOADED}' END"
     runs = materialize(quality.batch_summary(offered, days).withColumn("status", F.expr(status)), "runs")
 
@@ -110,7 +110,7 @@ def catch_up(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, days_
     """Insert the bars that the scheduled runs missed, such as Fridays, and return them. Their `origin` says why."""
     store = warehouse.store().create()
     was_offered = F.bool_or(in_lookback(F.col("run_date"), days_back)).alias("was_offered")
-    bars = missing_bars(storable_quotes(quotes, universe), store, ["quote_id"], was_offered)
+    bars = missing_bars(normalize.storable_quotes(quotes, universe), store, ["quote_id"], was_offered)
     reason = F.expr("if(was_offered, 'failed_run', 'outside_lookback')")
     return store.insert(with_origin(bars, reason, "quote_id")).rows
 
@@ -122,8 +122,8 @@ def upsert_latest(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse)
     quotes are rewritten. Returns the whole store, with an `action` that says what happened to each row.
     """
     store = warehouse.store().create()
-    valid = valid_quotes(quotes, universe)
-    candidates = with_origin(last_bar_per_key(valid, ["quote_id"]), "correction", "quote_id")
+    valid = normalize.valid_quotes(quotes, universe)
+    candidates = with_origin(normalize.coerce_bars(last_bar_per_key(valid, ["quote_id"])), "correction", "quote_id")
     values = [name for name in schemas.STORE.names if name not in BAR_KEY]
     is_kept = f"quote_id IS NULL OR ({' AND '.join(f'{name} <=> old.{name}' for name in NUMBERS)})"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.dates import distinct_dates, is_one_of, months_of
+from candlemill.functions.dates import distinct_dates
 from candlemill.operators.changes import UPDATED, Surroundings, changed_rows, find_surroundings, reached_by_new_bars
 from candlemill.operators.indicators import MART_REACH, with_indicators
 from candlemill.operators.metrics import daily_metrics
@@ -56,8 +56,7 @@ def _redo_days(store: BronzeStore, mart: Table, sector_map: DataFrame) -> DataFr
     old = mart.read_days(days)
     unchanged = old.selectExpr(*INDICATOR_COLUMNS).join(restated, BAR_KEY, "left_anti")
     new = sector_performance(materialize(unchanged.unionByName(restated), "affected-days"), sector_map)
-    is_kept = ~is_one_of("date", days)
-    mart.rewrite(months_of(days), lambda rows: rows.where(is_kept).unionByName(new), **_caught_up_with(store))
+    mart.replace_days(days, new, **_caught_up_with(store))
     return changed_rows(mart.read_days(days), old)
 
 

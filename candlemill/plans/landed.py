@@ -26,7 +26,8 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def scan_incremental(files: DataFrame, universe: DataFrame, as_of: date, days_back: int = DAILY_LOOKBACK) -> DataFrame:
     """The raw bars of the `days_back` days before `as_of` in the sound files of listed tickers."""
     records = file_records(parse_files(restrict_to_universe(files, universe)))
-    return filter_lookback(records, as_of, days_back).withColumn("symbol", feed.symbol_of())
+    bars = filter_lookback(records, as_of, days_back).withColumn("symbol", feed.symbol_of())
+    return bars.selectExpr("file_id", "record_no", *schemas.BAR_COLUMNS)
 
 
 def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upkeep of the store."""
+"""Upkeep of the warehouse: testing its tables and compacting the store."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.dates import month_start
 from candlemill.operators.audits import monthly_totals
+from candlemill.operators.layer_checks import layer_checks
 from candlemill.session import literal_frame
-from candlemill.storage.warehouse import Warehouse
+from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART, Warehouse
 
 
 class CompactionError(RuntimeError):
     """The rewritten files don't hold the same rows as the old ones, which therefore stay in use."""
 
 
+def check_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Test the store and both marts: keys, ranges, and whether the marts hold exactly the store's valid bars."""
+    return layer_checks(*map(warehouse.read, (BRONZE, INDICATOR_MART, SECTOR_MART)))
+
+
 def compact_store(warehouse: Warehouse, months: Collection[date] | None = None) -> DataFrame:
     """Rewrite the many small files of daily loads into few large ones per month, sorted by stock and date.
 

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans import backfill, daily, landed, maintenance
+from candlemill.operators.normalize import storable_quotes
+from candlemill.operators.quality import CONSTRAINTS
+from candlemill.plans import backfill, daily, inserts, landed, maintenance
 from candlemill.queries.common import AS_OF, empty_warehouse, filled_warehouse
 from candlemill.schemas import BAR_COLUMNS
-from candlemill.operators.quality import CONSTRAINTS
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
 from candlemill.storage.warehouse import BRONZE
 
@@ -19,12 +20,27 @@ def backfill_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return warehouse.read(BRONZE).selectExpr(*BAR_COLUMNS)
 
 
+def backfill_verdicts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Run the backfill, and return each download with its violations of every rule and the rows that it stored."""
+    inputs = Inputs(spark, data_dir)
+    report = backfill.backfill(inputs.downloads(), inputs.universe(BACKFILL_LIST), empty_warehouse(spark), as_of)
+    return report.verdicts.drop("checked_at")
+
+
 def append_strict(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Append bulk downloads to the filled store under its constraints, and return each download's violations."""
     inputs = Inputs(spark, data_dir)
     warehouse = filled_warehouse(inputs)
     verdicts = backfill.append_downloads(inputs.downloads(), inputs.universe(BACKFILL_LIST), warehouse, as_of)
-    return verdicts.selectExpr("download_id", "row_count", *CONSTRAINTS, "appended_rows")
+    return verdicts.selectExpr("download_id", "row_count", *CONSTRAINTS, "appended_rows").drop("null_symbols")
+
+
+def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all storable quotes to the store as one batch, and return the bars that it took: the first of each key."""
+    inputs = Inputs(spark, data_dir)
+    batch = storable_quotes(inputs.quotes(), inputs.universe(DAILY_LIST))
+    inserted = inserts.insert_if_absent(batch, filled_warehouse(inputs).store(), arrival="quote_id")
+    return inserted.rows.selectExpr(*BAR_COLUMNS, "origin_id AS quote_id")
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans import incremental, marts, workflows
+from candlemill.plans import incremental, maintenance, marts, workflows
 from candlemill.queries.common import AS_OF, NEW_SINCE, empty_warehouse, filled_warehouse
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
@@ -29,7 +29,7 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sector mart: each stock's day with its sector's mean return and its market-wide rank."""
     inputs = Inputs(spark, data_dir)
-    return marts.refresh_marts(filled_warehouse(inputs), inputs.sector_map()).sectors
+    return marts.rebuild_sector_mart_alone(filled_warehouse(inputs), inputs.sector_map())
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.indicators.join(standing, BAR_KEY)
 
 
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all four layers, and return the results of the data tests on the store and the marts."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = filled_warehouse(inputs)
+    marts.refresh_marts(warehouse, inputs.sector_map())
+    return maintenance.check_warehouse(warehouse)
+
+
 def first_time_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Set up a warehouse from the bulk downloads alone, and return its sector mart."""
     inputs = Inputs(spark, data_dir)
@@ -65,5 +73,5 @@ def incremental_sector_refresh(spark: SparkSession, data_dir: str, new_since: da
     """Build the sector mart as it stood before `new_since`, bring it up to date, and return the changes."""
     inputs = Inputs(spark, data_dir)
     warehouse, sector_map = filled_warehouse(inputs), inputs.sector_map()
-    marts.refresh_marts(warehouse, sector_map, new_since - timedelta.resolution)
+    marts.rebuild_sector_mart_alone(warehouse, sector_map, new_since - timedelta.resolution)
     return incremental.update_sector_mart(warehouse, sector_map)

@@ -1,7 +1,5 @@
 SELECT date, symbol, open, high, low, close, volume
 FROM bronze_stock_prices
 UNION ALL
-SELECT date, symbol, open, high, low, close, volume
-FROM {{normalize_quotes}} ANTI JOIN bronze_stock_prices USING (date, symbol)
-WHERE status = 'ok'
-QUALIFY quote_id = min(quote_id) OVER (PARTITION BY date, symbol)
+SELECT * EXCLUDE (quote_id)
+FROM {{insert_if_absent}}

@@ -1,4 +1,7 @@
-WITH RECURSIVE bars AS MATERIALIZED (SELECT date, symbol, bar_no, ticks / 10000 AS price FROM {{bar_returns}}),
+-- A constant cancels out of the difference of two averages. Taking one off keeps doubles precise for large prices.
+WITH RECURSIVE bars AS MATERIALIZED (
+    SELECT date, symbol, bar_no, (ticks - min(ticks) OVER (PARTITION BY symbol)) / 10000 AS price FROM {{bar_returns}}
+),
 averages AS (
     SELECT date, symbol, bar_no, price AS fast, price AS slow, CAST(0 AS DOUBLE) AS signal_line
     FROM bars

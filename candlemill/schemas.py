@@ -125,6 +125,7 @@ DOWNLOAD_LOG = schema_of(
     high_low=LONG,
     critical_nulls=LONG,
     null_dates=LONG,
+    null_symbols=LONG,
     long_symbols=LONG,
     overflows=LONG,
     repeated_keys=LONG,

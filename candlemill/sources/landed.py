@@ -1,7 +1,7 @@
 """Landed text files: one fetch of one ticker each, as CSV with a header or as one JSON object per line.
 
 A file with any bad record is skipped whole, since a cut-off or garbled response can't be trusted in part. Each file is
-parsed within its own row, so judging it takes no shuffle and one bad file never affects another.
+parsed within its own row, so its records needn't be regrouped to judge it, and one bad file never affects another.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +78,9 @@ def parse_files(files: DataFrame) -> DataFrame:
             WHEN exists(records, record -> record.date IS NULL) THEN 'bad_record'
         END"""
     return (
-        files.withColumn("lines", F.expr(r"array_remove(split(replace(coalesce(body, ''), '\r\n', '\n'), '\n'), '')"))
+        # Such text compresses so well, and parses so slowly, that the input's splits are too coarse a unit of work.
+        files.hint("rebalance")
+        .withColumn("lines", F.expr(r"array_remove(split(replace(coalesce(body, ''), '\r\n', '\n'), '\n'), '')"))
         .withColumn("header", F.expr(header))
         .withColumn("positions", F.expr(f"transform(array({fields}), field -> CAST({only_position} AS int))"))
         .withColumn("records", F.when(file_format == CSV, _csv_records()).otherwise(_json_records()))

@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import NumericType
 
 from candlemill.storage import files
 
@@ -25,6 +26,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, _checkpoint_root(spark), label)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that spends no time on dictionaries for numbers, which seldom repeat."""
+    numbers = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in numbers})
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared scratch storage and read them back.
 
@@ -32,5 +39,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark, label)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)

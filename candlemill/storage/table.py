@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
 from candlemill.session import empty_frame
 from candlemill.storage import files
+from candlemill.storage.scratch import parquet_writer
 
 # Each folder of a table with the month that it holds, or None if it may hold any.
 Folders = dict[str, str | None]
@@ -112,9 +113,10 @@ class Table:
         rows = self._conform(rows)
         folder = f"data/{uuid.uuid4().hex}"
         if not self.dated_by:
-            rows.write.parquet(self.location(folder))
+            parquet_writer(rows).save(self.location(folder))
             return Draft(self, {folder: None})
-        rows.withColumn("month", month_start(self.dated_by)).write.partitionBy("month").parquet(self.location(folder))
+        by_month = rows.withColumn("month", month_start(self.dated_by))
+        parquet_writer(by_month).partitionBy("month").save(self.location(folder))
         months = files.matching_names(self.spark, f"{self.location(folder)}/month=*")
         return Draft(self, {f"{folder}/{name}": name.removeprefix("month=") for name in months})
 
@@ -149,6 +151,11 @@ class Table:
         touched = self.folders_holding(months)
         return self.publish(self.write(change(self.scan(touched))), touched, **properties)
 
+    def replace_days(self, days: Collection[date], rows: DataFrame, **properties) -> Draft:
+        """Replace all rows of some days."""
+        is_kept = ~is_one_of(self.dated_by, days)
+        return self.rewrite(months_of(days), lambda old: old.where(is_kept).union(self._conform(rows)), **properties)
+
     def merge(self, rows: DataFrame, updates: DataFrame | None = None, **properties) -> Draft:
         """Insert rows, replacing stored ones with the same key. Only the months of `rows` are rewritten.
 

@@ -1,5 +1,7 @@
 """Live tables that corrections and late bars restate. The order in which rows arrive doesn't matter to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,28 +13,37 @@ from candlemill.operators.calendar import period_bar
 from candlemill.operators.changes import find_surroundings, reached_by_new_bars
 from candlemill.operators.keys import last_bar_per_key
 from candlemill.operators.metrics import daily_return, last_bars
-from candlemill.operators.normalize import valid_quotes
+from candlemill.operators.normalize import coerce_bars, valid_quotes
 from candlemill.operators.sectors import attach_sector, sector_board
 from candlemill.operators.staging import stage_prices
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_KEY, NUMBERS
 from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import BAR_RETURNS, LATEST_QUOTES, SECTOR_BOARD, STANDING_QUOTES, WEEKLY_BARS, Warehouse
 from candlemill.streaming.runner import run_stream
 
 
+def standing_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
+    """The latest valid quote of each bar in a batch, in the stored types."""
+    return coerce_bars(last_bar_per_key(valid_quotes(quotes, universe), ["quote_id"]))
+
+
+def _with_earlier(quotes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The quote with the higher id for each key of two tables that each hold a key once."""
+    values = f"struct(quote_id, {', '.join(name for name in NUMBERS if name in earlier.columns)})"
+    new, old = (rows.selectExpr("symbol", "date", f"{values} AS {name}") for name, rows in (("new", quotes), ("old", earlier)))
+    both = new.join(old, ["symbol", "date"], "full")
+    return both.withColumn("standing", F.greatest("new", "old")).select("symbol", "date", "standing.*")
+
+
 def update_latest_quotes(quotes: DataFrame, warehouse: Warehouse) -> None:
-    """Fold valid quotes into the board of each stock's newest bar.
+    """Fold `standing_quotes` into the board of each stock's newest bar.
 
     A day that has dropped out of a stock's newest two can never return, so the board is all there is to remember.
     """
     board = warehouse.table(LATEST_QUOTES)
-    shown = board.read().selectExpr(
-        "symbol",
-        "stack(2, date, quote_id, close, volume, prev_date, prev_quote_id, prev_close, NULL)"
-        " AS (date, quote_id, close, volume)",
-    )
-    known = quotes.selectExpr(*shown.columns).unionByName(shown.where("date IS NOT NULL"))
-    newest_two = last_bars(last_bar_per_key(known, ["quote_id"]), 2)
+    both_days = "stack(2, date, quote_id, close, volume, prev_date, prev_quote_id, prev_close, NULL)"
+    shown = board.read().selectExpr("symbol", f"{both_days} AS (date, quote_id, close, volume)")
+    newest_two = last_bars(_with_earlier(quotes, shown.where("date IS NOT NULL")), 2)
     window = newest_first()
     earlier = {f"prev_{name}": F.lead(name).over(window) for name in ("date", "quote_id", "close")}
     newest = newest_two.withColumns({**earlier, "age": F.row_number().over(window)}).where("age = 1")
@@ -45,26 +56,22 @@ def stream_latest_quotes(
     """Keep the table `latest_quotes`: each stock's newest bar and its change from the one before."""
 
     def apply_batch(batch: DataFrame) -> None:
-        update_latest_quotes(valid_quotes(batch, universe), warehouse)
+        update_latest_quotes(standing_quotes(batch, universe), warehouse)
 
     return run_stream(quotes, apply_batch, warehouse, LATEST_QUOTES, every)
 
 
 def update_weekly_bars(quotes: DataFrame, warehouse: Warehouse) -> None:
-    """Fold valid quotes into the standing quote of each day, and roll up the weeks that they fall in anew.
+    """Fold `standing_quotes` into those of earlier batches, and roll up anew the weeks that they fall in.
 
     A correction can lower a week's high, so the days have to be kept and not just the week.
     """
     standing = warehouse.table(STANDING_QUOTES)
-    quotes = quotes.withColumn("week_start", week_start())
-    week_ends = quotes.selectExpr("explode(array(week_start, date_add(week_start, 6))) AS date")
-    stored = standing.read(standing.months_touched_by(week_ends)).withColumn("week_start", week_start())
-    same_weeks = stored.join(quotes.select("symbol", "week_start").distinct(), ["symbol", "week_start"], "left_semi")
-    days = materialize(last_bar_per_key(quotes.unionByName(same_weeks), ["quote_id"]), "standing-quotes")
-
+    standing.rewrite(standing.months_touched_by(quotes), lambda earlier: _with_earlier(quotes, earlier))
+    mondays = distinct_dates(quotes, week_start())
+    days = standing.read_days([monday + timedelta(days=weekday) for monday in mondays for weekday in range(7)])
     weeks = days.groupBy("symbol", week_start().alias("week_start")).agg(*period_bar(), F.expr("count(*) AS day_count"))
-    warehouse.table(WEEKLY_BARS).merge(weeks)
-    standing.merge(days)
+    warehouse.table(WEEKLY_BARS).replace_days(mondays, weeks)
 
 
 def stream_weekly_bars(
@@ -73,7 +80,7 @@ def stream_weekly_bars(
     """Keep the table `weekly_bars`, with corrections replacing what they correct."""
 
     def apply_batch(batch: DataFrame) -> None:
-        update_weekly_bars(valid_quotes(batch, universe), warehouse)
+        update_weekly_bars(standing_quotes(batch, universe), warehouse)
 
     return run_stream(quotes, apply_batch, warehouse, WEEKLY_BARS, every)
 
@@ -81,7 +88,8 @@ def stream_weekly_bars(
 def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Warehouse) -> None:
     """Work out the returns of newly stored valid bars and of their successors, and redo the board for their days."""
     returns = warehouse.table(BAR_RETURNS)
-    arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new")
+    # Dropping replayed rows after the shuffle by stock lets the windows below share that shuffle.
+    arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new").repartition("symbol").distinct()
 
     def with_known(stored: DataFrame) -> DataFrame:
         return arrived.unionByName(stored.selectExpr(*BAR_KEY, "close", "false AS is_new"))

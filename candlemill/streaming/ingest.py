@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill import schemas
-from candlemill.functions.feed import storage_fault
-from candlemill.operators.normalize import listed_quotes
+from candlemill.operators.normalize import storable_quotes, unstorable_quotes
 from candlemill.plans.incremental import update_indicator_mart
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.plans.marts import rebuild_indicator_mart
-from candlemill.streaming.runner import run_stream
 from candlemill.storage.warehouse import INDICATOR_MART, QUARANTINE, Warehouse
+from candlemill.streaming.runner import run_stream
 
 
 def ingest_batch(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -> None:
     """Insert the first quote of each free key, however old, and set aside the quotes that can't be stored."""
-    judged = listed_quotes(quotes, universe).withColumn("reason", storage_fault())
-    faulty = judged.where("reason IS NOT NULL").selectExpr(*schemas.QUARANTINE.names)
-    warehouse.table(QUARANTINE).append_missing(faulty.distinct())
+    warehouse.table(QUARANTINE).append_missing(unstorable_quotes(quotes, universe))
     store = warehouse.store()
-    store.insert(with_origin(missing_bars(judged.where("reason IS NULL"), store, ["quote_id"]), "stream", "quote_id"))
+    bars = missing_bars(storable_quotes(quotes, universe), store, ["quote_id"])
+    store.insert(with_origin(bars, "stream", "quote_id"))
 
 
 def ingest_stream(

@@ -60,7 +60,8 @@ def update_rsi_alerts(quotes: DataFrame, warehouse: Warehouse) -> None:
     """
     closes = warehouse.table(ACCEPTED_CLOSES)
     remembered = last_bars(closes.read(), _RSI_CLOSES).withColumn("quote_id", F.lit(_ACCEPTED_EARLIER))
-    firsts = first_bar_per_key(quotes.selectExpr(*remembered.columns).unionByName(remembered), ["quote_id"])
+    arrived = quotes.withColumn("close", feed.stored_price("close")).selectExpr(*remembered.columns)
+    firsts = first_bar_per_key(arrived.unionByName(remembered), ["quote_id"])
     first_since = F.min("quote_id").over(so_far(newest_first()))
     accepted = closes.write(firsts.withColumn("first_since", first_since).where("quote_id = first_since"))
 

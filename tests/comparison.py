@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from candlemill.queries.expected import expected_sql
+
 TABLES = ("daily_quotes", "history_quotes", "quote_files", "bronze_stock_prices", "ticker_universe", "sector_map")
 
 
@@ -39,3 +42,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             row = next(index for index, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
             raise AssertionError(f"{name}: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}")
+
+
+def return_matrix(data_dir: str) -> pd.DataFrame:
+    """The ordinary returns with a row per stock, in code point order, and a column per day."""
+    returns = run_sql(expected_sql("bar_returns"), data_dir).select(["symbol", "date", "move"]).to_pandas()
+    return returns[returns.move.abs() <= 200_000].pivot(index="symbol", columns="date", values="move") / 10_000
