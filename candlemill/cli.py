@@ -151,9 +151,11 @@ class Commands:
         if broken := maintenance.check_warehouse(self._warehouse).where("NOT passed").collect():
             raise JobFailedError(", ".join(f"{row.rule}: {row.violations} violations" for row in broken))
 
-    def compact(self):
-        """Rewrite the store into few large files per month."""
-        return maintenance.compact_store(self._warehouse)
+    def compact(self, table=BRONZE):
+        """Rewrite the store, or another table, into few large files."""
+        if table == BRONZE:
+            return maintenance.compact_store(self._warehouse)
+        return maintenance.compact_table(self._warehouse, table)
 
     def list_unused(self):
         """Print the folders that no table uses any more, for a retention policy to clear."""

@@ -2,14 +2,19 @@
 
 The input is an Arrow table with one row per stock: its `symbol`, the `days` on which it has a return, and those
 returns in `ticks`. Ticks are whole numbers, so sums of their products are exact in a double and don't depend on how
-stocks were grouped. This module imports nothing from the package, so that it can be sent to executors by value.
+stocks were grouped.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# This is the only code that runs in Python workers. Sent along with the tasks, it needn't be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _entries(stocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,20 +36,20 @@ def _days(stocks: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.sort(np.asarray(pc.unique(pc.list_flatten(stocks["days"]))))
 
 
-def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]:
-    """A tile's two blocks in symbol order, and their returns on the days that both have."""
-    tile = tile.sort_by("symbol")
-    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block"))
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, and the blocks' returns on the days that both have."""
+    rows = [np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block")]
+    left, right = map(tile.take, rows)
     days = np.intersect1d(_days(left), _days(right))
-    return left, right, _matrix(left, days), _matrix(right, days)
+    return *rows, _matrix(left, days), _matrix(right, days)
 
 
 def _is_diagonal(tile: pa.Table) -> bool:
     return tile["left_block"][0] == tile["right_block"][0]
 
 
-def correlated(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
-    """The tile's pairs whose Pearson correlation over their common days reaches the threshold."""
+def _correlated(tile: pa.Table, least_days: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """For each close pair of a sorted tile: its two rows, its number of common days and its Pearson correlation."""
     left, right, x, y = _sides(tile)
     has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float).T
     x, y = np.nan_to_num(x), np.nan_to_num(y).T
@@ -53,39 +58,57 @@ def correlated(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
     variances = (days * (x**2 @ has_y) - sum_x**2) * (days * (has_x @ y**2) - sum_y**2)
     is_close = (days >= least_days) & (variances > 0) & (covariance >= threshold * np.sqrt(np.abs(variances)))
     pairs = np.nonzero(np.triu(is_close, 1) if _is_diagonal(tile) else is_close)
-    return pa.table(
-        {
-            "symbol": left["symbol"].take(pairs[0]),
-            "peer": right["symbol"].take(pairs[1]),
-            "sector": left["sector"].take(pairs[0]),
-            "common_days": days[pairs].astype(np.int64),
-            "correlation": covariance[pairs] / np.sqrt(variances[pairs]),
-        }
-    )
+    return left[pairs[0]], right[pairs[1]], days[pairs].astype(np.int64), covariance[pairs] / np.sqrt(variances[pairs])
 
 
-def _squared_lengths(stocks: pa.Table) -> np.ndarray:
-    rows, _, values = _entries(stocks)
-    return np.bincount(rows, values**2, len(stocks))
+def correlated_pairs(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
+    """The tile's pairs whose correlation over their common days reaches the threshold, the lesser symbol first."""
+    tile = tile.sort_by("symbol")
+    *ends, days, correlation = _correlated(tile, least_days, threshold)
+    a, b = np.sort(ends, axis=0)
+    columns = [tile["symbol"].take(a), tile["symbol"].take(b), tile["sector"].take(a), days, correlation]
+    return pa.table(columns, names=["symbol_a", "symbol_b", "sector", "common_days", "correlation"])
+
+
+def linked_stocks(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
+    """`correlated_pairs` as one row per stock: its number of links, and the least symbol that they lead to."""
+    tile = tile.sort_by("symbol")
+    a, b, *_ = _correlated(tile, least_days, threshold)
+    roots = np.arange(len(tile))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    stocks, links = np.unique(np.concatenate([a, b]), return_counts=True)
+    columns = [tile["symbol"].take(stocks), tile["symbol"].take(roots[stocks]), tile["sector"].take(stocks), links]
+    return pa.table(columns, names=["symbol", "root", "sector", "links"])
 
 
 def most_similar(tile: pa.Table, count: int, threshold: float) -> pa.Table:
     """For each stock of the tile, its `count` best peers on the other side whose cosine reaches the threshold."""
+    tile = tile.sort_by("symbol")
     left, right, x, y = _sides(tile)
-    cosines = np.nan_to_num(x) @ np.nan_to_num(y).T / np.sqrt(np.outer(_squared_lengths(left), _squared_lengths(right)))
+    rows, _, values = _entries(tile)
+    lengths = np.sqrt(np.bincount(rows, values**2))
+    cosines = np.nan_to_num(x) @ np.nan_to_num(y).T
+    cosines /= np.outer(lengths[left], lengths[right])
     if _is_diagonal(tile):
         np.fill_diagonal(cosines, -np.inf)
-    lefts, rights = np.nonzero(cosines >= threshold)
-    similarity = cosines[lefts, rights]
 
-    def best(stocks: pa.Table, own: np.ndarray, peers: pa.Table, other: np.ndarray) -> pa.Table:
-        order = np.lexsort((other, -similarity, own))
-        kept = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
-        columns = [stocks["symbol"].take(own[kept]), peers["symbol"].take(other[kept]), similarity[kept]]
+    def best(own: np.ndarray, other: np.ndarray, scores: np.ndarray) -> pa.Table:
+        has_peer = (scores >= threshold).any(axis=1)
+        own, scores = own[has_peer], scores[has_peer]
+        peers, similarity = np.zeros((len(own), count), int), np.zeros((len(own), count))
+        for place in range(count if len(own) else 0):
+            # Of equal scores this takes the first, which is that of the lesser symbol.
+            taken = np.arange(len(own)), scores.argmax(axis=1)
+            peers[:, place], similarity[:, place], scores[taken] = taken[1], scores[taken], -np.inf
+        kept = np.nonzero(similarity >= threshold)
+        columns = [tile["symbol"].take(own[kept[0]]), tile["symbol"].take(other[peers[kept]]), similarity[kept]]
         return pa.table(columns, names=["symbol", "peer", "similarity"])
 
-    forward = best(left, lefts, right, rights)
-    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, rights, left, lefts)])
+    forward = best(left, right, cosines)
+    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, left, cosines.T)])
 
 
 def with_signatures(stocks: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.RecordBatch:

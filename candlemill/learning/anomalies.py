@@ -119,7 +119,8 @@ def bad_bar_scores(quotes: DataFrame, stored_bars: DataFrame, suspect_score: flo
         _with_ratios(join_lookup(incoming, days.drop("quote_id", *NUMBERS), BAR_KEY, "left"))
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
-        .select("quote_id", *BAR_KEY, F.least("score", F.lit(MAX_SCORE)).alias("score"), reason.alias("reason"), "passes_gate")
+        .withColumn("reason", reason)
+        .selectExpr("quote_id", *BAR_KEY, f"least(score, {MAX_SCORE}D) AS score", "reason", "passes_gate")
         .distinct()
         .withColumn("is_suspect", F.col("score") > suspect_score)
     )

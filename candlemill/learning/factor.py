@@ -16,6 +16,7 @@ from candlemill.storage.scratch import materialize
 
 BASIS_WIDTH = 512
 
+_FACTOR = schemas.schema_of(day=schemas.LONG, weight=schemas.DOUBLE)
 _TOLERANCE = 1e-10
 _MOST_PASSES = 200
 
@@ -33,7 +34,7 @@ def market_factor(returns: DataFrame, basis_width: int = BASIS_WIDTH) -> DataFra
     weights = _leading_direction(vectors, np.array(list(totals)), basis_width) if totals else np.empty(0)
     weights = weights if weights @ list(totals.values()) >= 0 else -weights
 
-    factor = literal_frame(returns.sparkSession, zip(totals, weights), schemas.schema_of(day=schemas.LONG, weight=schemas.DOUBLE))
+    factor = literal_frame(returns.sparkSession, zip(totals, weights), _FACTOR)
     return (
         join_calendar(moves, factor, "day")
         .groupBy("symbol")

@@ -45,12 +45,17 @@ def infer_sectors(
     length = F.sqrt(F.expr("sum(total * total)").over(Window.partitionBy("sector")))
     profiles = sums.select("sector", "date", F.try_divide("total", length).alias("sector_move"))
 
-    scores = join_summary(moves, profiles, ["date"]).groupBy("symbol", "sector").agg(F.expr("sum(move * sector_move) AS fit"))
-    best = scores.groupBy("symbol").agg(F.expr("max(struct(fit, sector)).sector AS best_sector"))
-    # A stock that shares no day with any training stock still gets one of their sectors.
-    fallback = roles.where("role = 'train'").selectExpr("mode(sector, true)").scalar()
+    best = (
+        join_summary(moves, profiles, ["date"])
+        .groupBy("symbol", "sector")
+        .agg(F.expr("sum(move * sector_move) AS fit"))
+        .groupBy("symbol")
+        .agg(F.expr("max(struct(fit, sector)).sector AS best_sector"))
+    )
+    # A stock that shares no day with any training stock gets their most common sector.
+    predicted = F.coalesce("best_sector", roles.where("role = 'train'").selectExpr("mode(sector, true)").scalar())
     return roles.join(best, "symbol", "left").select(
-        "symbol", "role", F.expr("sector AS known_sector"), F.coalesce("best_sector", fallback).alias("predicted_sector")
+        "symbol", "role", F.expr("sector AS known_sector"), predicted.alias("predicted_sector")
     )
 
 

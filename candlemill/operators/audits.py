@@ -86,7 +86,7 @@ def reconcile_closes(downloaded: DataFrame, stored: DataFrame) -> DataFrame:
 
     Of several downloads of a bar the latest stands, and within it the greatest close.
     """
-    usable = downloaded.where(F.isnotnull("date") & feed.price_fits("close")).selectExpr("download_id", *BAR_KEY, "close")
+    usable = downloaded.select("download_id", *BAR_KEY, "close").where(F.isnotnull("date") & feed.price_fits("close"))
     fresh = last_bar_per_key(usable, ["download_id", "close"]).select(
         *BAR_KEY, feed.stored_price("close").alias("fresh_close")
     )

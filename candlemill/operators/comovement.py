@@ -7,7 +7,6 @@ blocks make a *tile*, and one task compares a tile by matrix products. A large g
 import math
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -20,13 +19,14 @@ from candlemill.operators.joins import join_summary
 from candlemill.operators.sectors import attach_sector
 from candlemill.storage.scratch import materialize
 
-cloudpickle.register_pickle_by_value(matrices)
-
 LEAST_DAYS = 60
 CORRELATION_THRESHOLD = 0.8
 SIMILARITY_THRESHOLD = 0.7
 PEERS = 5
-BLOCK_SIZE = 1024
+
+# Stocks per block. Either kind of tile then needs a few hundred megabytes at most.
+CORRELATION_BLOCK = 1024
+SIMILARITY_BLOCK = 4096
 
 # Hashing may miss a pair that lies right on the threshold with this chance; closer pairs are missed far less often.
 _MISS_CHANCE = 0.03
@@ -54,36 +54,46 @@ def _by_tile(vectors: DataFrame, group: Sequence[str], block_size: int) -> Group
     )
 
 
+def _sector_tiles(returns: DataFrame, sector_map: DataFrame, least_days: int, block_size: int) -> GroupedData:
+    mapped = attach_sector(return_vectors(returns, least_days), sector_map).where("sector IS NOT NULL")
+    return _by_tile(materialize(mapped, "return-vectors"), ["sector"], block_size)
+
+
 def correlated_pairs(
     returns: DataFrame,
     sector_map: DataFrame,
     threshold: float = CORRELATION_THRESHOLD,
     least_days: int = LEAST_DAYS,
-    block_size: int = BLOCK_SIZE,
+    block_size: int = CORRELATION_BLOCK,
 ) -> DataFrame:
     """Every pair of stocks of one named sector whose returns, over their common days, correlate by `threshold`.
 
     The search is exact, so its arithmetic grows with the square of a sector's size. `returns` must not hold nulls.
     """
-    mapped = attach_sector(return_vectors(returns, least_days), sector_map).where("sector IS NOT NULL")
-    pairs = _by_tile(materialize(mapped, "return-vectors"), ["sector"], block_size).applyInArrow(
-        lambda tile: matrices.correlated(tile, least_days, threshold),
-        "symbol string, peer string, sector string, common_days bigint, correlation double",
-    )
-    return pairs.selectExpr(
-        "least(symbol, peer) AS symbol_a", "greatest(symbol, peer) AS symbol_b", "sector", "common_days", "correlation"
+    return _sector_tiles(returns, sector_map, least_days, block_size).applyInArrow(
+        lambda tile: matrices.correlated_pairs(tile, least_days, threshold),
+        "symbol_a string, symbol_b string, sector string, common_days bigint, correlation double",
     )
 
 
-def comovement_groups(pairs: DataFrame) -> DataFrame:
-    """Group the stocks that `correlated_pairs` links, directly or through others. A group goes by its least symbol."""
-    links = materialize(pairs.select("symbol_a", "symbol_b", "sector"), "links")
-    stocks = (
-        links.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol", "sector")
-        .groupBy("symbol", "sector")
-        .agg(F.expr("count(*) AS link_count"))
+def comovement_groups(
+    returns: DataFrame,
+    sector_map: DataFrame,
+    threshold: float = CORRELATION_THRESHOLD,
+    least_days: int = LEAST_DAYS,
+    block_size: int = CORRELATION_BLOCK,
+) -> DataFrame:
+    """Group the stocks that `correlated_pairs` links, directly or through others. A group goes by its least symbol.
+
+    Each tile connects its own stocks first, so even a large group in which all are linked leaves few rows.
+    """
+    linked = _sector_tiles(returns, sector_map, least_days, block_size).applyInArrow(
+        lambda tile: matrices.linked_stocks(tile, least_days, threshold),
+        "symbol string, root string, sector string, links bigint",
     )
-    members = connected_components(links.select("symbol_a", "symbol_b")).withColumnRenamed("node", "symbol")
+    linked = materialize(linked, "linked-stocks")
+    stocks = linked.groupBy("symbol", "sector").agg(F.expr("sum(links) AS link_count"))
+    members = connected_components(linked.select("symbol", "root")).withColumnRenamed("node", "symbol")
     groups = members.groupBy("component").agg(F.expr("min(symbol) AS group_symbol"), F.expr("count(*) AS group_size"))
     grouped = join_summary(members, groups, ["component"]).join(stocks, "symbol")
     return grouped.select("symbol", "group_symbol", "group_size", "sector", "link_count")
@@ -115,7 +125,7 @@ def similar_stocks(
     threshold: float = SIMILARITY_THRESHOLD,
     count: int = PEERS,
     least_days: int = LEAST_DAYS,
-    block_size: int = 2 * BLOCK_SIZE,
+    block_size: int = SIMILARITY_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
     """Each stock's `count` closest peers in the whole market by the cosine of their returns, missing days being 0.

@@ -14,14 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every step each node is replaced by the neighbour, or itself, that comes first in a fresh random order, and
     links within a node vanish. That shrinks any graph by a constant factor, so the number of steps is logarithmic.
+    The first step goes by the nodes' own order, which settles at once the nodes that all link to their least one.
     Each step is written to shared storage, so a lost executor costs one step at most.
     """
     links = links.toDF("a", "b")
     steps = []
     for seed in count():
-        ends = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
-        first = f"least(struct(xxhash64({seed}, a) AS lot, a AS name), struct(xxhash64({seed}, b) AS lot, b AS name))"
-        step = materialize(ends.groupBy("node").agg(F.expr(f"min({first}).name AS component")), "contraction")
+        a, b = (f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS lot, {end} AS name)" for end in "ab")
+        ends = links.selectExpr(f"least({a}, {b}) AS first_end", "explode(array(a, b)) AS node")
+        step = materialize(ends.groupBy("node").agg(F.expr("min(first_end).name AS component")), "contraction")
         steps.append(step)
         moved = _replace(_replace(links, "a", step), "b", step).where("a != b")
         links = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")

@@ -5,19 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.session import shuffle_partitions
+from candlemill.session import fits_broadcast, shuffle_partitions
 from candlemill.storage.scratch import materialize
 
 # Spark's search for frequent items keeps at most this many counters.
 _MOST_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, taken from the files, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """A test that holds for every key with more than one task's share of `rows`, and perhaps for a few others.
 
@@ -40,6 +34,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     # The salt is the number of the task that holds a row, so even exact copies spread, and a retry salts alike.
     salts = F.when(has_hot_key(facts, on), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    lookup = lookup.distinct() if how in ("left_semi", "left_anti") else lookup
     salted_facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join_on(salted_facts, salted_lookup, [*on, "salt"], how).drop("salt")

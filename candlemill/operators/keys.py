@@ -33,6 +33,14 @@ def last_bar_per_key(batch: DataFrame, order_by: list[str], *also: Column) -> Da
     return _one_per_key(batch, "max_by", order_by, also)
 
 
+def later_quotes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """For each key of two tables that each hold a key once, the higher `quote_id` with the numbers that `first` has."""
+    quote = f"struct(quote_id, {', '.join(name for name in NUMBERS if name in first.columns)})"
+    key = ["symbol", "date"]
+    both = first.selectExpr(*key, f"{quote} AS one").join(second.selectExpr(*key, f"{quote} AS other"), key, "full")
+    return both.withColumn("later", F.greatest("one", "other")).select(*key, "later.*")
+
+
 def new_bars(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a batch whose key isn't stored yet."""
     return batch.join(stored, BAR_KEY, "left_anti")

@@ -99,7 +99,8 @@ def last_bars(bars: DataFrame, count: int) -> DataFrame:
 
 def returns_on(bars: DataFrame, day: Column) -> DataFrame:
     """The closes and returns of one day. Unlike `daily_return` it shuffles one row per stock and sorts nothing."""
-    closes = bars.withColumn("day", day).groupBy("symbol").agg(
+    by_symbol = bars.withColumn("day", day).groupBy("symbol")
+    closes = by_symbol.agg(
         F.expr("max(day) AS date"),
         F.expr("max(close) FILTER (WHERE date = day) AS close"),
         F.expr("max_by(close, date) FILTER (WHERE date < day) AS prev_close"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import feed
 from candlemill.functions.dates import EXCHANGE_ZONE, calendar_day, in_lookback
 from candlemill.operators.joins import join_lookup
+from candlemill.operators.keys import last_bar_per_key
 from candlemill.schemas import BAR_COLUMNS, NUMBERS, PRICES, QUARANTINE
 
 BACKFILL_DAYS = 365
@@ -101,6 +102,11 @@ def valid_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     return listed_quotes(quotes, universe).where(feed.is_valid_once_stored()).selectExpr("quote_id", *BAR_COLUMNS)
 
 
+def standing_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
+    """The latest of the `valid_quotes` of each bar, in the stored types."""
+    return coerce_bars(last_bar_per_key(valid_quotes(quotes, universe), ["quote_id"]))
+
+
 def classify_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """Each distinct quote in the stored types, with `status` saying whether it can be stored or why not."""
     distinct = flag_listed(quotes.selectExpr("quote_id", "ticker", "date", *NUMBERS), universe).distinct()

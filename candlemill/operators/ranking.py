@@ -44,7 +44,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, spre
 
     in_slice = Window.partitionBy(*group, "slice", F.expr(f"if(all_tied, {spread_by}, NULL)")).orderBy(F.desc(value))
     rank = F.col("rows_ahead") + F.rank().over(in_slice)
-    return join_summary(sliced, offsets, [*group, "slice"]).withColumn(name, rank).drop("slice", "all_tied", "rows_ahead")
+    placed = join_summary(sliced, offsets, [*group, "slice"])
+    return placed.withColumn(name, rank).drop("slice", "all_tied", "rows_ahead")
 
 
 def _holder_of_place(sizes: DataFrame, group: Sequence[str], order: str) -> DataFrame:

@@ -42,8 +42,8 @@ def rolling_beta(returns: DataFrame, length: int = BETA_BARS) -> DataFrame:
     """
     paired = market_return(returns).withColumns({"x": to_ticks("market_return"), "y": to_ticks("daily_return_pct")})
     terms = {"sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
-    sums = paired.withColumns({"bar_no": bar_number(), **{name: trailing_sum(term, length) for name, term in terms.items()}})
-    moments = sums.selectExpr(
+    sums = {name: trailing_sum(term, length) for name, term in terms.items()}
+    moments = paired.withColumns({"bar_no": bar_number(), **sums}).selectExpr(
         *BAR_KEY,
         "market_return",
         f"if(bar_no >= {length}, nullif({length} * sxx - sx * sx, 0), NULL) AS market_variance",

@@ -47,11 +47,14 @@ def daily_return_rank(rows: DataFrame) -> DataFrame:
     return with_rank(rows, ["date"], "daily_return_pct", "daily_return_rank", spread_by="symbol")
 
 
+def with_standing(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Add the sector, its mean return and the rank. The returns are read four times, so they should be stored."""
+    return sector_avg_return(attach_sector(daily_return_rank(rows), sector_map), attach_sector(rows, sector_map))
+
+
 def sector_performance(indicators: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """The rows of the sector mart. The returns of `indicators` are read four times, so it should be a stored table."""
-    rows = indicators.selectExpr(*INDICATOR_COLUMNS)
-    ranked = attach_sector(daily_return_rank(rows), sector_map)
-    return sector_avg_return(ranked, attach_sector(rows, sector_map)).selectExpr(*schemas.SECTOR_MART.names)
+    """The rows of the sector mart, from the stored indicator mart."""
+    return with_standing(indicators, sector_map).selectExpr(*schemas.SECTOR_MART.names)
 
 
 def sector_index(returns: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import local_time
 from candlemill.operators import quality
 from candlemill.operators.joins import join_lookup
-from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars
+from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars, filter_lookback
 from candlemill.plans.inserts import with_origin
 from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import DOWNLOAD_LOG, Warehouse
@@ -58,15 +58,17 @@ def append_downloads(
 def _load_downloads(
     downloads: DataFrame, universe: DataFrame, warehouse: Warehouse, as_of: date, days_back: int, rules: Sequence[str]
 ) -> DataFrame:
-    """A download is *sound* if it breaks none of `rules`. It is stored unless a key of it is stored or contested,
-    that is, also in a sound download of lower id."""
+    """Store the *sound* downloads, which break none of `rules`, unless a key of theirs is stored or contested.
+
+    A key is contested if a sound download of lower id has it too, whether or not that one gets stored.
+    """
     store = warehouse.store().create()
     bars = download_bars(downloads, universe, as_of, days_back)
 
     def bars_of(chosen: DataFrame) -> DataFrame:
         return join_lookup(bars, chosen.select("download_id"), ["download_id"], "left_semi")
 
-    stored = store.read(store.months_touched_by(downloads))
+    stored = filter_lookback(store.read(), as_of, days_back)
     checks = materialize(quality.check_constraints(bars, stored, downloads.select("download_id").distinct()), "checks")
     is_sound = quality.breaks_none(*rules)
     claims = quality.first_claims(bars_of(checks.where(is_sound)), "download_id")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
@@ -12,7 +12,6 @@ from candlemill.functions.dates import in_lookback, is_one_of, local_time
 from candlemill.operators import normalize, quality
 from candlemill.operators.changes import INSERTED, UPDATED
 from candlemill.operators.joins import join_calendar
-from candlemill.operators.keys import last_bar_per_key
 from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.schemas import BAR_KEY, NUMBERS
@@ -26,6 +25,8 @@ LOADED = "loaded"
 EMPTY = "empty"
 FAILED = "failed"
 
+_RUN_DAYS = schemas.schema_of(run_date=schemas.DATE)
+
 
 def daily_load(
     quotes: DataFrame,
@@ -44,7 +45,7 @@ def daily_load(
     if run_days is None:
         days = quotes.select("run_date").distinct()
     else:
-        days = literal_frame(warehouse.spark, [(day,) for day in set(run_days)], schemas.schema_of(run_date=schemas.DATE))
+        days = literal_frame(warehouse.spark, [(day,) for day in set(run_days)], _RUN_DAYS)
         quotes = quotes.where(is_one_of("run_date", run_days))
     offered = normalize.filter_lookback(normalize.listed_quotes(quotes, universe), F.col("run_date"), days_back)
     status = f"CASE WHEN row_count = 0 THEN '{EMPTY}' WHEN unstorable_rows > 0 THEN '{FAILED}' ELSE '{LOADED}' END"
@@ -80,7 +81,8 @@ def _log_entries(runs: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # There is one row per calendar day, and one with a null day for the bars that no run brought.
     total_rows = F.expr("sum(inserted_rows) OVER (ORDER BY run_date NULLS FIRST)")
-    return totals.withColumns({"total_rows": total_rows, "is_stale": F.expr("today_rows = 0")}).where("status IS NOT NULL")
+    entries = totals.withColumn("total_rows", total_rows).where("status IS NOT NULL")
+    return entries.withColumn("is_stale", F.expr("today_rows = 0"))
 
 
 def _report_runs(entries: DataFrame) -> None:
@@ -106,7 +108,9 @@ def report_freshness(bronze: DataFrame, as_of: date) -> DataFrame:
     return literal_frame(bronze.sparkSession, [row], counts.schema)
 
 
-def catch_up(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, days_back: int = DAILY_LOOKBACK) -> DataFrame:
+def catch_up(
+    quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, days_back: int = DAILY_LOOKBACK
+) -> DataFrame:
     """Insert the bars that the scheduled runs missed, such as Fridays, and return them. Their `origin` says why."""
     store = warehouse.store().create()
     was_offered = F.bool_or(in_lookback(F.col("run_date"), days_back)).alias("was_offered")
@@ -122,21 +126,22 @@ def upsert_latest(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse)
     quotes are rewritten. Returns the whole store, with an `action` that says what happened to each row.
     """
     store = warehouse.store().create()
-    valid = normalize.valid_quotes(quotes, universe)
-    candidates = with_origin(normalize.coerce_bars(last_bar_per_key(valid, ["quote_id"])), "correction", "quote_id")
-    values = [name for name in schemas.STORE.names if name not in BAR_KEY]
+    candidates = with_origin(normalize.standing_quotes(quotes, universe), "correction", "quote_id")
     is_kept = f"quote_id IS NULL OR ({' AND '.join(f'{name} <=> old.{name}' for name in NUMBERS)})"
 
+    def unless_kept(*names: str) -> dict[str, Column]:
+        return {name: F.expr(f"if(is_kept, old.{name}, {name})") for name in names}
+
     def merge(stored: DataFrame) -> DataFrame:
-        both = candidates.join(stored.selectExpr(*BAR_KEY, f"struct({', '.join(values)}) AS old"), BAR_KEY, "full")
-        merged = {name: F.expr(f"if(is_kept, old.{name}, {name})") for name in values}
-        stamped = store.add_audit_columns(both).withColumn("is_kept", F.expr(is_kept))
-        return stamped.withColumns(merged | {"id": F.expr("coalesce(old.id, id)")})
+        both = candidates.join(stored.selectExpr(*BAR_KEY, "struct(*) AS old"), BAR_KEY, "full")
+        merged = both.withColumn("is_kept", F.expr(is_kept)).withColumns(unless_kept(*NUMBERS, "origin", "origin_id"))
+        stamped = store.add_audit_columns(store.arrange(merged))
+        return stamped.withColumns({"id": F.coalesce("old.id", "id"), **unless_kept("loaded_at", "inserted_on")})
 
     action = (
         F.when(F.col("id") > store.last_id, INSERTED)
         .when(F.col("loaded_at") > local_time(store.last_loaded_at), UPDATED)
         .otherwise("kept")
     )
-    store.rewrite(store.months_touched_by(valid), merge)
+    store.rewrite(store.months_touched_by(candidates), merge)
     return store.read().withColumn("action", action)

@@ -11,76 +11,73 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.dates import distinct_dates
-from candlemill.operators.changes import UPDATED, Surroundings, changed_rows, find_surroundings, reached_by_new_bars
+from candlemill.operators.changes import UPDATED, changed_rows, find_surroundings, reached_by_new_bars
 from candlemill.operators.indicators import MART_REACH, with_indicators
 from candlemill.operators.metrics import daily_metrics
-from candlemill.operators.sectors import INDICATOR_COLUMNS, sector_performance
+from candlemill.operators.sectors import with_standing
 from candlemill.operators.staging import filter_valid_bars
 from candlemill.plans.marts import LOADED_THROUGH, loaded_after
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY
+from candlemill.session import empty_frame
 from candlemill.storage.bronze import BronzeStore
 from candlemill.storage.scratch import materialize
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import INDICATOR_MART, SECTOR_MART, Warehouse
 
+INDICATOR_CHANGES = schemas.schema_of(*schemas.INDICATOR_MART, change=schemas.TEXT)
+SECTOR_CHANGES = schemas.schema_of(*schemas.SECTOR_MART, old_rank=schemas.LONG, change=schemas.TEXT)
 
-def update_indicator_mart(warehouse: Warehouse) -> DataFrame:
-    """Merge the pending changes into the indicator mart and return them, each with its kind of `change`.
 
-    Inserted rows are appended. Only the months that hold an updated row are rewritten.
-    """
+def update_indicator_mart(warehouse: Warehouse) -> DataFrame:
+    """Merge the pending changes into the indicator mart and return them, each with its kind of `change`."""
     store, mart = warehouse.store(), warehouse.table(INDICATOR_MART)
     if _progress(mart) >= store.last_loaded_at:
-        return _no_changes(mart).drop("old")
-    restated, surroundings = _restated_rows(store, _progress(mart))
-    old = surroundings.select(mart.read(surroundings.months))
-    changes = materialize(changed_rows(restated, old).drop("old"), "indicator-changes")
-    mart.merge(changes, changes.where(F.col("change") == UPDATED), **_caught_up_with(store))
-    return changes
+        return empty_frame(warehouse.spark, INDICATOR_CHANGES)
+    return _apply(_changed_indicators(store, mart), mart, store)
 
 
 def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame:
-    """Redo the sector mart's days that have a restated bar. Returns the changes, with `old_rank` and `change`.
+    """Redo the means and ranks of the days with a changed bar. Returns the changes, with `old_rank` and `change`.
 
     The sector map must be the one that the mart was built with. After a change to it, rebuild the mart.
     """
     store, mart = warehouse.store(), warehouse.table(SECTOR_MART)
-    changes = _no_changes(mart) if _progress(mart) >= store.last_loaded_at else _redo_days(store, mart, sector_map)
-    return changes.selectExpr(*schemas.SECTOR_MART.names, "old.daily_return_rank AS old_rank", "change")
+    if _progress(mart) >= store.last_loaded_at:
+        return empty_frame(warehouse.spark, SECTOR_CHANGES)
+    restated = materialize(_changed_indicators(store, mart), "restated")
+    others = mart.read_days(distinct_dates(restated)).join(restated, BAR_KEY, "left_anti")
+    days = others.unionByName(restated, allowMissingColumns=True).withColumnsRenamed(
+        {"daily_return_rank": "old_rank", "sector_avg_return": "old_mean"}
+    )
+    changes = with_standing(days.drop("sector"), sector_map).where(
+        "change IS NOT NULL OR daily_return_rank != old_rank OR NOT sector_avg_return <=> old_mean"
+    )
+    return _apply(changes.fillna(UPDATED, "change").selectExpr(*SECTOR_CHANGES.names), mart, store)
 
 
-def _redo_days(store: BronzeStore, mart: Table, sector_map: DataFrame) -> DataFrame:
-    restated, _ = _restated_rows(store, _progress(mart))
-    restated = materialize(restated.selectExpr(*INDICATOR_COLUMNS), "restated")
-    days = distinct_dates(restated)
-    old = mart.read_days(days)
-    unchanged = old.selectExpr(*INDICATOR_COLUMNS).join(restated, BAR_KEY, "left_anti")
-    new = sector_performance(materialize(unchanged.unionByName(restated), "affected-days"), sector_map)
-    mart.replace_days(days, new, **_caught_up_with(store))
-    return changed_rows(mart.read_days(days), old)
+def _progress(mart: Table) -> datetime:
+    if LOADED_THROUGH not in mart.properties:
+        raise ValueError(f"{mart.path} has to be built in full before it can be updated")
+    return datetime.fromisoformat(mart.properties[LOADED_THROUGH])
 
 
-def _restated_rows(store: BronzeStore, since: datetime) -> tuple[DataFrame, Surroundings]:
-    """The indicator rows that depend on a bar loaded after `since`, and the part of the store that they come from."""
+def _changed_indicators(store: BronzeStore, mart: Table) -> DataFrame:
+    """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
 
     def marked(bronze: DataFrame) -> DataFrame:
-        return filter_valid_bars(bronze).withColumn("is_new", loaded_after(since)).selectExpr(*BAR_COLUMNS, "is_new")
+        is_new = loaded_after(_progress(mart))
+        return filter_valid_bars(bronze).withColumn("is_new", is_new).selectExpr(*BAR_COLUMNS, "is_new")
 
     surroundings = find_surroundings(marked(store.read()), MART_REACH)
     bars = surroundings.select(marked(store.read(surroundings.months)))
-    rows = reached_by_new_bars(with_indicators(daily_metrics(bars)), MART_REACH)
-    return rows.selectExpr(*schemas.INDICATOR_MART.names), surroundings
+    restated = reached_by_new_bars(with_indicators(daily_metrics(bars)), MART_REACH)
+    shown = [name for name in mart.schema.names if name in restated.columns]
+    return changed_rows(restated.selectExpr(*shown), surroundings.select(mart.read(surroundings.months)))
 
 
-def _progress(mart: Table) -> datetime:
-    if LOADED_THROUGH not in mart.properties:
-        raise ValueError(f"{mart.path} has to be built in full before it can be updated")
-    return datetime.fromisoformat(mart.properties[LOADED_THROUGH])
-
-
-def _caught_up_with(store: BronzeStore) -> dict[str, str]:
-    return {LOADED_THROUGH: store.last_loaded_at.isoformat()}
-
-
-def _no_changes(mart: Table) -> DataFrame:
-    return changed_rows(mart.read(months=[]), mart.read(months=[]))
+def _apply(changes: DataFrame, mart: Table, store: BronzeStore) -> DataFrame:
+    """Inserted rows are appended, so only the months that hold an updated row are rewritten."""
+    changes = materialize(changes, "changes")
+    progress = {LOADED_THROUGH: store.last_loaded_at.isoformat()}
+    mart.merge(changes, updates=changes.where(F.col("change") == UPDATED), **progress)
+    return changes

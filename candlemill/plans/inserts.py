@@ -20,8 +20,7 @@ class BatchRefusedError(ValueError):
 
 def missing_bars(bars: DataFrame, store: BronzeStore, order_by: list[str], *also: Column) -> DataFrame:
     """For each key that the store lacks, the first of the storable raw `bars`, in the stored types."""
-    stored = store.read(store.months_touched_by(bars))
-    return coerce_bars(new_bars(first_bar_per_key(bars, order_by, *also), stored))
+    return coerce_bars(new_bars(first_bar_per_key(bars, order_by, *also), store.read_matching(bars)))
 
 
 def with_origin(bars: DataFrame, origin: Column | str, id_column: str = "NULL") -> DataFrame:
@@ -41,7 +40,7 @@ def insert_if_absent(bars: DataFrame, store: BronzeStore, arrival: str, origin:
 
 def append_strict(bars: DataFrame, store: BronzeStore, gate: bool = False, origin: str = "batch") -> Draft:
     """Store all bars, or none if any breaks a constraint of the store or, with `gate`, a rule of the quality gate."""
-    counts = check_constraints(bars, store.read(store.months_touched_by(bars))).first()
+    counts = check_constraints(bars, store.read_matching(bars)).first()
     rules = (*GATE_RULES, *CONSTRAINTS) if gate else CONSTRAINTS
     if violations := {rule: counts[rule] for rule in rules if counts[rule]}:
         raise BatchRefusedError(violations)

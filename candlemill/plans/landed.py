@@ -43,8 +43,8 @@ def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> D
         .when(feed.has_long_symbol() | feed.any_overflow("records"), "unstorable")
         .otherwise("loaded")
     )
-    judged = parse_files(flag_listed(files, universe)).withColumn("symbol", feed.symbol_of()).withColumn("status", status)
-    judged = materialize(judged, "judged-files")
+    parsed = parse_files(flag_listed(files, universe)).withColumn("symbol", feed.symbol_of())
+    judged = materialize(parsed.withColumn("status", status), "judged-files")
 
     records = file_records(judged.where("status = 'loaded'")).withColumn("symbol", feed.symbol_of())
     inserted = store.insert(with_origin(missing_bars(records, store, ["file_id", "record_no"]), "file", "file_id"))

@@ -1,11 +1,10 @@
-"""Upkeep of the warehouse: testing its tables and compacting the store."""
+"""Upkeep of the warehouse: testing its tables and compacting them."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.dates import month_start
 from candlemill.operators.audits import monthly_totals
 from candlemill.operators.layer_checks import layer_checks
 from candlemill.session import literal_frame
@@ -29,9 +28,7 @@ def compact_store(warehouse: Warehouse, months: Collection[date] | None = None)
     store = warehouse.store()
     folders = store.folders_holding(months)
     old = store.scan(folders)
-    # Rebalancing splits a large month over as many tasks as it needs.
-    by_month = old.withColumn("month", month_start()).hint("rebalance", "month")
-    draft = store.write(by_month.sortWithinPartitions("month", "symbol", "date"))
+    draft = store.write(store.arrange(old).sortWithinPartitions("month", "symbol", "date"))
 
     totals = monthly_totals(draft.rows)
     before, after = sorted(monthly_totals(old).collect()), sorted(totals.collect())
@@ -39,3 +36,9 @@ def compact_store(warehouse: Warehouse, months: Collection[date] | None = None)
         raise CompactionError(f"the rewritten files of {store.path} differ from the old ones")
     store.publish(draft, replacing=folders)
     return literal_frame(warehouse.spark, after, totals.schema)
+
+
+def compact_table(warehouse: Warehouse, name: str) -> None:
+    """Rewrite any other table that grows by appends, such as a log or what a stream remembers, as one write."""
+    table = warehouse.table(name)
+    table.overwrite(table.read())

@@ -62,7 +62,8 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     quotes, universe, warehouse = inputs.quotes(), inputs.universe(DAILY_LIST), filled_warehouse(inputs)
     daily.daily_load(quotes, universe, warehouse)
-    return daily.catch_up(quotes, universe, warehouse).selectExpr(*BAR_COLUMNS, "origin_id AS quote_id", "origin AS reason")
+    missed = daily.catch_up(quotes, universe, warehouse)
+    return missed.selectExpr(*BAR_COLUMNS, "origin_id AS quote_id", "origin AS reason")
 
 
 def upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stocks that close correlations link, directly or through others."""
-    return comovement.comovement_groups(correlated_pairs(spark, data_dir))
+    returns = ordinary_returns(read_returns(spark, data_dir))
+    return comovement.comovement_groups(returns, Inputs(spark, data_dir).sector_map())
 
 
 def approx_similar_stocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH month_ends AS (
-    SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month_start, CAST(close * 10000 AS BIGINT) AS ticks, pct_from_ma50
+    SELECT *, CAST(date_trunc('month', date) AS DATE) AS month_start, CAST(close * 10000 AS BIGINT) AS ticks
     FROM {{technical_indicators}}
     QUALIFY date = max(date) OVER (PARTITION BY symbol, date_trunc('month', date))
 ),

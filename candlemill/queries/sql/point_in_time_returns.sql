@@ -5,7 +5,8 @@ WITH bars AS (
 known AS (
     SELECT bar.*, max(earlier.date) AS known_prev_date, arg_max(earlier.ticks, earlier.date) AS base
     FROM bars AS bar
-    LEFT JOIN bars AS earlier ON earlier.symbol = bar.symbol AND earlier.date < bar.date AND earlier.loaded <= bar.loaded
+    LEFT JOIN bars AS earlier
+        ON earlier.symbol = bar.symbol AND earlier.date < bar.date AND earlier.loaded <= bar.loaded
     GROUP BY ALL
 )
 SELECT

@@ -8,7 +8,9 @@ WITH extremes AS (
     FROM {{bar_returns}}
     WINDOW
         past AS (PARTITION BY symbol ORDER BY date RANGE INTERVAL 364 DAYS PRECEDING),
-        earlier AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+        earlier AS (
+            PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+        )
 )
 SELECT
     date, symbol,

@@ -11,7 +11,8 @@ store AS (
 )
 SELECT
     date, symbol,
-    CASE WHEN id IS NULL THEN 'not_stored' WHEN fresh_close IS NULL THEN 'not_downloaded' ELSE 'different' END AS status,
+    CASE WHEN id IS NULL THEN 'not_stored' WHEN fresh_close IS NULL THEN 'not_downloaded' ELSE 'different' END
+        AS status,
     stored_close, fresh_close
 FROM fresh FULL JOIN store USING (date, symbol)
 WHERE stored_close IS NULL OR fresh_close IS NULL OR stored_close <> fresh_close

@@ -1,5 +1,8 @@
 WITH RECURSIVE bars AS MATERIALIZED (
-    SELECT date, symbol, bar_no, greatest(ticks - prev_ticks, 0) / 10000 AS gain, greatest(prev_ticks - ticks, 0) / 10000 AS loss
+    SELECT
+        date, symbol, bar_no,
+        greatest(ticks - prev_ticks, 0) / 10000 AS gain,
+        greatest(prev_ticks - ticks, 0) / 10000 AS loss
     FROM {{bar_returns}}
 ),
 averages AS (

@@ -31,7 +31,6 @@ LOCAL_TIME = TimestampNTZType()
 PRICE = DecimalType(12, 4)
 MEAN_PRICE = DecimalType(11, 2)
 RETURN = DecimalType(18, 4)
-RETURN_SUM = DecimalType(28, 4)
 DISTANCE = DecimalType(18, 2)
 RSI = DecimalType(5, 2)
 VOLUME_SUM = DecimalType(38, 0)

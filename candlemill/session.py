@@ -1,4 +1,4 @@
-"""Session set-up, and small DataFrames that are made without a Python worker."""
+"""Session set-up, what its settings allow, and small DataFrames that are made without a Python worker."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs a dozen JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +30,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, taken from the files, is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few literal rows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

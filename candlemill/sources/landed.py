@@ -21,7 +21,7 @@ _DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}"
 _NUMBER_OR_NOTHING = r"^([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?)?\z"
 
 _JSON_RECORD = ", ".join(f"{field} {'string' if name == 'date' else 'double'}" for name, field in _FIELDS.items())
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad'"
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def _json_records() -> Column:
     # Spark stops reading after the first complete value. A line that parses both as the only member of an object and
     # as the only element of an array has nothing after that value.
     wrapped = """'{"record":' || line || '}'"""
-    parsed = f"from_json({wrapped}, 'record struct<{_JSON_RECORD}>, bad string', {_STRICT_JSON})"
+    parsed = f"from_json({wrapped}, 'record struct<{_JSON_RECORD}>, bad string', map({_STRICT_JSON}))"
     whole = f"if(json_array_length('[' || line || ']') = 1, {parsed}, NULL)"
     day, *numbers = (f"parsed.record.{field}" for field in _FIELDS.values())
     record = _record("parsed.bad IS NULL", day, numbers)

@@ -12,10 +12,12 @@ from candlemill.storage import files
 BACKFILL_LIST = "backfill"
 DAILY_LIST = "daily"
 
+_TEXT_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a file or folder of Parquet, ORC, JSON lines or CSV with a header. A malformed record fails the read."""
-    return spark.read.load(path, file_format, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.load(path, file_format, schema, **_TEXT_OPTIONS)
 
 
 def read_arrivals(
@@ -27,7 +29,7 @@ def read_arrivals(
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, file_format, schema, header=True, enforceSchema=False, mode="FAILFAST", **options)
+    return spark.readStream.load(path, file_format, schema, **_TEXT_OPTIONS, **options)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,10 @@ class BronzeStore(Table):
         return max(datetime.now(UTC).replace(tzinfo=None), self.last_loaded_at + timedelta(microseconds=1))
 
     def add_audit_columns(self, bars: DataFrame) -> DataFrame:
-        """Stamp bars with the load time and with ids above all stored ones. The ids have gaps and need no shuffle."""
+        """Stamp bars with the load time and with ids above all stored ones.
+
+        Each task draws from a range of its own. No shuffle may follow, or a retried task could repeat an id.
+        """
         audit = {
             "id": F.expr(f"monotonically_increasing_id() + {self.last_id + 1}"),
             "loaded_at": local_time(self.next_load_time()),
@@ -54,7 +57,7 @@ class BronzeStore(Table):
 
     def insert(self, bars: DataFrame) -> Draft:
         """Append typed bars, with their `origin` and `origin_id`, whose keys are known to be new."""
-        return self.append(self.add_audit_columns(bars))
+        return self.publish(self.write(self.add_audit_columns(self.arrange(bars))))
 
     def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
         """Publish a draft together with the greatest id and load time in it."""

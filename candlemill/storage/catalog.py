@@ -18,9 +18,10 @@ def register_database(warehouse: Warehouse, database: str) -> None:
 
     Each folder of a table is one partition of its catalog entry. Call this again after a load to show the new ones.
     """
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_path(warehouse, warehouse.root)}")
+    quoted = f"`{database.replace('`', '``')}`"
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {_path(warehouse, warehouse.root)}")
     for name in (BRONZE, INDICATOR_MART, SECTOR_MART):
-        _register_table(warehouse, warehouse.table(name), f"{_quoted(database)}.{name}")
+        _register_table(warehouse, warehouse.table(name), f"{quoted}.{name}")
 
 
 def _register_table(warehouse: Warehouse, table: Table, name: str) -> None:
@@ -38,10 +39,6 @@ def _register_table(warehouse: Warehouse, table: Table, name: str) -> None:
         sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def _path(warehouse: Warehouse, path: str) -> str:
     escaped = files.qualified(warehouse.spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
+from itertools import filterfalse
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
-from candlemill.session import empty_frame
+from candlemill.session import empty_frame, fits_broadcast
 from candlemill.storage import files
 from candlemill.storage.scratch import parquet_writer
 
@@ -29,6 +30,10 @@ from candlemill.storage.scratch import parquet_writer
 Folders = dict[str, str | None]
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith("data/")
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the table after this one opened it. Run the job again."""
 
@@ -70,8 +75,8 @@ class Table:
         return self.version > 0
 
     def location(self, folder: str) -> str:
-        """The path of one of the table's folders."""
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+        """The path of one of the table's folders, which is its own or one that it shares with another table."""
+        return f"{self.path}/{folder}" if _is_own(folder) else folder
 
     def folders_holding(self, months: Collection[date] | None) -> list[str]:
         """The folders that may hold rows of `months`, each given by its first day. None stands for all months."""
@@ -82,9 +87,12 @@ class Table:
 
     def scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.location, folders), recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        own = [self.location(folder) for folder in folders if _is_own(folder)]
+        rows = reader.parquet(*own) if own else empty_frame(self.spark, self.schema)
+        for shared in filterfalse(_is_own, folders):
+            rows = rows.unionByName(reader.parquet(shared))
+        return rows
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows. Given `months`, only theirs; the folders of other months aren't even listed."""
@@ -99,6 +107,13 @@ class Table:
         """The rows of some days."""
         return self.scan(self.folders_holding(months_of(days))).where(is_one_of(self.dated_by, days))
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored keys that a join with `rows` has to see, so that a small batch never shuffles a large table."""
+        if fits_broadcast(stored := self.read().select(*self.key)):
+            return stored
+        stored, keys = self.read_days(distinct_dates(rows, self.dated_by)).select(*self.key), rows.select(*self.key)
+        return stored.join(F.broadcast(keys), self.key, "left_semi") if fits_broadcast(keys) else stored
+
     def months_touched_by(self, rows: DataFrame) -> list[date] | None:
         """The months in which `rows` fall; None, which stands for all months, if the table has none to skip."""
         return distinct_dates(rows, month_start(self.dated_by)) if any(self.folders.values()) else None
@@ -108,17 +123,21 @@ class Table:
         self.publish(Draft(self, {}))
         return self
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write rows to a new folder without publishing them."""
-        rows = self._conform(rows)
-        folder = f"data/{uuid.uuid4().hex}"
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by month, so that not every task writes a small file to each. A large month gets many tasks."""
         if not self.dated_by:
-            parquet_writer(rows).save(self.location(folder))
-            return Draft(self, {folder: None})
-        by_month = rows.withColumn("month", month_start(self.dated_by))
-        parquet_writer(by_month).partitionBy("month").save(self.location(folder))
-        months = files.matching_names(self.spark, f"{self.location(folder)}/month=*")
-        return Draft(self, {f"{folder}/{name}": name.removeprefix("month=") for name in months})
+            return rows
+        return rows.withColumn("month", month_start(self.dated_by)).hint("rebalance", "month")
+
+    def write(self, rows: DataFrame) -> Draft:
+        """Write rows, arranged as they are, to a new folder without publishing them."""
+        rows, folder = self._conform(rows), f"data/{uuid.uuid4().hex}"
+        if self.dated_by:
+            writer = parquet_writer(rows.withColumn("month", month_start(self.dated_by))).partitionBy("month")
+        else:
+            writer = parquet_writer(rows)
+        writer.save(self.location(folder))
+        return Draft(self, self._folders_in(folder))
 
     def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
         """In one step add a draft, retire the folders in `replacing` and record `properties`."""
@@ -136,34 +155,30 @@ class Table:
 
     def append(self, rows: DataFrame) -> Draft:
         """Add all of the rows or none."""
-        return self.publish(self.write(rows))
+        return self.publish(self.write(self.arrange(rows)))
 
     def append_missing(self, rows: DataFrame) -> Draft:
         """Add the rows whose key the table lacks, so that a repeated call adds nothing."""
-        return self.append(rows.join(self.read(self.months_touched_by(rows)), self.key, "left_anti"))
+        return self.append(rows.join(self.read_matching(rows), self.key, "left_anti"))
 
     def overwrite(self, rows: DataFrame, **properties) -> Draft:
         """Replace the whole table. The old rows stay readable until the new ones are complete."""
-        return self.publish(self.write(rows), self.folders, **properties)
+        return self.publish(self.write(self.arrange(rows)), self.folders, **properties)
 
     def rewrite(self, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame], **properties) -> Draft:
         """Replace the folders that may hold `months` by what `change` makes of their rows."""
         touched = self.folders_holding(months)
         return self.publish(self.write(change(self.scan(touched))), touched, **properties)
 
-    def replace_days(self, days: Collection[date], rows: DataFrame, **properties) -> Draft:
-        """Replace all rows of some days."""
-        is_kept = ~is_one_of(self.dated_by, days)
-        return self.rewrite(months_of(days), lambda old: old.where(is_kept).union(self._conform(rows)), **properties)
-
     def merge(self, rows: DataFrame, updates: DataFrame | None = None, **properties) -> Draft:
-        """Insert rows, replacing stored ones with the same key. Only the months of `rows` are rewritten.
+        """Insert rows, replacing stored ones with the same key. Only the months of replaced rows are rewritten.
 
-        `rows` is read up to three times, so pass a stored table where it is costly to compute. If it is known which
-        of them have a stored key, passing those as `updates` narrows the rewrite to their months.
+        The keys of `rows` are read several times to find those. If it is known which rows may have a stored key,
+        passing them as `updates` saves that.
         """
-        rows = self._conform(rows)
-        updates = rows if updates is None else updates
+        if updates is None:
+            updates = rows.join(self.read_matching(rows), self.key, "left_semi") if self.dated_by else rows
+        rows = self._conform(self.arrange(rows))
         keys = updates.selectExpr(*(f"{name} AS new_{name}" for name in self.key))
         same_key = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in self.key))
         months = self.months_touched_by(updates)
@@ -171,9 +186,18 @@ class Table:
 
     def unused_locations(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention policy to clear while no job is running."""
-        used = {folder.split("/")[1] for folder in self.folders if folder.startswith("data/")}
-        written = files.matching_names(self.spark, f"{self.path}/data/*")
-        return [self.location(f"data/{name}") for name in written if name not in used]
+        written = [
+            folder
+            for name in files.matching_names(self.spark, f"{self.path}/data/*")
+            for folder in self._folders_in(f"data/{name}") or [f"data/{name}"]
+        ]
+        return [self.location(folder) for folder in written if folder not in self.folders]
+
+    def _folders_in(self, write: str) -> Folders:
+        if not self.dated_by:
+            return {write: None}
+        months = files.matching_names(self.spark, f"{self.location(write)}/month=*")
+        return {f"{write}/{name}": name.removeprefix("month=") for name in months}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = {field.name: field.dataType for field in rows.schema}

@@ -22,7 +22,7 @@ QUARANTINE = "quarantined_quotes"
 LATEST_QUOTES = "latest_quotes"
 CHECKED_QUOTES = "checked_quotes"
 FEED_QUALITY = "feed_quality"
-STANDING_QUOTES = "standing_quotes"
+QUOTED_DAYS = "quoted_days"
 WEEKLY_BARS = "weekly_bars"
 ACCEPTED_CLOSES = "accepted_closes"
 RSI_ALERTS = "rsi_alerts"
@@ -41,7 +41,7 @@ _LAYOUTS = {
     LATEST_QUOTES: (schemas.LATEST_QUOTES, ["symbol"], None),
     CHECKED_QUOTES: (schemas.CHECKED_QUOTES, ["quote_id"], "fetched_on"),
     FEED_QUALITY: (schemas.FEED_QUALITY, ["window_start"], None),
-    STANDING_QUOTES: (schemas.QUOTED_BARS, BAR_KEY, "date"),
+    QUOTED_DAYS: (schemas.QUOTED_BARS, BAR_KEY, "date"),
     WEEKLY_BARS: (schemas.WEEKLY_BARS, ["week_start", "symbol"], "week_start"),
     ACCEPTED_CLOSES: (schemas.QUOTED_CLOSES, BAR_KEY, None),
     RSI_ALERTS: (schemas.RSI_ALERTS, BAR_KEY, "date"),

@@ -11,83 +11,90 @@ from candlemill.functions.exact import price_change
 from candlemill.functions.rolling import newest_first
 from candlemill.operators.calendar import period_bar
 from candlemill.operators.changes import find_surroundings, reached_by_new_bars
-from candlemill.operators.keys import last_bar_per_key
+from candlemill.operators.keys import last_bar_per_key, later_quotes, new_bars
 from candlemill.operators.metrics import daily_return, last_bars
-from candlemill.operators.normalize import coerce_bars, valid_quotes
+from candlemill.operators.normalize import standing_quotes
 from candlemill.operators.sectors import attach_sector, sector_board
 from candlemill.operators.staging import stage_prices
-from candlemill.schemas import BAR_KEY, NUMBERS
+from candlemill.schemas import BAR_KEY
+from candlemill.storage import warehouse as tables
 from candlemill.storage.scratch import materialize
-from candlemill.storage.warehouse import BAR_RETURNS, LATEST_QUOTES, SECTOR_BOARD, STANDING_QUOTES, WEEKLY_BARS, Warehouse
+from candlemill.storage.warehouse import Warehouse
 from candlemill.streaming.runner import run_stream
 
 
-def standing_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The latest valid quote of each bar in a batch, in the stored types."""
-    return coerce_bars(last_bar_per_key(valid_quotes(quotes, universe), ["quote_id"]))
+def stream_latest_quotes(
+    quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep the table `latest_quotes`: each stock's newest bar and its change from the one before."""
 
+    def apply_batch(batch: DataFrame) -> None:
+        update_latest_quotes(standing_quotes(batch, universe), warehouse)
 
-def _with_earlier(quotes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The quote with the higher id for each key of two tables that each hold a key once."""
-    values = f"struct(quote_id, {', '.join(name for name in NUMBERS if name in earlier.columns)})"
-    new, old = (rows.selectExpr("symbol", "date", f"{values} AS {name}") for name, rows in (("new", quotes), ("old", earlier)))
-    both = new.join(old, ["symbol", "date"], "full")
-    return both.withColumn("standing", F.greatest("new", "old")).select("symbol", "date", "standing.*")
+    return run_stream(quotes, apply_batch, warehouse, tables.LATEST_QUOTES, every)
 
 
 def update_latest_quotes(quotes: DataFrame, warehouse: Warehouse) -> None:
-    """Fold `standing_quotes` into the board of each stock's newest bar.
+    """Fold a batch's `standing_quotes` into the board.
 
     A day that has dropped out of a stock's newest two can never return, so the board is all there is to remember.
     """
-    board = warehouse.table(LATEST_QUOTES)
+    board = warehouse.table(tables.LATEST_QUOTES)
     both_days = "stack(2, date, quote_id, close, volume, prev_date, prev_quote_id, prev_close, NULL)"
     shown = board.read().selectExpr("symbol", f"{both_days} AS (date, quote_id, close, volume)")
-    newest_two = last_bars(_with_earlier(quotes, shown.where("date IS NOT NULL")), 2)
+    newest_two = last_bars(later_quotes(shown.where("date IS NOT NULL"), quotes), 2)
     window = newest_first()
     earlier = {f"prev_{name}": F.lead(name).over(window) for name in ("date", "quote_id", "close")}
     newest = newest_two.withColumns({**earlier, "age": F.row_number().over(window)}).where("age = 1")
     board.overwrite(newest.withColumn("change_pct", price_change("prev_close", "close")))
 
 
-def stream_latest_quotes(
+def stream_weekly_bars(
     quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table `latest_quotes`: each stock's newest bar and its change from the one before."""
+    """Keep the table `weekly_bars`, with corrections replacing what they correct."""
 
     def apply_batch(batch: DataFrame) -> None:
-        update_latest_quotes(standing_quotes(batch, universe), warehouse)
+        update_weekly_bars(standing_quotes(batch, universe), warehouse)
 
-    return run_stream(quotes, apply_batch, warehouse, LATEST_QUOTES, every)
+    return run_stream(quotes, apply_batch, warehouse, tables.WEEKLY_BARS, every)
 
 
 def update_weekly_bars(quotes: DataFrame, warehouse: Warehouse) -> None:
-    """Fold `standing_quotes` into those of earlier batches, and roll up anew the weeks that they fall in.
+    """Roll up anew the weeks of the stocks for which a batch has `standing_quotes`.
 
-    A correction can lower a week's high, so the days have to be kept and not just the week.
+    A correction can lower a week's high, so the days have to be kept and not just the week. They are only ever
+    appended, and the latest quote of each is picked as they are read.
     """
-    standing = warehouse.table(STANDING_QUOTES)
-    standing.rewrite(standing.months_touched_by(quotes), lambda earlier: _with_earlier(quotes, earlier))
-    mondays = distinct_dates(quotes, week_start())
-    days = standing.read_days([monday + timedelta(days=weekday) for monday in mondays for weekday in range(7)])
-    weeks = days.groupBy("symbol", week_start().alias("week_start")).agg(*period_bar(), F.expr("count(*) AS day_count"))
-    warehouse.table(WEEKLY_BARS).replace_days(mondays, weeks)
+    earlier_batches = warehouse.table(tables.QUOTED_DAYS)
+    arrived = warehouse.table(tables.QUOTED_DAYS).append(quotes).rows
+    touched = arrived.select("symbol", week_start().alias("week_start")).distinct()
+    days = [monday + timedelta(days=n) for monday in distinct_dates(arrived, week_start()) for n in range(7)]
+    earlier = earlier_batches.read_days(days).withColumn("week_start", week_start())
+    earlier = last_bar_per_key(earlier.join(touched, touched.columns, "left_semi"), ["quote_id"])
+    weeks = (
+        later_quotes(earlier, arrived)
+        .groupBy("symbol", week_start().alias("week_start"))
+        .agg(*period_bar(), F.expr("count(*) AS day_count"))
+    )
+    warehouse.table(tables.WEEKLY_BARS).merge(weeks, updates=touched)
 
 
-def stream_weekly_bars(
-    quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, every: str | None = None
+def stream_sector_board(
+    bronze: DataFrame, sector_map: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table `weekly_bars`, with corrections replacing what they correct."""
+    """Keep the table `sector_board`, each sector's mean return and best stock per day, from a stream of stored bars."""
 
     def apply_batch(batch: DataFrame) -> None:
-        update_weekly_bars(standing_quotes(batch, universe), warehouse)
+        update_sector_board(batch, sector_map, warehouse)
 
-    return run_stream(quotes, apply_batch, warehouse, WEEKLY_BARS, every)
+    closes = stage_prices(bronze).select(*BAR_KEY, "close")
+    return run_stream(closes, apply_batch, warehouse, tables.SECTOR_BOARD, every)
 
 
 def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Warehouse) -> None:
     """Work out the returns of newly stored valid bars and of their successors, and redo the board for their days."""
-    returns = warehouse.table(BAR_RETURNS)
+    returns = warehouse.table(tables.BAR_RETURNS)
     # Dropping replayed rows after the shuffle by stock lets the windows below share that shuffle.
     arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new").repartition("symbol").distinct()
 
@@ -97,17 +104,9 @@ def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Wareh
     nearby = arrived
     if returns.folders:
         surroundings = find_surroundings(with_known(returns.read()), reach=1)
-        nearby = with_known(surroundings.select(returns.read(surroundings.months)).join(arrived, BAR_KEY, "left_anti"))
+        nearby = with_known(new_bars(surroundings.select(returns.read(surroundings.months)), arrived))
     restated = materialize(reached_by_new_bars(daily_return(nearby), reach=1), "restated-returns")
     returns.merge(restated)
 
     affected = returns.read_days(distinct_dates(restated))
-    warehouse.table(SECTOR_BOARD).merge(sector_board(attach_sector(affected, sector_map)))
-
-
-def stream_sector_board(
-    bronze: DataFrame, sector_map: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep the table `sector_board`, each sector's mean return and best stock per day, from a stream of stored bars."""
-    closes = stage_prices(bronze).select(*BAR_KEY, "close")
-    return run_stream(closes, lambda bars: update_sector_board(bars, sector_map, warehouse), warehouse, SECTOR_BOARD, every)
+    warehouse.table(tables.SECTOR_BOARD).merge(sector_board(attach_sector(affected, sector_map)))

@@ -38,9 +38,8 @@ def check_quotes(quotes: DataFrame) -> DataFrame:
 def update_feed_quality(checked: DataFrame, warehouse: Warehouse) -> None:
     """Remember the checked quotes that haven't been seen before, and count the hours of their days anew."""
     seen = warehouse.table(CHECKED_QUOTES)
+    seen.append_missing(checked.distinct())
     days = distinct_dates(checked, "fetched_on")
-    # Copies of a quote share its fetch time, so only these days can hold one.
-    seen.append(checked.distinct().join(seen.read_days(days), "quote_id", "left_anti"))
     counts = (F.count_if(rule).alias(rule) for rule in _FEED_RULES)
     hours = seen.read_days(days).groupBy("window_start").agg(F.expr("count(*) AS quote_count"), *counts)
     warehouse.table(FEED_QUALITY).merge(hours.withColumn("passed", breaks_none(*_FEED_RULES)))

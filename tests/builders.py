@@ -14,6 +14,14 @@ from candlemill.functions.dates import EXCHANGE_ZONE
 from candlemill.session import literal_frame
 
 
+def session_like_a_cluster(spark: SparkSession) -> SparkSession:
+    """A session that treats every table as too large to broadcast and keeps its shuffle partitions apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def day(number: int) -> date:
     """Day 1 is Monday, 1 January 2024."""
     return date(2024, 1, 1) + timedelta(days=number - 1)

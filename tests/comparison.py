@@ -24,14 +24,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _in_order(rows: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    rows = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both must have the same columns, types and rows, in any row order. Doubles may differ by 1e-9."""
-    actual, expected = (_in_order(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)

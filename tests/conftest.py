@@ -22,8 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs run faster with a larger cache of generated code and only the quick compiler.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Thousands of tiny jobs run faster if sessions share generated code and the JVM compiles it quickly.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
@@ -57,15 +57,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in odd_market()})
 
 
-@pytest.fixture
-def without_broadcasts(spark) -> SparkSession:
-    """A session that treats every table as too large to broadcast and keeps its shuffle partitions apart."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return session
-
-
 @pytest.fixture
 def stopping_at(monkeypatch):
     """A block whose job is killed just before it publishes for the given time, counted from 0."""

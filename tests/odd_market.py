@@ -62,7 +62,8 @@ def _bronze(random: Random) -> list[dict]:
             delay = random.choice([1] * 12 + [9, 40, 130])
             loaded_at = random.choice([datetime.combine(session + timedelta(days=delay), time())] * 20 + [None])
             volume = random.choice([100, 15, 20, 0, -5, None, 2**63 - 1, -(2**63)] if symbol == "WILD" else range(50))
-            rows.append(stored_bar(symbol, session, _close(symbol, session, random), loaded_at=loaded_at, volume=volume))
+            close = _close(symbol, session, random)
+            rows.append(stored_bar(symbol, session, close, loaded_at=loaded_at, volume=volume))
             if random.random() < 0.06:
                 rows[-1][random.choice(schemas.PRICES)] = random.choice([None, Decimal(0), Decimal(-1)])
     return [row | {"id": 3 * number} for number, row in enumerate(rows)]
@@ -88,7 +89,8 @@ def _quotes(random: Random) -> list[dict]:
 def _downloads(random: Random) -> list[dict]:
     old, new = _weekdays(date(2024, 11, 20), date(2025, 1, 2)), _weekdays(date(2024, 1, 2), date(2024, 1, 12))
     # Downloads 1 to 3 form a chain of overlaps. Each later one has one fault.
-    batches = [(old, _TWINS + ["FLAT ", "TINY"]), (new, ["HOT", "M&M"]), (new, ["M&M", "FLAT"]), (new, ["FLAT", "HUGE"])]
+    batches = [(old, _TWINS + ["FLAT ", "TINY"])]
+    batches += [(new, ["HOT", "M&M"]), (new, ["M&M", "FLAT"]), (new, ["FLAT", "HUGE"])]
     batches += [(new, ["WILD", "UNLISTED"])] * 7 + [(new, [_TOO_LONG]), (new, ["UNLISTED"])]
     rows = []
     for download_id, (sessions, symbols) in enumerate(batches):
@@ -97,8 +99,8 @@ def _downloads(random: Random) -> list[dict]:
             bars = {symbol: numbers(_close(symbol, session, random)) for symbol in symbols}
             rows.append(download_line(download_id, session, **bars | {symbols[0]: bars[symbols[0]] | gap}))
     extra = date(2024, 1, 20)
-    faults = {4: numbers(5, open=0), 5: numbers(5, high=4.99999), 6: numbers(99_999_999.99995), 7: numbers(5, volume=2.0**63)}
-    rows += [download_line(download_id, extra, WILD=bar) for download_id, bar in faults.items()]
+    faults = [numbers(5, open=0), numbers(5, high=4.99999), numbers(99_999_999.99995), numbers(5, volume=2.0**63)]
+    rows += [download_line(download_id, extra, WILD=bar) for download_id, bar in enumerate(faults, 4)]
     rows += [download_line(8, None, WILD=numbers(5))] * 2 + [download_line(9, extra, WILD=numbers(5))] * 2
     rows += [download_line(10, extra, WILD=numbers(0.00004)), download_line(13, extra), {"download_id": 14}]
     return rows + [download_line(10, extra) | {"bars": [None]}]
@@ -108,7 +110,8 @@ def _files(random: Random) -> list[dict]:
     fields = ["Date", "Open", "High", "Low", "Close", "Volume", "Note"]
     rows = []
     for file_id in range(120):
-        file_format, order = random.choice(["csv", "json"] * 8 + ["xml"]), random.sample(fields, random.choice([7] * 9 + [6]))
+        file_format = random.choice(["csv", "json"] * 8 + ["xml"])
+        order = random.sample(fields, random.choice([7] * 9 + [6]))
         records = [
             dict.fromkeys(fields, random.choice([10.5, 7, -2.5e-3]))
             | {"Date": f"2025-01-0{random.randint(1, 3)}" + random.choice(["", " 00:00:00+05:30"])}
@@ -138,6 +141,7 @@ def odd_market(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of each input table."""
     random = Random(seed)
     listed = [f"{symbol}.NS" for symbol in [*_SYMBOLS, "HOT", "M&M.NS", "SILENT", _TOO_LONG]]
+    lists = [{"ticker": ticker, "list_name": name} for ticker in listed for name in ("backfill", "daily")]
     sectors = [(symbol, "Twins") for symbol in [*_TWINS, "TWIN-1", "FLAT", "FLAT "]]
     sectors += [("HOT", "b"), ("HOT", "B"), ("HOT", None), ("M&M", "B"), ("STEPS", "B"), ("TINY", None), ("GONE", "B")]
     return {
@@ -145,7 +149,7 @@ def odd_market(seed: int = 1) -> dict[str, list[dict]]:
         "daily_quotes": _quotes(random),
         "history_quotes": _downloads(random),
         "quote_files": _files(random),
-        "ticker_universe": [{"ticker": ticker, "list_name": name} for ticker in listed for name in ("backfill", "daily")],
+        "ticker_universe": lists,
         "sector_map": [{"symbol": symbol, "sector": sector} for symbol, sector in sectors],
     }
 

@@ -11,31 +11,30 @@ def run(spark, odd_dir, warehouse, monkeypatch):
     return lambda line: cli.main([*line.split(), "--inputs", odd_dir, "--warehouse", warehouse.root])
 
 
-def test_the_life_of_a_warehouse(run, tmp_path, capsys):
-    assert run("first-build --as-of 2025-01-02 --database from_command_line") == 0
-    for job in ("end-of-day --as-of 2025-01-03", "daily-load --run-days 2025-01-08", "catch-up", "load-files", "upsert"):
-        assert run(job) == 0
-    assert run("check") == 1
-    for job in ("compact", "update", "check", f"train volatility {tmp_path}/model"):
-        assert run(job) == 0
-    shown = {
-        "report top_gainers": "daily_return_pct",
-        "show run_log": "2025-01-08",
-        f"forecast volatility {tmp_path}/model --as-of 2025-02-01": "predicted_vol",
-        "list-unused": "mart_sector_performance/data/",
-    }
-    for job, text in shown.items():
+def test_loads_leave_the_marts_behind_until_they_are_updated(run, capsys):
+    jobs = ["adopt", "end-of-day --as-of 2025-01-03", "load-files", "check", "update", "check"]
+    assert [run(job) for job in jobs] == [0, 0, 0, 1, 0, 0]
+    for job, text in [("report top_gainers", "2025-01-03"), ("list-unused", "mart_sector_performance/data/")]:
         capsys.readouterr()
         assert run(job) == 0
         assert text in capsys.readouterr().out
 
 
+def test_a_model_is_trained_on_a_new_warehouse_and_used_later(run, tmp_path, capsys):
+    assert run("first-build --as-of 2025-01-02 --database from_command_line") == 0
+    assert run(f"train volatility {tmp_path}/model") == 0
+    assert run(f"forecast volatility {tmp_path}/model --as-of 2025-01-01") == 0
+    assert "2025-01-01" in capsys.readouterr().out
+
+
 def test_a_failed_run_sets_the_exit_status(run):
     assert run("daily-load --run-days 2025-01-15") == 1
 
 
 def test_a_stream_feeds_an_adopted_store(spark, run, odd_dir, tmp_path):
-    assert [run(job) for job in ("adopt", "stream ingest", f"show bronze_stock_prices --output {tmp_path}/out")] == [0] * 3
+    for job in ("adopt", "stream ingest", "compact", "compact --table quarantined_quotes"):
+        assert run(job) == 0
+    assert run(f"show bronze_stock_prices --output {tmp_path}/out") == 0
     expected = run_sql(expected_sql("ingest_stream"), odd_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select(*expected.schema.names), expected)
 

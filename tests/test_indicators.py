@@ -87,7 +87,7 @@ def test_smoothed_rsi_remembers_moves_from_before_a_long_standstill(spark):
     changes = [new - old for old, new in pairwise(closes)]
 
     def smoothed(moves: list[int]) -> list[float]:
-        return list(accumulate(moves[14:], lambda average, move: (13 * average + move) / 14, initial=sum(moves[:14]) / 14))
+        return list(accumulate(moves[14:], lambda mean, move: (13 * mean + move) / 14, initial=sum(moves[:14]) / 14))
 
     gains, losses = (smoothed([max(sign * change, 0) for change in changes]) for sign in (1, -1))
     found = column(indicators.smoothed_rsi(series(spark, A=closes)), "rsi")

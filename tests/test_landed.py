@@ -13,6 +13,7 @@ from candlemill.storage.warehouse import BRONZE, SKIPPED_FILES
 from tests.builders import frame, tuples
 
 HEADER = "Date,Open,High,Low,Close,Volume\n"
+NOT_NUMBERS = ("NaN", "inf", "5d", " 5", "5\r", '"5"', ".", "٥")
 RECORD = '{"Date":"2025-01-02","Close":4}'
 
 
@@ -38,7 +39,7 @@ def outcome(spark, file_format: str, body: str | None) -> str | list:
         (HEADER + "2025-01-02,1,2,3,4,5,", "bad_record"),
         (HEADER + "2025-01-02,1,2,3,4,5\n ", "bad_record"),
         *((HEADER + f"{day},1,2,3,4,5", "bad_record") for day in ("", "2025-02-29", "2025-1-2 00", " 2025-01-02")),
-        *((HEADER + f"2025-01-02,1,2,3,4,{n}", "bad_record") for n in ("NaN", "inf", "5d", " 5", "5\r", '"5"', ".", "٥")),
+        *((HEADER + f"2025-01-02,1,2,3,4,{n}", "bad_record") for n in NOT_NUMBERS),
     ],
 )
 def test_csv(spark, body, expected):

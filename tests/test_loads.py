@@ -140,9 +140,14 @@ def test_the_catch_up_inserts_what_the_runs_missed_once(feed, universe, warehous
 
 def test_a_correction_keeps_the_id_and_renews_the_load_time(spark, universe, store, warehouse):
     append_strict(batch(spark, raw_bar("A", day(2), 11), raw_bar("A", day(40), 12)), store)
-    quotes = [quote(1, day(9), "A.NS", day(1), 20), quote(2, day(9), "A.NS", day(1), 21, volume=None)]
-    quotes += [quote(3, day(9), "A.NS", day(1), -1), quote(4, day(9), "A.NS", day(2), 11), quote(5, day(9), "B.NS", day(2))]
-    quotes = frame(spark, schemas.DAILY_QUOTES, quotes)
+    corrections = [
+        quote(1, day(9), "A.NS", day(1), 20),
+        quote(2, day(9), "A.NS", day(1), 21, volume=None),
+        quote(3, day(9), "A.NS", day(1), -1),
+        quote(4, day(9), "A.NS", day(2), 11),
+        quote(5, day(9), "B.NS", day(2)),
+    ]
+    quotes = frame(spark, schemas.DAILY_QUOTES, corrections)
     before = store.read().orderBy("symbol", "date").collect()
 
     after = upsert_latest(quotes, universe, warehouse).orderBy("symbol", "date").collect()

@@ -69,5 +69,6 @@ def test_a_missing_number_in_a_wide_frame_drops_only_that_tickers_bar(spark):
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_input_tables_can_be_in_other_formats(spark, odd_dir, tmp_path, file_format):
     quotes, copies = Inputs(spark, odd_dir).quotes(), Inputs(spark, str(tmp_path), file_format)
-    quotes.write.save(copies.path("daily_quotes"), file_format, header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+    writer = quotes.write.options(header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+    writer.save(copies.path("daily_quotes"), file_format)
     assert_same_rows(copies.quotes(), quotes)

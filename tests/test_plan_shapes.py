@@ -55,7 +55,8 @@ def test_all_layers_up_to_the_indicators_share_one_shuffle_and_one_sort(spark, s
 
 
 def test_the_sector_mart_shuffles_its_rows_once_by_slices_of_a_day(spark, sample_dir, plan_of):
-    plan = plan_of(sector_performance(marts.technical_indicators(spark, sample_dir), Inputs(spark, sample_dir).sector_map()))
+    indicators = marts.technical_indicators(spark, sample_dir)
+    plan = plan_of(sector_performance(indicators, Inputs(spark, sample_dir).sector_map()))
     [wide_shuffle] = (step for step in plan.split("\n\n") if ") Exchange" in step and "bb_upper" in step)
     assert shuffle_keys(wide_shuffle)[0].startswith("date, slice, ")
 

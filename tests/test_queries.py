@@ -1,5 +1,9 @@
-"""Every ready-made query against its SQL statement: on the sample tables, on hostile ones and on empty ones."""
+"""Every ready-made query against its SQL statement: on the sample tables, on hostile ones and on empty ones.
 
+The hostile tables are read in a session that may broadcast nothing, so each query takes its path for large data.
+"""
+
+import math
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,6 +12,7 @@ import pytest
 
 from candlemill.queries.directory import QUERIES
 from candlemill.queries.expected import expected_sql, has_expected_sql
+from tests.builders import session_like_a_cluster
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -15,15 +20,14 @@ from tests.comparison import assert_same_rows, run_sql
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The rows of each selected test's query. Jobs this small mostly wait, so several run at a time."""
 
-    def run(name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+    def start(name: str, tables: str) -> Future:
+        session = session_like_a_cluster(spark) if tables == "odd_dir" else spark.newSession()
+        data_dir = request.getfixturevalue(tables)
+        return pool.submit(lambda: QUERIES[name](session, data_dir).toArrow())
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-            for case in selected
-        }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["name"], case["tables"]): start(**case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 
@@ -37,4 +41,4 @@ def test_query_returns_the_rows_of_its_sql(results, request, name, tables):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_expected_sql(name)])
 def test_query_without_sql_returns_only_finite_numbers(results, name, tables):
     for values in results[name, tables].result().columns:
-        assert not pa.types.is_floating(values.type) or all(abs(value) < 1e300 for value in values.drop_null().to_pylist())
+        assert not pa.types.is_floating(values.type) or all(map(math.isfinite, values.drop_null().to_pylist()))

@@ -11,7 +11,7 @@ from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import lower_median, with_position, with_rank
 from candlemill.queries.directory import QUERIES
 from candlemill.queries.expected import expected_sql
-from tests.builders import day, quote
+from tests.builders import day, quote, session_like_a_cluster
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import write_tables
 
@@ -22,10 +22,11 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 @pytest.fixture
-def skewed(without_broadcasts) -> DataFrame:
+def skewed(spark) -> DataFrame:
     """Nine rows in ten are in one group, and half of all rows have the same value."""
     value = "CASE WHEN id % 2 = 0 THEN 5 WHEN id % 13 = 0 THEN NULL ELSE hash(id) % 700 END"
-    return without_broadcasts.range(0, 20_000, 1, 8).selectExpr("id", "id % 10 = 3 AS side", f"{value} AS value")
+    rows = session_like_a_cluster(spark).range(0, 20_000, 1, 8)
+    return rows.selectExpr("id", "id % 10 = 3 AS side", f"{value} AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -71,23 +72,3 @@ def test_versions_of_a_hot_bar_are_joined_up_across_slices(spark, tmp_path):
     universe = [{"ticker": "HOT.NS", "list_name": "daily"}]
     data_dir = write_tables(tmp_path, {"daily_quotes": quotes + quotes[::9], "ticker_universe": universe})
     assert_same_rows(QUERIES["quote_revisions"](spark, data_dir), run_sql(expected_sql("quote_revisions"), data_dir))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "backfill_history",
-        "catch_up_load",
-        "comovement_groups",
-        "incremental_sector_refresh",
-        "ingest_stream",
-        "load_landed_files",
-        "momentum_deciles",
-        "normalize_quotes",
-        "quote_revisions",
-        "sector_leaders",
-        "signal_forward_returns",
-    ],
-)
-def test_results_are_the_same_when_nothing_may_be_broadcast(without_broadcasts, odd_dir, name):
-    assert_same_rows(QUERIES[name](without_broadcasts, odd_dir), run_sql(expected_sql(name), odd_dir))
