@@ -21,7 +21,6 @@ from candlemill.plans import backfill, daily, incremental, landed, maintenance,
 from candlemill.queries.directory import QUERIES
 from candlemill.session import build_session
 from candlemill.sources.database import Database
-from candlemill.sources.landed import read_landing_folder
 from candlemill.sources.nifty import NiftyInputs
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
 from candlemill.storage.catalog import register_database
@@ -133,7 +132,7 @@ class Commands:
 
     def load_files(self, landing=None):
         """Load landed CSV and JSON files, skipping the bad ones."""
-        files = read_landing_folder(self.spark, landing) if landing else self._inputs.landed_files()
+        files = self._inputs.landed_files(landing)
         return landed.load_files(files, self._inputs.universe(DAILY_LIST), self._warehouse)
 
     def refresh(self):

@@ -43,10 +43,12 @@ def infer_sectors(
     training = moves.join(roles.where("role = 'train'"), "symbol")
     sums = training.groupBy("sector", "date").agg(F.expr("sum(move) AS total"))
     length = F.sqrt(F.expr("sum(total * total)").over(Window.partitionBy("sector")))
-    profiles = sums.select("sector", "date", F.try_divide("total", length).alias("sector_move"))
+    profiles = sums.withColumn("sector_move", F.try_divide("total", length))
+    days = profiles.groupBy("date").agg(F.expr("collect_list(struct(sector, sector_move)) AS sectors"))
 
     best = (
-        join_summary(moves, profiles, ["date"])
+        join_summary(moves, days, ["date"])
+        .selectExpr("symbol", "move", "inline(sectors)")
         .groupBy("symbol", "sector")
         .agg(F.expr("sum(move * sector_move) AS fit"))
         .groupBy("symbol")

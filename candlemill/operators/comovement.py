@@ -2,6 +2,7 @@
 
 No pair of stocks ever becomes a row unless it matches. A group of stocks is cut into blocks of bounded size, each two
 blocks make a *tile*, and one task compares a tile by matrix products. A large group simply has more tiles.
+The returns must have passed `ordinary_returns`.
 """
 
 import math
@@ -36,10 +37,11 @@ _USUAL_SIMILARITY = 0.3
 
 
 def return_vectors(returns: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame:
-    """One row per stock with enough returns: their `days` and their values in `ticks`, at most one per calendar day."""
-    entries = returns.select("symbol", F.unix_date("date").alias("day"), to_ticks("daily_return_pct").alias("ticks"))
-    vectors = entries.groupBy("symbol").agg(F.expr("collect_list(struct(day, ticks)) AS entries"))
-    return vectors.where(f"size(entries) >= {least_days}").selectExpr("symbol", "entries.day AS days", "entries.ticks")
+    """One row per stock with enough `ordinary_returns`: their `days` and their `ticks`, one per day at most."""
+    # Two lists of one aggregate see the rows in the same order.
+    days, ticks = F.unix_date("date"), to_ticks("daily_return_pct").cast("int")
+    vectors = returns.groupBy("symbol").agg(F.collect_list(days).alias("days"), F.collect_list(ticks).alias("ticks"))
+    return vectors.where(f"size(days) >= {least_days}")
 
 
 def _by_tile(vectors: DataFrame, group: Sequence[str], block_size: int) -> GroupedData:
@@ -68,7 +70,7 @@ def correlated_pairs(
 ) -> DataFrame:
     """Every pair of stocks of one named sector whose returns, over their common days, correlate by `threshold`.
 
-    The search is exact, so its arithmetic grows with the square of a sector's size. `returns` must not hold nulls.
+    The search is exact, so its arithmetic grows with the square of a sector's size.
     """
     return _sector_tiles(returns, sector_map, least_days, block_size).applyInArrow(
         lambda tile: matrices.correlated_pairs(tile, least_days, threshold),
@@ -131,7 +133,7 @@ def similar_stocks(
     """Each stock's `count` closest peers in the whole market by the cosine of their returns, missing days being 0.
 
     Stocks are compared only within the buckets of random-hyperplane hash tables (Charikar, 2002), so a few peers can
-    be missed. The similarities that are reported are exact. `returns` must not hold nulls.
+    be missed. The similarities that are reported are exact.
     """
     moving = return_vectors(returns, least_days).where("array_min(ticks) != 0 OR array_max(ticks) != 0")
     vectors = materialize(moving, "return-vectors")

@@ -8,36 +8,40 @@ from pyspark.sql import functions as F
 from candlemill.session import fits_broadcast, shuffle_partitions
 from candlemill.storage.scratch import materialize
 
-# Spark's search for frequent items keeps at most this many counters.
 _MOST_HOT_KEYS = 10_000
 
+# With this many counters per key sought, a sketch's counts are off by a small part of one task's share at most.
+_COUNTERS_PER_KEY = 32
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A test that holds for every key with more than one task's share of `rows`, and perhaps for a few others.
 
-    Finding them takes one pass over the key columns and as many counters as there are tasks.
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test for the keys that hold more than one task's share of `rows`; None if there are none.
+
+    Finding them takes one pass over the key columns and no shuffle. There can't be more of them than tasks.
     """
     fingerprint = f"xxhash64({', '.join(key)})"
-    share = 1 / min(shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
-    [(frequent,)] = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], share).collect()
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
+    tasks = min(shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    sketch = f"approx_top_k({fingerprint}, {tasks}, {tasks * _COUNTERS_PER_KEY})"
+    [(total, frequent)] = rows.selectExpr("count(*)", sketch).collect()
+    hot = [f"{value}L" for value, count in frequent if count * tasks > total]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `lookup` so that no key of the facts, however frequent, ends up in one task.
 
-    A lookup that passes the size check is broadcast. Beyond that the join is a shuffle in which hot keys are salted.
-    Null keys match each other. `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
+    A lookup that passes the size check is broadcast. Beyond that only its few rows for hot keys are, and the other
+    facts are shuffled. Null keys match each other. `how` is `inner`, `left` or `left_semi`. Lookup rows with the same
+    key must be copies, and only a semi join may have any.
     """
     if fits_broadcast(lookup):
         return _join_on(facts, F.broadcast(lookup), on, how)
-
-    # The salt is the number of the task that holds a row, so even exact copies spread, and a retry salts alike.
-    salts = F.when(has_hot_key(facts, on), shuffle_partitions(facts.sparkSession)).otherwise(1)
-    lookup = lookup.distinct() if how in ("left_semi", "left_anti") else lookup
-    salted_facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join_on(salted_facts, salted_lookup, [*on, "salt"], how).drop("salt")
+    lookup = lookup.distinct() if how == "left_semi" else lookup
+    is_hot = find_hot_keys(facts, on)
+    if is_hot is None:
+        return _join_on(facts, lookup, on, how)
+    hot = _join_on(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how)
+    return hot.unionByName(_join_on(facts.where(~is_hot), lookup, on, how))
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,12 +49,17 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: s
     return join_lookup(facts, summary if fits_broadcast(summary) else materialize(summary, "summary"), on, how)
 
 
+def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table with at most one row per calendar day. That is 366 rows a year, so it is always broadcast."""
+    return facts.join(F.broadcast(days), on, how)
+
+
+def for_rereading(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Prepare the result of a join to be read several times: repeat a broadcast join, but write down a shuffled one."""
+    return joined if fits_broadcast(lookup) else materialize(joined, "joined")
+
+
 def _join_on(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"lookup_{name}" for name in on}
     matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a table with at most one row per calendar day. That is 366 rows a year, so it is always broadcast."""
-    return facts.join(F.broadcast(days), on, how)

@@ -83,7 +83,8 @@ def coerce_bars(bars: DataFrame) -> DataFrame:
 
 def listed_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """The quotes of listed tickers as raw bars. Repeated rows stay repeated."""
-    return normalize_quotes(restrict_to_universe(quotes, universe))
+    needed = quotes.selectExpr("quote_id", "run_date", "ticker", "date", *NUMBERS)
+    return normalize_quotes(restrict_to_universe(needed, universe))
 
 
 def storable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
@@ -91,9 +92,9 @@ def storable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     return listed_quotes(quotes, universe).where(feed.is_storable())
 
 
-def unstorable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The other quotes of listed tickers, once each, with the `reason`."""
-    judged = listed_quotes(quotes, universe).withColumn("reason", feed.storage_fault())
+def set_aside(listed: DataFrame) -> DataFrame:
+    """Those of the `listed_quotes` that the store can't hold, once each, with the `reason`."""
+    judged = listed.withColumn("reason", feed.storage_fault())
     return judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names).distinct()
 
 

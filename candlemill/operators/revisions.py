@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import has_hot_key, join_summary
+from candlemill.operators.joins import find_hot_keys, join_summary
 from candlemill.operators.ranking import with_slice
 from candlemill.schemas import BAR_KEY, NUMBERS
 from candlemill.storage.scratch import materialize
 
 _SLICE = [*BAR_KEY, "slice"]
-_VERSION = [*BAR_KEY, "version", "numbers", "quote_id", "quote_count", "replaced_by"]
+_VERSION = ["version", "numbers", "quote_id", "quote_count", "replaced_by"]
 
 
 def quote_revisions(quotes: DataFrame) -> DataFrame:
     """One row per *version* of a bar: a longest run of its quotes, by `quote_id`, with the same five numbers.
 
-    A stock that is polled all day can have more quotes of one bar than a task should hold. The quotes of such stocks
+    A stock that is polled all day can have more quotes of one bar than a task should hold. The quotes of such bars
     are versioned in slices of `quote_id`, and versions that go on across a cut are joined up afterwards.
     """
     quotes = materialize(quotes.selectExpr(*BAR_KEY, "quote_id", *NUMBERS), "quotes")
-    is_hot = has_hot_key(quotes, ["symbol"])
-    ordinary = _versions(quotes.where(~is_hot), BAR_KEY)
-    hot = _join_up(_versions(with_slice(quotes.where(is_hot), "quote_id").distinct(), _SLICE))
-    versions = ordinary.selectExpr(*_VERSION).unionByName(hot.selectExpr(*_VERSION))
+    is_hot = find_hot_keys(quotes, BAR_KEY)
+    if is_hot is None:
+        versions = _versions(quotes, BAR_KEY)
+    else:
+        # Copies go first, so that they neither skew the cuts nor fill a slice.
+        sliced = with_slice(materialize(quotes.where(is_hot).distinct(), "hot-quotes"), "quote_id")
+        hot = _join_up(materialize(_versions(sliced, _SLICE), "sliced-versions"))
+        versions = _versions(quotes.where(~is_hot), BAR_KEY).unionByName(hot.selectExpr(*BAR_KEY, *_VERSION))
     return versions.selectExpr(
         *BAR_KEY, "CAST(version AS int)", "numbers.*", "quote_id AS first_quote_id", "quote_count", "replaced_by"
     )
@@ -46,7 +50,7 @@ def _versions(quotes: DataFrame, within: Sequence[str]) -> DataFrame:
         "quote_count": F.coalesce(next_start, F.max("position").over(whole(arrival)) + 1) - F.col("position"),
         "replaced_by": F.lead(F.expr("if(is_start, quote_id, NULL)")).over(arrival),
     }
-    return marked.withColumns(spans).where("is_start")
+    return marked.withColumns(spans).where("is_start").selectExpr(*within, *_VERSION)
 
 
 def _join_up(versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import local_time
 from candlemill.operators import quality
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.joins import for_rereading, join_lookup
 from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars, filter_lookback
 from candlemill.plans.inserts import with_origin
 from candlemill.storage.scratch import materialize
@@ -63,7 +63,7 @@ def _load_downloads(
     A key is contested if a sound download of lower id has it too, whether or not that one gets stored.
     """
     store = warehouse.store().create()
-    bars = download_bars(downloads, universe, as_of, days_back)
+    bars = for_rereading(download_bars(downloads, universe, as_of, days_back), universe)
 
     def bars_of(chosen: DataFrame) -> DataFrame:
         return join_lookup(bars, chosen.select("download_id"), ["download_id"], "left_semi")

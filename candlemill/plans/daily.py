@@ -11,7 +11,7 @@ from candlemill import schemas
 from candlemill.functions.dates import in_lookback, is_one_of, local_time
 from candlemill.operators import normalize, quality
 from candlemill.operators.changes import INSERTED, UPDATED
-from candlemill.operators.joins import join_calendar
+from candlemill.operators.joins import for_rereading, join_calendar
 from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.schemas import BAR_KEY, NUMBERS
@@ -48,6 +48,7 @@ def daily_load(
         days = literal_frame(warehouse.spark, [(day,) for day in set(run_days)], _RUN_DAYS)
         quotes = quotes.where(is_one_of("run_date", run_days))
     offered = normalize.filter_lookback(normalize.listed_quotes(quotes, universe), F.col("run_date"), days_back)
+    offered = for_rereading(offered, universe)
     status = f"CASE WHEN row_count = 0 THEN '{EMPTY}' WHEN unstorable_rows > 0 THEN '{FAILED}' ELSE '{LOADED}' END"
     runs = materialize(quality.batch_summary(offered, days).withColumn("status", F.expr(status)), "runs")
 
@@ -114,7 +115,8 @@ def catch_up(
     """Insert the bars that the scheduled runs missed, such as Fridays, and return them. Their `origin` says why."""
     store = warehouse.store().create()
     was_offered = F.bool_or(in_lookback(F.col("run_date"), days_back)).alias("was_offered")
-    bars = missing_bars(normalize.storable_quotes(quotes, universe), store, ["quote_id"], was_offered)
+    storable = for_rereading(normalize.storable_quotes(quotes, universe), universe)
+    bars = missing_bars(storable, store, ["quote_id"], was_offered)
     reason = F.expr("if(was_offered, 'failed_run', 'outside_lookback')")
     return store.insert(with_origin(bars, reason, "quote_id")).rows
 

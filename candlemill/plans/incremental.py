@@ -13,6 +13,7 @@ from candlemill import schemas
 from candlemill.functions.dates import distinct_dates
 from candlemill.operators.changes import UPDATED, changed_rows, find_surroundings, reached_by_new_bars
 from candlemill.operators.indicators import MART_REACH, with_indicators
+from candlemill.operators.joins import for_rereading
 from candlemill.operators.metrics import daily_metrics
 from candlemill.operators.sectors import with_standing
 from candlemill.operators.staging import filter_valid_bars
@@ -45,7 +46,8 @@ def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame
     if _progress(mart) >= store.last_loaded_at:
         return empty_frame(warehouse.spark, SECTOR_CHANGES)
     restated = materialize(_changed_indicators(store, mart), "restated")
-    others = mart.read_days(distinct_dates(restated)).join(restated, BAR_KEY, "left_anti")
+    keys = restated.select(*BAR_KEY)
+    others = for_rereading(mart.read_days(distinct_dates(keys)).join(keys, BAR_KEY, "left_anti"), keys)
     days = others.unionByName(restated, allowMissingColumns=True).withColumnsRenamed(
         {"daily_return_rank": "old_rank", "sector_avg_return": "old_mean"}
     )

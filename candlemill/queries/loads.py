@@ -73,11 +73,11 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr(*BAR_COLUMNS, "action")
 
 
-def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_landed_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Load the landed CSV and JSON files into the store, and return what became of each file."""
     inputs = Inputs(spark, data_dir)
-    entries = landed.load_files(inputs.landed_files(), inputs.universe(DAILY_LIST), filled_warehouse(inputs))
-    return entries.drop("fault", "checked_at")
+    entries = landed.load_files(inputs.landed_files(landing), inputs.universe(DAILY_LIST), filled_warehouse(inputs))
+    return entries.drop("fault", "path", "checked_at")
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ DAILY_QUOTES = schema_of(
     stock_splits=DOUBLE,
 )
 HISTORY_QUOTES = schema_of(download_id=LONG, date=LOCAL_TIME, bars=ArrayType(schema_of(ticker=TEXT, **_RAW_NUMBERS)))
-QUOTE_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, body=TEXT)
+# A table of landed files may lack the column `path`.
+QUOTE_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, body=TEXT, path=TEXT)
 TICKER_UNIVERSE = schema_of(ticker=TEXT, list_name=TEXT)
 SECTOR_MAP = schema_of(symbol=TEXT, sector=TEXT)
 
@@ -141,9 +142,10 @@ FILE_LOG = schema_of(
     inserted_rows=LONG,
     inserted_volume=VOLUME_SUM,
     fault=TEXT,
+    path=TEXT,
     checked_at=LOCAL_TIME,
 )
-SKIPPED_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, reason=TEXT)
+SKIPPED_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, reason=TEXT, path=TEXT)
 QUARANTINE = schema_of(quote_id=LONG, run_date=DATE, ticker=TEXT, date=DATE, **_RAW_NUMBERS, reason=TEXT)
 
 # Tables kept by streams

@@ -37,7 +37,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
         "make_valid_utf8(CAST(content AS string)) AS body",
     )
     numbered = with_position(found, [], ["landed_at", "path"]).withColumnRenamed("position", "file_id")
-    return numbered.select(*schemas.QUOTE_FILES.names, "path")
+    return numbered.select(*schemas.QUOTE_FILES.names)
 
 
 def _record(is_well_formed: str, day: str, numbers: list[str]) -> str:
@@ -98,4 +98,4 @@ def file_records(parsed: DataFrame) -> DataFrame:
 def skipped_files(parsed: DataFrame) -> DataFrame:
     """The files that give no records, with their fault or 'empty' as the `reason`."""
     skipped = parsed.where("fault IS NOT NULL OR size(records) = 0")
-    return skipped.selectExpr("file_id", "ticker", "file_format", "landed_at", "coalesce(fault, 'empty') AS reason")
+    return skipped.withColumn("reason", F.expr("coalesce(fault, 'empty')")).select(*schemas.SKIPPED_FILES.names)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.sources.landed import read_landing_folder
 from candlemill.storage import files
 
 BACKFILL_LIST = "backfill"
@@ -57,9 +58,9 @@ class Inputs:
         """Bulk downloads, one row per download and session with a list of bars."""
         return self._read("history_quotes", schemas.HISTORY_QUOTES)
 
-    def landed_files(self) -> DataFrame:
-        """Per-ticker text files, one row per file."""
-        return self._read("quote_files", schemas.QUOTE_FILES)
+    def landed_files(self, landing: str | None = None) -> DataFrame:
+        """Per-ticker text files, one row per file: those of the table, or else those in the folder `landing`."""
+        return read_landing_folder(self.spark, landing) if landing else self._read("quote_files", schemas.QUOTE_FILES)
 
     def bronze(self) -> DataFrame:
         """An existing table of stored bars."""

@@ -145,7 +145,8 @@ class Table:
         properties = self.properties | properties
         if not self.exists or (folders, properties) != (self.folders, self.properties):
             version = self.version + 1
-            manifest = json.dumps({"version": version, "folders": folders, "properties": properties}, indent=1)
+            state = {"version": version, "schema": self.schema.simpleString(), "properties": properties}
+            manifest = json.dumps(state | {"folders": folders}, indent=1)
             try:
                 files.create_text(self.spark, f"{self.path}/manifests/{version:010d}.json", manifest)
             except FileExistsError as error:

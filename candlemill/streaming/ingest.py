@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.operators.normalize import storable_quotes, unstorable_quotes
+from candlemill.functions.feed import is_storable
+from candlemill.operators.joins import for_rereading
+from candlemill.operators.normalize import listed_quotes, set_aside
 from candlemill.plans.incremental import update_indicator_mart
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.plans.marts import rebuild_indicator_mart
@@ -13,9 +15,10 @@ from candlemill.streaming.runner import run_stream
 
 def ingest_batch(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -> None:
     """Insert the first quote of each free key, however old, and set aside the quotes that can't be stored."""
-    warehouse.table(QUARANTINE).append_missing(unstorable_quotes(quotes, universe))
+    listed = for_rereading(listed_quotes(quotes, universe), universe)
+    warehouse.table(QUARANTINE).append_missing(set_aside(listed))
     store = warehouse.store()
-    bars = missing_bars(storable_quotes(quotes, universe), store, ["quote_id"])
+    bars = missing_bars(listed.where(is_storable()), store, ["quote_id"])
     store.insert(with_origin(bars, "stream", "quote_id"))
 
 

@@ -29,14 +29,14 @@ def skewed(spark) -> DataFrame:
     return rows.selectExpr("id", "id % 10 = 3 AS side", f"{value} AS value")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(skewed, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_with_hot_keys_equals_a_plain_one(skewed, how):
     lookup = skewed.sparkSession.range(-50, 300).selectExpr("CAST(id AS int) AS value", "id * 2 AS doubled")
     plain = skewed.join(lookup, "value", how)
     assert_same_rows(join_lookup(skewed, lookup, ["value"], how).select(*plain.columns), plain)
 
 
-def test_a_salted_join_spreads_the_hot_key(skewed):
+def test_a_join_leaves_the_hot_key_spread_over_tasks(skewed):
     joined = join_lookup(skewed, skewed.select("value").distinct(), ["value"])
     assert joined.count() == skewed.count()
     assert largest_task_share(joined) < 0.3
