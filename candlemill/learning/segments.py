@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.comovement import LEAST_DAYS
 from candlemill.operators.indicators import BULLISH
-from candlemill.operators.joins import join_summary
+from candlemill.operators.joins import join_lookup, measured
 from candlemill.operators.market import market_return
 from candlemill.operators.ranking import with_position
 from candlemill.operators.sectors import attach_sector
@@ -47,7 +47,7 @@ def infer_sectors(
     days = profiles.groupBy("date").agg(F.expr("collect_list(struct(sector, sector_move)) AS sectors"))
 
     best = (
-        join_summary(moves, days, ["date"])
+        join_lookup(moves, measured(days), ["date"])
         .selectExpr("symbol", "move", "inline(sectors)")
         .groupBy("symbol", "sector")
         .agg(F.expr("sum(move * sector_move) AS fit"))

@@ -76,10 +76,10 @@ def reached_by_new_bars(rows: DataFrame, reach: int) -> DataFrame:
 def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     """The rows of `new` that `old` lacks or holds with other values, with the kind of `change`.
 
-    Columns that only `old` has aren't compared but passed on.
+    Columns that only one of them has aren't compared but passed on.
     """
-    values = f"struct({', '.join(name for name in new.columns if name not in BAR_KEY)})"
-    passed_on = [name for name in old.columns if name not in new.columns]
-    compared = new.join(old.selectExpr(*BAR_KEY, f"{values} AS old", *passed_on), BAR_KEY, "left")
+    shared = [name for name in new.columns if name in old.columns and name not in BAR_KEY]
+    values = f"struct({', '.join(shared)})"
+    compared = new.join(old.withColumn("old", F.expr(values)).drop(*shared), BAR_KEY, "left")
     change = F.expr(f"if(old IS NULL, '{INSERTED}', '{UPDATED}')")
     return compared.where(f"NOT old <=> {values}").withColumn("change", change).drop("old")

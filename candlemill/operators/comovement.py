@@ -16,7 +16,7 @@ from candlemill import schemas
 from candlemill.functions import matrices
 from candlemill.functions.exact import to_ticks
 from candlemill.operators.components import connected_components
-from candlemill.operators.joins import join_summary
+from candlemill.operators.joins import join_lookup, measured
 from candlemill.operators.sectors import attach_sector
 from candlemill.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def _by_tile(vectors: DataFrame, group: Sequence[str], block_size: int) -> Group
     """Send each stock to every tile of its block, so that any two stocks of a group meet in exactly one tile."""
     blocks = vectors.groupBy(*group).agg(F.expr(f"CAST(ceil(count(*) / {block_size}) AS int) AS blocks"))
     return (
-        join_summary(vectors, blocks, group)
+        join_lookup(vectors, measured(blocks), group)
         .selectExpr("*", "pmod(hash(symbol), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
         .drop("blocks", "other")
@@ -97,7 +97,7 @@ def comovement_groups(
     stocks = linked.groupBy("symbol", "sector").agg(F.expr("sum(links) AS link_count"))
     members = connected_components(linked.select("symbol", "root")).withColumnRenamed("node", "symbol")
     groups = members.groupBy("component").agg(F.expr("min(symbol) AS group_symbol"), F.expr("count(*) AS group_size"))
-    grouped = join_summary(members, groups, ["component"]).join(stocks, "symbol")
+    grouped = join_lookup(members, measured(groups), ["component"]).join(stocks, "symbol")
     return grouped.select("symbol", "group_symbol", "group_size", "sector", "link_count")
 
 

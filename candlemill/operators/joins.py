@@ -27,26 +27,28 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
     """Join `facts` to `lookup` so that no key of the facts, however frequent, ends up in one task.
 
     A lookup that passes the size check is broadcast. Beyond that only its few rows for hot keys are, and the other
-    facts are shuffled. Null keys match each other. `how` is `inner`, `left` or `left_semi`. Lookup rows with the same
-    key must be copies, and only a semi join may have any.
+    facts are shuffled. `how` is `inner`, `left` or `left_semi`. The lookup must hold each key once, except that a semi
+    join may be given copies.
     """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = {name: f"lookup_{name}" for name in on}
+        matches = " AND ".join(f"{name} {'<=>' if match_nulls else '='} {other}" for name, other in renamed.items())
+        return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
     if fits_broadcast(lookup):
-        return _join_on(facts, F.broadcast(lookup), on, how)
+        return join(facts, F.broadcast(lookup))
     lookup = lookup.distinct() if how == "left_semi" else lookup
     is_hot = find_hot_keys(facts, on)
     if is_hot is None:
-        return _join_on(facts, lookup, on, how)
-    hot = _join_on(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how)
-    return hot.unionByName(_join_on(facts.where(~is_hot), lookup, on, how))
-
-
-def join_summary(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """`join_lookup` for an aggregate. Spark takes that to be as large as its input, so it is measured if in doubt."""
-    return join_lookup(facts, summary if fits_broadcast(summary) else materialize(summary, "summary"), on, how)
+        return join(facts, lookup)
+    return join(facts.where(is_hot), F.broadcast(lookup.where(is_hot))).unionByName(join(facts.where(~is_hot), lookup))
 
 
 def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -54,12 +56,11 @@ def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner"
     return facts.join(F.broadcast(days), on, how)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a size check. Spark takes it to be as large as its input, so if in doubt write it."""
+    return summary if fits_broadcast(summary) else materialize(summary, "summary")
+
+
 def for_rereading(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """Prepare the result of a join to be read several times: repeat a broadcast join, but write down a shuffled one."""
     return joined if fits_broadcast(lookup) else materialize(joined, "joined")
-
-
-def _join_on(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"lookup_{name}" for name in on}
-    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -2,6 +2,7 @@
 
 A group is cut into *slices* of neighbouring values. Counting the slices is a partial aggregate with a small result,
 and tells each slice how many rows lie ahead of it. A window then never has to hold more than one slice.
+The columns of a group must not be null.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import join_summary
+from candlemill.operators.joins import join_lookup, measured
 from candlemill.session import shuffle_partitions
 from candlemill.storage.scratch import materialize
 
@@ -44,7 +45,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, spre
 
     in_slice = Window.partitionBy(*group, "slice", F.expr(f"if(all_tied, {spread_by}, NULL)")).orderBy(F.desc(value))
     rank = F.col("rows_ahead") + F.rank().over(in_slice)
-    placed = join_summary(sliced, offsets, [*group, "slice"])
+    placed = join_lookup(sliced, measured(offsets), [*group, "slice"])
     return placed.withColumn(name, rank).drop("slice", "all_tied", "rows_ahead")
 
 
@@ -60,7 +61,7 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     size = F.expr("count(*) AS size")
     middle = F.expr(f"(sum(size) OVER (PARTITION BY {', '.join(group)}) + 1) div 2")
     slices = sliced.groupBy(*group, "slice").agg(size).withColumn("place", middle)
-    candidates = join_summary(sliced, _holder_of_place(slices, group, "slice"), [*group, "slice"])
+    candidates = join_lookup(sliced, measured(_holder_of_place(slices, group, "slice")), [*group, "slice"])
     return _holder_of_place(candidates.groupBy(*group, "place", value).agg(size), group, value).drop("place")
 
 
@@ -84,5 +85,5 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
         (F.sum("size").over(so_far(in_order)) - F.col("last_serial")).alias("shift"),
         F.sum("size").over(whole(in_order)).alias("group_rows"),
     )
-    placed = join_summary(numbered, offsets, [*group, "slice"])
+    placed = join_lookup(numbered, measured(offsets), [*group, "slice"])
     return placed.withColumn("position", F.expr("serial + shift")).drop("slice", "serial", "shift")

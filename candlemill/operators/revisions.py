@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import find_hot_keys, join_summary
+from candlemill.operators.joins import find_hot_keys, join_lookup, measured
 from candlemill.operators.ranking import with_slice
 from candlemill.schemas import BAR_KEY, NUMBERS
 from candlemill.storage.scratch import materialize
@@ -73,11 +73,11 @@ def _join_up(versions: DataFrame) -> DataFrame:
         F.expr("min(if(goes_on, head.replaced_by, head.quote_id)) AS successor"),
     )
     renumbered = (
-        join_summary(versions, shifts, _SLICE)
+        join_lookup(versions, measured(shifts), _SLICE)
         .where("version > 1 OR NOT goes_on")
         .withColumn("version", F.expr("version + shift"))
     )
-    return join_summary(renumbered, sequels, [*BAR_KEY, "version"], "left").withColumns(
+    return join_lookup(renumbered, measured(sequels), [*BAR_KEY, "version"], "left").withColumns(
         {
             "quote_count": F.expr("quote_count + coalesce(later_quotes, 0)"),
             "replaced_by": F.coalesce("replaced_by", "successor"),

@@ -11,7 +11,7 @@ from candlemill import schemas
 from candlemill.functions.dates import month_start
 from candlemill.functions.exact import mean_return
 from candlemill.functions.rolling import so_far
-from candlemill.operators.joins import join_summary
+from candlemill.operators.joins import join_lookup, measured
 from candlemill.operators.ranking import with_rank
 from candlemill.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ def sector_days(rows: DataFrame) -> DataFrame:
 def sector_avg_return(rows: DataFrame, population: DataFrame | None = None) -> DataFrame:
     """Add the mean return of the row's sector on its day, among `population` or else among the rows themselves."""
     means = sector_days(rows if population is None else population).drop("stock_count")
-    return join_summary(rows, means, SECTOR_DAY)
+    return join_lookup(rows, measured(means), SECTOR_DAY, match_nulls=True)
 
 
 def daily_return_rank(rows: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def sector_leaders(returns: DataFrame, places: int = 3) -> DataFrame:
         .groupBy(*SECTOR_DAY, "daily_return_pct")
         .agg(F.expr("CAST(min(place) AS bigint) AS sector_rank"))
     )
-    leaders = join_summary(known, podiums, [*SECTOR_DAY, "daily_return_pct"])
+    leaders = join_lookup(known, measured(podiums), [*SECTOR_DAY, "daily_return_pct"], match_nulls=True)
     return sector_avg_return(leaders, known).selectExpr(
         "date",
         "symbol",

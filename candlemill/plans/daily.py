@@ -4,17 +4,17 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.dates import in_lookback, is_one_of, local_time
 from candlemill.operators import normalize, quality
-from candlemill.operators.changes import INSERTED, UPDATED
+from candlemill.operators.changes import INSERTED, UPDATED, changed_rows
 from candlemill.operators.joins import for_rereading, join_calendar
 from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
-from candlemill.schemas import BAR_KEY, NUMBERS
+from candlemill.schemas import NUMBERS
 from candlemill.session import literal_frame
 from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import RUN_LOG, Warehouse
@@ -64,20 +64,19 @@ def daily_load(
 
 def _log_entries(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """Count each run's rows from the store itself, so that a retry after a stop logs what the first try would have."""
-    is_in_time = "inserted_on IS NULL OR inserted_on <= date"
     counts = stored.groupBy("inserted_on", "date").agg(F.expr("count(*) AS bars"))
-    days = counts.selectExpr(
-        f"stack(2, inserted_on, bars, 0L, date, 0L, if({is_in_time}, bars, 0)) AS (run_date, inserted, dated)"
-    )
+    by_run = counts.selectExpr("inserted_on AS run_date", "bars AS inserted")
+    by_own_day = counts.selectExpr("date AS run_date", "if(inserted_on > date, 0, bars) AS stored_in_time")
     totals = (
-        runs.unionByName(days, allowMissingColumns=True)
+        runs.unionByName(by_run, allowMissingColumns=True)
+        .unionByName(by_own_day, allowMissingColumns=True)
         .groupBy("run_date")
         .agg(
             F.expr("max(status) AS status"),
             F.expr("max(row_count) AS offered_rows"),
             F.expr("max(symbol_count) AS offered_symbols"),
             F.expr("coalesce(sum(inserted), 0) AS inserted_rows"),
-            F.expr("coalesce(sum(dated), 0) AS today_rows"),
+            F.expr("coalesce(sum(stored_in_time), 0) AS today_rows"),
         )
     )
     # There is one row per calendar day, and one with a null day for the bars that no run brought.
@@ -124,26 +123,15 @@ def catch_up(
 def upsert_latest(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge each key's latest valid quote into the store, so that the vendor's corrections replace stored bars.
 
-    A replaced bar keeps its id and gets a new load time, by which incremental refreshes find it. Only the months of the
-    quotes are rewritten. Returns the whole store, with an `action` that says what happened to each row.
+    A replaced bar keeps its id and gets a new load time, by which incremental refreshes find it. Returns the whole
+    store, with an `action` that says what happened to each row.
     """
     store = warehouse.store().create()
-    candidates = with_origin(normalize.standing_quotes(quotes, universe), "correction", "quote_id")
-    is_kept = f"quote_id IS NULL OR ({' AND '.join(f'{name} <=> old.{name}' for name in NUMBERS)})"
-
-    def unless_kept(*names: str) -> dict[str, Column]:
-        return {name: F.expr(f"if(is_kept, old.{name}, {name})") for name in names}
-
-    def merge(stored: DataFrame) -> DataFrame:
-        both = candidates.join(stored.selectExpr(*BAR_KEY, "struct(*) AS old"), BAR_KEY, "full")
-        merged = both.withColumn("is_kept", F.expr(is_kept)).withColumns(unless_kept(*NUMBERS, "origin", "origin_id"))
-        stamped = store.add_audit_columns(store.arrange(merged))
-        return stamped.withColumns({"id": F.coalesce("old.id", "id"), **unless_kept("loaded_at", "inserted_on")})
-
-    action = (
-        F.when(F.col("id") > store.last_id, INSERTED)
-        .when(F.col("loaded_at") > local_time(store.last_loaded_at), UPDATED)
-        .otherwise("kept")
-    )
-    store.rewrite(store.months_touched_by(candidates), merge)
-    return store.read().withColumn("action", action)
+    candidates = materialize(normalize.standing_quotes(quotes, universe), "candidates")
+    stored = store.read_matching(candidates, "id", *NUMBERS).withColumnRenamed("id", "stored_id")
+    stamped = store.add_audit_columns(with_origin(changed_rows(candidates, stored), "correction", "quote_id"))
+    changes = materialize(stamped.withColumn("id", F.coalesce("stored_id", "id")), "changes")
+
+    is_new, is_restamped = F.col("id") > store.last_id, F.col("loaded_at") > local_time(store.last_loaded_at)
+    store.merge(changes, updates=changes.where(F.col("change") == UPDATED))
+    return store.read().withColumn("action", F.when(is_new, INSERTED).when(is_restamped, UPDATED).otherwise("kept"))

@@ -45,7 +45,7 @@ class BronzeStore(Table):
     def add_audit_columns(self, bars: DataFrame) -> DataFrame:
         """Stamp bars with the load time and with ids above all stored ones.
 
-        Each task draws from a range of its own. No shuffle may follow, or a retried task could repeat an id.
+        Each task draws from a range of its own. Write them before any shuffle, or a retry could repeat an id.
         """
         audit = {
             "id": F.expr(f"monotonically_increasing_id() + {self.last_id + 1}"),

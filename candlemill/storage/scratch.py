@@ -1,14 +1,19 @@
 """Scratch tables in the cluster's shared checkpoint folder, with which jobs cut their lineage."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import NumericType
 
-from candlemill.storage import files
+from candlemill.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +27,19 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared checkpoint folder. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, _checkpoint_root(spark), label)
+    """A new folder inside the shared checkpoint folder. It lasts as long as its `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), label)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders made in it, so that a long-lived application stays small."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -10,7 +10,7 @@ lists it. A job that stops at any point leaves the last complete table. Nothing
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -107,16 +107,17 @@ class Table:
         """The rows of some days."""
         return self.scan(self.folders_holding(months_of(days))).where(is_one_of(self.dated_by, days))
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored keys that a join with `rows` has to see, so that a small batch never shuffles a large table."""
-        if fits_broadcast(stored := self.read().select(*self.key)):
-            return stored
-        stored, keys = self.read_days(distinct_dates(rows, self.dated_by)).select(*self.key), rows.select(*self.key)
-        return stored.join(F.broadcast(keys), self.key, "left_semi") if fits_broadcast(keys) else stored
+    def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The keys, and any `columns`, of at least those stored rows that share a key with `rows`.
 
-    def months_touched_by(self, rows: DataFrame) -> list[date] | None:
-        """The months in which `rows` fall; None, which stands for all months, if the table has none to skip."""
-        return distinct_dates(rows, month_start(self.dated_by)) if any(self.folders.values()) else None
+        A large table is cut down to the days of `rows`, and to their keys if those are few. So joining a small batch
+        with the result never shuffles the table.
+        """
+        wanted = [*self.key, *columns]
+        if fits_broadcast(stored := self.read().select(*wanted)):
+            return stored
+        stored, keys = self.read_days(distinct_dates(rows, self.dated_by)).select(*wanted), rows.select(*self.key)
+        return stored.join(F.broadcast(keys.distinct()), self.key, "left_semi") if fits_broadcast(keys) else stored
 
     def create(self) -> Self:
         """Create the table, empty, unless it exists."""
@@ -166,11 +167,6 @@ class Table:
         """Replace the whole table. The old rows stay readable until the new ones are complete."""
         return self.publish(self.write(self.arrange(rows)), self.folders, **properties)
 
-    def rewrite(self, months: Collection[date] | None, change: Callable[[DataFrame], DataFrame], **properties) -> Draft:
-        """Replace the folders that may hold `months` by what `change` makes of their rows."""
-        touched = self.folders_holding(months)
-        return self.publish(self.write(change(self.scan(touched))), touched, **properties)
-
     def merge(self, rows: DataFrame, updates: DataFrame | None = None, **properties) -> Draft:
         """Insert rows, replacing stored ones with the same key. Only the months of replaced rows are rewritten.
 
@@ -179,20 +175,24 @@ class Table:
         """
         if updates is None:
             updates = rows.join(self.read_matching(rows), self.key, "left_semi") if self.dated_by else rows
-        rows = self._conform(self.arrange(rows))
+        can_skip_months = any(self.folders.values())
+        touched = self.folders_holding(distinct_dates(updates, month_start(self.dated_by)) if can_skip_months else None)
+
         keys = updates.selectExpr(*(f"{name} AS new_{name}" for name in self.key))
         same_key = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in self.key))
-        months = self.months_touched_by(updates)
-        return self.rewrite(months, lambda old: old.join(keys, same_key, "left_anti").unionByName(rows), **properties)
+        kept = self.scan(touched).join(keys, same_key, "left_anti")
+        return self.publish(self.write(kept.unionByName(self._conform(self.arrange(rows)))), touched, **properties)
 
     def unused_locations(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention policy to clear while no job is running."""
+        """Old manifests and replaced or abandoned writes, for a retention policy to clear while no job is running."""
+        manifests = files.matching_names(self.spark, f"{self.path}/manifests/*.json")
         written = [
             folder
             for name in files.matching_names(self.spark, f"{self.path}/data/*")
             for folder in self._folders_in(f"data/{name}") or [f"data/{name}"]
         ]
-        return [self.location(folder) for folder in written if folder not in self.folders]
+        unused = [folder for folder in written if folder not in self.folders]
+        return [f"{self.path}/{entry}" for entry in (*unused, *(f"manifests/{name}" for name in manifests[:-1]))]
 
     def _folders_in(self, write: str) -> Folders:
         if not self.dated_by:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.storage.scratch import scratch_scope
 from candlemill.storage.warehouse import Warehouse
 
 
@@ -16,8 +17,13 @@ def run_stream(
     With an interval such as '5 minutes' in `every`, the stream keeps running in the background. Without one, the call
     returns when everything that has arrived so far is applied.
     """
-    writer = rows.writeStream.option("checkpointLocation", warehouse.checkpoint_path(name))
-    writer = writer.foreachBatch(lambda batch, _: apply_batch(batch))
+
+    def apply_and_tidy_up(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+
+    checkpoint = warehouse.checkpoint_path(name)
+    writer = rows.writeStream.foreachBatch(apply_and_tidy_up).option("checkpointLocation", checkpoint)
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()

@@ -4,6 +4,8 @@ from candlemill import cli
 from candlemill.queries.expected import expected_sql
 from tests.comparison import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 @pytest.fixture
 def run(spark, odd_dir, warehouse, monkeypatch):

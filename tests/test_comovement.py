@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from candlemill import schemas
-from candlemill.operators.comovement import correlated_pairs, hashing_plan, similar_stocks
+from candlemill.operators.comovement import comovement_groups, correlated_pairs, hashing_plan, similar_stocks
 from candlemill.operators.components import connected_components
 from candlemill.queries.market import approx_similar_stocks
 from candlemill.session import literal_frame
@@ -47,6 +47,26 @@ def test_tiles_find_every_correlated_pair_once(spark):
     assert {(row.symbol_a, row.symbol_b): row.correlation for row in found} == pytest.approx(expected, abs=1e-12)
 
 
+def test_groups_are_connected_across_tiles(spark):
+    matrix = families(60, 20)
+    sectors = sector_map(spark, [(symbol, "All") for symbol in matrix.index])
+    found = comovement_groups(returns_frame(spark, matrix), sectors, block_size=8)
+    links = (matrix.T.corr(min_periods=60) >= 0.8).to_numpy() & ~np.eye(len(matrix), dtype=bool)
+    reached = np.linalg.matrix_power(links | np.eye(len(matrix), dtype=bool), len(matrix))
+    assert sorted(found.collect()) == [
+        (symbol, matrix.index[group.argmax()], group.sum(), "All", peers.sum())
+        for symbol, group, peers in zip(matrix.index, reached, links)
+        if peers.any()
+    ]
+
+
+def test_among_many_copies_the_least_symbols_are_the_peers(spark):
+    matrix = families(40, 8)
+    matrix.iloc[:] = matrix.iloc[1].to_numpy()
+    found = similar_stocks(returns_frame(spark, matrix), block_size=16).toArrow().to_pandas()
+    assert_peers_found(found, matrix, least_recall=1)
+
+
 def test_a_small_market_is_searched_exactly(spark, large_sample_dir):
     found = approx_similar_stocks(spark, large_sample_dir).toArrow().to_pandas()
     assert_peers_found(found, return_matrix(large_sample_dir), least_recall=1)

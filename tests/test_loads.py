@@ -11,6 +11,8 @@ from candlemill.sources.nifty import symbol_universe
 from candlemill.storage.warehouse import BRONZE, RUN_LOG
 from tests.builders import day, download_line, frame, numbers, quote, raw_bar, tuples
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 UNSTORABLE = [raw_bar("A", None), raw_bar(None, day(3)), raw_bar("A" * 21, day(3)), raw_bar("A", day(3), high=1e8)]
 
 

@@ -20,6 +20,8 @@ from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART
 from tests.builders import day, frame, quote, raw_bar, tuples
 from tests.comparison import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 LATE_DAY = day(100)
 
 

@@ -37,7 +37,7 @@ def test_a_join_with_hot_keys_equals_a_plain_one(skewed, how):
 
 
 def test_a_join_leaves_the_hot_key_spread_over_tasks(skewed):
-    joined = join_lookup(skewed, skewed.select("value").distinct(), ["value"])
+    joined = join_lookup(skewed, skewed.select("value").distinct(), ["value"], match_nulls=True)
     assert joined.count() == skewed.count()
     assert largest_task_share(joined) < 0.3
 

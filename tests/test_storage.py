@@ -6,12 +6,15 @@ import pytest
 from candlemill import schemas
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import CompactionError, compact_store
+from candlemill.sources.tables import Inputs
 from candlemill.storage import scratch
 from candlemill.storage.table import ConcurrentWriteError, Table
 from candlemill.storage.warehouse import BRONZE
 from tests.builders import day, frame, raw_bar, series, stored_bar, tuples
 from tests.comparison import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def open_table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "bars"), schemas.BARS, schemas.BAR_KEY, "date")
@@ -54,6 +57,23 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     table.merge(series(spark, A=[5]))
     assert tuples(table.read(), "date", "close") == [(day(1), 5), (day(2), 1), (day(40), 1)]
     assert table.read(february).inputFiles() == untouched
+    assert [Path(location).name for location in table.unused_locations()] == ["month=2024-01-01", "0000000001.json"]
+
+
+def test_a_small_batch_is_matched_without_shuffling_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    table = open_table(session, tmp_path)
+    table.append(series(session, A=[1] * 100, B=[2] * 100))
+    matching = table.read_matching(series(session, B=[3, 3], C=[3]), "close")
+    assert tuples(matching, *matching.columns) == [(day(1), "B", 2), (day(2), "B", 2)]
+    assert len(matching.inputFiles()) == 1
+
+
+def test_a_store_can_start_from_a_table_that_is_partitioned_by_date(spark, warehouse, odd_dir, tmp_path):
+    bronze = Inputs(spark, odd_dir).bronze().where("date > '2024-12-26'")
+    bronze.write.partitionBy("date").parquet(str(tmp_path / "existing"))
+    assert_same_rows(warehouse.store().copy_from(str(tmp_path / "existing")).read().select(*bronze.columns), bronze)
 
 
 @pytest.fixture
@@ -85,6 +105,14 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark, tmp_pa
     assert Path(scratch.scratch_path(spark, "rows")).parent == tmp_path
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = Path(scratch.scratch_path(spark, "rows").removeprefix("file:"))
+    with scratch.scratch_scope():
+        inside = Path(scratch.scratch_path(spark, "rows").removeprefix("file:"))
+        assert inside.exists()
+    assert (outside.exists(), inside.exists()) == (True, False)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

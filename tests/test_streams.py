@@ -15,6 +15,8 @@ from candlemill.streaming import boards, ingest, monitors
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import odd_market, write_rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def listed_feed(inputs: Inputs) -> tuple:
     return inputs.quote_stream(files_per_batch=1), inputs.universe(DAILY_LIST)
