@@ -35,6 +35,12 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def compounded(returns: str, series: str) -> Column:
+    """An index that starts from 100 and follows percent returns, one per day of each `series`. A null counts as 0."""
+    growth = F.expr(f"CAST(100 + coalesce({returns}, 0) AS double) / 100")
+    return F.product(growth).over(so_far(Window.partitionBy(series).orderBy("date"))) * 100
+
+
 def previous(value: str, bars: int = 1) -> Column:
     """The value `bars` bars earlier."""
     return F.expr(f"lag({value}, {bars}) OVER ({_BY_STOCK})")
@@ -55,6 +61,11 @@ def running(aggregate: str) -> Column:
     return F.expr(f"{aggregate} OVER ({_BY_STOCK} ROWS UNBOUNDED PRECEDING)")
 
 
+def trailing(aggregate: str, bars: int) -> Column:
+    """An aggregate over the stock's last `bars` bars. Its cost grows with their number; see `trailing_sum`."""
+    return F.expr(f"{aggregate} OVER ({_BY_STOCK} ROWS {bars - 1} PRECEDING)")
+
+
 def trailing_sum(column: str, bars: int, term: str = "{0}") -> Column:
     """The sum of a whole-number column over the last `bars` bars, or of `term` with the column in place of {0}.
 

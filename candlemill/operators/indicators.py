@@ -1,12 +1,11 @@
-"""Technical indicators and signals. Each works on the rounded values of the daily metrics layer."""
+"""The indicators and signals of the mart. Each works on the rounded values of the daily metrics layer."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions import exact
-from candlemill.functions.rolling import bar_number, previous, running, trailing_sum
-from candlemill.functions.smoothing import BELOW_RANGE, with_decayed_sums
+from candlemill.functions.rolling import bar_number, trailing_sum
 from candlemill.operators.metrics import SLOW_BARS, daily_metrics, daily_return, previous_close
 
 RSI_BARS = 14
@@ -115,38 +114,3 @@ def rsi_components(bars: DataFrame) -> DataFrame:
     return parts.selectExpr(
         "date", "symbol", "prev_close", "daily_return_pct", "gain", "loss", "avg_gain_14", "avg_loss_14"
     )
-
-
-def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Each bar's MACD line, signal line and histogram. Every exponential average starts at its first value."""
-
-    def average_of(value: str, periods: int) -> tuple[str, float]:
-        return f"{value} * 2 / {periods + 1}", 1 - 2 / (periods + 1)
-
-    # Measured from the first close, every average starts at 0 and their difference is unchanged.
-    moved = (F.col("close") - running("first(close)")).cast("double")
-    series = bars.select("date", "symbol", bar_number().alias("bar_no"), moved.alias("moved"))
-    averages = with_decayed_sums(series, fast=average_of("moved", fast), slow=average_of("moved", slow))
-    lines = averages.withColumn("macd_line", F.expr("fast - slow"))
-    return with_decayed_sums(lines, signal_line=average_of("macd_line", signal)).selectExpr(
-        "date", "symbol", "macd_line", "signal_line", "macd_line - signal_line AS histogram"
-    )
-
-
-def smoothed_rsi(bars: DataFrame, length: int = RSI_BARS) -> DataFrame:
-    """The textbook RSI: price changes, averaged plainly over the first `length` and smoothed recursively after."""
-    change = (F.col("close") - previous("close")).cast("double")
-    series = bars.select("date", "symbol", bar_number().alias("bar_no"), change.alias("change"))
-
-    # The first changes are scaled up by the decay they will undergo, so that they arrive as a plain mean.
-    decay = (length - 1) / length
-    share = f"pow({decay!r}D, least(bar_no - {length + 1}, 0)) / {length}"
-    gains, losses = ((f"greatest({move}, 0) * {share}", decay) for move in ("change", "0 - change"))
-    smoothed = with_decayed_sums(series, BELOW_RANGE, gains=gains, losses=losses)
-    return smoothed.selectExpr(
-        "date",
-        "symbol",
-        f"if(bar_no > {length}, gains, NULL) AS avg_gain",
-        f"if(bar_no > {length}, losses, NULL) AS avg_loss",
-        f"if(bar_no > {length}, if(losses = 0, 100, 100 * gains / (gains + losses)), NULL) AS rsi",
-    )

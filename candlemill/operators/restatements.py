@@ -8,11 +8,30 @@ from candlemill.functions.rolling import newest_first, previous, so_far, whole
 from candlemill.operators.normalize import normalize_quotes
 from candlemill.schemas import BAR_KEY
 
+# The last day whose splits and dividends the vendor had applied to a stored bar.
+_ADJUSTED_THROUGH = "greatest(date, CAST(loaded_at AS date))"
 
-def corporate_actions(quotes: DataFrame, column: str) -> DataFrame:
+
+def _reported(quotes: DataFrame, column: str) -> DataFrame:
     """The days on which the feed reports a positive, finite `stock_splits` or `dividends`, with the latest `amount`."""
     reported = normalize_quotes(quotes.where(f"{column} > 0 AND {column} < double('inf') AND date IS NOT NULL"))
-    return reported.groupBy(*BAR_KEY).agg(F.expr(f"max_by({column}, quote_id) AS amount"))
+    return reported.groupBy(*BAR_KEY).agg(
+        F.expr(f"max_by({column}, quote_id) AS amount"), F.expr("min(run_date) AS first_reported")
+    )
+
+
+def corporate_actions(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each split and dividend, with its `stale_bars`: the stored bars that were loaded before it and lack it.
+
+    Actions and bars go into one timeline per stock, so no action is paired with each of its stock's bars.
+    """
+    splits = _reported(quotes, "stock_splits").withColumn("action", F.lit("split"))
+    dividends = _reported(quotes, "dividends").withColumn("action", F.lit("dividend"))
+    loads = bronze.groupBy("symbol", F.expr(f"{_ADJUSTED_THROUGH} AS date")).agg(F.expr("count(*) AS bars"))
+    timeline = splits.unionByName(dividends).unionByName(loads, allowMissingColumns=True)
+    earlier_days = "PARTITION BY symbol ORDER BY unix_date(date) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    counted = timeline.withColumn("stale_bars", F.expr(f"coalesce(sum(bars) OVER ({earlier_days}), 0)"))
+    return counted.where("action IS NOT NULL").selectExpr(*BAR_KEY, "action", "amount", "first_reported", "stale_bars")
 
 
 def split_adjusted_prices(bars: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -20,9 +39,9 @@ def split_adjusted_prices(bars: DataFrame, quotes: DataFrame) -> DataFrame:
 
     The vendor adjusts prices as it delivers them and the store never updates, so a later split leaves a false jump.
     """
-    splits = corporate_actions(quotes, "stock_splits")
+    splits = _reported(quotes, "stock_splits")
     per_stock = splits.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(date, amount))) AS splits"))
-    pending = "filter(splits, split -> split.date > greatest(date, CAST(loaded_at AS date)))"
+    pending = f"filter(splits, split -> split.date > {_ADJUSTED_THROUGH})"
     factor = F.expr(f"coalesce(aggregate({pending}, 1D, (product, split) -> product * split.amount), 1D)")
     adjusted = (
         bars.join(per_stock, "symbol", "left")

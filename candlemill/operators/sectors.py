@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.dates import month_start
 from candlemill.functions.exact import mean_return
-from candlemill.functions.rolling import so_far
+from candlemill.functions.rolling import compounded
 from candlemill.operators.joins import join_lookup, measured
 from candlemill.operators.ranking import with_rank
 from candlemill.storage.scratch import materialize
@@ -59,8 +59,7 @@ def sector_performance(indicators: DataFrame, sector_map: DataFrame) -> DataFram
 
 def sector_index(returns: DataFrame) -> DataFrame:
     """Compound each sector's daily mean return into an index that starts from 100."""
-    growth = F.expr("CAST(100 + coalesce(sector_avg_return, 0) AS double) / 100")
-    level = F.product(growth).over(so_far(Window.partitionBy("sector").orderBy("date"))) * 100
+    level = compounded("sector_avg_return", series="sector")
     return sector_days(returns).select("sector", "date", "stock_count", "sector_avg_return", level.alias("index_level"))
 
 

@@ -1,15 +1,16 @@
 """Studies of the signals: when they change, how long they last and what follows them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.exact import mean_return, percent_change, price_change, to_ticks
-from candlemill.functions.rolling import following, previous
+from candlemill.functions.rolling import compounded, following, previous
 from candlemill.operators.episodes import find_episodes
-from candlemill.operators.metrics import moving_averages
+from candlemill.operators.indicators import BULLISH, OVERSOLD
+from candlemill.operators.metrics import ORDINARY_RETURN, moving_averages
 from candlemill.operators.ranking import lower_median
 from candlemill.schemas import BAR_KEY
 from candlemill.storage.scratch import materialize
@@ -18,6 +19,9 @@ HORIZONS = (1, 5, 20)
 FAST_LENGTHS = (5, 10, 20)
 SLOW_LENGTHS = (50, 100, 200)
 
+# When each strategy holds a stock, as a condition on its row of the indicator mart.
+STRATEGIES = {"market": "true", "trend": f"trend_signal = '{BULLISH}'", "oversold": f"rsi_signal = '{OVERSOLD}'"}
+
 
 def ma_crossovers(averages: DataFrame) -> DataFrame:
     """The bars on which `ma_20` has passed to the other side of `ma_50`. Touching and turning back is no crossover."""
@@ -71,6 +75,27 @@ def signal_forward_returns(indicators: DataFrame, horizons: Sequence[int] = HORI
     return totals.join(lower_median(outcomes, group, "outcome").withColumnRenamed("outcome", "median_return"), group)
 
 
+def signal_backtest(indicators: DataFrame, strategies: Mapping[str, str] = STRATEGIES) -> DataFrame:
+    """Day by day, what each strategy earns by holding in equal parts the stocks that met its condition a bar earlier.
+
+    `entries` counts the holdings that are new. A move too large to be ordinary is taken for a data error and left out
+    of the mean. Trading costs nothing, and a strategy without holdings stays in cash.
+    """
+    held = {f"{name}_{age}": previous(condition, age) for name, condition in strategies.items() for age in (1, 2)}
+    move = f"if(abs(daily_return_pct) <= {ORDINARY_RETURN}, daily_return_pct, NULL)"
+    results = (
+        F.struct(
+            F.lit(name).alias("strategy"),
+            F.expr(f"count_if({name}_1) AS holdings"),
+            F.expr(f"count_if({name}_1 AND {name}_2 IS NOT TRUE) AS entries"),
+            mean_return(f"if({name}_1, {move}, NULL)").alias("mean_return"),
+        )
+        for name in strategies
+    )
+    days = indicators.withColumns(held).groupBy("date").agg(F.array(*results).alias("results"))
+    return days.selectExpr("date", "inline(results)").withColumn("equity", compounded("mean_return", series="strategy"))
+
+
 def trend_period_sweep(
     bars: DataFrame, fast_lengths: Sequence[int] = FAST_LENGTHS, slow_lengths: Sequence[int] = SLOW_LENGTHS
 ) -> DataFrame:

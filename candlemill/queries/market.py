@@ -23,6 +23,11 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_forward_returns(read_indicators(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns and equity curves of holding bullish or oversold stocks, next to those of the whole market."""
+    return signals.signal_backtest(read_indicators(spark, data_dir))
+
+
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weight index of each sector."""
     return sectors.sector_index(read_sector_returns(spark, data_dir))

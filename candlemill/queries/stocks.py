@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import calendar, indicators, risk, signals
+from candlemill.operators import calendar, indicators, oscillators, risk, signals
 from candlemill.operators.metrics import moving_averages, ordinary_returns
 from candlemill.queries.common import read_bars, read_indicators, read_returns
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's MACD line, signal line and histogram."""
-    return indicators.macd(read_bars(spark, data_dir))
+    return oscillators.macd(read_bars(spark, data_dir))
 
 
 def rsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,22 @@ def rsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The textbook, recursively smoothed RSI, to compare with the mart's plain one."""
-    return indicators.smoothed_rsi(read_bars(spark, data_dir))
+    return oscillators.smoothed_rsi(read_bars(spark, data_dir))
+
+
+def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's true range and its smoothed average: a volatility that takes in gaps and the day's extremes."""
+    return oscillators.average_true_range(read_bars(spark, data_dir))
+
+
+def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each close lies in its recent range, as a second opinion on the RSI."""
+    return oscillators.stochastic_oscillator(read_bars(spark, data_dir))
+
+
+def volume_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether volume backs a move: on-balance volume, the volume-weighted price and the money flow index."""
+    return oscillators.volume_flow(read_bars(spark, data_dir))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,7 @@ def _quotes(random: Random) -> list[dict]:
             price = _close(ticker.split(".")[0], session, Random(random.choice([1, 1, 2])))
             splits = random.choice([0.0] * 150 + [2.0, 0.2, math.inf, math.nan, None])
             row = quote(7 * len(rows) - 100, run_date, ticker, session, price, stock_splits=splits, volume=10.9)
+            row["dividends"] = 1.5 if session.day == 20 else 0.0
             row["fetched_at"] += timedelta(minutes=random.choice([0, 29, 30, -20_000]))
             row["date"] = random.choice([row["date"]] * 40 + [row["date"] - timedelta(microseconds=1), None])
             if random.random() < 0.15:

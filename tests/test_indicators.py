@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from candlemill.operators import indicators
+from candlemill.operators import indicators, oscillators
 from candlemill.operators.indicators import indicators_of
 from candlemill.operators.metrics import daily_metrics, daily_return
 from tests.builders import column, decimals, series
@@ -68,7 +68,7 @@ def test_periods_bounds_and_width_are_parameters(spark):
 def test_macd_keeps_its_precision_at_the_largest_prices(spark):
     closes = Random(0).choices(["99999999.9999", "99999999.9996", "99998999.9999"], k=90)
     line, signal = plain_macd([Fraction(close) for close in closes])
-    rows = indicators.macd(series(spark, A=closes))
+    rows = oscillators.macd(series(spark, A=closes))
     assert column(rows, "macd_line") == pytest.approx(line, rel=0, abs=1e-10)
     assert column(rows, "signal_line") == pytest.approx(signal, rel=0, abs=1e-10)
 
@@ -77,7 +77,7 @@ def test_macd_keeps_its_precision_at_the_largest_prices(spark):
 def test_macd_of_a_long_history_equals_the_plain_recursion(spark, periods):
     closes = Random(0).choices(range(50, 150), k=10_000)
     line, signal = plain_macd(closes, *periods)
-    rows = indicators.macd(series(spark, A=closes), *periods)
+    rows = oscillators.macd(series(spark, A=closes), *periods)
     assert column(rows, "macd_line") == pytest.approx(line, rel=0, abs=1e-9)
     assert column(rows, "signal_line") == pytest.approx(signal, rel=0, abs=1e-9)
 
@@ -90,6 +90,6 @@ def test_smoothed_rsi_remembers_moves_from_before_a_long_standstill(spark):
         return list(accumulate(moves[14:], lambda mean, move: (13 * mean + move) / 14, initial=sum(moves[:14]) / 14))
 
     gains, losses = (smoothed([max(sign * change, 0) for change in changes]) for sign in (1, -1))
-    found = column(indicators.smoothed_rsi(series(spark, A=closes)), "rsi")
+    found = column(oscillators.smoothed_rsi(series(spark, A=closes)), "rsi")
     assert found[:14] == [None] * 14
     assert found[14:] == pytest.approx([100 * gain / (gain + loss) for gain, loss in zip(gains, losses)], rel=1e-11)

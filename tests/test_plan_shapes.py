@@ -27,6 +27,7 @@ def shuffle_keys(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     "name",
     [
+        "average_true_range",
         "band_breakouts",
         "daily_metrics",
         "frozen_prices",
@@ -39,7 +40,9 @@ def shuffle_keys(plan: str) -> list[str]:
         "rsi_components",
         "signal_episodes",
         "smoothed_rsi",
+        "stochastic_oscillator",
         "trend_period_sweep",
+        "volume_flow",
     ],
 )
 def test_a_per_stock_query_is_one_shuffle_without_joins_or_python(spark, sample_dir, plan_of, name):
