@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import is_one_of, month_start
 from candlemill.functions.rolling import so_far, trailing_sum
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.joins import join_lookup, measured
 from candlemill.schemas import BAR_KEY
 from candlemill.storage.scratch import materialize
+from candlemill.storage.table import Table
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -31,23 +32,18 @@ class Surroundings:
     other_months: list[date]
     stock_months: DataFrame
 
-    @property
-    def months(self) -> list[date]:
-        """All months that have to be read."""
-        return self.whole_months + self.other_months
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table of bars that lie in the surroundings. Its other months aren't touched."""
+        listed = self.stock_months.where(is_one_of("month", self.other_months)).select("symbol", "month")
+        others = table.read(self.other_months).withColumn("month", month_start())
+        scattered = join_lookup(others, measured(listed), ["symbol", "month"], "left_semi").drop("month")
+        return table.read(self.whole_months).unionByName(scattered)
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows, keyed by date and symbol, that lie in the surroundings."""
-        dated = rows.withColumn("month", month_start())
-        in_other_month = is_one_of("month", self.other_months)
-        listed = self.stock_months.where(in_other_month).select("symbol", "month")
-        scattered = join_lookup(dated.where(in_other_month), listed, ["symbol", "month"], "left_semi")
-        return dated.where(is_one_of("month", self.whole_months)).unionByName(scattered).drop("month")
 
-
-def find_surroundings(bars: DataFrame, reach: int) -> Surroundings:
-    """Locate every bar within `reach` bars of one that `is_new`, from a count of each stock's bars per month."""
-    counts = bars.groupBy("symbol", month_start().alias("month")).agg(
+def find_surroundings(known: DataFrame, new: DataFrame, reach: int) -> Surroundings:
+    """Locate every bar within `reach` bars of a new one, from a count of each stock's keys per month."""
+    keys = known.selectExpr(*BAR_KEY, "false AS is_new").union(new.selectExpr(*BAR_KEY, "true"))
+    counts = keys.groupBy("symbol", month_start().alias("month")).agg(
         F.expr("count(*) AS bars"), F.expr("bool_or(is_new) AS has_new")
     )
     in_order = Window.partitionBy("symbol").orderBy("month")

@@ -32,6 +32,7 @@ def market_breadth(indicators: DataFrame) -> DataFrame:
     """Each day's advances, declines and signal counts, and the running advance-decline line over those days."""
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _BREADTH_COUNTS.items())
     days = indicators.groupBy("date").agg(F.expr("count(*) AS stock_count"), *counts)
+    # The window sees one row per calendar day.
     return days.withColumn("ad_line", F.expr("sum(advancers - decliners) OVER (ORDER BY date)"))
 
 

@@ -94,8 +94,8 @@ def storable_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:
 
 def set_aside(listed: DataFrame) -> DataFrame:
     """Those of the `listed_quotes` that the store can't hold, once each, with the `reason`."""
-    judged = listed.withColumn("reason", feed.storage_fault())
-    return judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names).distinct()
+    checked = listed.withColumn("reason", feed.storage_fault())
+    return checked.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names).distinct()
 
 
 def valid_quotes(quotes: DataFrame, universe: DataFrame) -> DataFrame:

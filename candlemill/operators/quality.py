@@ -1,6 +1,6 @@
 """The quality gate, the store's constraints and the counts that are checked after a load.
 
-Functions that judge *batches* take their ids in `batches`, once each, which is how a batch without bars gets
+Functions that check *batches* take their ids in `batches`, once each, which is how a batch without bars gets
 reported. Without `batches`, all bars are one batch.
 """
 
@@ -58,9 +58,9 @@ def validate_batches(bars: DataFrame, batches: DataFrame | None = None) -> DataF
     """Apply the gate to raw bars: one row per batch and rule, passed or not. One violation fails the whole batch."""
     ids = _batch_ids(batches)
     totals = bars.groupBy(*ids).agg(*_counts(_gate_violations()), F.expr("count(DISTINCT symbol) AS symbol_count"))
-    judged = _with_empty_batches(totals, batches).withColumn("batch_passed", breaks_none(*GATE_RULES))
+    checked = _with_empty_batches(totals, batches).withColumn("batch_passed", breaks_none(*GATE_RULES))
     summary = ["batch_passed", "row_count", "symbol_count"]
-    rules = judged.unpivot([*ids, *summary], list(GATE_RULES), "rule", "violations")
+    rules = checked.unpivot([*ids, *summary], list(GATE_RULES), "rule", "violations")
     return rules.selectExpr(*ids, "rule", "violations", "violations = 0 AS passed", *summary)
 
 

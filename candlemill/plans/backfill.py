@@ -1,4 +1,4 @@
-"""Loading bulk downloads. Each download is stored whole or not at all, and any number are judged in one pass."""
+"""Loading bulk downloads. Each download is stored whole or not at all, and any number are checked in one pass."""
 
 import logging
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from candlemill.operators import quality
 from candlemill.operators.joins import for_rereading, join_lookup
 from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars, filter_lookback
 from candlemill.plans.inserts import with_origin
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, scratch_scope
 from candlemill.storage.warehouse import DOWNLOAD_LOG, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ def append_downloads(
     return _load_downloads(downloads, universe, warehouse, as_of, days_back, quality.CONSTRAINTS)
 
 
+@scratch_scope()
 def _load_downloads(
     downloads: DataFrame, universe: DataFrame, warehouse: Warehouse, as_of: date, days_back: int, rules: Sequence[str]
 ) -> DataFrame:

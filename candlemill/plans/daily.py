@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from candlemill import schemas
@@ -16,7 +16,7 @@ from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.schemas import NUMBERS
 from candlemill.session import literal_frame
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, scratch_scope
 from candlemill.storage.warehouse import RUN_LOG, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ FAILED = "failed"
 _RUN_DAYS = schemas.schema_of(run_date=schemas.DATE)
 
 
+@scratch_scope()
 def daily_load(
     quotes: DataFrame,
     universe: DataFrame,
@@ -57,9 +58,9 @@ def daily_load(
     store.insert(with_origin(bars, "daily", "quote_id"))
 
     run_log = warehouse.table(RUN_LOG).merge(_log_entries(runs, store.read())).rows
-    entries = run_log.join(runs, "run_date", "left_semi")
+    entries = sorted(run_log.join(runs, "run_date", "left_semi").collect())
     _report_runs(entries)
-    return entries
+    return run_log.where(is_one_of("run_date", [entry.run_date for entry in entries]))
 
 
 def _log_entries(runs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -85,8 +86,7 @@ def _log_entries(runs: DataFrame, stored: DataFrame) -> DataFrame:
     return entries.withColumn("is_stale", F.expr("today_rows = 0"))
 
 
-def _report_runs(entries: DataFrame) -> None:
-    runs = sorted(entries.collect())
+def _report_runs(runs: list[Row]) -> None:
     for status in (FAILED, EMPTY):
         if days := [run.run_date.isoformat() for run in runs if run.status == status]:
             log.warning("%s runs, which stored nothing: %s", status, ", ".join(days))
@@ -102,12 +102,13 @@ def _report_size(as_of: date, total_rows: int, today_rows: int) -> None:
 
 def report_freshness(bronze: DataFrame, as_of: date) -> DataFrame:
     """Count the stored bars and those dated `as_of`. A day without bars is a warning and never an error."""
-    counts = quality.check_freshness(bronze, as_of)
-    [row] = counts.collect()
+    counts = materialize(quality.check_freshness(bronze, as_of), "freshness")
+    row = counts.first()
     _report_size(as_of, row.total_rows, row.today_rows)
-    return literal_frame(bronze.sparkSession, [row], counts.schema)
+    return counts
 
 
+@scratch_scope()
 def catch_up(
     quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, days_back: int = DAILY_LOOKBACK
 ) -> DataFrame:
@@ -120,6 +121,7 @@ def catch_up(
     return store.insert(with_origin(bars, reason, "quote_id")).rows
 
 
+@scratch_scope()
 def upsert_latest(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge each key's latest valid quote into the store, so that the vendor's corrections replace stored bars.
 

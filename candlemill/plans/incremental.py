@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.dates import distinct_dates
+from candlemill.functions.dates import distinct_dates, local_time
 from candlemill.operators.changes import UPDATED, changed_rows, find_surroundings, reached_by_new_bars
 from candlemill.operators.indicators import MART_REACH, with_indicators
 from candlemill.operators.joins import for_rereading
 from candlemill.operators.metrics import daily_metrics
 from candlemill.operators.sectors import with_standing
 from candlemill.operators.staging import filter_valid_bars
-from candlemill.plans.marts import LOADED_THROUGH, loaded_after
+from candlemill.plans.marts import LOADED_THROUGH
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY
 from candlemill.session import empty_frame
 from candlemill.storage.bronze import BronzeStore
@@ -65,16 +65,12 @@ def _progress(mart: Table) -> datetime:
 
 def _changed_indicators(store: BronzeStore, mart: Table) -> DataFrame:
     """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
-
-    def marked(bronze: DataFrame) -> DataFrame:
-        is_new = loaded_after(_progress(mart))
-        return filter_valid_bars(bronze).withColumn("is_new", is_new).selectExpr(*BAR_COLUMNS, "is_new")
-
-    surroundings = find_surroundings(marked(store.read()), MART_REACH)
-    bars = surroundings.select(marked(store.read(surroundings.months)))
+    is_new = F.col("loaded_at") > local_time(_progress(mart))
+    surroundings = find_surroundings(mart.read(), filter_valid_bars(store.read()).where(is_new), MART_REACH)
+    bars = filter_valid_bars(surroundings.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
     restated = reached_by_new_bars(with_indicators(daily_metrics(bars)), MART_REACH)
     shown = [name for name in mart.schema.names if name in restated.columns]
-    return changed_rows(restated.selectExpr(*shown), surroundings.select(mart.read(surroundings.months)))
+    return changed_rows(restated.selectExpr(*shown), surroundings.read(mart))
 
 
 def _apply(changes: DataFrame, mart: Table, store: BronzeStore) -> DataFrame:

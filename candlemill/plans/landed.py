@@ -12,7 +12,7 @@ from candlemill.functions.exact import total_volume
 from candlemill.operators.normalize import DAILY_LOOKBACK, filter_lookback, flag_listed, restrict_to_universe
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.sources.landed import file_records, parse_files, skipped_files
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, scratch_scope
 from candlemill.storage.warehouse import FILE_LOG, SKIPPED_FILES, Warehouse
 
 
@@ -30,6 +30,7 @@ def scan_incremental(files: DataFrame, universe: DataFrame, as_of: date, days_ba
     return bars.selectExpr("file_id", "record_no", *schemas.BAR_COLUMNS)
 
 
+@scratch_scope()
 def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the bars of sound files where their keys are free, the earliest record winning.
 
@@ -44,14 +45,14 @@ def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> D
         .otherwise("loaded")
     )
     parsed = parse_files(flag_listed(files, universe)).withColumn("symbol", feed.symbol_of())
-    judged = materialize(parsed.withColumn("status", status), "judged-files")
+    checked = materialize(parsed.withColumn("status", status), "checked-files")
 
-    records = file_records(judged.where("status = 'loaded'")).withColumn("symbol", feed.symbol_of())
+    records = file_records(checked.where("status = 'loaded'")).withColumn("symbol", feed.symbol_of())
     inserted = store.insert(with_origin(missing_bars(records, store, ["file_id", "record_no"]), "file", "file_id"))
     per_file = inserted.rows.groupBy(F.expr("origin_id AS file_id")).agg(
         F.expr("count(*) AS inserted_rows"), total_volume().alias("inserted_volume")
     )
-    entries = judged.withColumn("record_count", F.expr("if(status IN ('loaded', 'unstorable'), size(records), 0L)"))
+    entries = checked.withColumn("record_count", F.expr("if(status IN ('loaded', 'unstorable'), size(records), 0L)"))
     totals = {
         "inserted_rows": F.expr("coalesce(inserted_rows, 0)"),
         "inserted_volume": F.expr("coalesce(inserted_volume, 0)").cast(schemas.VOLUME_SUM),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators.audits import monthly_totals
 from candlemill.operators.layer_checks import layer_checks
-from candlemill.session import literal_frame
+from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART, Warehouse
 
 
@@ -30,12 +30,11 @@ def compact_store(warehouse: Warehouse, months: Collection[date] | None = None)
     old = store.scan(folders)
     draft = store.write(store.arrange(old).sortWithinPartitions("month", "symbol", "date"))
 
-    totals = monthly_totals(draft.rows)
-    before, after = sorted(monthly_totals(old).collect()), sorted(totals.collect())
-    if before != after:
+    totals = materialize(monthly_totals(draft.rows), "monthly-totals")
+    if sorted(totals.collect()) != sorted(monthly_totals(old).collect()):
         raise CompactionError(f"the rewritten files of {store.path} differ from the old ones")
     store.publish(draft, replacing=folders)
-    return literal_frame(warehouse.spark, after, totals.schema)
+    return totals
 
 
 def compact_table(warehouse: Warehouse, name: str) -> None:

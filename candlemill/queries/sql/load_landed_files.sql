@@ -5,7 +5,7 @@ per_file AS (
     FROM records
     GROUP BY file_id
 ),
-judged AS (
+checked AS (
     SELECT
         file_id, records,
         replace(ticker, '.NS', '') AS symbol,
@@ -20,7 +20,7 @@ judged AS (
 ),
 winners AS (
     SELECT file_id, volume
-    FROM records JOIN judged USING (file_id) ANTI JOIN bronze_stock_prices USING (date, symbol)
+    FROM records JOIN checked USING (file_id) ANTI JOIN bronze_stock_prices USING (date, symbol)
     WHERE status = 'loaded' AND record_no > 0
     QUALIFY row_number() OVER (PARTITION BY date, symbol ORDER BY file_id, record_no) = 1
 )
@@ -29,5 +29,5 @@ SELECT
     CAST(if(status IN ('loaded', 'unstorable'), records, 0) AS BIGINT) AS record_count,
     count(winners.file_id) AS inserted_rows,
     CAST(coalesce(sum(volume), 0) AS DECIMAL(38, 0)) AS inserted_volume
-FROM judged LEFT JOIN winners USING (file_id)
+FROM checked LEFT JOIN winners USING (file_id)
 GROUP BY ALL

@@ -1,7 +1,7 @@
 """Landed text files: one fetch of one ticker each, as CSV with a header or as one JSON object per line.
 
 A file with any bad record is skipped whole, since a cut-off or garbled response can't be trusted in part. Each file is
-parsed within its own row, so its records needn't be regrouped to judge it, and one bad file never affects another.
+parsed within its own row, so its records needn't be regrouped to check it, and one bad file never affects another.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

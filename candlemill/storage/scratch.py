@@ -36,7 +36,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders made in it, so that a long-lived application stays small."""
+    """Remove the scratch folders that a block or a decorated job makes when it ends. Its result must not read them."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

@@ -97,14 +97,10 @@ def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Wareh
     returns = warehouse.table(tables.BAR_RETURNS)
     # Dropping replayed rows after the shuffle by stock lets the windows below share that shuffle.
     arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new").repartition("symbol").distinct()
-
-    def with_known(stored: DataFrame) -> DataFrame:
-        return arrived.unionByName(stored.selectExpr(*BAR_KEY, "close", "false AS is_new"))
-
     nearby = arrived
     if returns.folders:
-        surroundings = find_surroundings(with_known(returns.read()), reach=1)
-        nearby = with_known(new_bars(surroundings.select(returns.read(surroundings.months)), arrived))
+        known = new_bars(find_surroundings(returns.read(), bars, reach=1).read(returns), bars)
+        nearby = arrived.unionByName(known.selectExpr(*BAR_KEY, "close", "false AS is_new"))
     restated = materialize(reached_by_new_bars(daily_return(nearby), reach=1), "restated-returns")
     returns.merge(restated)
 
