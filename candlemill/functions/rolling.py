@@ -62,7 +62,7 @@ def running(aggregate: str) -> Column:
 
 
 def trailing(aggregate: str, bars: int) -> Column:
-    """An aggregate over the stock's last `bars` bars. Its cost grows with their number; see `trailing_sum`."""
+    """An aggregate over the stock's last `bars` bars. For a sum over 20 or more, `trailing_sum` is faster."""
     return F.expr(f"{aggregate} OVER ({_BY_STOCK} ROWS {bars - 1} PRECEDING)")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions import exact
-from candlemill.functions.rolling import bar_number, trailing_sum
+from candlemill.functions.rolling import bar_number, trailing
 from candlemill.operators.metrics import SLOW_BARS, daily_metrics, daily_return, previous_close
 
 RSI_BARS = 14
@@ -34,10 +34,7 @@ def gain_loss(returns: DataFrame) -> DataFrame:
 
 def _with_move_sums(returns: DataFrame, length: int) -> DataFrame:
     """Add `gains` and `losses`, the sums of the frame's rises and falls in ticks."""
-    sums = {
-        "gains": trailing_sum("move", length, "greatest({0}, 0)"),
-        "losses": trailing_sum("move", length, "greatest(-{0}, 0)"),
-    }
+    sums = {"gains": trailing("sum(greatest(move, 0))", length), "losses": trailing("sum(greatest(-move, 0))", length)}
     return returns.withColumn("move", exact.to_ticks("daily_return_pct")).withColumns(sums).drop("move")
 
 

@@ -1,16 +1,22 @@
 """Showing layers and tables to SQL users through Spark's catalog."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from candlemill.storage import files
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART, Warehouse
 
+# Jobs in several threads of one session publish under the same names, and each must get its own rows back.
+_PUBLISHING = Lock()
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make rows available to SQL in this session under `name` and return that view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _PUBLISHING:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def register_database(warehouse: Warehouse, database: str) -> None:
