@@ -32,7 +32,7 @@ def _stored_ticks(name: str) -> str:
     # Comparing the two avoids the trip through text that a cast makes for every value.
     below = f"floor(abs({name}) * {TICKS_PER_UNIT})"
     size = f"{below} + CAST(abs({name}) >= ({below} + 0.5D) / {TICKS_PER_UNIT} AS int)"
-    return f"if({name} < 0, -1, 1) * ({size})"
+    return f"if({_price_fits(name)}, if({name} < 0, -1, 1) * ({size}), NULL)"
 
 
 def symbol_of(ticker: str = "ticker") -> Column:
@@ -52,7 +52,7 @@ def price_fits(name: str) -> Column:
 
 def stored_price(name: str) -> Column:
     """A raw price rounded to four places as its shortest decimal form would be; null if it doesn't fit."""
-    return from_units(f"if({_price_fits(name)}, {_stored_ticks(name)}, NULL)", PRICE)
+    return from_units(_stored_ticks(name), PRICE)
 
 
 def stored_volume() -> Column:
@@ -118,4 +118,4 @@ def is_valid_bar() -> Column:
 def is_valid_once_stored() -> Column:
     """Whether a raw bar can be stored and would then pass `is_valid_bar`, its prices being rounded."""
     is_upright = f"high >= low OR {_stored_ticks('high')} = {_stored_ticks('low')}"
-    return F.when(is_storable(), F.expr(f"close >= {0.5 / TICKS_PER_UNIT!r}D AND ({is_upright})"))
+    return is_storable() & F.expr(f"close >= {0.5 / TICKS_PER_UNIT!r}D AND ({is_upright})")

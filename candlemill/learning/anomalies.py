@@ -34,10 +34,11 @@ _LEAST_SPREAD = 0.01
 # Stands in for the quote id of a stored bar, which no quote replaces.
 _STORED = 2**63 - 1
 
-# A jump is measured from the closer of two earlier closes, so that the bar after a faulty one isn't blamed.
-_JUMPS = (f"abs(ln(close / {base}))" for base in ("prev_close", "earlier_close", "(prev_close / split)"))
+# A jump is the least of these changes, so that neither the bar after a faulty one nor a reported split is blamed.
+_CHANGES = ("close / prev_close", "close / earlier_close", "close * split / prev_close")
+_JUMP = ", ".join(f"abs(ln({change}))" for change in _CHANGES)
 _RATIOS = {
-    "price_jump": f"least({', '.join(_JUMPS)}) / usual_move",
+    "price_jump": f"least({_JUMP}) / usual_move",
     "open_gap": "ln(open / close) / usual_move",
     "day_range": "ln(high / low) / usual_move",
     "outside_range": "greatest(ln(greatest(open, close) / high), ln(low / least(open, close)), 0) / usual_move",

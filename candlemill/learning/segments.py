@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.comovement import LEAST_DAYS
 from candlemill.operators.indicators import BULLISH
-from candlemill.operators.joins import join_lookup, measured
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.market import market_return
 from candlemill.operators.ranking import with_position
 from candlemill.operators.sectors import attach_sector
 from candlemill.schemas import BAR_KEY
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 
 CLUSTERS = 5
 TEST_EVERY = 5

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import is_one_of, month_start
 from candlemill.functions.rolling import so_far, trailing_sum
-from candlemill.operators.joins import join_lookup, measured
+from candlemill.operators.joins import join_lookup
 from candlemill.schemas import BAR_KEY
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 from candlemill.storage.table import Table
 
 INSERTED = "inserted"

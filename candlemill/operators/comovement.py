@@ -16,9 +16,9 @@ from candlemill import schemas
 from candlemill.functions import matrices
 from candlemill.functions.exact import to_ticks
 from candlemill.operators.components import connected_components
-from candlemill.operators.joins import join_lookup, measured
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.sectors import attach_sector
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 
 LEAST_DAYS = 60
 CORRELATION_THRESHOLD = 0.8

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import join_lookup
@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b")
     steps = []
     for seed in count():
-        a, b = (f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS lot, {end} AS name)" for end in "ab")
-        ends = links.selectExpr(f"least({a}, {b}) AS first_end", "explode(array(a, b)) AS node")
+        first_end = F.least(_with_lot("a", seed), _with_lot("b", seed))
+        ends = links.select(first_end.alias("first_end"), F.expr("explode(array(a, b)) AS node"))
         step = materialize(ends.groupBy("node").agg(F.expr("min(first_end).name AS component")), "contraction")
         steps.append(step)
         moved = _replace(_replace(links, "a", step), "b", step).where("a != b")
@@ -36,6 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _with_lot(node: str, seed: int) -> Column:
+    """A node as a struct that sorts by the order of one step."""
+    lot = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("name"))
+
+
 def _replace(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their component in `step`, where they have one."""
     joined = join_lookup(rows, step.toDF(column, "replacement"), [column], "left")

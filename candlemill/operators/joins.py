@@ -56,11 +56,6 @@ def join_calendar(facts: DataFrame, days: DataFrame, on: str, how: str = "inner"
     return facts.join(F.broadcast(days), on, how)
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a size check. Spark takes it to be as large as its input, so if in doubt write it."""
-    return summary if fits_broadcast(summary) else materialize(summary, "summary")
-
-
 def for_rereading(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """Prepare the result of a join to be read several times: repeat a broadcast join, but write down a shuffled one."""
     return joined if fits_broadcast(lookup) else materialize(joined, "joined")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import join_lookup, measured
+from candlemill.operators.joins import join_lookup
 from candlemill.session import shuffle_partitions
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 
 
 def with_slice(rows: DataFrame, value: str) -> DataFrame:

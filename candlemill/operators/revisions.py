@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
-from candlemill.operators.joins import find_hot_keys, join_lookup, measured
+from candlemill.operators.joins import find_hot_keys, join_lookup
 from candlemill.operators.ranking import with_slice
 from candlemill.schemas import BAR_KEY, NUMBERS
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 
 _SLICE = [*BAR_KEY, "slice"]
 _VERSION = ["version", "numbers", "quote_id", "quote_count", "replaced_by"]

@@ -11,9 +11,9 @@ from candlemill import schemas
 from candlemill.functions.dates import month_start
 from candlemill.functions.exact import mean_return
 from candlemill.functions.rolling import compounded
-from candlemill.operators.joins import join_lookup, measured
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import with_rank
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import materialize, measured
 
 SECTOR_DAY = ["date", "sector"]
 

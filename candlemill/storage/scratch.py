@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import NumericType
 
+from candlemill.session import fits_broadcast
 from candlemill.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -57,3 +58,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_path(spark, label)}/rows"
     parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a size check: write them down, unless they are small by Spark's estimate already.
+
+    Spark takes an aggregate or a filter to be as large as its input, however few rows it leaves.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "measured")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
 from candlemill.session import empty_frame, fits_broadcast
 from candlemill.storage import files
-from candlemill.storage.scratch import parquet_writer
+from candlemill.storage.scratch import measured, parquet_writer
 
 # Each folder of a table with the month that it holds, or None if it may hold any.
 Folders = dict[str, str | None]
@@ -52,7 +52,7 @@ class Draft:
 
 
 class Table:
-    """A Parquet table with a declared schema and a key, partitioned by the month of the column `dated_by`, if any.
+    """A Parquet table with a declared schema and a key, partitioned by the month of its key column `dated_by`.
 
     The object shows the table as it was when opened, plus its own writes. One job should write at a time.
     """
@@ -173,12 +173,14 @@ class Table:
         The keys of `rows` are read several times to find those. If it is known which rows may have a stored key,
         passing them as `updates` saves that.
         """
+        if not self.folders:
+            return self.overwrite(rows, **properties)
         if updates is None:
             updates = rows.join(self.read_matching(rows), self.key, "left_semi") if self.dated_by else rows
-        can_skip_months = any(self.folders.values())
-        touched = self.folders_holding(distinct_dates(updates, month_start(self.dated_by)) if can_skip_months else None)
+        replaced = measured(updates.select(*self.key))
+        touched = self.folders_holding(distinct_dates(replaced, month_start(self.dated_by)) if self.dated_by else None)
 
-        keys = updates.selectExpr(*(f"{name} AS new_{name}" for name in self.key))
+        keys = replaced.toDF(*(f"new_{name}" for name in self.key))
         same_key = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in self.key))
         kept = self.scan(touched).join(keys, same_key, "left_anti")
         return self.publish(self.write(kept.unionByName(self._conform(self.arrange(rows)))), touched, **properties)

@@ -29,7 +29,7 @@ RSI_ALERTS = "rsi_alerts"
 BAR_RETURNS = "bar_returns"
 SECTOR_BOARD = "sector_board"
 
-# Each table's schema, its key, and the date column by whose month it is partitioned.
+# Each table's schema, its key, and the date in that key by whose month it is partitioned.
 _LAYOUTS = {
     INDICATOR_MART: (schemas.INDICATOR_MART, BAR_KEY, "date"),
     SECTOR_MART: (schemas.SECTOR_MART, BAR_KEY, "date"),
@@ -37,9 +37,9 @@ _LAYOUTS = {
     DOWNLOAD_LOG: (schemas.DOWNLOAD_LOG, ["checked_at", "download_id"], None),
     FILE_LOG: (schemas.FILE_LOG, ["checked_at", "file_id"], None),
     SKIPPED_FILES: (schemas.SKIPPED_FILES, ["file_id"], None),
-    QUARANTINE: (schemas.QUARANTINE, ["quote_id"], "run_date"),
+    QUARANTINE: (schemas.QUARANTINE, ["run_date", "quote_id"], "run_date"),
     LATEST_QUOTES: (schemas.LATEST_QUOTES, ["symbol"], None),
-    CHECKED_QUOTES: (schemas.CHECKED_QUOTES, ["quote_id"], "fetched_on"),
+    CHECKED_QUOTES: (schemas.CHECKED_QUOTES, ["fetched_on", "quote_id"], "fetched_on"),
     FEED_QUALITY: (schemas.FEED_QUALITY, ["window_start"], None),
     QUOTED_DAYS: (schemas.QUOTED_BARS, BAR_KEY, "date"),
     WEEKLY_BARS: (schemas.WEEKLY_BARS, ["week_start", "symbol"], "week_start"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.learning import anomalies, forecasts
 from candlemill.learning.factor import market_factor
-from candlemill.learning.segments import infer_sectors
+from candlemill.learning.segments import infer_sectors, stock_clusters
 from candlemill.operators.indicators import indicators_of
 from candlemill.operators.metrics import ordinary_returns
 from candlemill.queries import models
@@ -82,11 +82,12 @@ def test_forecasts_are_neutral_with_nothing_to_train_on(spark, odd_dir):
     assert models.volatility_forecast(spark, odd_dir, cutoff).where("NOT predicted_vol <=> trailing_vol").isEmpty()
 
 
-@pytest.mark.parametrize("basis_width", [512, 40])
-def test_the_market_factor_is_the_leading_singular_vector(spark, sample_dir, basis_width):
-    matrix = return_matrix(sample_dir)
+@pytest.mark.parametrize(("tables", "basis_width"), [("odd_dir", 512), ("sample_dir", 512), ("sample_dir", 40)])
+def test_the_market_factor_is_the_leading_singular_vector(spark, request, tables, basis_width):
+    data_dir = request.getfixturevalue(tables)
+    matrix = return_matrix(data_dir)
     loadings = matrix.fillna(0) @ np.linalg.svd(matrix.fillna(0), full_matrices=False).Vh[0]
-    found = by_symbol(market_factor(ordinary_returns(read_returns(spark, sample_dir)), basis_width))
+    found = by_symbol(market_factor(ordinary_returns(read_returns(spark, data_dir)), basis_width))
     assert list(found.return_count) == list(matrix.count(axis=1))
     np.testing.assert_allclose(found.loading, loadings * np.sign(loadings.sum()), atol=1e-7)
     np.testing.assert_allclose(found.explained_share, loadings**2 / (matrix**2).sum(axis=1), atol=1e-7)
@@ -124,6 +125,14 @@ def test_clusters_are_compact_and_numbered_by_their_least_symbols(spark, data_di
     assert distances[np.arange(len(stocks)), stocks.cluster - 1].sum() <= 0.55 * (points**2).to_numpy().sum()
 
 
+def test_equal_stocks_share_a_cluster_even_if_that_leaves_fewer_than_five(spark):
+    calm, wild = [0.1, -0.1] * 30, [5, -4] * 30
+    matrix = pd.DataFrame([wild, calm, wild, calm, [np.nan, *calm[1:]]], [*"ABCD", "SHORT"], map(day, range(60)))
+    clusters = stock_clusters(returns_frame(spark, matrix).withColumn("trend_signal", F.lit("Neutral")))
+    assert tuples(clusters, "symbol", "cluster") == [("A", 1), ("B", 2), ("C", 1), ("D", 2)]
+    assert clusters.where("symbol = 'A'").first()[1:4] == pytest.approx((0.5, np.std(wild, ddof=1), 0))
+
+
 def test_faults_that_pass_the_gate_stand_out_and_sound_quotes_do_not(spark):
     random = Random(0)
 
