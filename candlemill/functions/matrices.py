@@ -7,6 +7,7 @@ stocks were grouped.
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,18 @@ from pyspark import cloudpickle
 # This is the only code that runs in Python workers. Sent along with the tasks, it needn't be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Stocks = pa.Table | pa.RecordBatch
 
-def _entries(stocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+_MOST_CELLS = 2**23
+
+
+def _entries(stocks: Stocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the day and the value of every return."""
     rows = np.repeat(np.arange(len(stocks)), np.asarray(pc.list_value_length(stocks["days"])))
     return rows, np.asarray(pc.list_flatten(stocks["days"])), np.asarray(pc.list_flatten(stocks["ticks"]), float)
 
 
-def _matrix(stocks: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+def _matrix(stocks: Stocks, days: np.ndarray) -> np.ndarray:
     """The returns with one column for each of the sorted `days`, and NaN where a stock has none."""
     rows, own_days, values = _entries(stocks)
     wanted = np.isin(own_days, days, kind="table")
@@ -32,16 +37,23 @@ def _matrix(stocks: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _days(stocks: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.sort(np.asarray(pc.unique(pc.list_flatten(stocks["days"]))))
+def _days(stocks: Stocks, least_stocks: int = 1) -> np.ndarray:
+    """The days, in order, on which enough of the stocks have a return."""
+    days, counts = map(np.asarray, pc.value_counts(pc.list_flatten(stocks["days"])).flatten())
+    return np.sort(days[counts >= least_stocks])
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a matrix of `width` columns stays small."""
+    rows = max(_MOST_CELLS // width, 1)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and the blocks' returns on the days that both have."""
+    """The rows of a tile's two blocks, and their returns on the days that any two stocks have in common."""
     rows = [np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block")]
-    left, right = map(tile.take, rows)
-    days = np.intersect1d(_days(left), _days(right))
-    return *rows, _matrix(left, days), _matrix(right, days)
+    days = _days(tile, least_stocks=2)
+    return *rows, *(_matrix(tile.take(block), days) for block in rows)
 
 
 def _is_diagonal(tile: pa.Table) -> bool:
@@ -111,20 +123,25 @@ def most_similar(tile: pa.Table, count: int, threshold: float) -> pa.Table:
     return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, left, cosines.T)])
 
 
-def with_signatures(stocks: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.RecordBatch:
+def with_signatures(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Add `buckets`: for each of `tables` hash tables, the sides of `bits` random hyperplanes on which a stock lies."""
-    days = _days(stocks)
-    # Seeding by day gives every task the same planes, whichever days it sees.
-    planes = np.array([np.random.default_rng([seed, int(day) + 2**31]).standard_normal(tables * bits) for day in days])
-    sides = np.nan_to_num(_matrix(stocks, days)) @ planes > 0
-    buckets = sides.reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
-    return stocks.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+
+    @cache
+    def planes_on(day: int) -> np.ndarray:
+        # Seeding by day gives every task the same planes, whichever days it sees.
+        return np.random.default_rng([seed, day + 2**31]).standard_normal(tables * bits)
+
+    for stocks in _in_pieces(batches, tables * bits):
+        days = _days(stocks)
+        sides = np.nan_to_num(_matrix(stocks, days)) @ np.array([planes_on(day) for day in days.tolist()]) > 0
+        buckets = sides.reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
+        yield stocks.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
 
 def gram_product(batches: Iterable[pa.RecordBatch], days: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One task's share of `returns.T @ returns @ basis`, with a row for each of `days`. Missing returns count as 0."""
     product = np.zeros_like(basis)
-    for stocks in batches:
+    for stocks in _in_pieces(batches, len(days)):
         returns = np.nan_to_num(_matrix(stocks, days))
         product += returns.T @ (returns @ basis)
     yield pa.record_batch({"day": days, "product": pa.array(list(product), pa.list_(pa.float64()))})

@@ -17,6 +17,7 @@ from candlemill.storage.scratch import materialize
 BASIS_WIDTH = 512
 
 _FACTOR = schemas.schema_of(day=schemas.LONG, weight=schemas.DOUBLE)
+_MOST_BASIS_CELLS = 2**22
 _TOLERANCE = 1e-10
 _MOST_PASSES = 200
 
@@ -48,7 +49,8 @@ def market_factor(returns: DataFrame, basis_width: int = BASIS_WIDTH) -> DataFra
 
 def _leading_direction(vectors: DataFrame, days: np.ndarray, basis_width: int) -> np.ndarray:
     """Subspace iteration over the days. A basis as wide as the calendar is long is exact after a single pass."""
-    product = np.random.default_rng(0).standard_normal((len(days), min(len(days), basis_width)))
+    width = min(len(days), basis_width, _MOST_BASIS_CELLS // len(days))
+    product = np.random.default_rng(0).standard_normal((len(days), width))
     for _ in range(_MOST_PASSES):
         basis = np.linalg.qr(product).Q
         product = _gram_product(vectors, days, basis)

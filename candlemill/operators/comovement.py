@@ -140,7 +140,7 @@ def similar_stocks(
     tables, bits = hashing_plan(vectors.count(), threshold, block_size)
     if bits:
         signed = vectors.mapInArrow(
-            lambda batches: (matrices.with_signatures(batch, tables, bits, seed) for batch in batches),
+            lambda batches: matrices.with_signatures(batches, tables, bits, seed),
             schemas.schema_of(*vectors.schema, buckets=ArrayType(schemas.LONG)),
         )
         signed = materialize(signed, "signatures")
