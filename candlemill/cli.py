@@ -29,6 +29,8 @@ from candlemill.streaming import boards, ingest, monitors
 
 log = logging.getLogger(__name__)
 
+_DATABASE = "candlemill"
+
 _QUOTE_STREAMS = {
     "ingest": ingest.ingest_stream,
     "indicators": ingest.stream_indicators,
@@ -91,82 +93,82 @@ class Commands:
             raise SystemExit(f"{self.arguments.command} needs --{option}")
         return getattr(self.arguments, option)
 
-    def first_build(self, as_of=None, days_back=BACKFILL_DAYS, database="candlemill"):
+    def first_build(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS, database: str = _DATABASE) -> None:
         """Backfill a new warehouse and build every layer on it."""
         sources = *self._downloads, self._inputs.sector_map()
         workflows.first_time_build(*sources, self._warehouse, database, as_of or _today(), days_back)
 
-    def adopt(self):
+    def adopt(self) -> None:
         """Start the store as a copy of the inputs' Parquet table bronze_stock_prices."""
         self._warehouse.store().copy_from(self._inputs.path(BRONZE))
 
-    def backfill(self, as_of=None, days_back=BACKFILL_DAYS):
+    def backfill(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
         """Load bulk downloads that pass the quality gate, each whole or not at all."""
         return backfill.backfill(*self._downloads, self._warehouse, as_of or _today(), days_back).verdicts
 
-    def append(self, as_of=None, days_back=BACKFILL_DAYS):
+    def append(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
         """Load bulk downloads under the store's constraints alone."""
         return backfill.append_downloads(*self._downloads, self._warehouse, as_of or _today(), days_back)
 
-    def daily_load(self, run_days=None, days_back=DAILY_LOOKBACK):
+    def daily_load(self, run_days: list[date] | None = None, days_back: int = DAILY_LOOKBACK) -> DataFrame:
         """Apply scheduled runs of the daily feed."""
         runs = daily.daily_load(*self._feed, self._warehouse, run_days, days_back)
         if failed := runs.where(F.col("status") == daily.FAILED).count():
             raise JobFailedError(f"{failed} runs offered a quote that can't be stored; see the table run_log")
         return runs
 
-    def end_of_day(self, as_of=None, days_back=DAILY_LOOKBACK):
+    def end_of_day(self, as_of: date | None = None, days_back: int = DAILY_LOOKBACK) -> None:
         """Load one day's run, check the store and rebuild the marts."""
         sources = *self._feed, self._inputs.sector_map()
         run = workflows.end_of_day(*sources, self._warehouse, as_of or _today(), days_back).run
         if run.status != daily.LOADED:
             raise JobFailedError(f"the run of {run.run_date} stored nothing: {run.status}")
 
-    def catch_up(self, days_back=DAILY_LOOKBACK):
+    def catch_up(self, days_back: int = DAILY_LOOKBACK) -> DataFrame:
         """Insert the bars that the scheduled runs missed."""
         return daily.catch_up(*self._feed, self._warehouse, days_back).groupBy("origin").count()
 
-    def upsert(self):
+    def upsert(self) -> DataFrame:
         """Replace stored bars by the vendor's corrections."""
         return daily.upsert_latest(*self._feed, self._warehouse).groupBy("action").count()
 
-    def load_files(self, landing=None):
+    def load_files(self, landing: str | None = None) -> DataFrame:
         """Load landed CSV and JSON files, skipping the bad ones."""
         files = self._inputs.landed_files(landing)
         return landed.load_files(files, self._inputs.universe(DAILY_LIST), self._warehouse)
 
-    def refresh(self):
+    def refresh(self) -> None:
         """Rebuild both marts in full."""
         marts.refresh_marts(self._warehouse, self._inputs.sector_map())
 
-    def update(self):
+    def update(self) -> None:
         """Bring both marts up to date with the bars loaded since."""
         incremental.update_indicator_mart(self._warehouse)
         incremental.update_sector_mart(self._warehouse, self._inputs.sector_map())
 
-    def check(self, as_of=None):
+    def check(self, as_of: date | None = None) -> None:
         """Warn if the store is stale, and fail if the store or a mart breaks a data test."""
         daily.report_freshness(self._warehouse.read(BRONZE), as_of or _today())
         if broken := maintenance.check_warehouse(self._warehouse).where("NOT passed").collect():
             raise JobFailedError(", ".join(f"{row.rule}: {row.violations} violations" for row in broken))
 
-    def compact(self, table=BRONZE):
+    def compact(self, table: str = BRONZE) -> DataFrame | None:
         """Rewrite the store, or another table, into few large files."""
         if table == BRONZE:
             return maintenance.compact_store(self._warehouse)
         return maintenance.compact_table(self._warehouse, table)
 
-    def list_unused(self):
+    def list_unused(self) -> None:
         """Print the folders that no table uses any more, for a retention policy to clear."""
         for name in TABLE_NAMES:
             for location in self._warehouse.table(name).unused_locations():
                 print(location)
 
-    def register(self, database="candlemill"):
+    def register(self, database: str = _DATABASE) -> None:
         """Show the current store and marts in a catalog database."""
         register_database(self._warehouse, database)
 
-    def stream(self, stream, every=None, files_per_batch=None):
+    def stream(self, stream: str, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Apply the files that have arrived since the stream last stopped."""
         inputs, warehouse = self._inputs, self._warehouse
         if stream == "sector_board":
@@ -177,25 +179,25 @@ class Commands:
             start, sources = _QUOTE_STREAMS[stream], (inputs.quote_stream(files_per_batch), inputs.universe(DAILY_LIST))
         start(*sources, warehouse, every).awaitTermination()
 
-    def report(self, report, as_of=None, symbol=None):
+    def report(self, report: str, as_of: date | None = None, symbol: str | None = None) -> DataFrame:
         """Read a dashboard report from the marts, by default for their latest day."""
         return workflows.publish_dashboard(marts.read_marts(self._warehouse), as_of, symbol)[report]
 
-    def show(self, table):
+    def show(self, table: str) -> DataFrame:
         """Read a table of the warehouse."""
         return self._warehouse.read(table)
 
-    def publish(self, url, jdbc_options=None):
+    def publish(self, url: str, jdbc_options: Path | None = None) -> None:
         """Build the marts from a relational database's bronze table and publish them there."""
         database = Database(self.spark, url, json.loads(jdbc_options.read_text()) if jdbc_options else {})
         workflows.publish_to_database(database, self._inputs.sector_map())
 
-    def train(self, model, model_path, as_of=None):
+    def train(self, model: str, model_path: str, as_of: date | None = None) -> None:
         """Fit a forecast to the indicator mart's outcomes before a day, and save it."""
         train = forecasts.train_direction if model == "direction" else forecasts.train_volatility
         train(self._examples(model), as_of or _today(), model_path)
 
-    def forecast(self, model, model_path, as_of=None):
+    def forecast(self, model: str, model_path: str, as_of: date | None = None) -> DataFrame:
         """Score the indicator mart's rows, from a day on or else all, with a saved model."""
         predict = forecasts.predict_direction if model == "direction" else forecasts.predict_volatility
         return predict(self._examples(model).where(F.col("date") >= (as_of or date.min)), model_path)
@@ -206,7 +208,7 @@ class Commands:
             return forecasts.direction_examples(mart)
         return forecasts.volatility_examples(ordinary_returns(mart))
 
-    def query(self, query):
+    def query(self, query: str) -> DataFrame:
         """Run a ready-made query over the Parquet input tables."""
         return QUERIES[query](self.spark, self._required("inputs"))
 

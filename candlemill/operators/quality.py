@@ -72,6 +72,7 @@ def check_constraints(bars: DataFrame, stored: DataFrame, batches: DataFrame | N
     ids = _batch_ids(batches)
     violations = _gate_violations() | _type_violations()
     keys = bars.groupBy(*ids, *BAR_KEY).agg(*_counts(violations))
+    # A key that very many batches share is split by adaptive execution, since only a partial aggregate follows.
     matched = keys.join(stored.selectExpr(*BAR_KEY, "true AS is_stored"), BAR_KEY, "left")
     totals = matched.groupBy(*ids).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("row_count", *violations)),

@@ -115,7 +115,8 @@ class Table:
         """
         wanted = [*self.key, *columns]
         if fits_broadcast(stored := self.read().select(*wanted)):
-            return stored
+            # Sorted keys compress so well that their files understate what a broadcast of them would cost.
+            return stored.hint("shuffle_hash")
         stored, keys = self.read_days(distinct_dates(rows, self.dated_by)).select(*wanted), rows.select(*self.key)
         return stored.join(F.broadcast(keys.distinct()), self.key, "left_semi") if fits_broadcast(keys) else stored
 

@@ -10,22 +10,6 @@ from tests.builders import quote
 from tests.comparison import run_sql
 from tests.odd_market import write_tables
 
-EXACT_FEED_COUNTS = f"""
-    WITH quotes AS ({expected_sql("converted_quotes")}),
-    firsts AS (SELECT min(run_date) AS first_run FROM quotes WHERE date IS NOT NULL GROUP BY ticker, date)
-    SELECT
-        run_date,
-        count(*) AS row_count,
-        count(DISTINCT ticker) AS ticker_count,
-        count(DISTINCT (ticker, date)) FILTER (date IS NOT NULL) AS bar_count,
-        (SELECT count(*) FROM firsts WHERE first_run <= run_date) AS bars_to_date
-    FROM quotes GROUP BY run_date ORDER BY run_date
-"""
-SORTED_RETURNS = f"""
-    SELECT sector, CAST(date_trunc('month', date) AS DATE) AS month, list(daily_return_pct ORDER BY move) AS returns
-    FROM ({expected_sql("sector_returns")}) WHERE move IS NOT NULL GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir"])
 def data_dir(request) -> str:
@@ -34,8 +18,8 @@ def data_dir(request) -> str:
 
 def test_feed_counts_are_within_five_percent(spark, data_dir):
     estimates = approx_feed_counts(spark, data_dir).orderBy("run_date").collect()
-    for estimate, exact in zip(estimates, run_sql(EXACT_FEED_COUNTS, data_dir).to_pylist(), strict=True):
-        exact = tuple(exact.values())
+    counts = [tuple(row.values()) for row in run_sql(expected_sql("exact_feed_counts"), data_dir).to_pylist()]
+    for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:2] == exact[:2]
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
@@ -47,7 +31,8 @@ def test_a_run_without_dated_quotes_has_no_bars(spark, tmp_path):
 
 
 def test_quantiles_are_actual_returns_within_one_percent_of_their_position(spark, data_dir):
-    exact = {(row["sector"], row["month"]): row["returns"] for row in run_sql(SORTED_RETURNS, data_dir).to_pylist()}
+    groups = run_sql(expected_sql("sorted_monthly_returns"), data_dir).to_pylist()
+    exact = {(group["sector"], group["month"]): group["returns"] for group in groups}
     estimates = approx_return_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for sector, month, count, *quantiles in estimates:
