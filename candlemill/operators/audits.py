@@ -11,7 +11,6 @@ from candlemill.operators.episodes import find_episodes
 from candlemill.operators.keys import last_bar_per_key
 from candlemill.operators.quality import rows_per_symbol
 from candlemill.schemas import BAR_KEY, PRICE
-from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST
 
 JUMP_PERCENT = 20
 FROZEN_BARS = 5
@@ -73,8 +72,8 @@ def universe_drift(ticker_lists: DataFrame, sector_map: DataFrame, bronze: DataF
         .unionByName(rows_per_symbol(bronze), allowMissingColumns=True)
     )
     stocks = mentions.groupBy("symbol").agg(
-        F.expr(f"bool_or(list_name <=> '{BACKFILL_LIST}') AS in_backfill"),
-        F.expr(f"bool_or(list_name <=> '{DAILY_LIST}') AS in_daily"),
+        F.expr("bool_or(list_name <=> 'backfill') AS in_backfill"),
+        F.expr("bool_or(list_name <=> 'daily') AS in_daily"),
         F.expr("count(sector) AS sector_count"),
         F.expr("coalesce(sum(row_count), 0) AS stored_rows"),
     )

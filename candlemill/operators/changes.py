@@ -21,25 +21,33 @@ _WHOLE_MONTH_SHARE = 0.5
 
 
 @dataclass(frozen=True)
-class Surroundings:
-    """The months of each stock that lie close to one of its new bars.
+class StockMonths:
+    """Some months of each stock.
 
-    After a daily load these are the last few months of nearly all stocks, and some older months of the few stocks
-    that got a late bar. Only the latter are listed stock by stock, so that list stays small.
+    Around a daily load these are the last few months of nearly all stocks, and some older months of the few stocks
+    that got a late bar. Only the latter are looked up stock by stock, so that list stays small.
     """
 
     whole_months: list[date]
     other_months: list[date]
-    stock_months: DataFrame
+    listed: DataFrame
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of a table of bars that lie in the surroundings. Its other months aren't touched."""
-        listed = self.stock_months.where(is_one_of("month", self.other_months)).select("symbol", "month")
+        """At least these months' rows of a table of bars. Months that no stock needs aren't touched."""
+        listed = self.listed.where(is_one_of("month", self.other_months)).select("symbol", "month")
         others = table.read(self.other_months).withColumn("month", month_start())
         scattered = join_lookup(others, measured(listed), ["symbol", "month"], "left_semi").drop("month")
         return table.read(self.whole_months).unionByName(scattered)
 
 
+@dataclass(frozen=True)
+class Surroundings:
+    """The months whose rows new bars can change, and those whose bars it takes to compute them anew."""
+
+    affected: StockMonths
+    needed: StockMonths
+
+
 def find_surroundings(known: DataFrame, new: DataFrame, reach: int) -> Surroundings:
     """Locate every bar within `reach` bars of a new one, from a count of each stock's keys per month."""
     keys = known.selectExpr(*BAR_KEY, "false AS is_new").union(new.selectExpr(*BAR_KEY, "true"))
@@ -52,21 +60,24 @@ def find_surroundings(known: DataFrame, new: DataFrame, reach: int) -> Surroundi
     first_no = "last_no - bars + 1"
     since_new = F.expr(first_no) - F.expr("max(if(has_new, last_no, NULL))").over(so_far(in_order))
     until_new = F.expr(f"min(if(has_new, {first_no}, NULL))").over(from_here) - F.col("last_no")
-    is_close = (F.least(since_new, until_new) <= reach).alias("is_close")
-    stock_months = materialize(numbered.select("symbol", "month", is_close), "surroundings")
-
-    shares = stock_months.groupBy("month").agg(F.expr("count_if(is_close) / count(*)")).collect()
-    return Surroundings(
-        whole_months=[month for month, share in shares if share > _WHOLE_MONTH_SHARE],
-        other_months=[month for month, share in shares if 0 < share <= _WHOLE_MONTH_SHARE],
-        stock_months=stock_months.where("is_close"),
-    )
+    flags = {"affected": since_new <= reach, "needed": F.least(since_new, until_new) <= reach}
+    flagged = materialize(numbered.withColumns(flags).select("symbol", "month", *flags), "surroundings")
+    shares = flagged.groupBy("month").agg(*(F.expr(f"count_if({flag}) / count(*) AS {flag}") for flag in flags))
+    months = shares.collect()
+
+    def stock_months(flag: str) -> StockMonths:
+        return StockMonths(
+            whole_months=[row.month for row in months if row[flag] > _WHOLE_MONTH_SHARE],
+            other_months=[row.month for row in months if 0 < row[flag] <= _WHOLE_MONTH_SHARE],
+            listed=flagged.where(flag),
+        )
+
+    return Surroundings(stock_months("affected"), stock_months("needed"))
 
 
-def reached_by_new_bars(rows: DataFrame, reach: int) -> DataFrame:
-    """Keep the rows that `is_new` marks and the `reach` rows after each."""
-    counted = rows.withColumn("new_bars", trailing_sum("is_new", reach + 1, "CAST({0} AS int)"))
-    return counted.where("new_bars > 0").drop("is_new", "new_bars")
+def mark_reached(bars: DataFrame, reach: int) -> DataFrame:
+    """Replace `is_new` by `is_reached`, which also holds for the `reach` bars after each new one."""
+    return bars.withColumn("is_reached", trailing_sum("is_new", reach + 1, "CAST({0} AS int)") > 0).drop("is_new")
 
 
 def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.dates import distinct_dates, local_time
-from candlemill.operators.changes import UPDATED, changed_rows, find_surroundings, reached_by_new_bars
+from candlemill.operators.changes import UPDATED, changed_rows, find_surroundings, mark_reached
 from candlemill.operators.indicators import MART_REACH, with_indicators
 from candlemill.operators.joins import for_rereading
 from candlemill.operators.metrics import daily_metrics
@@ -67,10 +67,10 @@ def _changed_indicators(store: BronzeStore, mart: Table) -> DataFrame:
     """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
     is_new = F.col("loaded_at") > local_time(_progress(mart))
     surroundings = find_surroundings(mart.read(), filter_valid_bars(store.read()).where(is_new), MART_REACH)
-    bars = filter_valid_bars(surroundings.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
-    restated = reached_by_new_bars(with_indicators(daily_metrics(bars)), MART_REACH)
+    bars = filter_valid_bars(surroundings.needed.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
+    restated = with_indicators(daily_metrics(mark_reached(bars, MART_REACH))).where("is_reached")
     shown = [name for name in mart.schema.names if name in restated.columns]
-    return changed_rows(restated.selectExpr(*shown), surroundings.read(mart))
+    return changed_rows(restated.selectExpr(*shown), surroundings.affected.read(mart))
 
 
 def _apply(changes: DataFrame, mart: Table, store: BronzeStore) -> DataFrame:

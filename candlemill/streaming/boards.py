@@ -10,7 +10,7 @@ from candlemill.functions.dates import distinct_dates, week_start
 from candlemill.functions.exact import price_change
 from candlemill.functions.rolling import newest_first
 from candlemill.operators.calendar import period_bar
-from candlemill.operators.changes import find_surroundings, reached_by_new_bars
+from candlemill.operators.changes import find_surroundings, mark_reached
 from candlemill.operators.keys import last_bar_per_key, later_quotes, new_bars
 from candlemill.operators.metrics import daily_return, last_bars
 from candlemill.operators.normalize import standing_quotes
@@ -99,9 +99,9 @@ def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Wareh
     arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new").repartition("symbol").distinct()
     nearby = arrived
     if returns.folders:
-        known = new_bars(find_surroundings(returns.read(), bars, reach=1).read(returns), bars)
+        known = new_bars(find_surroundings(returns.read(), bars, reach=1).needed.read(returns), bars)
         nearby = arrived.unionByName(known.selectExpr(*BAR_KEY, "close", "false AS is_new"))
-    restated = materialize(reached_by_new_bars(daily_return(nearby), reach=1), "restated-returns")
+    restated = materialize(daily_return(mark_reached(nearby, reach=1)).where("is_reached"), "restated-returns")
     returns.merge(restated)
 
     affected = returns.read_days(distinct_dates(restated))
