@@ -44,6 +44,7 @@ def infer_sectors(
     sums = training.groupBy("sector", "date").agg(F.expr("sum(move) AS total"))
     length = F.sqrt(F.expr("sum(total * total)").over(Window.partitionBy("sector")))
     profiles = sums.withColumn("sector_move", F.try_divide("total", length))
+    # This is the model: one number per sector and day, however many stocks there are.
     days = profiles.groupBy("date").agg(F.expr("collect_list(struct(sector, sector_move)) AS sectors"))
 
     best = (
