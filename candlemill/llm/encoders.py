@@ -1,4 +1,4 @@
-"""Counting tokens inside a task with a published tokenizer: `tokenizers` for .json files, `sentencepiece` for .model."""
+"""Counting tokens in a task with a published tokenizer: `tokenizers` for .json files, `sentencepiece` for .model."""
 
 import hashlib
 import os

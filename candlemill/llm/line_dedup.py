@@ -1,7 +1,7 @@
 """Removing boilerplate: lines that are spread over many sites. Only built-in Spark functions are used.
 
 A line's spread is the number of distinct sites on which it occurs. HyperLogLog sketches estimate it in one aggregation
-whose state per line is bounded. Only the lines whose estimate is too close to the threshold to tell are counted exactly.
+whose state per line is bounded. Only lines whose estimate is too close to the threshold to tell are counted exactly.
 """
 
 import math
@@ -25,8 +25,8 @@ def _line_hash(line: Column) -> Column:
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
     """One narrow row per line that isn't blank: `key` and `doc_id` of its document, `site`, `line_no`, `line_hash`."""
-    lines = F.transform(F.split("text", "\n"), _line_hash)
-    hashed = docs.select(document_key("doc_id"), "doc_id", F.xxhash64(site), lines).toDF("key", "doc_id", "site", "lines")
+    lines = F.transform(F.split("text", "\n"), _line_hash).alias("lines")
+    hashed = docs.select(document_key("doc_id").alias("key"), "doc_id", F.xxhash64(site).alias("site"), lines)
     listed = hashed.select("key", "doc_id", "site", F.posexplode_outer("lines").alias("line_no", "line_hash"))
     return listed.where("line_hash IS NOT NULL")
 

@@ -48,7 +48,7 @@ class _Bin(NamedTuple):
 
 
 def best_fit(pieces: Iterable[tuple[int, Hashable, Hashable]], limits: Constraints) -> Iterator[tuple[int, int]]:
-    """Put each (length, source, cluster) into the tightest bin that may take it. Yields its bin and its offset there."""
+    """Put each (length, source, cluster) into the tightest bin that may take it. Yields its bin and offset."""
     source_bits = defaultdict(lambda: 1 << len(source_bits))
     cluster_bits = defaultdict(lambda: 1 << len(cluster_bits))
     shunned = defaultdict(int)
@@ -89,15 +89,10 @@ def plan_packing(
     other. A document whose size is null or not positive, as of a null or empty text, has no piece. A long one has as
     many as it needs. No documents give no rows. Other columns are ignored.
     """
-    by_text = F.xxhash64("text")
-    sized = docs.select(
-        document_key("doc_id").alias("key"),
-        "doc_id",
-        "source",
-        (by_text if cluster is None else F.when(cluster.isNull(), by_text).otherwise(F.xxhash64(cluster))).alias("cluster"),
-        (word_count() if size is None else size.cast("long")).alias("size"),
-    )
-    items = sized.groupBy("key", "doc_id", "source", "cluster").agg(F.max("size").alias("size"), F.count("*").alias("n"))
+    size, by_text = word_count() if size is None else size.cast("long"), F.xxhash64("text")
+    cluster = by_text if cluster is None else F.when(cluster.isNull(), by_text).otherwise(F.xxhash64(cluster))
+    identity = [document_key("doc_id").alias("key"), "doc_id", "source", cluster.alias("cluster")]
+    items = docs.groupBy(*identity).agg(F.max(size).alias("size"), F.count("*").alias("n"))
     items = materialize(items.where("size > 0"), "items")
     [(piece_count,)] = items.agg(F.sum(F.col("n") * F.ceil(F.col("size") / limits.capacity))).collect()
     shards = math.ceil((piece_count or 1) / shard_size)
@@ -124,7 +119,7 @@ def plan_packing(
 
 
 def pack_sequences(docs: DataFrame, limits: Constraints = Constraints(), cluster: Column | None = None) -> DataFrame:
-    """Pack documents by their words into `sequence_id`, `n_words`, and the `doc_ids` and `texts` of its pieces in order.
+    """Pack documents by their words into `sequence_id`, `n_words`, and its pieces' `doc_ids` and `texts` in order.
 
     The pieces of a document add up to its text, less the white space at its start. Odd rows are as in `plan_packing`.
     """

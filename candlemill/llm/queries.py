@@ -2,13 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm.embedding_dedup import near_duplicate_vectors
 from candlemill.llm.line_dedup import remove_boilerplate
 from candlemill.llm.mixing import cyclic_weights, plan_mix
+from candlemill.llm.near_dedup import near_duplicate_classes
 from candlemill.llm.packing import plan_packing
+from candlemill.llm.pii import find_personal_data, train_pii_tagger
+from candlemill.llm.pii_examples import starter_examples
+from candlemill.llm.pii_patterns import PATTERN_KINDS
 from candlemill.llm.token_counts import count_tokens
+from candlemill.llm.top_k import build_index, quantize, search
+from candlemill.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
 from candlemill.storage.scratch import scratch_path
 
@@ -39,16 +46,69 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a context. Without `cache_dir` all is encoded."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer, cache_dir or scratch_path(spark, "cache"))
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer, cache_dir or scratch_path(spark, "token-cache"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and component of each vector among those of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth of all whose labels are kept for measuring, never for learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that aren't held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity `score`, the `predicted` label and the offending `spans`."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of what the fixed patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_personal_data(docs, train_pii_tagger(starter_examples(spark))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(as_text(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        as_text("spans").alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 words that mix four sources at most."""
     plan = plan_packing(read_table(spark, data_dir, "documents"))
     return plan.select("sequence_id", "offset", "doc_id", "copy", "start", "length", "source", "cluster")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, on shingles of five words at a similarity of 0.8, and if it is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("key")
+
+
+def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector by id, the 20 others with the highest inner product of weights floor(64 x)."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("weights"))
+    return search(build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources have, and how many lines it lost."""
     return remove_boilerplate(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))

@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share. All of them stay inside the JVM."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def is_finite_vector(vector: Column | str) -> Column:
+    """Whether a vector isn't null and has neither null, NaN nor infinite components."""
+    return F.coalesce(F.forall(vector, lambda component: F.abs(component) < math.inf), F.lit(False))
+
+
 def document_key(*columns: str) -> Column:
     """Sixteen bytes, never null, that rows share if they agree in `text` and `columns`.
 
@@ -58,7 +64,14 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[st
 
 
 def number_copies(rows: DataFrame, key: str, copies: str) -> DataFrame:
-    """Repeat each row `copies` times, at least once, numbered from 0 in `copy`. Tasks share the work on a large count."""
+    """Repeat each row `copies` times, at least once, numbered from 0 in `copy`. Tasks share a large count."""
     rounds = rows.withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1, {_COPIES_PER_ROUND}))"))
     in_round = F.expr(f"explode(sequence(copy, least(copy + {_COPIES_PER_ROUND}, {copies}) - 1))")
     return rounds.repartition(key, "copy").withColumn("copy", in_round).drop(copies)
+
+
+def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Add `block`, and send each row to the tiles (`low`, `high`) where that meets the blocks below `partners`."""
+    numbered = rows.withColumns({"block": block, "partner": partners}).where("partner > 0")
+    paired = numbered.withColumn("partner", F.expr("explode(sequence(0, partner - 1))"))
+    return paired.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
 
@@ -92,6 +92,11 @@ class Tokens:
         follows[np.searchsorted(self.start, np.flatnonzero(is_break), side="right")] = True
         return follows[:-1]
 
+    def within(self, text: int, start: int, end: int) -> slice:
+        """The tokens that overlap the code points from `start` to `end` of a text."""
+        start, end = np.clip(self.origins[text] + [start, end], self.origins[text], self.origins[text + 1])
+        return slice(np.searchsorted(self.end, start, side="right"), np.searchsorted(self.start, end))
+
     def spans(self, inside: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
         """The runs of tokens that are `inside`, cut before each that `opens`, which a text's first token must.
 
