@@ -110,7 +110,7 @@ def train_pii_tagger(
         (number, span.kind, span.start, span.end)
         for number, example in enumerate(sample)
         for span in example.spans or ()
-        if span and None not in span
+        if span and None not in (span.kind, span.start, span.end)
     ]
     kinds = sorted({kind for _, kind, _, _ in marks})
 
