@@ -26,6 +26,9 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _FEATURE_BITS = 20
 _FINDINGS = "struct<score double, spans array<struct<start int, end int, probability double>>>"
 
+# Marginals up to this are noise, which would add up to toxic words in any text that is long enough.
+_BACKGROUND = 0.05
+
 # A cue is this many times as frequent in toxic documents as in clean ones, with at least this G statistic. Within a
 # document it must also reach this share of the strongest cue there, which otherwise explains the label by itself.
 _CUE_RATIO, _CUE_EVIDENCE, _CUE_SHARE = 10.0, 10.0, 0.3
@@ -43,7 +46,7 @@ def _features(words: Tokens, opens: np.ndarray) -> np.ndarray:
 
 def _evidence(toxic: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
     """A row per document: 1, its greatest marginal, and on a log scale its expected toxic words and their density."""
-    expected, greatest = np.bincount(owners, toxic, documents), np.zeros(documents)
+    expected, greatest = np.bincount(owners, toxic * (toxic > _BACKGROUND), documents), np.zeros(documents)
     np.maximum.at(greatest, owners, toxic)
     percent = 100 * expected / (np.bincount(owners, minlength=documents) + 20)
     return np.column_stack([np.ones(documents), greatest, np.log1p(expected), np.log1p(5 * percent)])
