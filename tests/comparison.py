@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame
 
 from candlemill.queries.expected import expected_sql
 
-TABLES = ("daily_quotes", "history_quotes", "quote_files", "bronze_stock_prices", "ticker_universe", "sector_map")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The rows of a statement over the input tables in a folder, each a Parquet file or a folder of them."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
