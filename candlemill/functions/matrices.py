@@ -8,19 +8,28 @@ stocks were grouped.
 import sys
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# This is the only code that runs in Python workers. Sent along with the tasks, it needn't be installed on executors.
+from candlemill.functions.graphs import connect
+
+# Sent along with the tasks, this code needn't be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Stocks = pa.Table | pa.RecordBatch
 
 _MOST_CELLS = 2**23
 
+# The stocks of each block whose correlations are worked out at a time.
+_PIECE = 1024
+
+# A signature of this many bits tells the angle between two stocks to within about two degrees.
+_SIGNATURE_BITS = 2048
+
 
 def _entries(stocks: Stocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the day and the value of every return."""
@@ -49,34 +58,35 @@ def _in_pieces(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
-def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and their returns on the days that any two stocks have in common."""
-    rows = [np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block")]
-    days = _days(tile, least_stocks=2)
-    return *rows, *(_matrix(tile.take(block), days) for block in rows)
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of a tile's two blocks."""
+    return [np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block")]
 
 
 def _is_diagonal(tile: pa.Table) -> bool:
     return tile["left_block"][0] == tile["right_block"][0]
 
 
-def _correlated(tile: pa.Table, least_days: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """For each close pair of a sorted tile: its two rows, its number of common days and its Pearson correlation."""
-    left, right, x, y = _sides(tile)
-    has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float).T
-    x, y = np.nan_to_num(x), np.nan_to_num(y).T
-    days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    covariance = days * (x @ y) - sum_x * sum_y
-    variances = (days * (x**2 @ has_y) - sum_x**2) * (days * (has_x @ y**2) - sum_y**2)
-    is_close = (days >= least_days) & (variances > 0) & (covariance >= threshold * np.sqrt(np.abs(variances)))
-    pairs = np.nonzero(np.triu(is_close, 1) if _is_diagonal(tile) else is_close)
-    return left[pairs[0]], right[pairs[1]], days[pairs].astype(np.int64), covariance[pairs] / np.sqrt(variances[pairs])
+def _correlated(tile: pa.Table, least_days: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Piece by piece, a sorted tile's close pairs: their two rows, their common days and their Pearson correlation."""
+    lefts, rights = (np.split(rows, range(_PIECE, len(rows), _PIECE)) for rows in _sides(tile))
+    for left, right in combinations_with_replacement(lefts, 2) if _is_diagonal(tile) else product(lefts, rights):
+        shared_days = _days(tile.take(np.union1d(left, right)), least_stocks=2)
+        x, y = _matrix(tile.take(left), shared_days), _matrix(tile.take(right), shared_days)
+        has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float).T
+        x, y = np.nan_to_num(x), np.nan_to_num(y).T
+        days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+        covariance = days * (x @ y) - sum_x * sum_y
+        variances = (days * (x**2 @ has_y) - sum_x**2) * (days * (has_x @ y**2) - sum_y**2)
+        is_close = (days >= least_days) & (variances > 0) & (covariance >= threshold * np.sqrt(np.abs(variances)))
+        a, b = np.nonzero(np.triu(is_close, 1) if left is right else is_close)
+        yield left[a], right[b], days[a, b].astype(np.int64), covariance[a, b] / np.sqrt(variances[a, b])
 
 
 def correlated_pairs(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
     """The tile's pairs whose correlation over their common days reaches the threshold, the lesser symbol first."""
     tile = tile.sort_by("symbol")
-    *ends, days, correlation = _correlated(tile, least_days, threshold)
+    *ends, days, correlation = map(np.concatenate, zip(*_correlated(tile, least_days, threshold)))
     a, b = np.sort(ends, axis=0)
     columns = [tile["symbol"].take(a), tile["symbol"].take(b), tile["sector"].take(a), days, correlation]
     return pa.table(columns, names=["symbol_a", "symbol_b", "sector", "common_days", "correlation"])
@@ -85,63 +95,72 @@ def correlated_pairs(tile: pa.Table, least_days: int, threshold: float) -> pa.Ta
 def linked_stocks(tile: pa.Table, least_days: int, threshold: float) -> pa.Table:
     """`correlated_pairs` as one row per stock: its number of links, and the least symbol that they lead to."""
     tile = tile.sort_by("symbol")
-    a, b, *_ = _correlated(tile, least_days, threshold)
-    roots = np.arange(len(tile))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    stocks, links = np.unique(np.concatenate([a, b]), return_counts=True)
-    columns = [tile["symbol"].take(stocks), tile["symbol"].take(roots[stocks]), tile["sector"].take(stocks), links]
+    roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for a, b, *_ in _correlated(tile, least_days, threshold):
+        roots = connect(roots, a, b)
+        links += np.bincount(np.concatenate([a, b]), minlength=len(tile))
+    stocks, symbols = np.flatnonzero(links), tile["symbol"]
+    columns = [symbols.take(stocks), symbols.take(roots[stocks]), tile["sector"].take(stocks), links[stocks]]
     return pa.table(columns, names=["symbol", "root", "sector", "links"])
 
 
-def most_similar(tile: pa.Table, count: int, threshold: float) -> pa.Table:
-    """For each stock of the tile, its `count` best peers on the other side whose cosine reaches the threshold."""
+def signatures(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Each stock's `signature`, its sides of random hyperplanes, and `bits` of them as its `buckets` in each table."""
+    planes = max(tables * bits, _SIGNATURE_BITS)
+
+    @cache
+    def planes_on(day: int) -> np.ndarray:
+        # Seeding by day gives every task the same planes, whichever days it sees.
+        return np.random.default_rng([seed, day + 2**31]).standard_normal(planes)
+
+    for stocks in _in_pieces(batches, planes):
+        days = _days(stocks)
+        sides = np.nan_to_num(_matrix(stocks, days)) @ np.array([planes_on(day) for day in days.tolist()]) > 0
+        buckets = sides[:, : tables * bits].reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
+        packed = [row.tobytes() for row in np.packbits(sides[:, :_SIGNATURE_BITS], axis=1)]
+        yield pa.record_batch({"symbol": stocks["symbol"], "signature": packed, "buckets": list(buckets)})
+
+
+def likely_peers(tile: pa.Table, count: int, threshold: float) -> pa.Table:
+    """For each stock of the tile, the `count` on the other side whose signatures agree best, ties to lesser symbols.
+
+    Pairs whose share of agreeing bits is over five standard errors short of that at the threshold are left out.
+    """
     tile = tile.sort_by("symbol")
-    left, right, x, y = _sides(tile)
-    rows, _, values = _entries(tile)
-    lengths = np.sqrt(np.bincount(rows, values**2))
-    cosines = np.nan_to_num(x) @ np.nan_to_num(y).T
-    cosines /= np.outer(lengths[left], lengths[right])
+    packed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    signs, (left, right) = np.unpackbits(packed, axis=1).astype(np.float32) - 0.5, _sides(tile)
+    agreement = 0.5 + 2 * (signs[left] @ signs[right].T) / _SIGNATURE_BITS
+    least = 1 - np.arccos(threshold) / np.pi - 5 * 0.5 / np.sqrt(_SIGNATURE_BITS)
     if _is_diagonal(tile):
-        np.fill_diagonal(cosines, -np.inf)
+        np.fill_diagonal(agreement, -np.inf)
 
     def best(own: np.ndarray, other: np.ndarray, scores: np.ndarray) -> pa.Table:
-        has_peer = (scores >= threshold).any(axis=1)
+        has_peer = (scores >= least).any(axis=1)
         own, scores = own[has_peer], scores[has_peer]
-        peers, similarity = np.zeros((len(own), count), int), np.zeros((len(own), count))
-        for place in range(count if len(own) else 0):
-            # Of equal scores this takes the first, which is that of the lesser symbol.
-            taken = np.arange(len(own)), scores.argmax(axis=1)
-            peers[:, place], similarity[:, place], scores[taken] = taken[1], scores[taken], -np.inf
-        kept = np.nonzero(similarity >= threshold)
-        columns = [tile["symbol"].take(own[kept[0]]), tile["symbol"].take(other[peers[kept]]), similarity[kept]]
-        return pa.table(columns, names=["symbol", "peer", "similarity"])
-
-    forward = best(left, right, cosines)
-    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, left, cosines.T)])
-
+        peers = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        scores = np.take_along_axis(scores, peers, axis=1)
+        kept = np.nonzero(scores >= least)
+        columns = [tile["symbol"].take(own[kept[0]]), tile["symbol"].take(other[peers[kept]]), scores[kept]]
+        return pa.table(columns, names=["symbol", "peer", "agreement"])
 
-def with_signatures(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Add `buckets`: for each of `tables` hash tables, the sides of `bits` random hyperplanes on which a stock lies."""
+    forward = best(left, right, agreement)
+    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, left, agreement.T)])
 
-    @cache
-    def planes_on(day: int) -> np.ndarray:
-        # Seeding by day gives every task the same planes, whichever days it sees.
-        return np.random.default_rng([seed, day + 2**31]).standard_normal(tables * bits)
 
-    for stocks in _in_pieces(batches, tables * bits):
-        days = _days(stocks)
-        sides = np.nan_to_num(_matrix(stocks, days)) @ np.array([planes_on(day) for day in days.tolist()]) > 0
-        buckets = sides.reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
-        yield stocks.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+def cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The exact `similarity` of each stock and the `peer` in its row, which has `peer_days` and `peer_ticks`."""
+    for pairs in _in_pieces(batches, _MOST_CELLS // _PIECE):
+        sides = pairs, pa.record_batch({"days": pairs["peer_days"], "ticks": pairs["peer_ticks"]})
+        days = np.union1d(*map(_days, sides))
+        x, y = (np.nan_to_num(_matrix(side, days)) for side in sides)
+        similarity = np.vecdot(x, y) / (np.sqrt(np.vecdot(x, x)) * np.sqrt(np.vecdot(y, y)))
+        yield pa.record_batch({"symbol": pairs["symbol"], "peer": pairs["peer"], "similarity": similarity})
 
 
 def gram_product(batches: Iterable[pa.RecordBatch], days: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One task's share of `returns.T @ returns @ basis`, with a row for each of `days`. Missing returns count as 0."""
-    product = np.zeros_like(basis)
+    total = np.zeros_like(basis)
     for stocks in _in_pieces(batches, len(days)):
         returns = np.nan_to_num(_matrix(stocks, days))
-        product += returns.T @ (returns @ basis)
-    yield pa.record_batch({"day": days, "product": pa.array(list(product), pa.list_(pa.float64()))})
+        total += returns.T @ (returns @ basis)
+    yield pa.record_batch({"day": days, "product": pa.array(list(total), pa.list_(pa.float64()))})

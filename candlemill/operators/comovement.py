@@ -5,14 +5,11 @@ blocks make a *tile*, and one task compares a tile by matrix products. A large g
 The returns must have passed `ordinary_returns`.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from candlemill import schemas
 from candlemill.functions import matrices
 from candlemill.functions.exact import to_ticks
 from candlemill.operators.components import connected_components
@@ -25,16 +22,11 @@ CORRELATION_THRESHOLD = 0.8
 SIMILARITY_THRESHOLD = 0.7
 PEERS = 5
 
-# Stocks per block. Either kind of tile then needs a few hundred megabytes at most.
-CORRELATION_BLOCK = 1024
+# Stocks per block. Either kind of tile then needs a few hundred megabytes at most. Large blocks keep the copies of a
+# stock few, and a task works through them in smaller pieces.
+CORRELATION_BLOCK = 16_384
 SIMILARITY_BLOCK = 4096
 
-# Hashing may miss a pair that lies right on the threshold with this chance; closer pairs are missed far less often.
-_MISS_CHANCE = 0.03
-
-# The cosine of two unrelated stocks, which share only the market's moves. It serves to size the hash tables.
-_USUAL_SIMILARITY = 0.3
-
 
 def return_vectors(returns: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame:
     """One row per stock with enough `ordinary_returns`: their `days` and their `ticks`, one per day at most."""
@@ -101,56 +93,45 @@ def comovement_groups(
     return grouped.select("symbol", "group_symbol", "group_size", "sector", "link_count")
 
 
-def hashing_plan(stocks: int, threshold: float, block_size: int) -> tuple[int, int]:
-    """The number of hash tables and of bits in each that copies a stock to the fewest tiles.
-
-    More bits make smaller buckets but need more tables for the same recall. For a small market the answer is one table
-    without bits, which is an exact search. Beyond it the copies of a stock grow far more slowly than the market.
-    """
-
-    def same_bucket(cosine: float, bits: int) -> float:
-        return (1 - math.acos(cosine) / math.pi) ** bits
-
-    def tables(bits: int) -> int:
-        chance = same_bucket(threshold, bits)
-        return 1 if chance == 1 else math.ceil(math.log(_MISS_CHANCE) / math.log1p(-chance))
-
-    def copies(bits: int) -> int:
-        return tables(bits) * math.ceil(stocks * same_bucket(_USUAL_SIMILARITY, bits) / block_size)
-
-    bits = min(range(63), key=copies)
-    return tables(bits), bits
-
-
 def similar_stocks(
     returns: DataFrame,
     threshold: float = SIMILARITY_THRESHOLD,
     count: int = PEERS,
     least_days: int = LEAST_DAYS,
+    tables: int = 48,
+    bits: int = 8,
+    shortlist: int = 40,
     block_size: int = SIMILARITY_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
     """Each stock's `count` closest peers in the whole market by the cosine of their returns, missing days being 0.
 
-    Stocks are compared only within the buckets of random-hyperplane hash tables (Charikar, 2002), so a few peers can
-    be missed. The similarities that are reported are exact.
+    A stock's signature is its sides of many random hyperplanes (Charikar, 2002). Each of `tables` hash tables buckets
+    the signatures by `bits` of them, so a pair at the angle a meets with the chance 1 - (1 - (1 - a/pi)^bits)^tables:
+    99 percent at a cosine of 0.7 with the defaults. One more bit halves the buckets and calls for a third more tables.
+    Only signatures are copied to the tables. The `shortlist` peers whose signatures agree best with a stock's then get
+    their exact cosine, once. So a few peers can be missed, and the similarities that are reported are exact.
     """
     moving = return_vectors(returns, least_days).where("array_min(ticks) != 0 OR array_max(ticks) != 0")
     vectors = materialize(moving, "return-vectors")
-    tables, bits = hashing_plan(vectors.count(), threshold, block_size)
-    if bits:
-        signed = vectors.mapInArrow(
-            lambda batches: matrices.with_signatures(batches, tables, bits, seed),
-            schemas.schema_of(*vectors.schema, buckets=ArrayType(schemas.LONG)),
-        )
-        signed = materialize(signed, "signatures")
-    else:
-        signed = vectors.withColumn("buckets", F.expr("array(0L)"))
-    bucketed = signed.selectExpr("symbol", "days", "ticks", "posexplode(buckets) AS (hash_table, bucket)")
-    candidates = _by_tile(bucketed, ["hash_table", "bucket"], block_size).applyInArrow(
-        lambda tile: matrices.most_similar(tile, count, threshold), "symbol string, peer string, similarity double"
+    signed = vectors.mapInArrow(
+        lambda batches: matrices.signatures(batches, tables, bits, seed),
+        "symbol string, signature binary, buckets array<bigint>",
+    )
+    bucketed = materialize(signed, "signatures").selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (no, bucket)")
+    proposed = _by_tile(bucketed, ["no", "bucket"], block_size).applyInArrow(
+        lambda tile: matrices.likely_peers(tile, shortlist, threshold), "symbol string, peer string, agreement float"
     )
-    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
-    # A pair that shares several buckets is found several times, with the same similarity.
-    placed = candidates.withColumn("position", F.dense_rank().over(best_first)).where(f"position <= {count}")
-    return placed.select("symbol", "peer", "position", "similarity").distinct()
+    # A pair that shares several buckets is proposed several times, with the same agreement.
+    shortlisted = _best_peers(proposed, "agreement", shortlist).select("symbol", "peer").distinct()
+
+    peers = vectors.toDF("peer", "peer_days", "peer_ticks")
+    pairs = join_lookup(materialize(shortlisted, "shortlists"), peers, ["peer"]).join(vectors, "symbol")
+    scored = pairs.mapInArrow(matrices.cosines, "symbol string, peer string, similarity double")
+    close = scored.where(F.col("similarity") >= threshold)
+    return _best_peers(close, "similarity", count).select("symbol", "peer", "position", "similarity")
+
+
+def _best_peers(pairs: DataFrame, score: str, count: int) -> DataFrame:
+    best_first = Window.partitionBy("symbol").orderBy(F.desc(score), "peer")
+    return pairs.withColumn("position", F.dense_rank().over(best_first)).where(f"position <= {count}")
