@@ -66,6 +66,13 @@ def price_change(old: str, new: str, kind: DecimalType = RETURN) -> Column:
     return percent_change(_ticks(old), _ticks(new), kind)
 
 
+def rescaled_price(price: str, new_ticks: str, old_ticks: str) -> Column:
+    """A price times the ratio of two positive prices in ticks; null if the result is too large to store."""
+    product = f"CAST({_ticks(price)} AS decimal(13,0)) * {new_ticks}"
+    fits = f"2 * abs({product}) + {old_ticks} < CAST({old_ticks} AS decimal(13,0)) * {2 * 10**PRICE.precision}"
+    return F.when(F.expr(fits), decimal_quotient(product, old_ticks, PRICE))
+
+
 def mean_of_total(total: str, count: str) -> Column:
     """A sum of returns divided by their number, to four places; null if there are none."""
     return decimal_quotient(f"CAST(CAST({total} AS decimal(32,4)) * {TICKS_PER_UNIT} AS decimal(34,0))", count, RETURN)

@@ -1,12 +1,15 @@
-"""How the past changes: splits that come after a bar was stored, and late bars that restate published returns."""
+"""How the past changes: splits and dividends that come after a bar was stored, and late bars that restate returns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.exact import percent_change, to_ticks
+from candlemill.functions.exact import percent_change, rescaled_price, to_ticks
 from candlemill.functions.rolling import newest_first, previous, so_far, whole
+from candlemill.operators.changes import INSERTED
 from candlemill.operators.normalize import normalize_quotes
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_KEY, NUMBERS, PRICES, RETURN
+
+KEPT = "kept"
 
 # The last day whose splits and dividends the vendor had applied to a stored bar.
 _ADJUSTED_THROUGH = "greatest(date, CAST(loaded_at AS date))"
@@ -34,28 +37,75 @@ def corporate_actions(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
     return counted.where("action IS NOT NULL").selectExpr(*BAR_KEY, "action", "amount", "first_reported", "stale_bars")
 
 
+def _with_pending(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add the number of a stock's `actions` that are `pending` for each stored bar, and their amounts' product."""
+    per_stock = actions.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(date, amount))) AS actions"))
+    amounts = f"coalesce(filter(actions, action -> action.date > {_ADJUSTED_THROUGH}).amount, array())"
+    return bars.join(per_stock, "symbol", "left").selectExpr(
+        *bars.columns,
+        f"CAST(size({amounts}) AS bigint) AS pending",
+        f"aggregate({amounts}, 1D, (product, amount) -> product * amount) AS factor",
+    )
+
+
+def _with_adjusted_return(bars: DataFrame) -> DataFrame:
+    change = F.expr("try_divide(100 * (adj_close - prev_close), prev_close)")
+    return bars.withColumn("prev_close", previous("adj_close")).withColumn("adj_return_pct", change)
+
+
 def split_adjusted_prices(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     """Restate valid stored bars, with their `loaded_at`, for the splits that the vendor hadn't yet applied to them.
 
     The vendor adjusts prices as it delivers them and the store never updates, so a later split leaves a false jump.
     """
-    splits = _reported(quotes, "stock_splits")
-    per_stock = splits.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(date, amount))) AS splits"))
-    pending = f"filter(splits, split -> split.date > {_ADJUSTED_THROUGH})"
-    factor = F.expr(f"coalesce(aggregate({pending}, 1D, (product, split) -> product * split.amount), 1D)")
-    adjusted = (
-        bars.join(per_stock, "symbol", "left")
-        .withColumn("factor", factor)
-        .withColumn("adj_close", F.expr("try_divide(CAST(close AS double), factor)"))
-        .withColumn("prev_close", previous("adj_close"))
-    )
-    return adjusted.selectExpr(
-        *BAR_KEY,
-        "factor",
-        "adj_close",
-        "volume * factor AS adj_volume",
-        "try_divide(100 * (adj_close - prev_close), prev_close) AS adj_return_pct",
+    pending = _with_pending(bars, _reported(quotes, "stock_splits"))
+    adjusted = _with_adjusted_return(pending.withColumn("adj_close", F.expr("try_divide(double(close), factor)")))
+    return adjusted.selectExpr(*BAR_KEY, "factor", "adj_close", "volume * factor AS adj_volume", "adj_return_pct")
+
+
+def with_split_returns(rows: DataFrame, split_adjusted: DataFrame) -> DataFrame:
+    """Replace each `daily_return_pct` that spans a split's false jump by that of the `split_adjusted_prices`."""
+    jumps = split_adjusted.withColumn("prev_factor", previous("factor")).where("factor != prev_factor")
+    true_returns = jumps.select(*BAR_KEY, F.col("adj_return_pct").try_cast(RETURN).alias("true_return"))
+    joined = rows.join(true_returns, BAR_KEY, "left")
+    return joined.withColumn("daily_return_pct", F.coalesce("true_return", "daily_return_pct")).drop("true_return")
+
+
+def dividend_adjusted_prices(bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Restate valid stored bars, with their `loaded_at`, for the dividends paid since, as a fresh download would.
+
+    A dividend scales all earlier prices by 1 - dividend / close, both from the latest quote of its day that has a
+    dividend between 0 and its close. Splits are left alone, and nothing is rounded.
+    """
+    paying = quotes.where("dividends > 0 AND dividends < close AND close < double('inf')")
+    ratios = paying.withColumn("ratio", F.expr("1 - try_divide(dividends, close)"))
+    pending = _with_pending(bars, _reported(ratios, "ratio"))
+    prices = {f"adj_{name}": F.col(name) * F.col("factor") for name in PRICES}
+    adjusted = _with_adjusted_return(pending.withColumns(prices))
+    return adjusted.selectExpr(*BAR_KEY, "pending AS dividend_count", "factor", *prices, "adj_return_pct")
+
+
+def repaired_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored bars with `fresh` ones laid over them, each with its `action`. Other columns of either are passed on.
+
+    A key with a positive close in both is an anchor: their ratio is how far the vendor has readjusted the past there.
+    A bar without a fresh one has its prices multiplied by the ratio of its stock's next anchor, if there is one.
+    """
+    numbers = F.struct(*NUMBERS)
+    old, new = (bars.withColumn(name, numbers).drop(*NUMBERS) for bars, name in ((stored, "old"), (fresh, "new")))
+    closes = F.struct(to_ticks("new.close").alias("new"), to_ticks("old.close").alias("old"))
+    anchor = F.last(F.when(F.expr("new.close > 0 AND old.close > 0"), closes), ignorenulls=True)
+    anchored = old.join(new, BAR_KEY, "full").withColumn("anchor", anchor.over(so_far(newest_first())))
+
+    prices = (rescaled_price(f"old.{name}", "anchor.new", "anchor.old").alias(name) for name in PRICES)
+    rescaled = F.when(F.isnotnull("anchor"), F.struct(*prices, F.col("old.volume").alias("volume")))
+    action = (
+        F.when(F.isnull("old"), INSERTED)
+        .when(F.expr("repaired <=> old"), KEPT)
+        .otherwise(F.expr("if(new IS NULL, 'rescaled', 'replaced')"))
     )
+    repaired = anchored.withColumn("repaired", F.coalesce("new", rescaled, "old")).withColumn("action", action)
+    return repaired.select("*", "repaired.*").drop("old", "new", "anchor", "repaired")
 
 
 def point_in_time_returns(bars: DataFrame) -> DataFrame:

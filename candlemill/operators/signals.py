@@ -78,17 +78,18 @@ def signal_forward_returns(indicators: DataFrame, horizons: Sequence[int] = HORI
 def signal_backtest(indicators: DataFrame, strategies: Mapping[str, str] = STRATEGIES) -> DataFrame:
     """Day by day, what each strategy earns by holding in equal parts the stocks that met its condition a bar earlier.
 
-    `entries` counts the holdings that are new. A move too large to be ordinary is taken for a data error and left out
-    of the mean. Trading costs nothing, and a strategy without holdings stays in cash.
+    `entries` counts the holdings that are new. Every return counts, and `suspect_moves` says how many of a day's are
+    too large to be ordinary. Pass the rows through `with_split_returns` first, or a split reads as a loss. Trading
+    costs nothing, and a strategy without holdings stays in cash.
     """
     held = {f"{name}_{age}": previous(condition, age) for name, condition in strategies.items() for age in (1, 2)}
-    move = f"if(abs(daily_return_pct) <= {ORDINARY_RETURN}, daily_return_pct, NULL)"
     results = (
         F.struct(
             F.lit(name).alias("strategy"),
             F.expr(f"count_if({name}_1) AS holdings"),
             F.expr(f"count_if({name}_1 AND {name}_2 IS NOT TRUE) AS entries"),
-            mean_return(f"if({name}_1, {move}, NULL)").alias("mean_return"),
+            F.expr(f"count_if({name}_1 AND abs(daily_return_pct) > {ORDINARY_RETURN}) AS suspect_moves"),
+            mean_return(f"if({name}_1, daily_return_pct, NULL)").alias("mean_return"),
         )
         for name in strategies
     )

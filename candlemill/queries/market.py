@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import comovement, market, sectors, signals
 from candlemill.operators.metrics import ordinary_returns
+from candlemill.operators.restatements import with_split_returns
+from candlemill.queries.audits import split_adjusted_prices
 from candlemill.queries.common import read_indicators, read_returns, read_sector_returns
 from candlemill.sources.tables import Inputs
 
@@ -25,7 +27,8 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns and equity curves of holding bullish or oversold stocks, next to those of the whole market."""
-    return signals.signal_backtest(read_indicators(spark, data_dir))
+    indicators = with_split_returns(read_indicators(spark, data_dir), split_adjusted_prices(spark, data_dir))
+    return signals.signal_backtest(indicators)
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
