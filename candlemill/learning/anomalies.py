@@ -4,6 +4,7 @@ A bar is described by a few ratios, each measured against what is usual for its
 outer quantiles of each ratio among the stored bars, so the few faults in the store itself don't distort it.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,10 @@ from candlemill.storage.scratch import materialize
 # A score of 1 lies on an outer quantile, beyond which this share of the stored bars falls on either side.
 TAIL_SHARE = 0.005
 SUSPECT_SCORE = 3.0
-MAX_SCORE = 1000.0
 
-# A stock's usual move starts out as if this many days had shown this relative change. Days that move by more than
-# the largest move are left out of it.
+# A stock's usual move starts out as if this many days had shown this relative change.
 _PRIOR_DAYS = 5
-_PRIOR_MOVE = 0.015
-_LARGEST_MOVE = 0.1
+_PRIOR_MOVE = 0.01
 
 # The least distance from a median to its outer quantiles, for ratios that normally don't vary at all.
 _LEAST_SPREAD = 0.01
@@ -74,12 +72,12 @@ def _with_ratios(bars: DataFrame) -> DataFrame:
 def with_expectations(days: DataFrame) -> DataFrame:
     """Add what its stock's earlier days lead one to expect of each bar: two closes, a usual move and a usual volume."""
     earlier = before(by_stock())
-    # A frozen price says as little about the usual move as a faulty one.
-    move = F.expr(f"if(change > 0 AND change <= {_LARGEST_MOVE}, change, NULL)")
-    total_move = F.coalesce(F.sum(move).over(earlier), F.lit(0)) + _PRIOR_DAYS * _PRIOR_MOVE
+    # The usual move is the geometric mean of all moves, which a few faulty ones hardly shift. A frozen price has none.
+    move = F.ln("change")
+    total_move = F.coalesce(F.sum(move).over(earlier), F.lit(0)) + _PRIOR_DAYS * math.log(_PRIOR_MOVE)
     expectations = {
         "earlier_close": previous("prev_close"),
-        "usual_move": total_move / (F.count(move).over(earlier) + _PRIOR_DAYS),
+        "usual_move": F.exp(total_move / (F.count(move).over(earlier) + _PRIOR_DAYS)),
         "usual_volume": F.avg(F.ln("volume")).over(earlier),
     }
     paired = days.withColumn("prev_close", F.last("close", ignorenulls=True).over(earlier))
@@ -96,8 +94,9 @@ def learn_normal_ranges(days: DataFrame) -> dict[str, NormalRange]:
 def bad_bar_scores(quotes: DataFrame, stored_bars: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score each distinct quote by its most unusual ratio, which is named as the `reason`.
 
-    A quote without a date, or with a missing, infinite or negative number or a price of 0, is 'unusable' and gets
-    `MAX_SCORE`. `passes_gate` tells the suspects that only this model finds from those the gate would refuse too.
+    A quote without a date, or with a missing, infinite or negative number or a price of 0, is a suspect for
+    the reason 'unusable', whatever its other numbers score. `passes_gate` tells the suspects that only this model finds
+    from those the gate would refuse too.
     """
     is_finite = "open + high + low + close + volume < double('inf')"
     checks = {
@@ -113,15 +112,14 @@ def bad_bar_scores(quotes: DataFrame, stored_bars: DataFrame, suspect_score: flo
     days = materialize(with_expectations(last_bar_per_key(known, ["quote_id"])), "expectations")
     ranges = learn_normal_ranges(days.where(F.col("quote_id") == _STORED))
 
-    scores = {"none": F.lit(0.0), "unusable": F.expr("if(is_usable, NULL, double('inf'))")}
-    scores |= {name: normal.score(name) for name, normal in ranges.items()}
-    reason = F.coalesce(*(F.expr(f"if({name} = score, '{name}', NULL)") for name in scores))
+    scores = {"none": F.lit(0.0)} | {name: normal.score(name) for name, normal in ranges.items()}
+    highest = F.coalesce(*(F.expr(f"if({name} = score, '{name}', NULL)") for name in scores))
     return (
         _with_ratios(join_lookup(incoming, days.drop("quote_id", *NUMBERS), BAR_KEY, "left"))
         .withColumns(scores)
-        .withColumn("score", F.greatest(*scores))
-        .withColumn("reason", reason)
-        .selectExpr("quote_id", *BAR_KEY, f"least(score, {MAX_SCORE}D) AS score", "reason", "passes_gate")
+        .withColumns({"score": F.greatest(F.lit(0.0), *scores), "is_unusable": F.expr("is_usable IS NOT TRUE")})
+        .withColumn("reason", F.when(F.col("is_unusable"), "unusable").otherwise(highest))
+        .select("quote_id", *BAR_KEY, "score", "reason", "is_unusable", "passes_gate")
         .distinct()
-        .withColumn("is_suspect", F.col("score") > suspect_score)
+        .withColumn("is_suspect", F.col("is_unusable") | (F.col("score") > suspect_score))
     )

@@ -148,6 +148,8 @@ def test_faults_that_pass_the_gate_stand_out_and_sound_quotes_do_not(spark):
         215: ("volume_level", {"volume": 10**7}),
         220: ("day_range", {"high": 10_000}),
         225: ("unusable", {"volume": -1}),
+        230: ("outside_range", {"open": 10_000}),
+        235: ("outside_range", {"open": 100_000}),
     }
     stored = frame(spark, schemas.BARS, (stored_bar("A", day(number), 1, **usual()) for number in range(200)))
     quotes = [quote(n, day(n) + timedelta(days=1), "A.NS", day(n), **usual()) for n in range(200, 240)]
@@ -158,3 +160,6 @@ def test_faults_that_pass_the_gate_stand_out_and_sound_quotes_do_not(spark):
     assert scores.count() == len(quotes)
     suspects = tuples(scores.where("is_suspect"), "quote_id", "reason", "passes_gate")
     assert suspects == [(quote_id, reason, True) for quote_id, (reason, _) in faults.items()]
+    worst = scores.orderBy(F.desc("score")).take(2)
+    assert [row.quote_id for row in worst] == [235, 230] and worst[0].score > worst[1].score > 1000
+    assert tuples(scores.where("is_unusable"), "quote_id") == [(225,)]
