@@ -55,7 +55,9 @@ def average_true_range(bars: DataFrame, length: int = RSI_BARS) -> DataFrame:
 
 def stochastic_oscillator(bars: DataFrame, length: int = RSI_BARS, smoothing: int = 3) -> DataFrame:
     """Where the close lies in the range of the last `length` bars, null if they have none, and a short mean of that."""
-    ranges = bars.withColumns({"lowest": trailing("min(low)", length), "highest": trailing("max(high)", length)})
+    # A faulty close can lie outside its own bar's range.
+    extremes = {"lowest": "min(least(low, close))", "highest": "max(greatest(high, close))"}
+    ranges = bars.withColumns({name: trailing(extreme, length) for name, extreme in extremes.items()})
     position = F.expr("try_divide(100 * CAST(close - lowest AS double), highest - lowest)")
     return ranges.withColumn("percent_k", position).select(
         *BAR_KEY, "percent_k", trailing("avg(percent_k)", smoothing).alias("percent_d")

@@ -17,6 +17,9 @@ from candlemill.storage.scratch import materialize, measured
 
 SECTOR_DAY = ["date", "sector"]
 
+# A return of less than this size has at most 15 digits.
+_EXACT_IN_A_DOUBLE = 10**11
+
 # The columns that the sector mart takes over from the indicator mart.
 INDICATOR_COLUMNS = [name for name in schemas.SECTOR_MART.names if name in schemas.INDICATOR_MART.names]
 
@@ -119,11 +122,20 @@ def sector_board(returns: DataFrame) -> DataFrame:
 
 
 def return_quantiles(returns: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of each sector's daily returns per month, by a mergeable sketch."""
-    percentiles = f"percentile_approx(daily_return_pct, array(0.05D, 0.5D, 0.95D), {round(1 / rank_error)})"
-    return (
-        returns.where("daily_return_pct IS NOT NULL")
-        .groupBy("sector", month_start().alias("month_start"))
-        .agg(F.expr("count(*) AS return_count"), F.expr(f"{percentiles} AS p"))
-        .selectExpr("sector", "month_start", "return_count", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
-    )
+    """Estimate the 5th, 50th and 95th percentile of each sector's daily returns per month, by a mergeable sketch.
+
+    The sketch holds doubles. An estimate too large for one to keep its digits is traced back to its return.
+    """
+    group, shares = ["sector", "month_start"], {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    known = returns.select("sector", month_start().alias("month_start"), F.col("daily_return_pct").alias("exact"))
+    known = known.where("exact IS NOT NULL").withColumn("estimate", F.col("exact").cast("double"))
+    sketch = F.percentile_approx("estimate", list(shares.values()), round(1 / rank_error))
+    sketched = known.groupBy(*group).agg(F.expr("count(*) AS return_count"), sketch.alias("estimates"))
+    estimates = sketched.selectExpr(*group, "return_count", "posexplode(estimates) AS (place, estimate)")
+
+    large = known.where(F.abs("exact") >= _EXACT_IN_A_DOUBLE)
+    originals = large.groupBy(*group, "estimate").agg(F.expr("min(exact) AS exact"))
+    traced = join_lookup(estimates, measured(originals), [*group, "estimate"], "left", match_nulls=True)
+    value = F.coalesce("exact", F.col("estimate").try_cast(schemas.RETURN))
+    columns = (F.max(F.when(F.col("place") == place, value)).alias(name) for place, name in enumerate(shares))
+    return traced.groupBy(*group, "return_count").agg(*columns)

@@ -1,4 +1,4 @@
-"""Queries that learn a model from the bars and return its results."""
+"""Queries that learn a model from the bars and return its results. A forecast's model is kept in `model_path`."""
 
 from datetime import date
 
@@ -12,17 +12,21 @@ from candlemill.sources.tables import Inputs
 from candlemill.storage.scratch import materialize, scratch_path
 
 
-def next_day_direction(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM) -> DataFrame:
+def next_day_direction(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM, model_path: str | None = None
+) -> DataFrame:
     """The chance that each stock's next close is higher, from `cutoff` on, learned from the days before."""
     examples = materialize(forecasts.direction_examples(read_indicators(spark, data_dir)), "examples")
-    model = forecasts.train_direction(examples, cutoff, f"{scratch_path(spark, 'models')}/direction")
+    model = forecasts.train_direction(examples, cutoff, model_path or f"{scratch_path(spark, 'models')}/direction")
     return forecasts.predict_direction(examples.where(F.col("date") >= cutoff), model)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM, model_path: str | None = None
+) -> DataFrame:
     """Each stock's volatility over its next five bars, from `cutoff` on, learned from the days before."""
     examples = materialize(forecasts.volatility_examples(ordinary_returns(read_returns(spark, data_dir))), "examples")
-    model = forecasts.train_volatility(examples, cutoff, f"{scratch_path(spark, 'models')}/volatility")
+    model = forecasts.train_volatility(examples, cutoff, model_path or f"{scratch_path(spark, 'models')}/volatility")
     return forecasts.predict_volatility(examples.where(F.col("date") >= cutoff), model)
 
 

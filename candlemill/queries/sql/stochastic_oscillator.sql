@@ -2,7 +2,8 @@ SELECT *, avg(percent_k) OVER (PARTITION BY symbol ORDER BY date ROWS 2 PRECEDIN
 FROM (
     SELECT
         date, symbol,
-        100 * (close - min(low) OVER frame) / nullif(max(high) OVER frame - min(low) OVER frame, 0) AS percent_k
+        100 * (close - min(least(low, close)) OVER frame)
+            / nullif(max(greatest(high, close)) OVER frame - min(least(low, close)) OVER frame, 0) AS percent_k
     FROM {{stage_prices}}
     WINDOW frame AS (PARTITION BY symbol ORDER BY date ROWS 13 PRECEDING)
 )
