@@ -16,6 +16,7 @@ from candlemill.schemas import BAR_KEY
 GATE_RULES = ("not_empty", "positive_prices", "high_low", "critical_nulls")
 BATCH_CONSTRAINTS = ("null_dates", "null_symbols", "long_symbols", "overflows", "repeated_keys")
 CONSTRAINTS = (*BATCH_CONSTRAINTS, "stored_keys")
+SOUNDNESS = (*GATE_RULES, *BATCH_CONSTRAINTS)
 
 
 def _gate_violations() -> dict[str, Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import local_time
 from candlemill.operators import quality
+from candlemill.operators.deliveries import ticker_outcomes
 from candlemill.operators.joins import for_rereading, join_lookup
 from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars, filter_lookback
 from candlemill.plans.inserts import with_origin
@@ -36,9 +37,8 @@ def backfill(
     A download keeps its precedence over later ones even when its own keys are already stored. So a second run over
     the same downloads stores nothing.
     """
-    soundness = (*quality.GATE_RULES, *quality.BATCH_CONSTRAINTS)
-    verdicts = _load_downloads(downloads, universe, warehouse, as_of, days_back, soundness)
-    rules = (*soundness, "stored_keys", "contested_keys")
+    verdicts = _load_downloads(downloads, universe, warehouse, as_of, days_back, quality.SOUNDNESS)
+    rules = (*quality.SOUNDNESS, "stored_keys", "contested_keys")
     [failures] = verdicts.selectExpr(*(f"count_if({rule} > 0) AS {rule}" for rule in rules)).collect()
     failed_rules = {rule: failures[rule] for rule in rules if failures[rule]}
     for rule, count in failed_rules.items():
@@ -48,6 +48,15 @@ def backfill(
     return BackfillReport(verdicts, failed_rules, total_rows)
 
 
+def backfill_by_ticker(
+    frames: DataFrame, universe: DataFrame, warehouse: Warehouse, as_of: date, days_back: int = BACKFILL_DAYS
+) -> DataFrame:
+    """`backfill` from `read_wide_frames`, which are parsed only once. Returns what became of each listed ticker."""
+    frames = materialize(frames, "frames")
+    verdicts = backfill(frames, universe, warehouse, as_of, days_back).verdicts
+    return ticker_outcomes(frames, verdicts.where("appended_rows > 0"), universe, as_of, days_back)
+
+
 def append_downloads(
     downloads: DataFrame, universe: DataFrame, warehouse: Warehouse, as_of: date, days_back: int = BACKFILL_DAYS
 ) -> DataFrame:
@@ -81,8 +90,7 @@ def _load_downloads(
         .withColumn("checked_at", local_time(store.next_load_time()))
     )
 
-    download_log = warehouse.table(DOWNLOAD_LOG)
-    entries = download_log.write(verdicts)
+    entries = warehouse.table(DOWNLOAD_LOG).write(verdicts)
     accepted = bars_of(entries.rows.where("appended_rows > 0"))
-    store.insert(with_origin(coerce_bars(accepted), "download", "download_id"))
-    return download_log.publish(entries).rows
+    store.publish_logged(store.write_new(with_origin(coerce_bars(accepted), "download", "download_id")), entries)
+    return entries.rows

@@ -1,14 +1,33 @@
-"""Upkeep of the warehouse: testing its tables and compacting them."""
+"""Upkeep of the warehouse: testing its tables, compacting them and finding what they no longer use."""
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.audits import monthly_totals
 from candlemill.operators.layer_checks import layer_checks
+from candlemill.storage.catalog import METRICS_VIEW, STAGING_VIEW
 from candlemill.storage.scratch import materialize
-from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART, Warehouse
+from candlemill.storage.warehouse import (
+    BRONZE,
+    DOWNLOAD_LOG,
+    FILE_LOG,
+    INDICATOR_MART,
+    SECTOR_MART,
+    TABLE_NAMES,
+    Warehouse,
+)
+
+# The column by whose sum each relation in the catalog is checked.
+_MEASURES = {
+    BRONZE: "volume",
+    STAGING_VIEW: "close",
+    METRICS_VIEW: "stddev_20",
+    INDICATOR_MART: "rsi_14",
+    SECTOR_MART: "sector_avg_return",
+}
 
 
 class CompactionError(RuntimeError):
@@ -20,6 +39,23 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     return layer_checks(*map(warehouse.read, (BRONZE, INDICATOR_MART, SECTOR_MART)))
 
 
+def catalog_figures(spark: SparkSession, database: str) -> DataFrame:
+    """What a new session reads under a database's five names: kind, rows, last date and the sum of a measure."""
+    session = spark.newSession()
+
+    def figures(relation: str) -> DataFrame:
+        name = f"`{database}`.{relation}"
+        return session.table(name).selectExpr(
+            f"'{relation}' AS relation",
+            "'view' AS kind" if session.catalog.getTable(name).tableType == "VIEW" else "'table' AS kind",
+            "count(*) AS row_count",
+            "max(date) AS last_date",
+            f"sum(CAST({_MEASURES[relation]} AS decimal(38,4))) AS measure_sum",
+        )
+
+    return reduce(lambda rows, more: rows.union(more), map(figures, _MEASURES))
+
+
 def compact_store(warehouse: Warehouse, months: Collection[date] | None = None) -> DataFrame:
     """Rewrite the many small files of daily loads into few large ones per month, sorted by stock and date.
 
@@ -41,3 +77,11 @@ def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite any other table that grows by appends, such as a log or what a stream remembers, as one write."""
     table = warehouse.table(name)
     table.overwrite(table.read())
+
+
+def unused_locations(warehouse: Warehouse) -> list[str]:
+    """What no table uses any more. What a stopped job still owes the logs and the catalog is made up first."""
+    for log in (DOWNLOAD_LOG, FILE_LOG):
+        warehouse.store().complete_log(warehouse.table(log))
+    warehouse.update_catalog()
+    return [location for name in TABLE_NAMES for location in warehouse.table(name).unused_locations()]

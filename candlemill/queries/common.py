@@ -1,5 +1,8 @@
 """What the ready-made queries share: their default dates, scratch warehouses and the lazily derived layers."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +20,34 @@ AS_OF = date(2025, 1, 2)
 NEW_SINCE = datetime(2024, 12, 30)
 FORECAST_FROM = date(2024, 10, 1)
 
+DATABASE = "candlemill"
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A scratch warehouse without tables."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+@contextmanager
+def catalogued_warehouse(spark: SparkSession, target: str | None, database: str) -> Iterator[tuple[Warehouse, str]]:
+    """The warehouse at `target` with the name of its catalog database.
+
+    Without a target it is a scratch warehouse. Its files won't last, so it gets a database for the block alone.
+    """
+    if target:
+        yield Warehouse(spark, target), database
+        return
+    database = f"{database}_{uuid.uuid4().hex}"
+    try:
+        yield empty_warehouse(spark), database
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", {"name": database})
+
+
 def filled_warehouse(inputs: Inputs) -> Warehouse:
     """A scratch warehouse whose store is a copy of the input's bronze table."""
     warehouse = empty_warehouse(inputs.spark)
-    warehouse.store().copy_from(inputs.path(BRONZE))
+    warehouse.adopt(inputs.path(BRONZE))
     return warehouse
 
 

@@ -33,6 +33,7 @@ MEAN_PRICE = DecimalType(11, 2)
 RETURN = DecimalType(18, 4)
 DISTANCE = DecimalType(18, 2)
 RSI = DecimalType(5, 2)
+PRICE_SUM = DecimalType(38, 4)
 VOLUME_SUM = DecimalType(38, 0)
 
 
@@ -117,7 +118,19 @@ RUN_LOG = schema_of(
     today_rows=LONG,
     is_stale=FLAG,
 )
-DOWNLOAD_LOG = schema_of(
+FILE_RUN_LOG = schema_of(
+    run_date=DATE,
+    status=TEXT,
+    file_count=LONG,
+    skipped_files=LONG,
+    offered_rows=LONG,
+    offered_symbols=LONG,
+    inserted_rows=LONG,
+    inserted_close=PRICE_SUM,
+    total_rows=LONG,
+    is_stale=FLAG,
+)
+_DOWNLOAD_CHECKS = schema_of(
     download_id=LONG,
     row_count=LONG,
     not_empty=LONG,
@@ -129,11 +142,11 @@ DOWNLOAD_LOG = schema_of(
     long_symbols=LONG,
     overflows=LONG,
     repeated_keys=LONG,
-    stored_keys=LONG,
-    contested_keys=LONG,
-    appended_rows=LONG,
-    checked_at=LOCAL_TIME,
 )
+DOWNLOAD_LOG = schema_of(
+    *_DOWNLOAD_CHECKS, stored_keys=LONG, contested_keys=LONG, appended_rows=LONG, checked_at=LOCAL_TIME
+)
+REPAIR_LOG = schema_of(*_DOWNLOAD_CHECKS, is_sound=FLAG)
 FILE_LOG = schema_of(
     file_id=LONG,
     symbol=TEXT,
@@ -148,6 +161,12 @@ FILE_LOG = schema_of(
 SKIPPED_FILES = schema_of(file_id=LONG, ticker=TEXT, file_format=TEXT, landed_at=INSTANT, reason=TEXT, path=TEXT)
 QUARANTINE = schema_of(quote_id=LONG, run_date=DATE, ticker=TEXT, date=DATE, **_RAW_NUMBERS, reason=TEXT)
 
+# Counts of each folder of a large table
+
+RETURN_MONTHS = schema_of(folder=TEXT, symbol=TEXT, month=DATE, bars=LONG)
+STOCK_MONTHS = schema_of(*RETURN_MONTHS, last_loaded_at=LOCAL_TIME)
+STORED_DAYS = schema_of(folder=TEXT, origin=TEXT, inserted_on=DATE, date=DATE, bars=LONG, close_sum=PRICE_SUM)
+
 # Tables kept by streams
 
 QUOTED_BARS = schema_of(StructField("quote_id", LONG), *BARS)

@@ -1,6 +1,6 @@
 """The bronze store: one row per (date, symbol), each with a unique id and the time at which it was loaded."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
@@ -12,12 +12,15 @@ from candlemill.functions.dates import local_time
 from candlemill.storage import files
 from candlemill.storage.table import Draft, Table
 
+# The `origin` of the bars that a stream brought.
+STREAMED = "stream"
+
 
 class BronzeStore(Table):
     """The table of stored bars. It remembers its greatest id and load time, so a load never scans it for them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.STORE, schemas.BAR_KEY, "date")
+    def __init__(self, spark: SparkSession, path: str, on_publish: Callable[[], None] | None = None):
+        super().__init__(spark, path, schemas.STORE, schemas.BAR_KEY, "date", on_publish)
 
     @property
     def last_id(self) -> int:
@@ -29,6 +32,11 @@ class BronzeStore(Table):
         """No stored load time is later than this."""
         return datetime.fromisoformat(self.properties.get("last_loaded_at", "1970-01-01"))
 
+    @property
+    def last_streamed_id(self) -> int | None:
+        """No quote that a stream has stored has a greater id than this."""
+        return self.properties.get("last_streamed_id")
+
     def copy_from(self, source: str) -> Self:
         """Create the store as a copy of an existing Parquet bronze table, unless it exists.
 
@@ -55,14 +63,35 @@ class BronzeStore(Table):
             audit["inserted_on"] = F.expr("CAST(NULL AS date)")
         return bars.withColumns(audit)
 
+    def write_new(self, bars: DataFrame) -> Draft:
+        """Write typed bars, with their `origin` and `origin_id`, whose keys are known to be new."""
+        return self.write(self.add_audit_columns(self.arrange(bars)))
+
     def insert(self, bars: DataFrame) -> Draft:
-        """Append typed bars, with their `origin` and `origin_id`, whose keys are known to be new."""
-        return self.publish(self.write(self.add_audit_columns(self.arrange(bars))))
+        """`write_new` and publish."""
+        return self.publish(self.write_new(bars))
 
     def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
-        """Publish a draft together with the greatest id and load time in it."""
+        """Publish a draft together with the greatest ids and load time in it."""
         if draft.folders:
-            [(last_id, last_loaded_at)] = draft.rows.selectExpr("max(id)", "max(loaded_at)").collect()
+            greatest = "max(id)", "max(loaded_at)", f"max(origin_id) FILTER (WHERE origin = '{STREAMED}')"
+            [(last_id, last_loaded_at, streamed_id)] = draft.rows.selectExpr(*greatest).collect()
             properties["last_id"] = max(self.last_id, last_id or 0)
             properties["last_loaded_at"] = max(self.last_loaded_at, last_loaded_at or datetime.min).isoformat()
+            properties["last_streamed_id"] = max({self.last_streamed_id, streamed_id} - {None}, default=None)
         return super().publish(draft, replacing, **properties)
+
+    def publish_logged(self, bars: Draft, entries: Draft) -> None:
+        """Publish bars and then their entries in a log.
+
+        The first step also records the entries' draft, so that `complete_log` can make up for a stop between the two.
+        """
+        self.complete_log(entries.table)
+        self.publish(bars, **{f"entries_for_{entries.table.name}": entries.folders})
+        self.complete_log(entries.table)
+
+    def complete_log(self, log: Table) -> None:
+        """Publish the entries that the last load has written for a log, unless they are there already."""
+        folders = self.properties.get(f"entries_for_{log.name}")
+        if folders and folders != log.properties.get("last_entries"):
+            log.publish(Draft(log, folders), last_entries=folders)

@@ -1,12 +1,17 @@
 """Showing layers and tables to SQL users through Spark's catalog."""
 
+import uuid
+from collections.abc import Iterable
+from importlib import resources
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.storage import files
 from candlemill.storage.table import Table
-from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART, Warehouse
+
+STAGING_VIEW = "stg_stock_prices"
+METRICS_VIEW = "int_daily_returns"
 
 # Jobs in several threads of one session publish under the same names, and each must get its own rows back.
 _PUBLISHING = Lock()
@@ -19,32 +24,42 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
         return rows.sparkSession.table(name)
 
 
-def register_database(warehouse: Warehouse, database: str) -> None:
-    """Create a catalog database if it is missing and point external tables in it at the store and the marts.
+def show_database(spark: SparkSession, database: str, location: str, tables: Iterable[Table]) -> None:
+    """Point external tables of a catalog database at the current folders of `tables`, and define both views over them.
 
-    Each folder of a table is one partition of its catalog entry. Call this again after a load to show the new ones.
+    Whatever is missing is created. The views are kept as SQL, so they last as long as the catalog does.
     """
-    quoted = f"`{database.replace('`', '``')}`"
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {_path(warehouse, warehouse.root)}")
-    for name in (BRONZE, INDICATOR_MART, SECTOR_MART):
-        _register_table(warehouse, warehouse.table(name), f"{quoted}.{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_path(spark, location)}")
+    for table in tables:
+        _show_table(table, f"`{database}`.{table.name}")
+    for view in (STAGING_VIEW, METRICS_VIEW):
+        query = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{view} AS {query.format(database=f'`{database}`')}")
 
 
-def _register_table(warehouse: Warehouse, table: Table, name: str) -> None:
-    sql = warehouse.spark.sql
-    sql(
+def _show_table(table: Table, name: str) -> None:
+    """Each folder of the table is one partition of its catalog entry."""
+    if table.shared_folders:
+        raise ValueError(f"{table.path} shares files, whose layout a catalog may not be able to read")
+    spark, home = table.spark, _path(table.spark, table.location("data/"))
+    spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}, folder string) USING parquet "
-        f"PARTITIONED BY (folder) LOCATION {_path(warehouse, table.location('data/'))}"
+        f"PARTITIONED BY (folder) LOCATION {home}"
     )
-    wanted = {"".join(filter(str.isalnum, folder)): table.location(folder) for folder in table.folders}
-    listed = {partition.removeprefix("folder=") for (partition,) in sql(f"SHOW PARTITIONS {name}").collect()}
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and isn't an external table; pointing it elsewhere would delete its files")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {home}")
+
+    locations = (files.qualified(spark, table.location(folder)) for folder in table.folders)
+    wanted = {uuid.uuid5(uuid.NAMESPACE_URL, location).hex: location for location in locations}
+    listed = {partition.removeprefix("folder=") for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if retired := [f"PARTITION (folder = '{label}')" for label in listed - wanted.keys()]:
-        sql(f"ALTER TABLE {name} DROP {', '.join(retired)}")
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(retired)}")
     if added := wanted.keys() - listed:
-        partitions = (f"PARTITION (folder = '{label}') LOCATION {_path(warehouse, wanted[label])}" for label in added)
-        sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        partitions = (f"PARTITION (folder = '{label}') LOCATION {_path(spark, wanted[label])}" for label in added)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
 
 
-def _path(warehouse: Warehouse, path: str) -> str:
-    escaped = files.qualified(warehouse.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+def _path(spark: SparkSession, path: str) -> str:
+    escaped = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -46,7 +46,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small text file appear whole or not at all. Raises `FileExistsError` if it is there already."""
+    """Make a small text file appear whole or not at all. Raises `FileExistsError` if it is there already.
+
+    Of two writers in the same instant, only a file system whose rename refuses to overwrite, like HDFS, stops one.
+    """
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)

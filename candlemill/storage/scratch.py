@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import NumericType
@@ -16,6 +17,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="candlemill-", ignore_cleanup_errors=True)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -23,8 +30,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
-    return context.getCheckpointDir()
+    return _local_root().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

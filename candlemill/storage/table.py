@@ -10,7 +10,7 @@ lists it. A job that stops at any point leaves the last complete table. Nothing
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -55,11 +55,22 @@ class Table:
     """A Parquet table with a declared schema and a key, partitioned by the month of its key column `dated_by`.
 
     The object shows the table as it was when opened, plus its own writes. One job should write at a time.
+    `on_publish` is called after every publication, be it of nothing, so that it can make up for a stop just before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        dated_by: str | None,
+        on_publish: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
+        self.on_publish = on_publish
         self.schema = schema
         self.key = list(key)
         self.dated_by = dated_by
@@ -74,6 +85,11 @@ class Table:
         """Whether the table has been created, be it empty."""
         return self.version > 0
 
+    @property
+    def shared_folders(self) -> list[str]:
+        """The files and folders of another table that this one reads as its own."""
+        return list(filterfalse(_is_own, self.folders))
+
     def location(self, folder: str) -> str:
         """The path of one of the table's folders, which is its own or one that it shares with another table."""
         return f"{self.path}/{folder}" if _is_own(folder) else folder
@@ -94,6 +110,15 @@ class Table:
             rows = rows.unionByName(reader.parquet(shared))
         return rows
 
+    def scan_by_folder(self, folders: Collection[str]) -> DataFrame:
+        """`scan`, with the `folder` of each row."""
+        own = [folder for folder in folders if _is_own(folder)]
+        label = F.regexp_extract(F.input_file_name(), "/(data/[0-9a-f]+(/month=[^/]+)?)/[^/]+$", 1)
+        rows = self.scan(own).withColumn("folder", label)
+        for shared in filterfalse(_is_own, folders):
+            rows = rows.unionByName(self.scan([shared]).withColumn("folder", F.lit(shared)))
+        return rows
+
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows. Given `months`, only theirs; the folders of other months aren't even listed."""
         rows = self.scan(self.folders_holding(months))
@@ -154,6 +179,8 @@ class Table:
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.path} changed while this job was running") from error
             self.version, self.folders, self.properties = version, folders, properties
+        if self.on_publish:
+            self.on_publish()
         return draft
 
     def append(self, rows: DataFrame) -> Draft:
@@ -168,6 +195,11 @@ class Table:
         """Replace the whole table. The old rows stay readable until the new ones are complete."""
         return self.publish(self.write(self.arrange(rows)), self.folders, **properties)
 
+    def unshare(self) -> None:
+        """Copy the rows of the `shared_folders` into folders of the table's own."""
+        if shared := self.shared_folders:
+            self.publish(self.write(self.arrange(self.scan(shared))), shared)
+
     def merge(self, rows: DataFrame, updates: DataFrame | None = None, **properties) -> Draft:
         """Insert rows, replacing stored ones with the same key. Only the months of replaced rows are rewritten.
 

@@ -1,11 +1,13 @@
 """The warehouse: one folder that holds the store, the marts, the logs and the streams' checkpoints."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.schemas import BAR_KEY
+from candlemill.storage import catalog, files
 from candlemill.storage.bronze import BronzeStore
 from candlemill.storage.table import Table
 
@@ -14,11 +16,17 @@ INDICATOR_MART = "mart_technical_indicators"
 SECTOR_MART = "mart_sector_performance"
 
 RUN_LOG = "run_log"
+FILE_RUN_LOG = "file_run_log"
 DOWNLOAD_LOG = "download_log"
+REPAIR_LOG = "repair_log"
 FILE_LOG = "file_log"
 SKIPPED_FILES = "skipped_files"
 QUARANTINE = "quarantined_quotes"
 
+STOCK_MONTHS = "stock_months"
+STORED_DAYS = "stored_days"
+RETURN_MONTHS = "return_months"
+
 LATEST_QUOTES = "latest_quotes"
 CHECKED_QUOTES = "checked_quotes"
 FEED_QUALITY = "feed_quality"
@@ -34,10 +42,15 @@ _LAYOUTS = {
     INDICATOR_MART: (schemas.INDICATOR_MART, BAR_KEY, "date"),
     SECTOR_MART: (schemas.SECTOR_MART, BAR_KEY, "date"),
     RUN_LOG: (schemas.RUN_LOG, ["run_date"], None),
+    FILE_RUN_LOG: (schemas.FILE_RUN_LOG, ["run_date"], None),
     DOWNLOAD_LOG: (schemas.DOWNLOAD_LOG, ["checked_at", "download_id"], None),
+    REPAIR_LOG: (schemas.REPAIR_LOG, ["download_id"], None),
     FILE_LOG: (schemas.FILE_LOG, ["checked_at", "file_id"], None),
-    SKIPPED_FILES: (schemas.SKIPPED_FILES, ["file_id"], None),
+    SKIPPED_FILES: (schemas.SKIPPED_FILES, ["file_id", "path"], None),
     QUARANTINE: (schemas.QUARANTINE, ["run_date", "quote_id"], "run_date"),
+    STOCK_MONTHS: (schemas.STOCK_MONTHS, ["folder", "symbol", "month"], None),
+    STORED_DAYS: (schemas.STORED_DAYS, ["folder", "origin", "inserted_on", "date"], None),
+    RETURN_MONTHS: (schemas.RETURN_MONTHS, ["folder", "symbol", "month"], None),
     LATEST_QUOTES: (schemas.LATEST_QUOTES, ["symbol"], None),
     CHECKED_QUOTES: (schemas.CHECKED_QUOTES, ["fetched_on", "quote_id"], "fetched_on"),
     FEED_QUALITY: (schemas.FEED_QUALITY, ["window_start"], None),
@@ -49,6 +62,7 @@ _LAYOUTS = {
     SECTOR_BOARD: (schemas.SECTOR_BOARD, ["date", "sector"], None),
 }
 TABLE_NAMES = (BRONZE, *_LAYOUTS)
+_IN_CATALOG = (BRONZE, INDICATOR_MART, SECTOR_MART)
 
 
 @dataclass(frozen=True)
@@ -60,16 +74,48 @@ class Warehouse:
 
     def store(self) -> BronzeStore:
         """Open the bronze store as it is now."""
-        return BronzeStore(self.spark, f"{self.root}/{BRONZE}")
+        return BronzeStore(self.spark, f"{self.root}/{BRONZE}", self.update_catalog)
 
     def table(self, name: str) -> Table:
         """Open one of `TABLE_NAMES` as it is now."""
-        return self.store() if name == BRONZE else Table(self.spark, f"{self.root}/{name}", *_LAYOUTS[name])
+        if name == BRONZE:
+            return self.store()
+        on_publish = self.update_catalog if name in _IN_CATALOG else None
+        return Table(self.spark, f"{self.root}/{name}", *_LAYOUTS[name], on_publish)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table; none if it hasn't been created."""
         return self.table(name).read()
 
+    def adopt(self, source: str) -> None:
+        """Start the store from an existing Parquet bronze table. It shares those files until it is in a catalog."""
+        store = BronzeStore(self.spark, f"{self.root}/{BRONZE}").copy_from(source)
+        if self._databases():
+            store.unshare()
+            self.update_catalog()
+
+    def register(self, database: str) -> None:
+        """Show the store, both views and both marts in a catalog database, which every later job keeps current."""
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"a database's name has only letters, digits and underscores: {database}")
+        self.store().unshare()
+        self._show_in(database)
+        if database not in self._databases():
+            files.create_text(self.spark, f"{self.root}/catalog/{database}.database", "")
+
+    def update_catalog(self) -> None:
+        """Point the registered databases at the tables as they are now."""
+        for database in self._databases():
+            self._show_in(database)
+
     def checkpoint_path(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def _databases(self) -> list[str]:
+        markers = files.matching_names(self.spark, f"{self.root}/catalog/*.database")
+        return [marker.removesuffix(".database") for marker in markers]
+
+    def _show_in(self, database: str) -> None:
+        # Dropping a database deletes its folder, so that must hold none of the tables.
+        catalog.show_database(self.spark, database, f"{self.root}/catalog/{database}", map(self.table, _IN_CATALOG))
