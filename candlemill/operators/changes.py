@@ -48,12 +48,15 @@ class Surroundings:
     needed: StockMonths
 
 
-def find_surroundings(known: DataFrame, new: DataFrame, reach: int) -> Surroundings:
-    """Locate every bar within `reach` bars of a new one, from a count of each stock's keys per month."""
-    keys = known.selectExpr(*BAR_KEY, "false AS is_new").union(new.selectExpr(*BAR_KEY, "true"))
-    counts = keys.groupBy("symbol", month_start().alias("month")).agg(
-        F.expr("count(*) AS bars"), F.expr("bool_or(is_new) AS has_new")
-    )
+def find_surroundings(months: DataFrame, reach: int) -> Surroundings:
+    """Locate every bar within `reach` bars of a new one, without reading any.
+
+    `months` has one or more rows for each `symbol` and `month`, with a number of `bars` and whether it `has_new` ones.
+    Only the rows of the stocks that have any are shuffled.
+    """
+    changed = measured(months.where("has_new").select("symbol").distinct())
+    counts = join_lookup(months, changed, ["symbol"], "left_semi").groupBy("symbol", "month")
+    counts = counts.agg(F.expr("sum(bars) AS bars"), F.expr("bool_or(has_new) AS has_new"))
     in_order = Window.partitionBy("symbol").orderBy("month")
     from_here = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     numbered = counts.withColumn("last_no", F.sum("bars").over(so_far(in_order)))
@@ -62,13 +65,14 @@ def find_surroundings(known: DataFrame, new: DataFrame, reach: int) -> Surroundi
     until_new = F.expr(f"min(if(has_new, {first_no}, NULL))").over(from_here) - F.col("last_no")
     flags = {"affected": since_new <= reach, "needed": F.least(since_new, until_new) <= reach}
     flagged = materialize(numbered.withColumns(flags).select("symbol", "month", *flags), "surroundings")
-    shares = flagged.groupBy("month").agg(*(F.expr(f"count_if({flag}) / count(*) AS {flag}") for flag in flags))
-    months = shares.collect()
+    everyone = flagged.unionByName(months.select("symbol", "month"), allowMissingColumns=True).groupBy("month")
+    shares = everyone.agg(*(F.expr(f"count_if({flag}) / approx_count_distinct(symbol) AS {flag}") for flag in flags))
+    shares = shares.collect()
 
     def stock_months(flag: str) -> StockMonths:
         return StockMonths(
-            whole_months=[row.month for row in months if row[flag] > _WHOLE_MONTH_SHARE],
-            other_months=[row.month for row in months if 0 < row[flag] <= _WHOLE_MONTH_SHARE],
+            whole_months=[row.month for row in shares if row[flag] > _WHOLE_MONTH_SHARE],
+            other_months=[row.month for row in shares if 0 < row[flag] <= _WHOLE_MONTH_SHARE],
             listed=flagged.where(flag),
         )
 

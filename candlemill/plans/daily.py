@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
@@ -14,6 +14,7 @@ from candlemill.operators.changes import INSERTED, UPDATED, changed_rows
 from candlemill.operators.joins import for_rereading, join_calendar
 from candlemill.operators.normalize import DAILY_LOOKBACK
 from candlemill.plans.inserts import missing_bars, with_origin
+from candlemill.plans.summaries import stored_days
 from candlemill.schemas import NUMBERS
 from candlemill.session import literal_frame
 from candlemill.storage.scratch import materialize, scratch_scope
@@ -25,7 +26,10 @@ LOADED = "loaded"
 EMPTY = "empty"
 FAILED = "failed"
 
-_RUN_DAYS = schemas.schema_of(run_date=schemas.DATE)
+
+def run_frame(spark: SparkSession, run_days: Collection[date]) -> DataFrame:
+    """Some days, once each, as `run_date`."""
+    return literal_frame(spark, zip(set(run_days)), schemas.schema_of(run_date=schemas.DATE))
 
 
 @scratch_scope()
@@ -46,7 +50,7 @@ def daily_load(
     if run_days is None:
         days = quotes.select("run_date").distinct()
     else:
-        days = literal_frame(warehouse.spark, [(day,) for day in set(run_days)], _RUN_DAYS)
+        days = run_frame(warehouse.spark, run_days)
         quotes = quotes.where(is_one_of("run_date", run_days))
     offered = normalize.filter_lookback(normalize.listed_quotes(quotes, universe), F.col("run_date"), days_back)
     offered = for_rereading(offered, universe)
@@ -56,34 +60,38 @@ def daily_load(
     accepted = join_calendar(offered, runs.where(f"status = '{LOADED}'"), "run_date", "left_semi")
     bars = missing_bars(accepted, store, ["run_date", "quote_id"]).withColumnRenamed("run_date", "inserted_on")
     store.insert(with_origin(bars, "daily", "quote_id"))
+    return log_runs(runs, "daily", warehouse, RUN_LOG)
 
-    run_log = warehouse.table(RUN_LOG).merge(_log_entries(runs, store.read())).rows
-    entries = sorted(run_log.join(runs, "run_date", "left_semi").collect())
-    _report_runs(entries)
-    return run_log.where(is_one_of("run_date", [entry.run_date for entry in entries]))
 
+def log_runs(runs: DataFrame, origin: str, warehouse: Warehouse, run_log: str) -> DataFrame:
+    """Enter the `batch_summary` of some runs into a log, with their bars of an `origin`, and return their entries.
 
-def _log_entries(runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count each run's rows from the store itself, so that a retry after a stop logs what the first try would have."""
-    counts = stored.groupBy("inserted_on", "date").agg(F.expr("count(*) AS bars"))
-    by_run = counts.selectExpr("inserted_on AS run_date", "bars AS inserted")
+    The bars are counted in the store's own summary, so a retry after a stop logs what the first try would have.
+    """
+    counts, is_own = stored_days(warehouse), f"origin = '{origin}'"
+    by_run = counts.selectExpr("inserted_on AS run_date", "origin", "bars", "close_sum")
     by_own_day = counts.selectExpr("date AS run_date", "if(inserted_on > date, 0, bars) AS stored_in_time")
+    described = runs.withColumnsRenamed({"row_count": "offered_rows", "symbol_count": "offered_symbols"})
     totals = (
-        runs.unionByName(by_run, allowMissingColumns=True)
+        described.unionByName(by_run, allowMissingColumns=True)
         .unionByName(by_own_day, allowMissingColumns=True)
         .groupBy("run_date")
         .agg(
-            F.expr("max(status) AS status"),
-            F.expr("max(row_count) AS offered_rows"),
-            F.expr("max(symbol_count) AS offered_symbols"),
-            F.expr("coalesce(sum(inserted), 0) AS inserted_rows"),
+            *(F.max(name).alias(name) for name in described.drop("run_date").columns),
+            F.expr("coalesce(sum(bars), 0) AS growth"),
+            F.expr(f"coalesce(sum(bars) FILTER (WHERE {is_own}), 0) AS inserted_rows"),
+            F.expr(f"coalesce(sum(close_sum) FILTER (WHERE {is_own}), 0) AS inserted_close"),
             F.expr("coalesce(sum(stored_in_time), 0) AS today_rows"),
         )
     )
     # There is one row per calendar day, and one with a null day for the bars that no run brought.
-    total_rows = F.expr("sum(inserted_rows) OVER (ORDER BY run_date NULLS FIRST)")
-    entries = totals.withColumn("total_rows", total_rows).where("status IS NOT NULL")
-    return entries.withColumn("is_stale", F.expr("today_rows = 0"))
+    sized = totals.withColumn("total_rows", F.expr("sum(growth) OVER (ORDER BY run_date NULLS FIRST)"))
+    entries = sized.where("status IS NOT NULL").withColumn("is_stale", F.expr("today_rows = 0"))
+    days = sorted(entries.collect())
+    table, entries = warehouse.table(run_log), literal_frame(warehouse.spark, days, entries.schema).coalesce(1)
+    table.merge(entries)
+    _report_runs(days)
+    return entries.select(*table.schema.names)
 
 
 def _report_runs(runs: list[Row]) -> None:

@@ -18,6 +18,7 @@ from candlemill.operators.metrics import daily_metrics
 from candlemill.operators.sectors import with_standing
 from candlemill.operators.staging import filter_valid_bars
 from candlemill.plans.marts import LOADED_THROUGH
+from candlemill.plans.summaries import stock_months
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY
 from candlemill.session import empty_frame
 from candlemill.storage.bronze import BronzeStore
@@ -33,8 +34,9 @@ def update_indicator_mart(warehouse: Warehouse) -> DataFrame:
     """Merge the pending changes into the indicator mart and return them, each with its kind of `change`."""
     store, mart = warehouse.store(), warehouse.table(INDICATOR_MART)
     if _progress(mart) >= store.last_loaded_at:
+        warehouse.update_catalog()
         return empty_frame(warehouse.spark, INDICATOR_CHANGES)
-    return _apply(_changed_indicators(store, mart), mart, store)
+    return _apply(_changed_indicators(warehouse, store, mart), mart, store)
 
 
 def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame:
@@ -44,8 +46,9 @@ def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame
     """
     store, mart = warehouse.store(), warehouse.table(SECTOR_MART)
     if _progress(mart) >= store.last_loaded_at:
+        warehouse.update_catalog()
         return empty_frame(warehouse.spark, SECTOR_CHANGES)
-    restated = materialize(_changed_indicators(store, mart), "restated")
+    restated = materialize(_changed_indicators(warehouse, store, mart), "restated")
     keys = restated.select(*BAR_KEY)
     others = for_rereading(mart.read_days(distinct_dates(keys)).join(keys, BAR_KEY, "left_anti"), keys)
     days = others.unionByName(restated, allowMissingColumns=True).withColumnsRenamed(
@@ -63,10 +66,10 @@ def _progress(mart: Table) -> datetime:
     return datetime.fromisoformat(mart.properties[LOADED_THROUGH])
 
 
-def _changed_indicators(store: BronzeStore, mart: Table) -> DataFrame:
+def _changed_indicators(warehouse: Warehouse, store: BronzeStore, mart: Table) -> DataFrame:
     """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
-    is_new = F.col("loaded_at") > local_time(_progress(mart))
-    surroundings = find_surroundings(mart.read(), filter_valid_bars(store.read()).where(is_new), MART_REACH)
+    is_new, has_new = (F.col(name) > local_time(_progress(mart)) for name in ("loaded_at", "last_loaded_at"))
+    surroundings = find_surroundings(stock_months(warehouse).withColumn("has_new", has_new), MART_REACH)
     bars = filter_valid_bars(surroundings.needed.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
     restated = with_indicators(daily_metrics(mark_reached(bars, MART_REACH))).where("is_reached")
     shown = [name for name in mart.schema.names if name in restated.columns]

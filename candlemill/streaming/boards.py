@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.dates import distinct_dates, week_start
+from candlemill.functions.dates import distinct_dates, month_start, week_start
 from candlemill.functions.exact import price_change
 from candlemill.functions.rolling import newest_first
 from candlemill.operators.calendar import period_bar
@@ -16,6 +16,7 @@ from candlemill.operators.metrics import daily_return, last_bars
 from candlemill.operators.normalize import standing_quotes
 from candlemill.operators.sectors import attach_sector, sector_board
 from candlemill.operators.staging import stage_prices
+from candlemill.plans.summaries import return_months
 from candlemill.schemas import BAR_KEY
 from candlemill.storage import warehouse as tables
 from candlemill.storage.scratch import materialize
@@ -99,7 +100,9 @@ def update_sector_board(bars: DataFrame, sector_map: DataFrame, warehouse: Wareh
     arrived = bars.selectExpr(*BAR_KEY, "close", "true AS is_new").repartition("symbol").distinct()
     nearby = arrived
     if returns.folders:
-        known = new_bars(find_surroundings(returns.read(), bars, reach=1).needed.read(returns), bars)
+        arrivals = bars.select("symbol", month_start().alias("month"), F.expr("1L AS bars"), F.expr("true AS has_new"))
+        months = return_months(warehouse).unionByName(arrivals, allowMissingColumns=True)
+        known = new_bars(find_surroundings(months, reach=1).needed.read(returns), bars)
         nearby = arrived.unionByName(known.selectExpr(*BAR_KEY, "close", "false AS is_new"))
     restated = materialize(daily_return(mark_reached(nearby, reach=1)).where("is_reached"), "restated-returns")
     returns.merge(restated)

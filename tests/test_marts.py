@@ -1,3 +1,6 @@
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,7 +11,7 @@ from candlemill.operators.indicators import indicators_of
 from candlemill.operators.sectors import sector_performance
 from candlemill.operators.staging import stage_prices
 from candlemill.plans import marts, workflows
-from candlemill.plans.daily import upsert_latest
+from candlemill.plans.daily import daily_load, upsert_latest
 from candlemill.plans.incremental import update_indicator_mart, update_sector_mart
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import check_warehouse
@@ -16,8 +19,10 @@ from candlemill.queries.common import AS_OF
 from candlemill.queries.expected import expected_sql
 from candlemill.sources import nifty
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
-from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART
-from tests.builders import day, frame, quote, raw_bar, tuples
+from candlemill.storage.table import Table
+from candlemill.storage.warehouse import BAR_RETURNS, BRONZE, INDICATOR_MART, SECTOR_BOARD, SECTOR_MART
+from candlemill.streaming.boards import update_sector_board
+from tests.builders import day, decimals, frame, quote, raw_bar, series, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("interpreted")
@@ -33,6 +38,23 @@ def failed_checks(warehouse) -> list[tuple]:
     return tuples(check_warehouse(warehouse).where("NOT passed"), "rule", "violations")
 
 
+@contextmanager
+def unreadable_before(month: str, *tables: Table) -> Iterator[None]:
+    """Garble the files of earlier months for a while, and let the tables count as too large to read whole."""
+    folders = (Path(table.location(name)) for table in tables for name, held in table.folders.items() if held < month)
+    contents = {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    tables[0].spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield
+    finally:
+        tables[0].spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 @pytest.fixture
 def sector_map(spark):
     return nifty.sector_map(spark, [("A", "Letters"), ("B", "Letters")])
@@ -75,7 +97,7 @@ def test_updates_equal_a_full_rebuild_and_are_applied_once(spark, built, warehou
     load(warehouse, raw_bar("A", LATE_DAY), raw_bar("THIN", day(205)), raw_bar("B", day(-20)), raw_bar("NEW", day(300)))
     correction = frame(spark, schemas.DAILY_QUOTES, [quote(1, day(300), "C.NS", day(31), 99)])
     upsert_latest(correction, nifty.symbol_universe(spark, ["C.NS"]), warehouse)
-    with stopping_at(0):
+    with stopping_at(1):
         update_indicator_mart(warehouse)
     update_sector_mart(warehouse, sector_map)
     update_indicator_mart(warehouse)
@@ -86,6 +108,30 @@ def test_updates_equal_a_full_rebuild_and_are_applied_once(spark, built, warehou
     assert update_sector_mart(warehouse, sector_map).isEmpty()
 
 
+def test_a_day_of_one_bar_reads_no_month_that_it_does_not_need(spark, built, warehouse, sector_map):
+    def run(number: int) -> None:
+        quotes = frame(spark, schemas.DAILY_QUOTES, [quote(number, day(number + 1), "A.NS", day(number), number)])
+        [entry] = daily_load(quotes, nifty.symbol_universe(spark, ["A.NS"]), warehouse).collect()
+        assert (entry.inserted_rows, entry.total_rows) == (1, 740 + number)
+        update_indicator_mart(warehouse)
+        update_sector_mart(warehouse, sector_map)
+
+    run(240)
+    with unreadable_before("2024-06", *map(warehouse.table, (BRONZE, INDICATOR_MART, SECTOR_MART))):
+        run(241)
+    assert_same_rows(warehouse.read(INDICATOR_MART), indicators_of(stage_prices(warehouse.read(BRONZE))))
+    assert_same_rows(warehouse.read(SECTOR_MART), sector_performance(warehouse.read(INDICATOR_MART), sector_map))
+
+
+def test_a_batch_of_the_sector_board_reads_no_month_that_it_does_not_need(spark, warehouse, sector_map):
+    bars = series(spark, A=range(1, 203)).select(*schemas.BAR_KEY, "close")
+    for batch in ("close <= 200", "close = 201"):
+        update_sector_board(bars.where(batch), sector_map, warehouse)
+    with unreadable_before("2024-06", warehouse.table(BAR_RETURNS)):
+        update_sector_board(bars.where("close = 202"), sector_map, warehouse)
+    assert tuples(warehouse.read(SECTOR_BOARD), "date", "avg_return")[-1] == (day(202), *decimals("0.4975"))
+
+
 def test_a_mart_that_was_never_built_cannot_be_updated(warehouse):
     with pytest.raises(ValueError, match="built in full"):
         update_indicator_mart(warehouse)
