@@ -1,5 +1,6 @@
 """Reading and loading landed per-ticker files. A bad file is reported and skipped; it never stops the others."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from candlemill.functions import feed
 from candlemill.functions.dates import local_time
 from candlemill.functions.exact import total_volume
 from candlemill.operators.normalize import DAILY_LOOKBACK, filter_lookback, flag_listed, restrict_to_universe
+from candlemill.operators.quality import batch_summary
+from candlemill.plans.daily import EMPTY, LOADED, log_runs, run_frame
 from candlemill.plans.inserts import missing_bars, with_origin
-from candlemill.sources.landed import file_records, parse_files, skipped_files
+from candlemill.sources.landed import file_records, landed_on, parse_files, skipped_files
 from candlemill.storage.scratch import materialize, scratch_scope
-from candlemill.storage.warehouse import FILE_LOG, SKIPPED_FILES, Warehouse
+from candlemill.storage.warehouse import FILE_LOG, FILE_RUN_LOG, SKIPPED_FILES, Warehouse
 
 
 def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -24,19 +27,14 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def scan_incremental(files: DataFrame, universe: DataFrame, as_of: date, days_back: int = DAILY_LOOKBACK) -> DataFrame:
-    """The raw bars of the `days_back` days before `as_of` in the sound files of listed tickers."""
-    records = file_records(parse_files(restrict_to_universe(files, universe)))
+    """The raw bars of the `days_back` days before `as_of` in the sound files of listed tickers that landed that day."""
+    records = file_records(parse_files(restrict_to_universe(landed_on(files, [as_of]), universe)))
     bars = filter_lookback(records, as_of, days_back).withColumn("symbol", feed.symbol_of())
     return bars.selectExpr("file_id", "record_no", *schemas.BAR_COLUMNS)
 
 
-@scratch_scope()
-def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert the bars of sound files where their keys are free, the earliest record winning.
-
-    Returns this load's entries in the file log, which account for every file.
-    """
-    store = warehouse.store().create()
+def _check_files(files: DataFrame, universe: DataFrame) -> DataFrame:
+    """Parse the files once, and add each one's `symbol` and `status`."""
     status = (
         F.when(F.expr("NOT is_listed"), "unlisted")
         .when(F.isnotnull("fault"), "corrupt")
@@ -45,17 +43,59 @@ def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> D
         .otherwise("loaded")
     )
     parsed = parse_files(flag_listed(files, universe)).withColumn("symbol", feed.symbol_of())
-    checked = materialize(parsed.withColumn("status", status), "checked-files")
+    return materialize(parsed.withColumn("status", status), "checked-files")
+
+
+@scratch_scope()
+def load_files(files: DataFrame, universe: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Insert the bars of sound files where their keys are free, the earliest record winning.
 
-    records = file_records(checked.where("status = 'loaded'")).withColumn("symbol", feed.symbol_of())
-    inserted = store.insert(with_origin(missing_bars(records, store, ["file_id", "record_no"]), "file", "file_id"))
-    per_file = inserted.rows.groupBy(F.expr("origin_id AS file_id")).agg(
+    Returns this load's entries in the file log, which account for every file. The log's rows add up to the bars that
+    files brought, even if a load was stopped and run again.
+    """
+    store, checked = warehouse.store().create(), _check_files(files, universe)
+    records = file_records(checked.where("status = 'loaded'"), "symbol")
+    bars = store.write_new(with_origin(missing_bars(records, store, ["file_id", "record_no"]), "file", "file_id"))
+    per_file = bars.rows.groupBy(F.expr("origin_id AS file_id")).agg(
         F.expr("count(*) AS inserted_rows"), total_volume().alias("inserted_volume")
     )
-    entries = checked.withColumn("record_count", F.expr("if(status IN ('loaded', 'unstorable'), size(records), 0L)"))
+    counted = checked.withColumn("record_count", F.expr("if(status IN ('loaded', 'unstorable'), size(records), 0L)"))
     totals = {
         "inserted_rows": F.expr("coalesce(inserted_rows, 0)"),
         "inserted_volume": F.expr("coalesce(inserted_volume, 0)").cast(schemas.VOLUME_SUM),
         "checked_at": local_time(store.next_load_time()),
     }
-    return warehouse.table(FILE_LOG).append(entries.join(per_file, "file_id", "left").withColumns(totals)).rows
+    entries = warehouse.table(FILE_LOG).write(counted.join(per_file, "file_id", "left").withColumns(totals))
+    store.publish_logged(bars, entries)
+    return entries.rows
+
+
+@scratch_scope()
+def daily_file_load(
+    files: DataFrame,
+    universe: DataFrame,
+    warehouse: Warehouse,
+    run_days: Collection[date] | None = None,
+    days_back: int = DAILY_LOOKBACK,
+) -> DataFrame:
+    """Apply the scheduled runs of `run_days`, by default of every day on which files landed, and return their log.
+
+    A run sees the listed tickers' files of its own day and offers their records of the `days_back` days before it.
+    The first of each free key is inserted. A file that is empty, corrupt or can't be stored is listed in the table
+    `skipped_files` and stops nothing. Any number of runs are applied in one pass, as if one after the other.
+    """
+    store, arrived = warehouse.store().create(), landed_on(files, run_days)
+    checked = _check_files(arrived, universe).where("is_listed")
+    skipped = checked.where("status != 'loaded'").withColumn("reason", F.coalesce("fault", "status"))
+    warehouse.table(SKIPPED_FILES).merge(skipped)
+
+    records = file_records(checked.where("status = 'loaded'"), "symbol", "run_date")
+    offered = filter_lookback(records, F.col("run_date"), days_back)
+    bars = missing_bars(offered, store, ["run_date", "file_id", "record_no"])
+    store.insert(with_origin(bars.withColumnRenamed("run_date", "inserted_on"), "file", "file_id"))
+
+    days = arrived.select("run_date").distinct() if run_days is None else run_frame(warehouse.spark, run_days)
+    counts = F.expr("count(*) AS file_count"), F.expr("count_if(status != 'loaded') AS skipped_files")
+    runs = batch_summary(offered, days).join(checked.groupBy("run_date").agg(*counts), "run_date", "left").fillna(0)
+    status = F.when(F.col("row_count") == 0, EMPTY).otherwise(LOADED)
+    return log_runs(runs.withColumn("status", status), "file", warehouse, FILE_RUN_LOG)

@@ -80,6 +80,12 @@ def load_landed_files(spark: SparkSession, data_dir: str, landing: str | None =
     return entries.drop("fault", "path", "checked_at")
 
 
+def daily_file_load(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """Apply a scheduled run for each day on which files landed, and return the log of those runs."""
+    inputs = Inputs(spark, data_dir)
+    return landed.daily_file_load(inputs.landed_files(landing), inputs.universe(DAILY_LIST), filled_warehouse(inputs))
+
+
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store into monthly partitions, and return the checked totals of each month."""
     return maintenance.compact_store(filled_warehouse(Inputs(spark, data_dir))).drop("fingerprint")

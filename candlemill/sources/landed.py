@@ -4,12 +4,23 @@ A file with any bad record is skipped whole, since a cut-off or garbled response
 parsed within its own row, so its records needn't be regrouped to check it, and one bad file never affects another.
 """
 
+import re
+from collections.abc import Collection, Iterator
+from datetime import date, datetime, time, timedelta
+from urllib.parse import quote
+from zoneinfo import ZoneInfo
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
+from candlemill.functions.dates import EXCHANGE_ZONE, calendar_day, is_one_of
 from candlemill.operators.ranking import with_position
 from candlemill.schemas import NUMBERS
+from candlemill.session import literal_frame, shuffle_partitions
+from candlemill.storage.files import matching_names, qualified
 
 CSV = "csv"
 JSON = "json"
@@ -25,19 +36,53 @@ _STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files `<path>/<ticker>/<name>.<format>` as rows, numbered in the order in which they landed.
+    """The files `<path>/<ticker>/<name>.<format>` as rows. The folders may also be named `ticker=<ticker>`.
 
-    The folders may also be named `ticker=<ticker>`. Spark doesn't show files of zero bytes.
+    A file's id is the millisecond of its landing times a million, plus its place by path among the files of that
+    millisecond. So ids grow with the order of landing, and stay the same as other files come and go.
     """
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "path",
+    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    filled = filled.selectExpr("path", "modificationTime AS landed_at", "make_valid_utf8(string(content)) AS body")
+    found = filled.unionByName(_empty_files(spark, path).withColumn("body", F.lit("")))
+    return with_position(found, ["landed_at"], ["path"]).selectExpr(
+        "unix_millis(landed_at) * 1000000 + position AS file_id",
         r"regexp_extract(path, r'/(?:ticker=)?([^/]*)/[^/]*$') AS ticker",
         r"lower(regexp_extract(path, r'\.([^./]*)$')) AS file_format",
-        "modificationTime AS landed_at",
-        "make_valid_utf8(CAST(content AS string)) AS body",
+        "landed_at",
+        "body",
+        "path",
     )
-    numbered = with_position(found, [], ["landed_at", "path"]).withColumnRenamed("position", "file_id")
-    return numbered.select(*schemas.QUOTE_FILES.names)
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `landed_at` of the files of zero bytes, which Spark's readers pass over. Tasks list them."""
+    root = qualified(spark, path)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe=":/@"))
+        for batch in batches:
+            entries = system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()])
+            for folder in (entry.path for entry in entries if entry.type == fs.FileType.Directory):
+                inside = system.get_file_info(fs.FileSelector(folder, recursive=True))
+                empty = [file for file in inside if file.is_file and file.size == 0]
+                names = pa.array([file.path.removeprefix(base) for file in empty], pa.string())
+                times = pa.array([file.mtime_ns // 10**6 for file in empty], pa.int64())
+                yield pa.record_batch({"name": names, "millis": times})
+
+    folders = literal_frame(spark, zip(matching_names(spark, f"{path}/*")), schemas.schema_of(name=schemas.TEXT))
+    listed = folders.repartition(shuffle_partitions(spark)).mapInArrow(list_folders, "name string, millis bigint")
+    visible = listed.where("name NOT RLIKE '/[._]'")
+    return visible.select(F.concat(F.lit(root), "name").alias("path"), F.timestamp_millis("millis").alias("landed_at"))
+
+
+def landed_on(files: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """The files with their day of landing at the exchange as `run_date`; given `days`, only theirs."""
+    dated = files.withColumn("run_date", calendar_day("landed_at"))
+    if days:
+        # Unlike the test of the day, this range reaches the scan.
+        start, end = (datetime.combine(day, time(), ZoneInfo(EXCHANGE_ZONE)) for day in (min(days), max(days)))
+        dated = dated.where((F.col("landed_at") >= start) & (F.col("landed_at") < end + timedelta(days=1)))
+    return dated if days is None else dated.where(is_one_of("run_date", days))
 
 
 def _record(is_well_formed: str, day: str, numbers: list[str]) -> str:
@@ -89,10 +134,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the sound files, numbered from 1 within its file."""
-    numbered = parsed.selectExpr("file_id", "ticker", "posexplode(if(fault IS NULL, records, NULL)) AS (index, record)")
-    return numbered.selectExpr("file_id", "index + 1 AS record_no", "ticker", "record.*")
+def file_records(parsed: DataFrame, *also: str) -> DataFrame:
+    """One row per record of the sound files, numbered from 1 within its file, with the file's columns in `also`."""
+    numbered = parsed.selectExpr("*", "posexplode(if(fault IS NULL, records, NULL)) AS (index, record)")
+    return numbered.selectExpr("file_id", "index + 1 AS record_no", "ticker", "record.*", *also)
 
 
 def skipped_files(parsed: DataFrame) -> DataFrame:

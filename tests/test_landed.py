@@ -1,12 +1,16 @@
 """All file bodies here are made up for the tests, the deliberately corrupted ones included."""
 
 import os
-from datetime import date
+import re
+from datetime import date, datetime
+from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from candlemill import schemas
-from candlemill.plans.landed import load_files, scan_files
+from candlemill.functions.dates import EXCHANGE_ZONE
+from candlemill.plans.landed import daily_file_load, load_files, scan_files, scan_incremental
 from candlemill.sources.landed import parse_files, read_landing_folder
 from candlemill.sources.nifty import symbol_universe
 from candlemill.storage.warehouse import BRONZE, SKIPPED_FILES
@@ -68,6 +72,19 @@ def test_another_format_is_corrupt_unless_it_is_empty(spark):
     assert (outcome(spark, "xml", RECORD), outcome(spark, "xml", "\n")) == ("unknown_format", [])
 
 
+def land(folder: Path, bodies: dict[str, str], start: float = 0, step: float = 1) -> str:
+    for number, (name, body) in enumerate(bodies.items()):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+        os.utime(folder / name, (start + number * step,) * 2)
+    return str(folder)
+
+
+def file_id(number: int) -> int:
+    """The id of the file that `land` wrote at that place, counted from 1."""
+    return (number - 1) * 10**9 + 1
+
+
 @pytest.fixture
 def landed(spark, tmp_path):
     bodies = {
@@ -77,31 +94,65 @@ def landed(spark, tmp_path):
         "B B.NS/b.csv": HEADER,
         "B B.NS/c.csv": HEADER + "2025-01-02,1,2,3,4,5\n2025-01-03,1,1e8,3,4,5",
         "OTHER.NS/a.json": RECORD,
+        "B B.NS/zero.csv": "",
+        "B B.NS/_SUCCESS": "",
+        "_SUCCESS": "",
     }
-    for second, (name, body) in enumerate(bodies.items()):
-        path = tmp_path / "landing" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(body)
-        os.utime(path, (second, second))
-    return read_landing_folder(spark, str(tmp_path / "landing"))
+    return read_landing_folder(spark, land(tmp_path / "landing 100%", bodies))
 
 
 def test_a_bad_file_in_a_folder_is_reported_and_stops_no_other(landed, warehouse):
-    assert tuples(scan_files(landed, warehouse).select("file_id").distinct(), "file_id") == [(1,), (2,), (5,), (6,)]
-    skipped = tuples(warehouse.read(SKIPPED_FILES), "file_id", "ticker", "reason")
-    assert skipped == [(3, "B B.NS", "bad_header"), (4, "B B.NS", "empty")]
+    sound = tuples(scan_files(landed, warehouse).select("file_id").distinct(), "file_id")
+    assert sound == [(file_id(number),) for number in (1, 2, 5, 6)]
+    assert tuples(warehouse.read(SKIPPED_FILES), "file_id", "ticker", "reason") == [
+        (file_id(3), "B B.NS", "bad_header"),
+        (file_id(4), "B B.NS", "empty"),
+        (file_id(7), "B B.NS", "empty"),
+    ]
+
+
+def test_ids_outlast_other_files_and_a_second_folder_keeps_the_first_ones_report(spark, tmp_path, warehouse):
+    def scan(folder: str, name: str, start: float) -> list[tuple]:
+        scan_files(read_landing_folder(spark, land(tmp_path / folder, {name: ""}, start)), warehouse)
+        return tuples(warehouse.read(SKIPPED_FILES), "ticker", "file_id")
+
+    assert scan("first", "A/a.csv", 5) == [("A", file_id(6))]
+    assert scan("first", "B/a.csv", 0) == [("A", file_id(6)), ("B", file_id(1))]
+    assert scan("second", "C/a.csv", 5) == [("A", file_id(6)), ("B", file_id(1)), ("C", file_id(6))]
+
+
+def test_a_run_sees_only_the_files_of_its_own_day(spark, tmp_path, warehouse):
+    # The files land twelve hours apart from the very start of 3 January, so the last two miss that day's run.
+    bodies = {"A/1.json": RECORD, "A/2.json": "{", "A/3.json": RECORD.replace("-02", "-01"), "A/4.json": RECORD}
+    midnight = datetime(2025, 1, 3, tzinfo=ZoneInfo(EXCHANGE_ZONE))
+    read_landing_folder(spark, land(tmp_path / "in", bodies, midnight.timestamp(), 43_200)).write.save(f"{tmp_path}/t")
+    files, universe = spark.read.load(f"{tmp_path}/t"), symbol_universe(spark, ["A"])
+
+    offered = scan_incremental(files, universe, date(2025, 1, 3))
+    assert tuples(offered, "date") == [(date(2025, 1, 2),)]
+    described = spark._jvm.PythonSQLUtils.explainString(offered._jdf.queryExecution(), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(landed_at.*LessThan\(landed_at", described)
+
+    runs = daily_file_load(files, universe, warehouse, [date(2025, 1, day) for day in (3, 4, 5)])
+    assert tuples(runs, "run_date", "status", "file_count", "skipped_files", "offered_rows", "inserted_close") == [
+        (date(2025, 1, 3), "loaded", 2, 1, 1, 4),
+        (date(2025, 1, 4), "loaded", 2, 0, 1, 0),
+        (date(2025, 1, 5), "empty", 0, 0, 0, 0),
+    ]
+    assert tuples(warehouse.read(SKIPPED_FILES), "ticker", "reason") == [("A", "bad_record")]
 
 
 def test_a_load_accounts_for_every_file_and_a_second_one_adds_nothing(spark, landed, warehouse):
     universe = symbol_universe(spark, ["M&M.NS", "B B.NS"])
     entries = load_files(landed, universe, warehouse)
     assert tuples(entries, "file_id", "status", "record_count", "inserted_rows", "inserted_volume") == [
-        (1, "loaded", 2, 1, 5),
-        (2, "loaded", 2, 1, 0),
-        (3, "corrupt", 0, 0, 0),
-        (4, "empty", 0, 0, 0),
-        (5, "unstorable", 2, 0, 0),
-        (6, "unlisted", 0, 0, 0),
+        (file_id(1), "loaded", 2, 1, 5),
+        (file_id(2), "loaded", 2, 1, 0),
+        (file_id(3), "corrupt", 0, 0, 0),
+        (file_id(4), "empty", 0, 0, 0),
+        (file_id(5), "unstorable", 2, 0, 0),
+        (file_id(6), "unlisted", 0, 0, 0),
+        (file_id(7), "empty", 0, 0, 0),
     ]
     assert load_files(landed, universe, warehouse).where("inserted_rows > 0").isEmpty()
     assert tuples(warehouse.read(BRONZE), "date", "close") == [(date(2025, 1, 2), 9), (date(2025, 1, 3), 4)]
