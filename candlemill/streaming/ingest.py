@@ -1,25 +1,39 @@
-"""Continuous ingestion into the store, and an indicator mart that follows it. Quotes must arrive in id order."""
+"""Continuous ingestion into the store, and an indicator mart that follows it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill import schemas
 from candlemill.functions.feed import is_storable
 from candlemill.operators.joins import for_rereading
 from candlemill.operators.normalize import listed_quotes, set_aside
 from candlemill.plans.incremental import update_indicator_mart
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.plans.marts import rebuild_indicator_mart
+from candlemill.storage.bronze import STREAMED, BronzeStore
 from candlemill.storage.warehouse import INDICATOR_MART, QUARANTINE, Warehouse
 from candlemill.streaming.runner import run_stream
 
 
 def ingest_batch(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -> None:
-    """Insert the first quote of each free key, however old, and set aside the quotes that can't be stored."""
-    listed = for_rereading(listed_quotes(quotes, universe), universe)
-    warehouse.table(QUARANTINE).append_missing(set_aside(listed))
-    store = warehouse.store()
-    bars = missing_bars(listed.where(is_storable()), store, ["quote_id"])
-    store.insert(with_origin(bars, "stream", "quote_id"))
+    """Insert the first quote of each free key, however old, and set aside the quotes that can't be stored.
+
+    Batches should arrive in id order. A quote whose key a later one has taken already is set aside as 'overtaken'.
+    """
+    listed, store = for_rereading(listed_quotes(quotes, universe), universe), warehouse.store()
+    storable, refused = listed.where(is_storable()), set_aside(listed)
+    if store.last_streamed_id is not None:
+        refused = refused.unionByName(_overtaken(storable, store))
+    warehouse.table(QUARANTINE).append_missing(refused)
+    store.insert(with_origin(missing_bars(storable, store, ["quote_id"]), STREAMED, "quote_id"))
+
+
+def _overtaken(storable: DataFrame, store: BronzeStore) -> DataFrame:
+    late = storable.where(F.col("quote_id") < store.last_streamed_id).distinct()
+    matched = late.join(store.read_matching(late, "origin", "origin_id"), schemas.BAR_KEY)
+    beaten = matched.where((F.col("origin") == STREAMED) & (F.col("origin_id") > F.col("quote_id")))
+    return beaten.withColumn("reason", F.lit("overtaken")).select(*schemas.QUARANTINE.names)
 
 
 def ingest_stream(

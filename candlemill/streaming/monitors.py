@@ -1,5 +1,7 @@
 """Streams that watch the feed: its quality hour by hour, and stocks that turn overbought or oversold."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +14,12 @@ from candlemill.operators.keys import first_bar_per_key
 from candlemill.operators.metrics import daily_return, last_bars
 from candlemill.operators.normalize import normalize_quotes, valid_quotes
 from candlemill.operators.quality import breaks_none
+from candlemill.storage.table import Table
 from candlemill.storage.warehouse import ACCEPTED_CLOSES, CHECKED_QUOTES, FEED_QUALITY, RSI_ALERTS, Warehouse
 from candlemill.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 _FEED_RULES = ("bad_prices", "high_below_low", "critical_nulls")
 
 # An RSI of full length needs this many closes.
@@ -71,13 +76,23 @@ def update_rsi_alerts(quotes: DataFrame, warehouse: Warehouse) -> None:
         f"bar_no >= {_RSI_CLOSES} AND rsi_signal NOT IN ('{NEUTRAL}', previous_signal)"
     )
     warehouse.table(RSI_ALERTS).append_missing(alerts)
-    closes.publish(accepted, replacing=closes.folders)
+    closes.publish(accepted, replacing=closes.folders, last_quote_id=_check_order(quotes, closes))
+
+
+def _check_order(quotes: DataFrame, closes: Table) -> int:
+    """Warn of quotes that arrive after one with a greater id, and return the greatest id so far."""
+    last_id = closes.properties.get("last_quote_id", _ACCEPTED_EARLIER)
+    ids = F.col("quote_id")
+    [(late, greatest)] = quotes.agg(F.count_if(ids < last_id), F.greatest(F.max(ids), F.lit(last_id))).collect()
+    if late:
+        log.warning("%d quotes arrived after quote %d; unless they are replays, alerts may be missing", late, last_id)
+    return greatest
 
 
 def stream_rsi_alerts(
     quotes: DataFrame, universe: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the append-only log `rsi_alerts`. Quotes must arrive in id order."""
+    """Keep the append-only log `rsi_alerts`. Quotes should arrive in id order; a warning tells if they don't."""
 
     def apply_batch(batch: DataFrame) -> None:
         update_rsi_alerts(valid_quotes(batch, universe), warehouse)

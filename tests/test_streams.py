@@ -8,10 +8,14 @@ from random import Random
 
 import pytest
 
+from candlemill import schemas
+from candlemill.operators.normalize import valid_quotes
 from candlemill.queries.expected import expected_sql
+from candlemill.sources.nifty import symbol_universe
 from candlemill.sources.tables import DAILY_LIST, Inputs
 from candlemill.storage import warehouse as tables
 from candlemill.streaming import boards, ingest, monitors
+from tests.builders import day, frame, quote, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_market import odd_market, write_rows, write_tables
 
@@ -41,12 +45,12 @@ class Case:
 
 CASES = {
     "ingest_stream": Case(ingest.ingest_stream, listed_feed, tables.BRONZE, 2, needs_order=True),
-    "stream_indicators": Case(ingest.stream_indicators, listed_feed, tables.INDICATOR_MART, 3, needs_order=True),
+    "stream_indicators": Case(ingest.stream_indicators, listed_feed, tables.INDICATOR_MART, 4, needs_order=True),
     "stream_rsi_alerts": Case(monitors.stream_rsi_alerts, listed_feed, tables.RSI_ALERTS, 2, needs_order=True),
     "stream_latest_quotes": Case(boards.stream_latest_quotes, listed_feed, tables.LATEST_QUOTES, 1),
     "stream_weekly_bars": Case(boards.stream_weekly_bars, listed_feed, tables.WEEKLY_BARS, 2),
     "stream_quality_monitor": Case(monitors.stream_quality_monitor, whole_feed, tables.FEED_QUALITY, 2),
-    "stream_sector_board": Case(boards.stream_sector_board, stored_bars, tables.SECTOR_BOARD, 2),
+    "stream_sector_board": Case(boards.stream_sector_board, stored_bars, tables.SECTOR_BOARD, 3),
 }
 
 
@@ -109,3 +113,14 @@ def test_a_running_stream_stores_and_quarantines_quotes_as_they_arrive(inputs, w
     stored, ids = warehouse.read(tables.BRONZE).selectExpr("count(*)", "count(DISTINCT id)").first()
     assert so_far < stored == ids
     assert_table_holds(warehouse, tables.QUARANTINE, "quarantined_quotes", odd_dir)
+
+
+def test_a_quote_that_arrives_after_a_later_one_is_reported(spark, warehouse, caplog):
+    universe = symbol_universe(spark, ["A.NS"])
+    for batch in ([(9, 1)], [(9, 1), (1, 1), (2, 2), (10, 1)]):
+        quotes = frame(spark, schemas.DAILY_QUOTES, (quote(number, day(5), "A.NS", day(n)) for number, n in batch))
+        ingest.ingest_batch(quotes, universe, warehouse)
+        monitors.update_rsi_alerts(valid_quotes(quotes, universe), warehouse)
+    assert tuples(warehouse.read(tables.BRONZE), "origin_id") == [(2,), (9,)]
+    assert tuples(warehouse.read(tables.QUARANTINE), "quote_id", "reason") == [(1, "overtaken")]
+    assert "2 quotes arrived after quote 9" in caplog.text
