@@ -17,20 +17,19 @@ from candlemill.functions.dates import EXCHANGE_ZONE
 from candlemill.learning import forecasts
 from candlemill.operators.metrics import ordinary_returns
 from candlemill.operators.normalize import BACKFILL_DAYS, DAILY_LOOKBACK
-from candlemill.plans import backfill, daily, incremental, landed, maintenance, marts, workflows
+from candlemill.plans import backfill, daily, incremental, landed, maintenance, marts, repair, workflows
+from candlemill.queries.common import DATABASE
 from candlemill.queries.directory import QUERIES
 from candlemill.session import build_session
 from candlemill.sources.database import Database
+from candlemill.sources.frames import read_wide_frames
 from candlemill.sources.nifty import NiftyInputs
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
-from candlemill.storage.catalog import register_database
 from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, TABLE_NAMES, Warehouse
 from candlemill.streaming import boards, ingest, monitors
 
 log = logging.getLogger(__name__)
 
-_DATABASE = "candlemill"
-
 _QUOTE_STREAMS = {
     "ingest": ingest.ingest_stream,
     "indicators": ingest.stream_indicators,
@@ -46,6 +45,7 @@ _OPTIONS = {
     "days_back": {"type": int, "help": "the lookback in calendar days"},
     "database": {"help": "the catalog database that shows the tables to SQL users"},
     "landing": {"help": "a folder of <ticker>/<name>.csv and .json files, instead of the table quote_files"},
+    "frames": {"help": "a Parquet frame with a column per ticker, or a folder of download_id=<id>/ with JSON lines"},
     "stream": {"choices": [*_QUOTE_STREAMS, "feed_quality", "sector_board"]},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "files_per_batch": {"type": int},
@@ -93,19 +93,29 @@ class Commands:
             raise SystemExit(f"{self.arguments.command} needs --{option}")
         return getattr(self.arguments, option)
 
-    def first_build(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS, database: str = _DATABASE) -> None:
+    def first_build(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS, database: str = DATABASE) -> None:
         """Backfill a new warehouse and build every layer on it."""
         sources = *self._downloads, self._inputs.sector_map()
         workflows.first_time_build(*sources, self._warehouse, database, as_of or _today(), days_back)
 
     def adopt(self) -> None:
         """Start the store as a copy of the inputs' Parquet table bronze_stock_prices."""
-        self._warehouse.store().copy_from(self._inputs.path(BRONZE))
+        self._warehouse.adopt(self._inputs.path(BRONZE))
 
     def backfill(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
         """Load bulk downloads that pass the quality gate, each whole or not at all."""
         return backfill.backfill(*self._downloads, self._warehouse, as_of or _today(), days_back).verdicts
 
+    def backfill_frames(self, frames: str, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
+        """Backfill from the vendor's wide frames, and account for every listed ticker."""
+        sources = read_wide_frames(self.spark, frames), self._inputs.universe(BACKFILL_LIST)
+        return backfill.backfill_by_ticker(*sources, self._warehouse, as_of or _today(), days_back)
+
+    def repair(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
+        """Lay fresh bulk downloads over the store, bring older bars to their level and rebuild the marts."""
+        sources = *self._downloads, self._inputs.sector_map()
+        return repair.repair_history(*sources, self._warehouse, as_of or _today(), days_back).groupBy("action").count()
+
     def append(self, as_of: date | None = None, days_back: int = BACKFILL_DAYS) -> DataFrame:
         """Load bulk downloads under the store's constraints alone."""
         return backfill.append_downloads(*self._downloads, self._warehouse, as_of or _today(), days_back)
@@ -137,6 +147,13 @@ class Commands:
         files = self._inputs.landed_files(landing)
         return landed.load_files(files, self._inputs.universe(DAILY_LIST), self._warehouse)
 
+    def daily_files(
+        self, landing: str | None = None, run_days: list[date] | None = None, days_back: int = DAILY_LOOKBACK
+    ) -> DataFrame:
+        """Apply scheduled runs from the files that landed on their days."""
+        sources = self._inputs.landed_files(landing), self._inputs.universe(DAILY_LIST)
+        return landed.daily_file_load(*sources, self._warehouse, run_days, days_back)
+
     def refresh(self) -> None:
         """Rebuild both marts in full."""
         marts.refresh_marts(self._warehouse, self._inputs.sector_map())
@@ -160,13 +177,12 @@ class Commands:
 
     def list_unused(self) -> None:
         """Print the folders that no table uses any more, for a retention policy to clear."""
-        for name in TABLE_NAMES:
-            for location in self._warehouse.table(name).unused_locations():
-                print(location)
+        for location in maintenance.unused_locations(self._warehouse):
+            print(location)
 
-    def register(self, database: str = _DATABASE) -> None:
-        """Show the current store and marts in a catalog database."""
-        register_database(self._warehouse, database)
+    def register(self, database: str = DATABASE) -> None:
+        """Show the store, both views and both marts in a catalog database, which later jobs keep current."""
+        self._warehouse.register(database)
 
     def stream(self, stream: str, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Apply the files that have arrived since the stream last stopped."""

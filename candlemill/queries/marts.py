@@ -1,14 +1,15 @@
 """Queries that build, refresh and return the model layers."""
 
-import uuid
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans import incremental, maintenance, marts, workflows
-from candlemill.queries.common import AS_OF, NEW_SINCE, empty_warehouse, filled_warehouse
+from candlemill.plans import incremental, maintenance, marts, repair, workflows
+from candlemill.queries.common import AS_OF, DATABASE, NEW_SINCE, catalogued_warehouse, filled_warehouse
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.tables import BACKFILL_LIST, DAILY_LIST, Inputs
+from candlemill.streaming.ingest import ingest_batch
 
 
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +49,48 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.check_warehouse(warehouse)
 
 
-def first_time_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def first_time_build(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, target: str | None = None, database: str = DATABASE
+) -> DataFrame:
     """Set up a warehouse from the bulk downloads alone, and return its sector mart."""
     inputs = Inputs(spark, data_dir)
     sources = inputs.downloads(), inputs.universe(BACKFILL_LIST), inputs.sector_map()
-    return workflows.first_time_build(*sources, empty_warehouse(spark), f"candlemill_{uuid.uuid4().hex}", as_of).sectors
+    with catalogued_warehouse(spark, target, database) as (warehouse, database):
+        return workflows.first_time_build(*sources, warehouse, database, as_of).sectors
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, target: str | None = None, database: str = DATABASE
+) -> DataFrame:
+    """Take a warehouse through build, daily run, update and compaction, and return what SQL users see after each."""
+    inputs = Inputs(spark, data_dir)
+    history, sector_map = (inputs.downloads(), inputs.universe(BACKFILL_LIST)), inputs.sector_map()
+    feed, seen = (inputs.quotes(), inputs.universe(DAILY_LIST)), []
+    with catalogued_warehouse(spark, target, database) as (warehouse, database):
+
+        def look(step: str) -> None:
+            seen.append(maintenance.catalog_figures(spark, database).selectExpr(f"'{step}' AS step", "*").toArrow())
+
+        workflows.first_time_build(*history, sector_map, warehouse, database, as_of)
+        look("first_build")
+        workflows.end_of_day(*feed, sector_map, warehouse, as_of)
+        look("end_of_day")
+        ingest_batch(*feed, warehouse)
+        incremental.update_indicator_mart(warehouse)
+        incremental.update_sector_mart(warehouse, sector_map)
+        look("update")
+        maintenance.compact_store(warehouse)
+        look("compact")
+    return spark.createDataFrame(pa.concat_tables(seen))
+
+
+def repair_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Repair the store from the bulk downloads, and return its bars with what was done and their new returns."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, downloads = filled_warehouse(inputs), (inputs.downloads(), inputs.universe(BACKFILL_LIST))
+    repaired = repair.repair_history(*downloads, inputs.sector_map(), warehouse, as_of)
+    returns = marts.read_marts(warehouse).sectors.select(*BAR_KEY, "daily_return_pct", "sector_avg_return")
+    return repaired.join(returns, BAR_KEY, "left")
 
 
 def end_of_day_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,8 +1,14 @@
+import json
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill import cli
 from candlemill.queries.expected import expected_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_market import odd_market
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -44,3 +50,26 @@ def test_a_stream_feeds_an_adopted_store(spark, run, odd_dir, tmp_path):
 def test_a_query_runs_by_name(run, capsys):
     assert run("query universe_drift") == 0
     assert "SILENT" in capsys.readouterr().out
+
+
+def test_wide_frames_are_loaded_from_json_lines_and_from_parquet(spark, run, tmp_path):
+    # The frames are made up for the test.
+    bar, listed = {"Open": 1.0, "High": 2.0, "Low": 1.0, "Close": 2.0, "Volume": 9.0}, odd_market()["ticker_universe"]
+    first, second, third, *_ = sorted({row["ticker"] for row in listed if row["list_name"] == "backfill"}, key=len)
+    lines = {1: {"Date": "2024-12-30", first: bar, second: None}, 2: {"Date": None, third: bar}}
+    for download, line in lines.items():
+        (tmp_path / f"frames/download_id={download}").mkdir(parents=True)
+        (tmp_path / f"frames/download_id={download}/frame.json").write_text(json.dumps(line))
+    pq.write_table(pa.table({"Date": [date(2024, 12, 31)], second: [bar]}), tmp_path / "frame.parquet")
+
+    def outcomes(frames: str) -> dict:
+        assert run(f"backfill-frames {tmp_path}/{frames} --as-of 2025-01-02 --output {tmp_path}/out/{frames}") == 0
+        rows = spark.read.parquet(f"{tmp_path}/out/{frames}").where("status != 'absent'")
+        return dict(rows.select("ticker", "status").collect())
+
+    assert outcomes("frames") == {first: "loaded", second: "no_data", third: "refused"}
+    assert outcomes("frame.parquet") == {second: "loaded"}
+
+
+def test_a_store_is_fed_from_each_days_files_and_repaired(run):
+    assert [run(job) for job in ("adopt", "daily-files", "repair --as-of 2025-01-02", "check")] == [0] * 4
