@@ -7,7 +7,9 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scores AS (
-    SELECT query.vec_id AS query_id, other.vec_id, CAST(list_dot_product(query.weights, other.weights) AS BIGINT) AS score
+    SELECT
+        query.vec_id AS query_id, other.vec_id,
+        CAST(list_dot_product(query.weights, other.weights) AS BIGINT) AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 20 = 0
 )

@@ -27,7 +27,7 @@ def random_case(seed: int) -> tuple[ChainCRF, np.ndarray, np.ndarray]:
 def chances(model: ChainCRF, features: np.ndarray) -> dict[tuple, float]:
     """The probability of every labelling of one chain."""
     odds = {
-        labels: np.exp(model.weights[features, labels].sum() + sum(model.transitions[move] for move in pairwise(labels)))
+        labels: np.exp(model.weights[features, labels].sum() + sum(map(model.transitions.item, pairwise(labels))))
         for labels in product(range(LABELS), repeat=features.shape[1])
     }
     total = sum(odds.values())

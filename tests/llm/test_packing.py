@@ -69,7 +69,8 @@ def test_given_sizes_and_clusters_are_used(spark):
     rows = [(1, "a", 4, 7), (2, "b", 3, 7), (3, "c", 2, None), (4, "d", 1, None), (5, "e", None, 8), (6, "f", -1, 9)]
     docs = table(spark, "doc_id long, text string, tokens int, family int", rows).withColumn("source", F.lit("web"))
     plan = plan_packing(docs, size=F.col("tokens"), cluster=F.col("family"))
-    assert sorted([piece.doc_id for piece in held] for held in checked_sequences(plan, Constraints())) == [[1, 3, 4], [2]]
+    sequences = checked_sequences(plan, Constraints())
+    assert sorted([piece.doc_id for piece in pieces] for pieces in sequences) == [[1, 3, 4], [2]]
 
 
 def test_the_texts_of_odd_rows_come_back_whole(spark):

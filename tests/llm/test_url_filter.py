@@ -24,8 +24,8 @@ def judged(spark, urls, rules, tree) -> dict:
 
 def by_plain_rules(url: str) -> tuple:
     host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-    fitting = [rule for rule in URL_RULES if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)]
-    named = [(rule.host + rule.path, rule.verdict) for rule in fitting]
+    for_host = [rule for rule in URL_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+    named = [(rule.host + rule.path, rule.verdict) for rule in for_host if path.startswith(rule.path)]
     return host.lower(), path, *max(named, key=lambda pair: len(pair[0]), default=(None, ALLOW))
 
 
