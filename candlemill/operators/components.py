@@ -1,33 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill import schemas
+from candlemill.functions import graphs
 from candlemill.operators.joins import join_lookup
 from candlemill.storage.scratch import materialize
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each `node` in a two-column table of links, a `component` that it shares with all nodes it is connected to.
 
-    In every step each node is replaced by the neighbour, or itself, that comes first in a fresh random order, and
-    links within a node vanish. That shrinks any graph by a constant factor, so the number of steps is logarithmic.
-    The first step goes by the nodes' own order, which settles at once the nodes that all link to their least one.
-    Each step is written to shared storage, so a lost executor costs one step at most.
+    In every step the links are dealt at random into blocks of about `links_per_task`. Each node is replaced by the
+    first, in a fresh random order, of those that any block connects it to, and links within a node vanish. That shrinks
+    any graph by a constant factor, so the number of steps is logarithmic. Each step is written to shared storage, so a
+    lost executor costs one step at most.
     """
     links = links.toDF("a", "b")
-    steps = []
-    for seed in count():
-        first_end = F.least(_with_lot("a", seed), _with_lot("b", seed))
-        ends = links.select(first_end.alias("first_end"), F.expr("explode(array(a, b)) AS node"))
-        step = materialize(ends.groupBy("node").agg(F.expr("min(first_end).name AS component")), "contraction")
+    steps, remaining = [], links.count()
+    while remaining or not steps:
+        step = materialize(_contract(links, math.ceil(remaining / links_per_task) or 1, len(steps)), "contraction")
         steps.append(step)
         moved = _replace(_replace(links, "a", step), "b", step).where("a != b")
         links = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
-        if links.isEmpty():
-            break
+        remaining = links.count()
 
     # Later steps are smaller, so they are applied to each other before they meet the first.
     components = steps.pop()
@@ -36,10 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _with_lot(node: str, seed: int) -> Column:
-    """A node as a struct that sorts by the order of one step."""
-    lot = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
-    return F.struct(lot.alias("lot"), F.col(node).alias("name"))
+def _contract(links: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """One step: each `node` with the `component` that replaces it."""
+    drawn = links.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    dealt = drawn.withColumn("block", F.pmod(F.xxhash64("a_lot", "b_lot"), F.lit(blocks))).groupBy("block")
+    kind = links.schema["a"].dataType
+    firsts = dealt.applyInArrow(graphs.first_connected, schemas.schema_of(lot=schemas.LONG, name=kind, node=kind))
+    return firsts.groupBy("node").agg(F.expr("min(struct(lot, name)).name AS component"))
 
 
 def _replace(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:

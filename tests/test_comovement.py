@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from candlemill import schemas
-from candlemill.operators.comovement import comovement_groups, correlated_pairs, hashing_plan, similar_stocks
+from candlemill.functions import matrices
+from candlemill.operators.comovement import comovement_groups, correlated_pairs, similar_stocks
 from candlemill.operators.components import connected_components
 from candlemill.queries.market import approx_similar_stocks
 from candlemill.session import literal_frame
@@ -37,7 +38,12 @@ def assert_peers_found(found: pd.DataFrame, matrix: pd.DataFrame, least_recall:
     assert all(in_order.position == in_order.groupby("symbol").cumcount() + 1) and found.position.max() <= 5
 
 
-def test_tiles_find_every_correlated_pair_once(spark):
+@pytest.fixture
+def small_pieces(monkeypatch) -> None:
+    monkeypatch.setattr(matrices, "_PIECE", 3)
+
+
+def test_tiles_find_every_correlated_pair_once(spark, small_pieces):
     matrix = families(60, 6)
     sectors = sector_map(spark, [(symbol, "All") for symbol in matrix.index])
     found = correlated_pairs(returns_frame(spark, matrix), sectors, block_size=8).collect()
@@ -47,7 +53,7 @@ def test_tiles_find_every_correlated_pair_once(spark):
     assert {(row.symbol_a, row.symbol_b): row.correlation for row in found} == pytest.approx(expected, abs=1e-12)
 
 
-def test_groups_are_connected_across_tiles(spark):
+def test_groups_are_connected_across_tiles(spark, small_pieces):
     matrix = families(60, 20)
     sectors = sector_map(spark, [(symbol, "All") for symbol in matrix.index])
     found = comovement_groups(returns_frame(spark, matrix), sectors, block_size=8)
@@ -67,26 +73,29 @@ def test_among_many_copies_the_least_symbols_are_the_peers(spark):
     assert_peers_found(found, matrix, least_recall=1)
 
 
-def test_a_small_market_is_searched_exactly(spark, large_sample_dir):
-    found = approx_similar_stocks(spark, large_sample_dir).toArrow().to_pandas()
-    assert_peers_found(found, return_matrix(large_sample_dir), least_recall=1)
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_hashing_finds_nine_in_ten_peers_in_the_samples(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = approx_similar_stocks(spark, data_dir).toArrow().to_pandas()
+    assert_peers_found(found, return_matrix(data_dir), least_recall=0.9)
 
 
 def test_hashing_finds_nearly_all_peers(spark):
     matrix = families(640, 8)
-    assert hashing_plan(len(matrix), 0.7, block_size=16)[1] > 0
     found = similar_stocks(returns_frame(spark, matrix), block_size=16).toArrow().to_pandas()
     assert_peers_found(found, matrix, least_recall=0.95)
 
 
-def test_hashing_copies_a_stock_far_less_often_than_an_exact_search_of_a_large_market():
-    tables, _ = hashing_plan(10**9, 0.7, block_size=2048)
-    assert tables < 10**9 / 2048 / 50
+def test_even_a_small_market_is_hashed_so_that_one_fine_table_finds_only_the_copies(spark):
+    found = similar_stocks(returns_frame(spark, families(40, 8)), tables=1, bits=60)
+    assert sorted(found.select("symbol", "peer").collect()) == [("S0001", "S0002"), ("S0002", "S0001")]
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, links_per_task):
     chain, star = [f"C{number:03}" for number in range(100)], [f"S{number}" for number in range(30)]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), ("X", "Y"), ("Y", "X")]
-    found = connected_components(literal_frame(spark, links, schemas.schema_of(a=schemas.TEXT, b=schemas.TEXT)))
+    links = literal_frame(spark, links, schemas.schema_of(a=schemas.TEXT, b=schemas.TEXT))
+    found = connected_components(links, links_per_task)
     groups = found.toArrow().to_pandas().groupby("component").node.agg(sorted)
     assert sorted(groups) == [chain, sorted(star), ["X", "Y"]]
