@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences: drop toxic ones, strip boilerplate, deduplicate, mix and pack.
 
-Each stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last return
-the columns that they were given. Odd rows are treated as each stage's operator says.
+Each stage takes the session, what the stage before it kept, and the folder of the input tables. Every stage reads whole
+texts of any length and gives no rows for no rows. All but the last return the columns that they were given, whatever
+their names. Run it with: spark-submit corpus_pipeline.py --inputs <folder> --output <folder>
 """
 
+import argparse
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +20,24 @@ from candlemill.llm.packing import pack_sequences
 from candlemill.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from candlemill.llm.rows import ROW, WORD, pack, unpack
 from candlemill.llm.toxicity import drop_toxic, train_toxicity
-from candlemill.storage.scratch import materialize
+from candlemill.session import build_session
+from candlemill.storage import files
+from candlemill.storage.scratch import scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the table `labels` and drop documents that score 0.5 or more. Null and empty texts stay."""
+    """Learn toxicity from the table `labels` and drop the documents that score 0.5 or more.
+
+    Only the text decides, so repeated rows go or stay together. Null and empty texts stay.
+    """
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, from all but their first document, and recount `n_chars`.
+    """Remove the lines that ten or more sources have from all but the documents of their least id; recount `n_chars`.
 
-    A document that was nothing but such lines goes. One that loses no line stays as it is, even if null or empty.
+    A document that was nothing but such lines goes. One that loses no line stays as it is, even if null or empty. Null
+    is one source, and repeated rows each come back.
     """
     cleared = remove_boilerplate(pack(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")}))
     is_untouched = F.col("n_removed") == 0
@@ -37,17 +47,26 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, from each class of near copies. Null and empty texts form one class."""
+    """Keep one row of each class of near copies: that of the least id, with null last, and one of repeated rows.
+
+    Null and empty texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 5, 2, 1, and so on. Those without words are left out."""
+    """Repeat or leave out documents so that the sources, null last, weigh 5, 2, 1 and so on, by words.
+
+    Repeated rows count once, and null and empty texts are left out.
+    """
     return apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all words into sequences of 2,048 at most. The repeats of a document go to different sequences."""
+    """Pack all words into sequences of 2,048 at most, cutting only the documents that are longer than that.
+
+    Repeated rows go to different sequences. Null ids and sources are packed too; null and empty texts add nothing.
+    """
     return pack_sequences(docs)
 
 
@@ -60,9 +79,33 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents` and return the sequences.
+
+    Each stage's result is written below `<output_dir>/<stage>`, by default in scratch storage, and its working tables
+    are then removed. A run over the `output_dir` of a stopped one goes on after the last stage that was complete.
+    """
+    output_dir = output_dir or scratch_path(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = _once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows in `folder`, computed unless they are complete. Each attempt has its own folder, so none is deleted."""
+    marker = f"{folder}/_COMPLETE"
+    if not files.is_file(spark, marker):
+        attempt = uuid.uuid4().hex
+        with scratch_scope():
+            compute().write.parquet(f"{folder}/{attempt}")
+        files.create_text(spark, marker, attempt)
+    return spark.read.parquet(f"{folder}/{files.read_text(spark, marker)}")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--inputs", required=True, help="the folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.inputs, arguments.output)
