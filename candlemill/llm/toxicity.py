@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from candlemill.llm.crf import ChainCRF, fit_crf
+from candlemill.llm.order_minhash import OrderMinHash, word_hashes
 from candlemill.llm.rows import pack, unpack
 from candlemill.llm.tokens import Tokens, in_batches
 from candlemill.operators.joins import join_lookup
@@ -92,10 +93,10 @@ def train_toxicity(
     is null, they are inferred. The model is fitted to a sample that is the same on every run: of the toxic and of the
     clean texts, at most `sample_documents` whole ones with at most `sample_characters` in all.
 
-    Null ids, texts and labels are skipped. A repeated text counts once, as toxic if any of its labels says so. Without
-    toxic examples, or any, the model scores every text below the threshold.
+    Null ids, texts and labels are skipped. A repeated text counts once, as toxic if any of its labels says so, and so
+    do near copies with the same label. Without toxic examples, or any, every text scores below the threshold.
     """
-    sample = _draw_sample(docs, labels, spans, sample_documents, sample_characters)
+    sample = _without_near_copies(_draw_sample(docs, labels, spans, sample_documents, sample_characters))
     is_toxic = np.array([example.toxic for example in sample], bool)
     features, opens, owners, marked = _describe(sample)
     is_unmarked = np.array([example.spans is None for example in sample], bool)
@@ -151,9 +152,24 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, spans: str | None, document
     return [Row(text=text, **chosen[lot]) for lot, text in sorted(fetched)]
 
 
+def _without_near_copies(sample: list[Row]) -> list[Row]:
+    """One of each group of near copies with the same label. All rare words of a large toxic group would look toxic."""
+    method, seen, kept = OrderMinHash(), set(), []
+    for example, words in zip(sample, word_hashes(_texts(sample)), strict=True):
+        sketches = {(example.toxic, each) for each in method.sketch(method.shingles(words))} if len(words) else set()
+        if seen.isdisjoint(sketches):
+            kept.append(example)
+        seen |= sketches
+    return kept
+
+
+def _texts(sample: list[Row]) -> pa.Array:
+    return pa.array([example.text for example in sample], pa.string())
+
+
 def _describe(sample: list[Row]) -> tuple[np.ndarray, ...]:
     """For each word of the sample: its features, whether it opens a sentence, its example, and if it is marked."""
-    batches = [batch.to_pylist() for batch in in_batches(pa.array([row.text for row in sample], pa.string()))]
+    batches = [batch.to_pylist() for batch in in_batches(_texts(sample))]
     parts, done = [], 0
     for texts in batches or [[]]:
         words = Tokens(texts)

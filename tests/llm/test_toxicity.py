@@ -58,6 +58,14 @@ def test_labelled_spans_overrule_the_inferred_ones(spark):
     assert [(span["start"], span["end"]) for span in found["spans"]] == [(0, 8)]
 
 
+def test_a_large_group_of_toxic_near_copies_does_not_taint_its_other_words(spark):
+    topic = " ".join(words(80, 1))
+    rows = [*labelled_rows(), *((1000 + number, f"grumpwit {topic} take{number}", 1) for number in range(150))]
+    model = train_toxicity(documents(spark, [row[:2] for row in rows]), table(spark, LABELS, [r[::2] for r in rows]))
+    on_topic, insulting = model.assess([made_up(2000, *topic.split()[:20]), made_up(2001, *INSULTS[:2])]).to_pylist()
+    assert on_topic["spans"] == [] and on_topic["score"] < 0.5 < insulting["score"]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     toxic, long_text = made_up(1, *INSULTS), f"{made_up(2)}. " * 5000 + "grumpwit"
     rows = [(1, None), (2, ""), (3, "?!"), (4, toxic), (4, toxic), (None, toxic), (5, long_text)]
