@@ -16,6 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.graphs import connect
 from candlemill.llm.rows import in_tiles, is_finite_vector
 from candlemill.operators.components import connected_components
 from candlemill.operators.joins import join_lookup
@@ -127,7 +128,7 @@ def _link_neighbours(nodes: DataFrame, keys: Column, threshold: float, window: i
             nearby = rows[first : first + _ROWS_AT_ONCE + window]
             is_close = nearby[:_ROWS_AT_ONCE] @ nearby.T >= threshold
             pairs.append(ranks[np.argwhere(np.triu(np.tril(is_close, window), 1)) + first])
-        least = _least_connected(len(rows), *np.concatenate(pairs).T)
+        least = connect(np.arange(len(rows)), *np.concatenate(pairs).T)
         by_rank, linked = block["node"].sort(), np.flatnonzero(least != np.arange(len(rows)))
         return pa.table({"a": by_rank.take(least[linked]), "b": by_rank.take(linked)})
 
@@ -139,16 +140,6 @@ def _link_neighbours(nodes: DataFrame, keys: Column, threshold: float, window: i
     return placed.groupBy("pass", "pool", "block").applyInArrow(link_block, "a binary, b binary")
 
 
-def _least_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each number below `size`, the least one that the pairs connect it to."""
-    least = np.arange(size)
-    while (least[ones] != least[others]).any():
-        np.minimum.at(least, np.maximum(least[ones], least[others]), np.minimum(least[ones], least[others]))
-        while (least != least[least]).any():
-            least = least[least]
-    return least
-
-
 def _count_links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """For each member: its `component_id`, and its `reach`, the rows of its component that it links with or stands for.
 

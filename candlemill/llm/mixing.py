@@ -35,8 +35,9 @@ def source_targets(sized: DataFrame, weights: DataFrame, share: float, max_repea
     again and again. If all sources with a weight reach their limit, the mix stays smaller than asked.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weights = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source").agg(F.max("weight").alias("weight"))
-    sources = join_lookup(sizes, materialize(weights, "weights"), ["source"], "left", match_nulls=True)
+    usable = weights.where("weight > 0 AND weight < double('inf')")
+    weights = materialize(usable.groupBy("source").agg(F.max("weight").alias("weight")), "weights")
+    sources = join_lookup(sizes, weights, ["source"], "left", match_nulls=True)
     sources = materialize(sources.withColumn("weight", F.expr("CAST(coalesce(weight, 0) AS double)")), "sources")
 
     # The level is the target per unit of weight. Each round raises it, until it caps no further source.
@@ -69,8 +70,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often each document is taken: `key`, `doc_id`, `source`, `size`, `source_size`, `target`, `copies`.
 
-    `weights` has the columns `source` and `weight`. A source without a positive weight gives nothing, and of several
-    weights the greatest counts. `size` measures a document, by default in words. Documents are lined up by size, which
+    `weights` has the columns `source` and `weight`. A source without a positive, finite weight gives nothing; of
+    several the greatest counts. `size` measures a document, by default in words. Documents are lined up by size, which
     makes the sample cover short and long ones evenly; ties go by `key`. The same `seed` gives the same plan.
 
     The null source is a source like any other, and a null id is an id. Rows that agree in id, source and text count

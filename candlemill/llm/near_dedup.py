@@ -11,6 +11,7 @@ the pairs of a bucket are never listed:
 """
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -103,8 +104,8 @@ def _read_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(contents.join(wanted, "key").select("node", "sketches", hashed("text").alias("words")), "words")
 
 
-def _shingles(words: pa.Array | pa.ChunkedArray, method: OrderMinHash) -> list[np.ndarray]:
-    return [method.shingles(np.frombuffer(hashes, np.uint32)) for hashes in words.to_pylist()]
+def _shingles(words: pa.Array | pa.ChunkedArray, method: OrderMinHash) -> Iterator[np.ndarray]:
+    return (method.shingles(np.frombuffer(hashes.as_py(), np.uint32)) for hashes in words)
 
 
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _link_in_tiles(members: DataFrame, method: OrderMinHash, block_size: int) ->
             due &= earlier[:, None] != earlier
         if not due.any():
             return _LINKS.empty_table()
-        links = method.link_classes(_shingles(tile["words"], method), tile["class"].to_numpy(), due)
+        links = method.link_classes(list(_shingles(tile["words"], method)), tile["class"].to_numpy(), due)
         return pa.table([[a for a, _ in links], [b for _, b in links]], schema=_LINKS)
 
     blocks = F.ceil(F.col("size") / block_size)

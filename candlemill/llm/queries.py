@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, each as a function of a session and a folder of tables."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.top_k import build_index, quantize, search
 from candlemill.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
+from candlemill.operators.joins import join_lookup
 from candlemill.storage.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -123,5 +125,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract("url", r"^[^?#]*/([0-9]+)(/|\.html)?([?#]|$)", 1).try_cast("long")
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
-    tree = learn_templates(pages.select("url", shown.alias("doc_id")).join(labels, "doc_id"))
+    tree = learn_templates(join_lookup(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"]))
     return judge_urls(pages, URL_RULES, tree).drop("url")
+
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "source_mix": source_mix,
+    "token_counts": token_counts,
+    "embedding_duplicates": embedding_duplicates,
+    "toxicity_scores": toxicity_scores,
+    "personal_data": personal_data,
+    "sequence_packing": sequence_packing,
+    "near_duplicates": near_duplicates,
+    "top_neighbours": top_neighbours,
+    "line_dedup": line_dedup,
+    "url_verdicts": url_verdicts,
+}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from candlemill.llm import __main__ as command_line
 from candlemill.storage.scratch import materialize
 from tests.llm.corpus import assert_clashing_columns_stay, documents, prose, table, with_clashing_columns
 
@@ -71,5 +72,28 @@ def test_every_word_of_the_mix_is_packed_and_repeats_stay_apart(after):
     assert all(len(set(row.doc_ids)) == len(row.doc_ids) and row.n_words <= 2048 for row in after["packing"])
 
 
+def test_a_run_goes_on_after_the_last_complete_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def shorten(_spark, docs, _folder):
+        calls.append(docs.count())
+        stop = F.raise_error("stopped by the test") if len(calls) == 2 else F.lit(None)
+        return docs.where(F.col("doc_id") < calls[-1]).withColumn("lang", stop.cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", shorten)])
+    job = spark, write_tables(spark, tmp_path, [(number, "", "") for number in (1, 2, 3)]), f"{tmp_path}/out"
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(*job)
+    assert corpus_pipeline.run(*job).count() == corpus_pipeline.run(*job).count() == 1
+    assert calls == [3, 2, 2]
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    inputs = write_tables(spark, tmp_path, [(1, "three short words", "web")])
+    command_line.main(["sequence_packing", "--inputs", inputs, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").select("doc_id", "length").collect() == [(1, 3)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
