@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import feed
+from candlemill.operators.joins import join_lookup
 from candlemill.schemas import BAR_KEY
+from candlemill.storage.scratch import measured
 
 GATE_RULES = ("not_empty", "positive_prices", "high_low", "critical_nulls")
 BATCH_CONSTRAINTS = ("null_dates", "null_symbols", "long_symbols", "overflows", "repeated_keys")
@@ -83,10 +85,19 @@ def check_constraints(bars: DataFrame, stored: DataFrame, batches: DataFrame | N
     return _with_empty_batches(totals, batches)
 
 
-def first_claims(bars: DataFrame, batch_id: str) -> DataFrame:
-    """For each batch, `claimed_keys`: the number of its keys that no batch of lower id has."""
-    owners = bars.groupBy(*BAR_KEY).agg(F.min(batch_id).alias(batch_id))
-    return owners.groupBy(batch_id).agg(F.expr("count(*) AS claimed_keys"))
+def contested_keys(bars: DataFrame, batch_id: str) -> DataFrame:
+    """The number of `contested_keys` of the batches that may have any: those that a batch of lower id has too.
+
+    No batch may repeat a key. Only the keys of the symbols that several batches have are shuffled.
+    """
+    symbols = bars.groupBy("symbol").agg((F.min(batch_id) != F.max(batch_id)).alias("is_shared"))
+    shared = measured(symbols.where("is_shared").select("symbol"))
+    rivals = join_lookup(bars.select(batch_id, *BAR_KEY), shared, ["symbol"], "left_semi")
+    # A batch's total counts for it, and each key against the batch that has it first.
+    tallies = rivals.groupingSets([[batch_id], BAR_KEY], batch_id, *BAR_KEY).agg(
+        F.min(batch_id).alias("owner"), F.expr("if(grouping(symbol) = 1, count(*), -1) AS keys")
+    )
+    return tallies.groupBy(F.col("owner").alias(batch_id)).agg(F.expr("sum(keys) AS contested_keys"))
 
 
 def batch_summary(bars: DataFrame, batches: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.rolling import so_far, whole
@@ -37,11 +37,21 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, spre
     Rows of a slice with a single value all have the same rank, so they are spread over tasks by `spread_by`.
     """
     sliced = with_slice(rows, value)
-    sizes = sliced.groupBy(*group, "slice").agg(
-        F.expr("count(*) AS size"), F.expr(f"min({value}) <=> max({value}) AS all_tied")
-    )
+    return rank_slices(sliced, sliced.groupBy(*group, "slice").agg(*slice_totals(value)), group, value, name, spread_by)
+
+
+def slice_totals(value: str) -> list[Column]:
+    """Aggregates: a slice's `size`, and whether its rows are `all_tied`."""
+    return [F.expr("count(*) AS size"), F.expr(f"min({value}) <=> max({value}) AS all_tied")]
+
+
+def rank_slices(
+    sliced: DataFrame, sizes: DataFrame, group: Sequence[str], value: str, name: str, spread_by: str
+) -> DataFrame:
+    """`with_rank` for rows `with_slice` whose `slice_totals` are at hand."""
     through_slice = F.sum("size").over(so_far(Window.partitionBy(*group).orderBy(F.desc("slice"))))
-    offsets = sizes.withColumn("rows_ahead", through_slice - F.col("size")).drop("size")
+    offsets = sizes.withColumn("rows_ahead", through_slice - F.col("size"))
+    offsets = offsets.select(*group, "slice", "all_tied", "rows_ahead")
 
     in_slice = Window.partitionBy(*group, "slice", F.expr(f"if(all_tied, {spread_by}, NULL)")).orderBy(F.desc(value))
     rank = F.col("rows_ahead") + F.rank().over(in_slice)

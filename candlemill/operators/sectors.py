@@ -12,7 +12,7 @@ from candlemill.functions.dates import month_start
 from candlemill.functions.exact import mean_return
 from candlemill.functions.rolling import compounded
 from candlemill.operators.joins import join_lookup
-from candlemill.operators.ranking import with_rank
+from candlemill.operators.ranking import rank_slices, slice_totals, with_rank, with_slice
 from candlemill.storage.scratch import materialize, measured
 
 SECTOR_DAY = ["date", "sector"]
@@ -50,9 +50,22 @@ def daily_return_rank(rows: DataFrame) -> DataFrame:
     return with_rank(rows, ["date"], "daily_return_pct", "daily_return_rank", spread_by="symbol")
 
 
-def with_standing(rows: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """Add the sector, its mean return and the rank. The returns are read four times, so they should be stored."""
-    return sector_avg_return(attach_sector(daily_return_rank(rows), sector_map), attach_sector(rows, sector_map))
+def with_standing(rows: DataFrame, sector_map: DataFrame | None = None) -> DataFrame:
+    """Add the `sector_avg_return` and the `daily_return_rank`, and from a `sector_map` the sector itself.
+
+    One aggregate serves both. The returns are still read three times, so they should be stored.
+    """
+
+    def mapped(bars: DataFrame) -> DataFrame:
+        return bars if sector_map is None else attach_sector(bars, sector_map)
+
+    sliced = with_slice(rows, "daily_return_pct")
+    by_day = mapped(sliced).groupingSets([["date", "slice"], SECTOR_DAY], *SECTOR_DAY, "slice")
+    totals = by_day.agg(*slice_totals("daily_return_pct"), mean_return().alias("sector_avg_return"))
+    totals = materialize(totals, "day-totals")
+    sizes, means = totals.where("slice IS NOT NULL"), totals.where("slice IS NULL")
+    ranked = rank_slices(sliced, sizes, ["date"], "daily_return_pct", "daily_return_rank", spread_by="symbol")
+    return join_lookup(mapped(ranked), means.select(*SECTOR_DAY, "sector_avg_return"), SECTOR_DAY, match_nulls=True)
 
 
 def sector_performance(indicators: DataFrame, sector_map: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import local_time
 from candlemill.operators import quality
 from candlemill.operators.deliveries import ticker_outcomes
-from candlemill.operators.joins import for_rereading, join_lookup
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.normalize import BACKFILL_DAYS, coerce_bars, download_bars, filter_lookback
 from candlemill.plans.inserts import with_origin
 from candlemill.storage.scratch import materialize, scratch_scope
@@ -73,19 +73,18 @@ def _load_downloads(
     A key is contested if a sound download of lower id has it too, whether or not that one gets stored.
     """
     store = warehouse.store().create()
-    bars = for_rereading(download_bars(downloads, universe, as_of, days_back), universe)
+    bars = materialize(download_bars(downloads, universe, as_of, days_back), "download-bars")
 
     def bars_of(chosen: DataFrame) -> DataFrame:
         return join_lookup(bars, chosen.select("download_id"), ["download_id"], "left_semi")
 
     stored = filter_lookback(store.read(), as_of, days_back)
     checks = materialize(quality.check_constraints(bars, stored, downloads.select("download_id").distinct()), "checks")
-    is_sound = quality.breaks_none(*rules)
-    claims = quality.first_claims(bars_of(checks.where(is_sound)), "download_id")
+    contested = quality.contested_keys(bars_of(checks.where(quality.breaks_none(*rules))), "download_id")
     is_accepted = quality.breaks_none(*rules, "stored_keys", "contested_keys")
     verdicts = (
-        checks.join(claims, "download_id", "left")
-        .withColumn("contested_keys", F.when(is_sound, F.expr("row_count - coalesce(claimed_keys, 0)")).otherwise(0))
+        checks.join(contested, "download_id", "left")
+        .fillna(0, "contested_keys")
         .withColumn("appended_rows", F.when(is_accepted, F.col("row_count")).otherwise(0))
         .withColumn("checked_at", local_time(store.next_load_time()))
     )

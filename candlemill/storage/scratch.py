@@ -49,6 +49,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them several times. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that spends no time on dictionaries for numbers, which seldom repeat."""
     numbers = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))

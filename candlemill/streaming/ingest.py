@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill import schemas
 from candlemill.functions.feed import is_storable
-from candlemill.operators.joins import for_rereading
 from candlemill.operators.normalize import listed_quotes, set_aside
 from candlemill.plans.incremental import update_indicator_mart
 from candlemill.plans.inserts import missing_bars, with_origin
 from candlemill.plans.marts import rebuild_indicator_mart
 from candlemill.storage.bronze import STREAMED, BronzeStore
+from candlemill.storage.scratch import cached
 from candlemill.storage.warehouse import INDICATOR_MART, QUARANTINE, Warehouse
 from candlemill.streaming.runner import run_stream
 
@@ -21,12 +21,13 @@ def ingest_batch(quotes: DataFrame, universe: DataFrame, warehouse: Warehouse) -
 
     Batches should arrive in id order. A quote whose key a later one has taken already is set aside as 'overtaken'.
     """
-    listed, store = for_rereading(listed_quotes(quotes, universe), universe), warehouse.store()
-    storable, refused = listed.where(is_storable()), set_aside(listed)
-    if store.last_streamed_id is not None:
-        refused = refused.unionByName(_overtaken(storable, store))
-    warehouse.table(QUARANTINE).append_missing(refused)
-    store.insert(with_origin(missing_bars(storable, store, ["quote_id"]), STREAMED, "quote_id"))
+    store = warehouse.store()
+    with cached(listed_quotes(quotes, universe)) as listed:
+        storable, refused = listed.where(is_storable()), set_aside(listed)
+        if store.last_streamed_id is not None:
+            refused = refused.unionByName(_overtaken(storable, store))
+        warehouse.table(QUARANTINE).append_missing(refused)
+        store.insert(with_origin(missing_bars(storable, store, ["quote_id"]), STREAMED, "quote_id"))
 
 
 def _overtaken(storable: DataFrame, store: BronzeStore) -> DataFrame:
