@@ -39,7 +39,9 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that was nothing but such lines goes. One that loses no line stays as it is, even if null or empty. Null
     is one source, and repeated rows each come back.
     """
-    cleared = remove_boilerplate(pack(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")}))
+    packed = pack(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    # The text travels beside the packed row, so it needn't be shuffled inside it too.
+    cleared = remove_boilerplate(packed.withColumn(ROW, F.col(ROW).withField("text", F.lit(""))))
     is_untouched = F.col("n_removed") == 0
     n_chars = F.when(is_untouched, F.col(ROW)["n_chars"]).otherwise(F.length("text"))
     left = cleared.where(is_untouched | F.col("text").rlike(WORD))
