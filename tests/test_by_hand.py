@@ -6,8 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from candlemill.plans.daily import daily_load
 from candlemill.queries.directory import QUERIES
-from tests.builders import day, download_line, numbers, quote, stored_bar, tuples
+from candlemill.schemas import DAILY_QUOTES
+from candlemill.sources.nifty import symbol_universe
+from candlemill.storage.warehouse import Warehouse
+from tests.builders import day, download_line, frame, numbers, quote, stored_bar, tuples
 from tests.odd_market import odd_market, write_tables
 
 pytestmark = pytest.mark.usefixtures("interpreted")
@@ -233,9 +237,12 @@ def test_going_back_to_earlier_values_is_a_new_version(run):
     assert rows == [(1, 5, 2, 3), (2, 6, 1, 4), (3, 5, 1, None)]
 
 
-def test_a_longer_lookback_catches_less_once_it_reaches_a_quote_that_fails_its_run(run):
+def test_a_longer_lookback_catches_less_once_it_reaches_a_quote_that_fails_its_run(spark, run, tmp_path):
     offers = [(10, 9, 1), (10, 8, 1), (10, 7, 1e9), (12, 8, 1), (20, 15, 1), (30, 30, 1)]
     quotes = [quote(number, day(run_day), "A.NS", day(n), close) for number, (run_day, n, close) in enumerate(offers)]
+    feed = frame(spark, DAILY_QUOTES, quotes), symbol_universe(spark, ["A.NS"])
+    loads = (daily_load(*feed, Warehouse(spark, f"{tmp_path}/{days}"), days_back=days) for days in range(1, 6))
+    assert [sum(entry.inserted_rows for entry in entries.collect()) for entries in loads] == [1, 2, 0, 1, 2]
     assert run("lookback_coverage", "days_back bars bars_offered bars_caught", quotes=quotes) == [
         (None, 1, None, None),
         (1, 1, 1, 1),
