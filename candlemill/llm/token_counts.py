@@ -39,11 +39,12 @@ def count_tokens(
     listed = contents.select("doc_id", "digest", F.octet_length("content").cast("long").alias("n_bytes"))
     listed = materialize(listed, "digests")
 
-    stored = _read_cache(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    looked_up = materialize(listed.select("digest").distinct().join(stored, "digest", "left"), "looked-up")
-    counts = looked_up.where("n_tokens IS NOT NULL").withColumn("was_cached", F.lit(True))
+    # An inner join lets Spark broadcast the digests of a small batch, and only scan a large cache.
+    digests = materialize(listed.select("digest").distinct(), "distinct-digests")
+    hits = _read_cache(spark, folder).join(digests, "digest").groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    counts = materialize(hits, "hits").withColumn("was_cached", F.lit(True))
 
-    misses = materialize(looked_up.where("n_tokens IS NULL").select("digest"), "misses")
+    misses = materialize(digests.join(counts, "digest", "left_anti"), "misses")
     if not misses.isEmpty():
         # Spark moves this join before the shuffle if the misses are few enough to broadcast.
         missed = contents.select("digest", "content").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
