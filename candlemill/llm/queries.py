@@ -17,7 +17,7 @@ from candlemill.llm.pii_patterns import PATTERN_KINDS
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.top_k import build_index, quantize, search
 from candlemill.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
-from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
+from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates, rule_table
 from candlemill.operators.joins import join_lookup
 from candlemill.storage.scratch import scratch_path
 
@@ -126,7 +126,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract("url", r"^[^?#]*/([0-9]+)(/|\.html)?([?#]|$)", 1).try_cast("long")
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
     tree = learn_templates(join_lookup(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"]))
-    return judge_urls(pages, URL_RULES, tree).drop("url")
+    return judge_urls(pages, rule_table(spark, URL_RULES), tree).drop("url")
 
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

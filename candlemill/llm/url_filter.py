@@ -1,4 +1,4 @@
-"""Judging URLs by hand-written rules and, where none fits, by a tree of path templates learned from labelled URLs.
+"""Judging URLs by a table of rules and, where none fits, by a tree of path templates learned from labelled URLs.
 
 Numbers and hexadecimal ids in a path become placeholders. Then each host's tree is built from the root down: a branch
 keeps its name only if its labels set it apart from its siblings, and the others merge, with all below them, into the
@@ -6,15 +6,17 @@ wildcard `*`. A template is rejected if its smoothed share of bad URLs is high.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.llm.rows import pack, unpack
 from candlemill.operators.joins import for_rereading, join_lookup
+from candlemill.session import literal_frame
 from candlemill.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,10 +47,18 @@ class TemplateTree:
     prior: float
 
 
+def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """A few hand-written rules as the table that `judge_urls` takes."""
+    return literal_frame(spark, rules, StructType.fromDDL("verdict string, host string, path string"))
+
+
+def _lower_ascii(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case. Empty if there is no `://`."""
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(host, F.lit(""))
+    return F.coalesce(_lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.lit(""))
 
 
 def url_path(url: Column | str) -> Column:
@@ -62,17 +72,38 @@ def _segments(path: Column) -> Column:
     return F.array_remove(F.split(F.replace(shaped, F.lit("*"), F.lit("%2A")), "/"), "")
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """The `name` and `verdict` of the longest rule that fits `host` and `path`. Of equally long ones, blocking wins."""
-    host, path = F.col("host"), F.col("path")
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One row for each `domain` and path `prefix` that has a usable rule, and whether any of them `blocks`."""
+    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+    scope = [_lower_ascii("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")]
+    return materialize(usable.groupBy(*scope).agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks")), "rules")
+
+
+def _with_longest_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `fit`: the `name` of the longest rule that fits `host` and `path`, and whether it `blocks`. Null if none.
+
+    Rules are found by equal keys: first each parent domain of the host, then the path cut to each length that occurs
+    among that domain's rules. So a URL never meets a rule that doesn't fit it, however many one domain has.
+    """
+    lengths = materialize(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")), "lengths")
+    [(labels, longest)] = lengths.agg(F.max(F.size(F.split("domain", "[.]"))), F.max(F.array_max("lengths"))).collect()
+    labels, longest = labels or 1, longest or 0
+
+    # URLs that agree as far as the longest domain and prefix reach fit the same rules, and are looked up once.
+    stem = {"host_end": F.substring_index("host", ".", -labels), "path_start": F.substring("path", 1, longest)}
+    rows = rows.withColumns(stem)
+    stems = materialize(rows.select(*stem).distinct(), "stems")
+
+    domains = F.expr(f"transform(sequence(1, {labels}), n -> substring_index(host_end, '.', -n))")
+    prefixes = F.expr("transform(lengths, n -> left(path_start, n))")
+    ruled = join_lookup(stems.withColumn("domain", F.explode(F.array_distinct(domains))), lengths, ["domain"])
+    asked = ruled.select(*stem, "domain", F.explode(F.array_distinct(prefixes)).alias("prefix"))
+    fitting = join_lookup(for_rereading(asked, lengths), rules, ["domain", "prefix"])
+
+    name = F.concat("domain", "prefix")
+    best = F.max(F.struct(F.length(name).alias("length"), "blocks", name.alias("name")))
+    fits = materialize(fitting.groupBy(*stem).agg(best.alias("fit")), "fits")
+    return for_rereading(join_lookup(rows, fits, list(stem), "left").drop(*stem), fits)
 
 
 def _tally(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -140,22 +171,23 @@ def learn_templates(
     return TemplateTree(levels, materialize(leaves, "templates"), prior)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], tree: TemplateTree, max_purity: float = 0.7) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, tree: TemplateTree, max_purity: float = 0.7) -> DataFrame:
     """Every row of `pages` with the `host` and `path` of its `url`, `rule`, `verdict`, `template` and `purity`.
 
-    The longest rule that fits decides, and of two equally long ones that which blocks. Without one, `rule` is null and
-    the URL is blocked if the purity of its template is above `max_purity`.
+    `rules` has the columns of a `Rule` and may be as large as the pages. The longest rule that fits decides, and of
+    two equally long ones that which blocks. Without one, `rule` is null and the URL is blocked if the purity of its
+    template is above `max_purity`. A rule without a host or a known verdict is ignored; a null path fits every path.
 
     A URL that is null or has no `://` has an empty host and path. Like any URL of a host or template without labels,
     it gets the tree's prior. URLs of any length are read whole, repeated rows each come back, and no rows give none.
     """
-    rows = pack(pages, host=url_host("url"), path=url_path("url"), template=F.lit(""))
-    rows = rows.withColumn("segments", _segments(F.col("path")))
+    rows = _with_longest_rule(pack(pages, host=url_host("url"), path=url_path("url")), _distinct_rules(rules))
+    rows = rows.withColumns({"segments": _segments(F.col("path")), "template": F.lit("")})
     for level, named in enumerate(tree.levels):
         rows = _descend(rows, level, named)
     rows = join_lookup(_at_leaf(rows, len(tree.levels)), tree.leaves.select(*_NODE, "purity"), _NODE, "left")
 
-    rows = rows.withColumns({"purity": F.coalesce("purity", F.lit(tree.prior)), "fit": _longest_rule(rules)})
-    learned = F.when(F.col("purity") > max_purity, BLOCK).otherwise(ALLOW)
-    judged = rows.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", learned)})
+    purity = F.coalesce("purity", F.lit(tree.prior))
+    verdict = F.when(F.coalesce("fit.blocks", purity > max_purity), BLOCK).otherwise(ALLOW)
+    judged = rows.withColumns({"rule": F.col("fit.name"), "verdict": verdict, "purity": purity})
     return unpack(judged, "host", "path", "rule", "verdict", "template", "purity")

@@ -1,11 +1,12 @@
 """URL rules and path templates. All sites are made up for these tests."""
 
+import random
 import re
 
 import pytest
 
 from candlemill.llm.queries import URL_RULES, url_verdicts
-from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
+from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates, rule_table
 from tests.llm.corpus import (
     assert_clashing_columns_stay,
     physical_plan,
@@ -19,14 +20,16 @@ LABELLED = "url string, bad boolean"
 
 
 def judged(spark, urls, rules, tree) -> dict:
-    return {row.url: row for row in judge_urls(table(spark, "url string", zip(urls)), rules, tree).collect()}
+    found = judge_urls(table(spark, "url string", zip(urls)), rule_table(spark, rules), tree)
+    return {row.url: row for row in found.collect()}
 
 
-def by_plain_rules(url: str) -> tuple:
+def by_plain_rules(url: str, rules=URL_RULES) -> tuple:
     host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-    for_host = [rule for rule in URL_RULES if f".{host.lower()}".endswith(f".{rule.host}")]
+    for_host = [rule for rule in rules if f".{host.lower()}".endswith(f".{rule.host}")]
     named = [(rule.host + rule.path, rule.verdict) for rule in for_host if path.startswith(rule.path)]
-    return host.lower(), path, *max(named, key=lambda pair: len(pair[0]), default=(None, ALLOW))
+    best = max(named, key=lambda pair: (len(pair[0]), pair[1] == BLOCK, pair[0]), default=(None, ALLOW))
+    return host.lower(), path, *best
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,36 @@ def test_blocking_wins_among_equally_long_rules(spark, no_tree):
     assert (row.rule, row.verdict) == ("org/b/", BLOCK)
 
 
+def test_a_list_too_long_to_broadcast_decides_as_trying_every_rule_does(spark, no_tree, as_at_scale):
+    dice = random.Random(0)
+
+    def host(most_labels: int) -> str:
+        labels = dice.choices(["a", "b", "ab", "org", "c"], k=dice.randint(1, most_labels))
+        return "a.org" if dice.random() < 1 / 3 else ".".join(labels)
+
+    def path(shortest: int, longest: int) -> str:
+        return "/" + "".join(dice.choices("xyé/", k=dice.randint(shortest, longest)))
+
+    rules = [Rule(dice.choice([ALLOW, BLOCK]), host(3), path(2, 5)) for _ in range(1500)]
+    urls = [f"x://{host(5)}{path(0, 8)}" for _ in range(1000)]
+    found = {url: row[1:5] for url, row in judged(spark, urls, rules, no_tree).items()}
+    assert found == {url: by_plain_rules(url, rules) for url in urls}
+    assert len({rule for _, _, rule, _ in found.values()}) > 100
+
+
+def test_odd_rules(spark, no_tree):
+    rules = [Rule(BLOCK, None), Rule(BLOCK, "", ""), Rule(None, "a.org"), Rule("maybe", "a.org")]
+    rules += [Rule(BLOCK, "B.org", None), Rule(ALLOW, "c.org"), Rule(BLOCK, "c.org"), Rule(ALLOW, "c.org")]
+    expected = {
+        None: (None, ALLOW),
+        "x://a.org/": (None, ALLOW),
+        "x://www.b.org": ("b.org", BLOCK),
+        "x://b.org./": (None, ALLOW),
+        "x://" + "w." * 50_000 + "c.org/": ("c.org/", BLOCK),
+    }
+    assert {url: (row.rule, row.verdict) for url, row in judged(spark, expected, rules, no_tree).items()} == expected
+
+
 def test_similar_branches_merge_and_pure_templates_are_rejected(spark, as_at_scale):
     sections = [(section, number) for section in ("news", "sport", "arts", "food") for number in range(50)]
     rows = [(f"x://a.org/{section}/{number}", number % 10 == 0) for section, number in sections]
@@ -79,12 +112,12 @@ def test_odd_rows_and_clashing_columns(spark):
     long_url = "x://a.org" + "/ab" * 50_000 + "f" * 50_000
     tree = learn_templates(with_clashing_columns(table(spark, LABELLED, [(long_url, True)] * 20)), max_depth=2)
     pages = table(spark, "page_id long, url string", [(None, None), (1, ""), (2, long_url), (2, long_url)])
-    found = judge_urls(with_clashing_columns(pages), [], tree).orderBy("page_id").collect()
+    found = judge_urls(with_clashing_columns(pages), rule_table(spark, []), tree).orderBy("page_id").collect()
     assert [(row.host, row.template, row.verdict) for row in found] == [("", "/", ALLOW)] * 2 + [
         ("a.org", "/ab/ab/**", BLOCK)
     ] * 2
     assert_clashing_columns_stay(found[0], "host", "template")
-    assert judge_urls(pages.limit(0), URL_RULES, tree).collect() == []
+    assert judge_urls(pages.limit(0), rule_table(spark, URL_RULES), tree).collect() == []
 
 
 def test_the_sample_follows_the_rules_without_python_in_the_plan(spark, sample_dir):
