@@ -1,31 +1,38 @@
-"""Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
+"""Exact top-k search by inner product, with block-max pruning.
 
-A vector is a list of integer term weights. The index cuts the documents, in id order, into blocks. A block has a
-forward index of its weights, and the greatest and least weight of each term, which bound any query's scores in it. A
-query visits blocks by falling bound, and stops when the bound falls below its k-th score. That skips the more blocks,
-the more alike the documents with neighbouring ids are; the result is exact either way.
+A vector is a list of integer term weights. The index numbers the documents so that those alike are neighbours, and cuts
+them into segments and those into blocks. A block has a forward index of its weights, and the greatest and least weight
+of each term, which bound any query's scores in it. A search has three steps:
+
+1. The bounds alone tell each query its most promising segment.
+2. There it visits the blocks by falling bound, until the bound falls below its k-th score.
+3. That score is its floor. It is sent to the other segments whose bound reaches the floor, and searches them likewise.
+
+The more the vectors cluster, the fewer segments and blocks a query meets. The result is exact either way.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from candlemill.llm.block_max import HITS, LEAST_SCORE, Extremes, Segment, block_order, matrix
 from candlemill.llm.rows import is_finite_vector
+from candlemill.operators.joins import join_lookup
 from candlemill.operators.ranking import with_position
 from candlemill.storage.scratch import materialize
 
 _BLOCKS = "segment long, block long, vec_ids array<long>, forward array<long>, maxima array<long>, minima array<long>"
-_HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
+_PROSPECTS = pa.schema({"query_id": pa.int64(), "segment": pa.int64(), "bound": pa.int64(), "promise": pa.float64()})
+_DIRECTION_BITS = 48
 _QUERIES_AT_ONCE = 64
 
-# The fastest number types, each with a magnitude up to which it adds and multiplies integers exactly.
-_EXACT_TYPES = ((np.float32, 2**24), (np.float64, 2**53), (np.int64, 2**62), (object, math.inf))
+# One task holds the extremes of this many segments, which take about as much room as the weights of one.
+_SEGMENTS_PER_SHELF = 64
 
 
 def quantize(embedding: Column | str, scale: int = 64) -> Column:
@@ -42,7 +49,8 @@ def build_index(vectors: DataFrame, block_size: int = 128, segment_blocks: int =
 
     def index_segment(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        weights, firsts = _matrix(rows["weights"]), np.arange(0, len(rows), block_size)
+        rows = rows.take(block_order(matrix(rows["weights"]), block_size))
+        weights, firsts = matrix(rows["weights"]), np.arange(0, len(rows), block_size)
         lists = {
             "vec_ids": np.split(rows["vec_id"].to_numpy(), firsts[1:]),
             "forward": [block.ravel() for block in np.split(weights, firsts[1:])],
@@ -52,7 +60,8 @@ def build_index(vectors: DataFrame, block_size: int = 128, segment_blocks: int =
         keys = {"segment": rows["segment"][: len(firsts)], "block": np.arange(len(firsts))}
         return pa.table(keys | {name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()})
 
-    ordered = with_position(_distinct_vectors(vectors), [], ["vec_id"])
+    directed = materialize(_distinct_vectors(vectors).withColumn("direction", _direction("weights")), "directions")
+    ordered = with_position(directed, [], ["direction", "vec_id"])
     segment = F.expr(f"(position - 1) div {block_size * segment_blocks} AS segment")
     blocks = ordered.select("vec_id", "weights", segment).groupBy("segment").applyInArrow(index_segment, _BLOCKS)
     return materialize(blocks, "index")
@@ -67,29 +76,77 @@ def search(
     document of its own id. Ties go to the lesser id, and with fewer than `k` documents all are returned. A score beyond
     64 bits is reported as the nearest that fits. An empty index or no queries give no rows. Other columns are ignored.
 
-    Every segment meets every batch of about `batch_size` queries in one task, which returns `k` rows per query at most.
+    One task searches one segment for about `batch_size` queries, and returns `k` rows per query at most.
     """
+    queries = materialize(_distinct_vectors(queries).withColumnRenamed("vec_id", "query_id"), "queries")
+
+    def visit(visits: DataFrame) -> DataFrame:
+        return _search_segments(index, queries, materialize(visits, "visits"), k, skip_own, batch_size)
+
+    prospects = materialize(segment_prospects(index, queries, batch_size), "prospects")
+    homes = prospects.groupBy("query_id").agg(F.max(F.struct("promise", "segment"))["segment"].alias("home"))
+    homes = materialize(homes.withColumn("floor", F.lit(LEAST_SCORE)), "homes")
+    at_home = materialize(visit(homes.withColumnRenamed("home", "segment")), "hits")
+
+    kth = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+    floors = homes.join(kth, "query_id", "left").selectExpr("query_id", "home", "coalesce(kth, floor) AS floor")
+    worthwhile = prospects.join(floors, "query_id").where("segment != home AND bound >= floor")
+    hits = at_home.union(visit(worthwhile.select("query_id", "segment", "floor")))
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def segment_prospects(index: DataFrame, queries: DataFrame, batch_size: int) -> DataFrame:
+    """For each `query_id` and `segment`: the `bound` on its scores there, and as `promise` a guess at the best one."""
+
+    def bound_shelf(blocks: pa.Table, batch: pa.Table) -> pa.Table:
+        found = [_PROSPECTS.empty_table()]
+        for segment in pc.unique(blocks["segment"]) if len(batch) else ():
+            extremes = Extremes.read(blocks.filter(pc.equal(blocks["segment"], segment)))
+            columns = [batch["query_id"], pa.repeat(segment, len(batch)), *extremes.prospects(matrix(batch["weights"]))]
+            found.append(pa.table(columns, schema=_PROSPECTS))
+        return pa.concat_tables(found)
+
+    shelved = index.selectExpr("segment", "maxima", "minima", f"segment div {_SEGMENTS_PER_SHELF} AS shelf")
+    [(last_shelf,)] = shelved.agg(F.coalesce(F.max("shelf"), F.lit(0))).collect()
+    asked = queries.withColumn("shelf", F.expr(f"explode(sequence(0L, {last_shelf}L))"))
+    tiles = _in_batches(shelved, asked, _demand(asked, "shelf", batch_size), "shelf")
+    return tiles.applyInArrow(bound_shelf, "query_id long, segment long, bound long, promise double")
+
 
-    def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
-        if not len(blocks) or not len(batch):
-            return _HITS.empty_table()
+def _search_segments(
+    index: DataFrame, queries: DataFrame, visits: DataFrame, k: int, skip_own: bool, batch_size: int
+) -> DataFrame:
+    """For each visit of a `query_id` to a `segment`, the `k` best documents there that reach its `floor`."""
+
+    def search_segment(blocks: pa.Table, batch: pa.Table) -> pa.Table:
+        if not len(batch):
+            return HITS.empty_table()
         segment = Segment.read(blocks)
-        parts = (batch[first : first + _QUERIES_AT_ONCE] for first in range(0, len(batch), _QUERIES_AT_ONCE))
         return pa.concat_tables(
-            segment.hits(part["vec_id"].to_numpy(), _matrix(part["weights"]), k, skip_own) for part in parts
+            segment.hits(part["query_id"].to_numpy(), matrix(part["weights"]), part["floor"].to_numpy(), k, skip_own)
+            for part in _parts(batch)
         )
 
-    queries = materialize(_distinct_vectors(queries), "queries")
-    batches = max(1, math.ceil(queries.count() / batch_size))
-    [(last_segment,)] = index.agg(F.coalesce(F.max("segment"), F.lit(0))).collect()
-    blocks = index.withColumn("batch", F.expr(f"explode(sequence(0L, {batches - 1}L))"))
-    asked = queries.withColumn("batch", F.expr(f"pmod(xxhash64(vec_id), {batches})"))
-    asked = asked.withColumn("segment", F.expr(f"explode(sequence(0L, {last_segment}L))"))
+    tiles = _in_batches(index, visits.join(queries, "query_id"), _demand(visits, "segment", batch_size), "segment")
+    return tiles.applyInArrow(search_segment, "query_id long, vec_id long, score long")
+
+
+def _demand(asked: DataFrame, part: str, batch_size: int) -> DataFrame:
+    """For each `part` of the index that is asked for, the number of `batches` into which its queries are dealt."""
+    return materialize(asked.groupBy(part).agg(F.ceil(F.count("*") / batch_size).alias("batches")), "demand")
 
-    tiles = blocks.groupBy("segment", "batch").cogroup(asked.groupBy("segment", "batch"))
-    hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def _in_batches(blocks: DataFrame, asked: DataFrame, demand: DataFrame, part: str) -> PandasCogroupedOps:
+    """Each `part` of the index with each batch of its queries. One that no query asks for isn't shuffled."""
+    blocks = join_lookup(blocks, demand, [part]).withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    asked = join_lookup(asked, demand, [part]).withColumn("batch", F.expr("pmod(xxhash64(query_id), batches)"))
+    return blocks.drop("batches").groupBy(part, "batch").cogroup(asked.drop("batches").groupBy(part, "batch"))
+
+
+def _parts(batch: pa.Table) -> Iterator[pa.Table]:
+    return (batch[first : first + _QUERIES_AT_ONCE] for first in range(0, len(batch), _QUERIES_AT_ONCE))
 
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -98,69 +155,13 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("weights").alias("weights"))
 
 
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """Lists of integers as the rows of a matrix of at least one column, filled up with zeros."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lists), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
-    return matrix
+def _direction(weights: str) -> Column:
+    """A number whose bits are a vector's sides of fixed random hyperplanes. Vectors alike share the leading ones."""
 
+    @F.arrow_udf("long")
+    def direction(vectors: pa.Array) -> pa.Array:
+        rows = matrix(vectors)
+        sides = rows @ np.random.default_rng(0).standard_normal((rows.shape[1], _DIRECTION_BITS)) > 0
+        return pa.array(sides @ (1 << np.arange(_DIRECTION_BITS)[::-1]))
 
-@dataclass
-class Segment:
-    """Some blocks inside a task: the sorted `ids`, `forward[block, document, term]`, and `maxima` and `minima` by term.
-
-    `blocks_scored` counts the visits that queries have paid to blocks.
-    """
-
-    ids: np.ndarray
-    forward: np.ndarray
-    maxima: np.ndarray
-    minima: np.ndarray
-    blocks_scored: int = 0
-
-    @classmethod
-    def read(cls, blocks: pa.Table) -> "Segment":
-        """Assemble rows of the index, with the narrowest integers that hold the weights. The last block is padded."""
-        blocks = blocks.sort_by("block")
-        maxima, minima = _matrix(blocks["maxima"]), _matrix(blocks["minima"])
-        narrowest = np.min_scalar_type(min(minima.min(), -1 - maxima.max()))
-        forward = _matrix(blocks["forward"]).reshape(len(blocks), -1, maxima.shape[1]).astype(narrowest)
-        return cls(pc.list_flatten(blocks["vec_ids"]).to_numpy(), forward, maxima, minima)
-
-    def hits(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> pa.Table:
-        """The `k` best documents of each query in this segment."""
-        terms, block_size = self.maxima.shape[1], self.forward.shape[1]
-        queries = np.pad(queries, ((0, 0), (0, terms)))[:, :terms]
-        largest = np.abs(np.concatenate([self.maxima, self.minima]), dtype=float).max(axis=0)
-        no_score = -2 * int((np.abs(queries, dtype=float) @ (largest + 1)).max()) - 1
-        exact = next(number_type for number_type, reach in _EXACT_TYPES if -no_score < reach)
-        queries, maxima, minima = (weights.astype(exact) for weights in (queries, self.maxima, self.minima))
-        bounds = np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T
-
-        best, best_places = np.full((len(queries), k), no_score, exact), np.zeros((len(queries), k), np.int64)
-        for asking, block in self._visits(bounds, best):
-            scores = (self.forward[block].astype(exact) @ queries[asking, :, None])[..., 0]
-            places = block[:, None] * block_size + np.arange(block_size)
-            is_own = skip_own & (self.ids.take(places, mode="clip") == query_ids[asking, None])
-            scores[is_own | (places >= len(self.ids))] = no_score
-
-            gains = scores.max(axis=1) >= best[asking, -1]
-            gaining = asking[gains]
-            scores, places = np.hstack([best[gaining], scores[gains]]), np.hstack([best_places[gaining], places[gains]])
-            top = np.lexsort((places, -scores))[:, :k]
-            best[gaining], best_places[gaining] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
-
-        is_hit = best > no_score
-        scores = [max(-(2**63), min(int(score), 2**63 - 1)) for score in best[is_hit]]
-        return pa.table([np.repeat(query_ids, is_hit.sum(axis=1)), self.ids[best_places[is_hit]], scores], schema=_HITS)
-
-    def _visits(self, bounds: np.ndarray, best: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Step by step, the queries whose next bound isn't below the last of their `best` scores, and its block."""
-        asking = np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            asking = asking[bounds[asking, blocks[asking]] >= best[asking, -1]]
-            if not len(asking):
-                return
-            self.blocks_scored += len(asking)
-            yield asking, blocks[asking]
+    return direction(weights)

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from candlemill.llm.block_max import LEAST_SCORE, Segment
 from candlemill.llm.expected import TOP_NEIGHBOURS_SQL
 from candlemill.llm.queries import top_neighbours
-from candlemill.llm.top_k import Segment, build_index, quantize, search
+from candlemill.llm.top_k import build_index, quantize, search, segment_prospects
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -32,16 +33,44 @@ def test_the_search_is_exact_across_blocks_segments_and_batches(spark, magnitude
     assert sorted(map(tuple, found.collect())) == by_scoring_all(vectors, range(0, 300, 3), 5)
 
 
-def test_most_blocks_are_skipped_if_neighbouring_documents_are_alike(spark):
-    random = np.random.default_rng(0)
+def clustered(seed: int, shuffle: bool) -> np.ndarray:
+    """A thousand vectors in forty tight clusters."""
+    random = np.random.default_rng(seed)
     weights = np.repeat(random.integers(-50, 50, (40, 16)), 25, axis=0) + random.integers(-2, 3, (1000, 16))
+    return random.permutation(weights) if shuffle else weights
+
+
+@pytest.mark.parametrize("shuffle", [False, True], ids=["ids_by_cluster", "ids_at_random"])
+def test_most_blocks_are_skipped_if_the_documents_cluster(spark, shuffle):
+    weights = clustered(0, shuffle)
     vectors = dict(enumerate(weights.tolist()))
     segment = Segment.read(build_index(table(spark, COLUMNS, vectors.items()), block_size=25).toArrow())
-    hits = segment.hits(np.arange(0, 1000, 20), weights[::20], k=10, skip_own=True)
+    hits = segment.hits(np.arange(0, 1000, 20), weights[::20], np.full(50, LEAST_SCORE), k=10, skip_own=True)
     assert hits["vec_id"].to_pylist() == [hit[2] for hit in by_scoring_all(vectors, range(0, 1000, 20), 10)]
     assert segment.blocks_scored < 0.1 * 50 * 40
 
 
+def test_most_segments_are_out_of_reach_if_the_documents_cluster(spark):
+    vectors = dict(enumerate(clustered(1, shuffle=True).tolist()))
+    rows = table(spark, COLUMNS, vectors.items())
+    index, queries = build_index(rows, block_size=4, segment_blocks=3), rows.where("vec_id % 20 = 0")
+    expected = by_scoring_all(vectors, range(0, 1000, 20), 5)
+    assert sorted(map(tuple, search(index, queries, k=5).collect())) == expected
+
+    kth = {query: score for query, rank, _, score in expected if rank == 5}
+    prospects = segment_prospects(index, queries.withColumnRenamed("vec_id", "query_id"), batch_size=20).collect()
+    assert len(prospects) == 50 * 84
+    assert sum(row.bound >= kth[row.query_id] for row in prospects) < 0.2 * len(prospects)
+
+
+def test_a_vector_that_a_third_of_the_documents_share_ties_by_id(spark, as_at_scale):
+    random = np.random.default_rng(2)
+    vectors = {n: [9, 9, -9] if n % 3 == 0 else random.integers(-9, 9, 3).tolist() for n in range(-60, 60)}
+    rows = table(spark, COLUMNS, vectors.items())
+    found = search(build_index(rows, block_size=4, segment_blocks=3), rows, k=6, batch_size=16)
+    assert sorted(map(tuple, found.collect())) == by_scoring_all(vectors, vectors, 6)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, [1, None]), (3, [math.nan, 1]), (4, [-math.inf]), (None, [9, 9]), (5, []), (6, [-0.01])]
     rows += [(7, [1, 2]), (7, [1, 2]), (7, [3, 0]), (8, [0.5, 0.5, 0.5])]
