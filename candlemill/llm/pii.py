@@ -156,16 +156,22 @@ def find_personal_data(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     return unpack(pack(docs, spans=spans("text")), "spans")
 
 
+def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or spans is None:
+        return None
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
+
+
 def redact(text: Column, spans: Column) -> Column:
     """`text` with `[kind]` in place of each of its `spans`. Overlapping ones become one. Null stays null."""
-    in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
-
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.format_string("%s[%s]", between, span["kind"])).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, marked: pa.Array) -> pa.Array:
+        return pa.array((_redacted(one.as_py(), marks.as_py()) for one, marks in zip(texts, marked)), pa.string())
 
-    return F.aggregate(in_order, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), replace, finish)
+    return redacted(text, spans)

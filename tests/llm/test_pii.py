@@ -77,6 +77,13 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_shapes(spark, tagge
     assert "Exchange" not in physical_plan(redacted)
 
 
+def test_redacting_overlapping_unordered_and_very_many_spans(spark):
+    many = [("n", 3 * number, 3 * number + 2) for number in range(100_000)]
+    rows = [("é😀 abcdef gh", [("c", 10, 12), ("a", 3, 7), ("b", 5, 9)]), ("12 " * 100_000, many), ("", []), (None, [])]
+    found = table(spark, EXAMPLE_COLUMNS, rows).select(redact(F.col("text"), F.col("spans")))
+    assert [text for (text,) in found.collect()] == ["é😀 [a] [c]", "[n] " * 100_000, "", None]
+
+
 def test_a_new_kind_is_learned_from_a_small_table_with_odd_rows(spark):
     rows = [(f"badge B{1000 + number} {prose(3, number)} {2000 + number}", [("badge", 6, 11)]) for number in range(40)]
     rows += [(None, None), ("", []), ("no spans", None), ("odd spans", [None, ("badge", None, 3), ("badge", 50, 60)])]
