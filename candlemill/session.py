@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile all of its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to listeners after every stage, which is slow in the long format.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site costs a dozen JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,9 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs run faster without checksum files, with shared generated code and a quick compiler.
+        # Thousands of tiny jobs run faster without checksum files and with a quick compiler.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
@@ -40,7 +39,6 @@ def interpreted(spark) -> Iterator[None]:
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         "spark.sql.maxPlanStringLength": "0",
-        "spark.sql.ui.explainMode": "simple",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
