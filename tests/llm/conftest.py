@@ -20,7 +20,7 @@ def _setting(spark, settings: dict[str, str]) -> Iterator[None]:
 def few_small_tasks(spark) -> Iterator[None]:
     """The few rows of these tests take far less time than compiling their plans would."""
     settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
-    with _setting(spark, settings | {"spark.sql.shuffle.partitions": "3", "spark.sql.ui.explainMode": "simple"}):
+    with _setting(spark, settings | {"spark.sql.shuffle.partitions": "3"}):
         yield
 
 
