@@ -104,6 +104,11 @@ def linked_stocks(tile: pa.Table, least_days: int, threshold: float) -> pa.Table
     return pa.table(columns, names=["symbol", "root", "sector", "links"])
 
 
+def _buckets(sides: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    """Each stock's bucket in the first `tables` hash tables."""
+    return sides[:, : tables * bits].reshape(len(sides), tables, bits) @ (1 << np.arange(bits))
+
+
 def signatures(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Each stock's `signature`, its sides of random hyperplanes, and `bits` of them as its `buckets` in each table."""
     planes = max(tables * bits, _SIGNATURE_BITS)
@@ -116,45 +121,45 @@ def signatures(batches: Iterable[pa.RecordBatch], tables: int, bits: int, seed:
     for stocks in _in_pieces(batches, planes):
         days = _days(stocks)
         sides = np.nan_to_num(_matrix(stocks, days)) @ np.array([planes_on(day) for day in days.tolist()]) > 0
-        buckets = sides[:, : tables * bits].reshape(len(stocks), tables, bits) @ (1 << np.arange(bits))
-        packed = [row.tobytes() for row in np.packbits(sides[:, :_SIGNATURE_BITS], axis=1)]
+        packed, buckets = [row.tobytes() for row in np.packbits(sides, axis=1)], _buckets(sides, tables, bits)
         yield pa.record_batch({"symbol": stocks["symbol"], "signature": packed, "buckets": list(buckets)})
 
 
-def likely_peers(tile: pa.Table, count: int, threshold: float) -> pa.Table:
-    """For each stock of the tile, the `count` on the other side whose signatures agree best, ties to lesser symbols.
+def likely_peers(tile: pa.Table, bits: int, threshold: float) -> pa.Table:
+    """The rows, less their signature, of the stocks that may reach the threshold with one on the tile's other side.
 
-    Pairs whose share of agreeing bits is over five standard errors short of that at the threshold are left out.
+    A pair doesn't count if its share of agreeing bits is over five standard errors short of that at the threshold, or
+    if it has already met in a hash table before the tile's own, which is number `no`.
     """
-    tile = tile.sort_by("symbol")
     packed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    signs, (left, right) = np.unpackbits(packed, axis=1).astype(np.float32) - 0.5, _sides(tile)
+    sides, (left, right) = np.unpackbits(packed, axis=1), _sides(tile)
+    signs = sides[:, :_SIGNATURE_BITS].astype(np.float32) - 0.5
     agreement = 0.5 + 2 * (signs[left] @ signs[right].T) / _SIGNATURE_BITS
-    least = 1 - np.arccos(threshold) / np.pi - 5 * 0.5 / np.sqrt(_SIGNATURE_BITS)
+    is_due = agreement >= 1 - np.arccos(threshold) / np.pi - 5 * 0.5 / np.sqrt(_SIGNATURE_BITS)
     if _is_diagonal(tile):
-        np.fill_diagonal(agreement, -np.inf)
-
-    def best(own: np.ndarray, other: np.ndarray, scores: np.ndarray) -> pa.Table:
-        has_peer = (scores >= least).any(axis=1)
-        own, scores = own[has_peer], scores[has_peer]
-        peers = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        scores = np.take_along_axis(scores, peers, axis=1)
-        kept = np.nonzero(scores >= least)
-        columns = [tile["symbol"].take(own[kept[0]]), tile["symbol"].take(other[peers[kept]]), scores[kept]]
-        return pa.table(columns, names=["symbol", "peer", "agreement"])
-
-    forward = best(left, right, agreement)
-    return forward if _is_diagonal(tile) else pa.concat_tables([forward, best(right, left, agreement.T)])
-
-
-def cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact `similarity` of each stock and the `peer` in its row, which has `peer_days` and `peer_ticks`."""
-    for pairs in _in_pieces(batches, _MOST_CELLS // _PIECE):
-        sides = pairs, pa.record_batch({"days": pairs["peer_days"], "ticks": pairs["peer_ticks"]})
-        days = np.union1d(*map(_days, sides))
-        x, y = (np.nan_to_num(_matrix(side, days)) for side in sides)
-        similarity = np.vecdot(x, y) / (np.sqrt(np.vecdot(x, x)) * np.sqrt(np.vecdot(y, y)))
-        yield pa.record_batch({"symbol": pairs["symbol"], "peer": pairs["peer"], "similarity": similarity})
+        np.fill_diagonal(is_due, False)
+    for earlier in _buckets(sides, tile["no"][0].as_py(), bits).T:
+        if not is_due.any():
+            break
+        is_due &= earlier[left, None] != earlier[right]
+    return tile.drop_columns("signature").take(np.union1d(left[is_due.any(axis=1)], right[is_due.any(axis=0)]))
+
+
+def closest_peers(tile: pa.Table, count: int, threshold: float) -> pa.Table:
+    """For each stock of the tile, the `count` on the other side with the best exact cosine, ties to lesser symbols."""
+    tile = tile.sort_by("symbol")
+    returns, (left, right) = np.nan_to_num(_matrix(tile, _days(tile))), _sides(tile)
+    norms, found = np.sqrt(np.vecdot(returns, returns)), []
+    for side, other in [(left, right)] if _is_diagonal(tile) else [(left, right), (right, left)]:
+        for own in np.split(side, range(_PIECE, len(side), _PIECE)):
+            cosines = returns[own] @ returns[other].T / np.outer(norms[own], norms[other])
+            cosines[own[:, None] == other] = -np.inf
+            peers = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
+            cosines = np.take_along_axis(cosines, peers, axis=1)
+            kept = np.nonzero(cosines >= threshold)
+            columns = [tile["symbol"].take(own[kept[0]]), tile["symbol"].take(other[peers[kept]]), cosines[kept]]
+            found.append(pa.table(columns, names=["symbol", "peer", "similarity"]))
+    return pa.concat_tables(found)
 
 
 def gram_product(batches: Iterable[pa.RecordBatch], days: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:

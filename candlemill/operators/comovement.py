@@ -100,7 +100,6 @@ def similar_stocks(
     least_days: int = LEAST_DAYS,
     tables: int = 48,
     bits: int = 8,
-    shortlist: int = 40,
     block_size: int = SIMILARITY_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
@@ -109,8 +108,9 @@ def similar_stocks(
     A stock's signature is its sides of many random hyperplanes (Charikar, 2002). Each of `tables` hash tables buckets
     the signatures by `bits` of them, so a pair at the angle a meets with the chance 1 - (1 - (1 - a/pi)^bits)^tables:
     99 percent at a cosine of 0.7 with the defaults. One more bit halves the buckets and calls for a third more tables.
-    Only signatures are copied to the tables. The `shortlist` peers whose signatures agree best with a stock's then get
-    their exact cosine, once. So a few peers can be missed, and the similarities that are reported are exact.
+    Only signatures are copied to all tables. A stock's returns follow to the tiles in which it first meets a stock
+    whose signature doesn't rule out the threshold, and there peers are ranked by their exact cosine, however many they
+    are. So hashing can miss a few peers, no more in a crowd than elsewhere, and the reported similarities are exact.
     """
     moving = return_vectors(returns, least_days).where("array_min(ticks) != 0 OR array_max(ticks) != 0")
     vectors = materialize(moving, "return-vectors")
@@ -119,19 +119,15 @@ def similar_stocks(
         "symbol string, signature binary, buckets array<bigint>",
     )
     bucketed = materialize(signed, "signatures").selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (no, bucket)")
-    proposed = _by_tile(bucketed, ["no", "bucket"], block_size).applyInArrow(
-        lambda tile: matrices.likely_peers(tile, shortlist, threshold), "symbol string, peer string, agreement float"
+    candidates = _by_tile(bucketed, ["no", "bucket"], block_size).applyInArrow(
+        lambda tile: matrices.likely_peers(tile, bits, threshold),
+        "symbol string, no int, bucket bigint, block int, left_block int, right_block int",
     )
-    # A pair that shares several buckets is proposed several times, with the same agreement.
-    shortlisted = _best_peers(proposed, "agreement", shortlist).select("symbol", "peer").distinct()
-
-    peers = vectors.toDF("peer", "peer_days", "peer_ticks")
-    pairs = join_lookup(materialize(shortlisted, "shortlists"), peers, ["peer"]).join(vectors, "symbol")
-    scored = pairs.mapInArrow(matrices.cosines, "symbol string, peer string, similarity double")
-    close = scored.where(F.col("similarity") >= threshold)
-    return _best_peers(close, "similarity", count).select("symbol", "peer", "position", "similarity")
-
-
-def _best_peers(pairs: DataFrame, score: str, count: int) -> DataFrame:
-    best_first = Window.partitionBy("symbol").orderBy(F.desc(score), "peer")
-    return pairs.withColumn("position", F.dense_rank().over(best_first)).where(f"position <= {count}")
+    tiles = candidates.join(vectors, "symbol").groupBy("no", "bucket", "left_block", "right_block")
+    close = tiles.applyInArrow(
+        lambda tile: matrices.closest_peers(tile, count, threshold), "symbol string, peer string, similarity double"
+    )
+    # A pair that shares several buckets can be found several times, with the same similarity.
+    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
+    best = close.withColumn("position", F.dense_rank().over(best_first)).where(f"position <= {count}")
+    return best.select("symbol", "peer", "position", "similarity").distinct()

@@ -86,6 +86,12 @@ def test_hashing_finds_nearly_all_peers(spark):
     assert_peers_found(found, matrix, least_recall=0.95)
 
 
+def test_peers_are_found_in_one_family_of_thousands(spark):
+    matrix = families(2000, 2000)
+    found = similar_stocks(returns_frame(spark, matrix)).toArrow().to_pandas()
+    assert_peers_found(found, matrix, least_recall=0.99)
+
+
 def test_even_a_small_market_is_hashed_so_that_one_fine_table_finds_only_the_copies(spark):
     found = similar_stocks(returns_frame(spark, families(40, 8)), tables=1, bits=60)
     assert sorted(found.select("symbol", "peer").collect()) == [("S0001", "S0002"), ("S0002", "S0001")]
