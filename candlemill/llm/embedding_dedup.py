@@ -1,9 +1,10 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002; Ravichandran, Pantel and Hovy, 2005).
 
 In each pass a vector's key is the string of its sides of some random hyperplanes. Sorting by that key brings close
-vectors together, and each is compared with a window of those that follow. The verified pairs of all passes are united
-and closed into components. Windows can't see every pair of a crowded component, so the links within each component are
-then counted exactly, without listing them.
+vectors together, and each is compared with a window of those that follow. Where a run of keys with the same leading
+bits outgrows the window, as when vectors share a direction, it is compared whole, in tiles. The verified pairs of all
+passes are united and closed into components. That doesn't visit every pair of a crowded component, so the links within
+each component are then counted exactly, without listing them.
 """
 
 import math
@@ -27,13 +28,17 @@ _KEY_BITS = 48
 _ROWS_AT_ONCE = 256
 
 
+def _run_bits(vectors: int, window: int) -> int:
+    """The leading bits that cut the keys of so many evenly spread `vectors` into runs of a window at most."""
+    return max(1, math.ceil(math.log2(max(vectors, 1) / window)))
+
+
 def passes_needed(vectors: int, window: int, threshold: float, recall: float) -> int:
     """The passes after which a pair right at `threshold`, among so many `vectors`, has met with probability `recall`.
 
-    Two vectors meet if their keys agree on enough leading bits to leave less than a window of others with those bits.
+    Two vectors meet if their keys are in one run, however long, so the chance doesn't depend on where the others lie.
     """
-    bits = max(1.0, math.log2(max(vectors, 1) / window))
-    meeting = (1 - math.acos(threshold) / math.pi) ** bits
+    meeting = (1 - math.acos(threshold) / math.pi) ** _run_bits(vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - meeting)) if meeting < 1 else 1
 
 
@@ -50,7 +55,7 @@ def near_duplicate_vectors(
 
     Two rows are linked if they are equal in `group` and their `embedding`s have a cosine of at least `threshold`, in
     double precision. A component is named by its least id, and that row is kept. No link is ever false. The number of
-    passes grows with the largest group so that a lone pair is found with probability `recall` at any size.
+    passes grows with the largest group so that a lone pair is found with probability `recall` at any size and spread.
     `block_size` bounds the vectors that one task holds and doesn't change the result.
 
     A row links with nothing if its group is null, or its vector is null, empty, zero or has a null or non-finite
@@ -69,8 +74,15 @@ def near_duplicate_vectors(
 
     [(largest,)] = nodes.groupBy("pool").count().agg(F.max("count")).collect()
     keys = _projection_keys(passes_needed(largest or 0, window, threshold, recall), seed)
-    links = materialize(_link_neighbours(nodes, keys, threshold, window, block_size).distinct(), "links")
-    members = nodes.join(connected_components(links), "node").withColumn("unit", _unit("embedding"))
+    keyed = materialize(nodes.select("node", "pool", F.posexplode(keys).alias("pass", "key")), "keys")
+    links = materialize(_link_neighbours(nodes, keyed, threshold, window, block_size).distinct(), "links")
+    components = connected_components(links)
+
+    runs = _in_long_runs(keyed, components, _run_bits(largest or 0, window), window, block_size)
+    bridges = materialize(_link_runs(nodes, runs, threshold).distinct(), "bridges")
+    if not bridges.isEmpty():
+        components = connected_components(components.select("node", "component").union(bridges))
+    members = nodes.join(components, "node").withColumn("unit", _unit("embedding"))
     members = materialize(members.drop("pool", "embedding"), "members")
 
     outcomes = nodes.join(_count_links(members, threshold, block_size), "node", "left").selectExpr(
@@ -114,7 +126,7 @@ def _projection_keys(passes: int, seed: int) -> Column:
     return keys("embedding")
 
 
-def _link_neighbours(nodes: DataFrame, keys: Column, threshold: float, window: int, block_size: int) -> DataFrame:
+def _link_neighbours(nodes: DataFrame, keyed: DataFrame, threshold: float, window: int, block_size: int) -> DataFrame:
     """Links that connect all pairs which reach the threshold and lie at most `window` apart in some pass.
 
     Only keys are sorted. Each pass is then cut into blocks, and a block also gets the first window of the next one.
@@ -132,7 +144,6 @@ def _link_neighbours(nodes: DataFrame, keys: Column, threshold: float, window: i
         by_rank, linked = block["node"].sort(), np.flatnonzero(least != np.arange(len(rows)))
         return pa.table({"a": by_rank.take(least[linked]), "b": by_rank.take(linked)})
 
-    keyed = materialize(nodes.select("node", "pool", F.posexplode(keys).alias("pass", "key")), "keys")
     ordered = with_position(keyed, ["pass", "pool"], ["key", "node"]).where("group_rows > 1")
     blocks = F.expr(f"sequence(greatest(position - 1 - {window}, 0) div {block_size}, (position - 1) div {block_size})")
     placed = ordered.select("node", "pass", "position", F.explode(blocks).alias("block"))
@@ -140,6 +151,51 @@ def _link_neighbours(nodes: DataFrame, keys: Column, threshold: float, window: i
     return placed.groupBy("pass", "pool", "block").applyInArrow(link_block, "a binary, b binary")
 
 
+def _in_tiles_around_core(laid_out: DataFrame) -> DataFrame:
+    """Deal nodes into `core_blocks` and `outer_blocks`, so that any two meet in a tile unless both are `in_core`."""
+    block = F.expr("if(in_core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))")
+    return in_tiles(laid_out, block, F.expr("outer_blocks + if(in_core, 0, core_blocks)"))
+
+
+def _in_long_runs(keyed: DataFrame, components: DataFrame, bits: int, window: int, block_size: int) -> DataFrame:
+    """The members of each `run` of keys with the same leading `bits` that outgrows a window and has several components.
+
+    If a run's largest component fills more than a block, it is the run's core, whose members needn't meet again.
+    """
+    runs = keyed.select("node", F.xxhash64("pool", "pass", F.shiftright("key", _KEY_BITS - bits)).alias("run"))
+    runs = runs.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    runs = materialize(runs, "runs")
+    parts = runs.groupBy("run", "component").agg(F.count("*").alias("size"))
+    totals = map(F.expr, ["sum(size) AS size", "max(struct(size, component)) AS largest"])
+    long_runs = parts.groupBy("run").agg(*totals).where(f"size > {window} AND size > largest.size")
+    layouts = long_runs.withColumn("core", F.expr(f"if(largest.size > {block_size}, largest, NULL)")).selectExpr(
+        "run",
+        "core.component AS core_component",
+        f"ceil(ifnull(core.size, 0) / {block_size}) AS core_blocks",
+        f"ceil((size - ifnull(core.size, 0)) / {block_size}) AS outer_blocks",
+    )
+    laid_out = join_lookup(runs, materialize(layouts, "layouts"), ["run"])
+    return laid_out.withColumn("in_core", F.expr("component <=> core_component"))
+
+
+def _link_runs(nodes: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect all components which have a pair that reaches the threshold in one of the `runs`."""
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        rows, blocks, names = _unit_rows(tile["embedding"]), tile["block"].to_numpy(), pc.unique(tile["component"])
+        low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+        numbers, least = pc.index_in(tile["component"], names).to_numpy(), np.arange(len(names))
+        for piece in np.split(low, range(_ROWS_AT_ONCE, len(low), _ROWS_AT_ONCE)):
+            a, b = np.nonzero(rows[piece] @ rows[high].T >= threshold)
+            least = connect(least, numbers[piece[a]], numbers[high[b]])
+        linked = np.flatnonzero(least != np.arange(len(names)))
+        return pa.table({"a": names.take(least[linked]), "b": names.take(linked)})
+
+    tiles = _in_tiles_around_core(runs.join(nodes.select("node", "embedding"), "node"))
+    tiles = tiles.select("run", "low", "high", "block", "component", "embedding")
+    return tiles.groupBy("run", "low", "high").applyInArrow(link_tile, "a binary, b binary")
+
+
 def _count_links(members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """For each member: its `component_id`, and its `reach`, the rows of its component that it links with or stands for.
 
@@ -166,9 +222,7 @@ def _count_links(members: DataFrame, threshold: float, block_size: int) -> DataF
         reach[in_high], reach[in_low] = copies[in_low] @ linked, linked @ copies[in_high]
         return pa.table({"node": tile["node"], "reach": reach})
 
-    block = F.expr("if(in_core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))")
-    tiles = in_tiles(laid_out, block, F.expr("outer_blocks + if(in_core, 0, core_blocks)"))
-    tiles = tiles.select("component", "low", "high", "block", "node", "copies", "unit")
+    tiles = _in_tiles_around_core(laid_out).select("component", "low", "high", "block", "node", "copies", "unit")
     counted = tiles.groupBy("component", "low", "high").applyInArrow(count_tile, "node binary, reach long")
     compared = counted.groupBy("node").agg(F.sum("reach").alias("reach"))
     return laid_out.drop("unit").join(compared, "node", "left").selectExpr(

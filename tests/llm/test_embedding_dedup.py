@@ -54,6 +54,18 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
     assert not links[500:1000].any()
 
 
+def test_pairs_are_found_in_a_large_label_whose_vectors_share_a_direction(spark, as_at_scale):
+    random = np.random.default_rng(2)
+    direction = unit(random.standard_normal((1, 64)))
+    firsts = at_cosine(direction[[0] * 3000], 0.92, random)
+    crowd = at_cosine(firsts[[0] * 300], 0.9999, random)
+    vectors = np.concatenate([firsts, at_cosine(firsts[:500], 0.935, random), crowd])
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    links = np.array([row[1] for row in run(spark, vectors, np.zeros(len(vectors), int), window=8, block_size=256)])
+    assert (links == expected)[expected > 0].mean() >= 0.99
+    assert (links <= expected).all()
+
+
 def test_more_vectors_take_more_passes_for_the_same_recall():
     passes = [passes_needed(vectors, 256, 0.93, 0.99) for vectors in (0, 10**4, 10**6, 10**9)]
     assert passes == sorted(set(passes)) and passes[-1] < 100
