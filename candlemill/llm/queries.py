@@ -14,12 +14,13 @@ from candlemill.llm.packing import plan_packing
 from candlemill.llm.pii import find_personal_data, train_pii_tagger
 from candlemill.llm.pii_examples import starter_examples
 from candlemill.llm.pii_patterns import PATTERN_KINDS
+from candlemill.llm.rows import document_key, word_count
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.top_k import build_index, quantize, search
 from candlemill.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from candlemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates, rule_table
 from candlemill.operators.joins import join_lookup
-from candlemill.storage.scratch import scratch_path
+from candlemill.storage.scratch import materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -95,8 +96,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 words that mix four sources at most."""
-    plan = plan_packing(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 words that mix four sources at most.
+
+    No sequence holds two documents of one class of `near_duplicates`.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    copies = near_duplicate_classes(docs).where("class_size > 1")
+    # A struct names a class even if its id is null.
+    classes = materialize(copies.select("key", F.struct("class_id", "class_size").alias("class")).distinct(), "classes")
+    # The plan only has to tell texts apart, so their hashes go through the join in their place.
+    described = document_key("doc_id").alias("key"), F.xxhash64("text").alias("text"), word_count().alias("words")
+    sized = materialize(docs.select("doc_id", "source", *described), "sizes")
+    plan = plan_packing(join_lookup(sized, classes, ["key"], "left"), size=F.col("words"), cluster=F.col("class"))
     return plan.select("sequence_id", "offset", "doc_id", "copy", "start", "length", "source", "cluster")
 
 

@@ -94,6 +94,17 @@ def test_no_documents_give_no_sequences_and_impossible_limits_are_refused(spark)
         Constraints(capacity=0)
 
 
+def test_near_copies_never_share_a_sequence_even_without_ids(spark, tmp_path):
+    text, other = prose(100, 0), prose(80, 1)
+    rows = [(1, text), (2, text.upper()), (3, text.replace(" ", "  ")), (4, f"{text} more"), (4, f"{text} more")]
+    rows += [(None, other), (None, other.upper()), (5, prose(60, 2))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = checked_sequences(sequence_packing(spark, str(tmp_path)), Constraints())
+    held = [[piece.doc_id for piece in pieces] for pieces in sequences]
+    assert all(sum(map(ids.count, (1, 2, 3, 4))) == 1 and ids.count(None) <= 1 for ids in held)
+    assert Counter(doc_id for ids in held for doc_id in ids) == Counter(doc_id for doc_id, _ in rows)
+
+
 def test_the_sample_is_packed_whole_with_little_waste(spark, sample_dir):
     sequences, packed = checked_sequences(sequence_packing(spark, sample_dir), Constraints()), Counter()
     for piece in (piece for pieces in sequences for piece in pieces):
