@@ -25,6 +25,9 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])(?=[0-9-]*+[A-Fa-f])[0-9A-Fa-f-]{12,}+(?![0-9A-Za-z])"
 _NODE = ["host", "template"]
 
+# Each level adds a join, so rows are written down after this many to keep the plans of a deep tree small.
+_LEVELS_PER_PLAN = 8
+
 
 class Rule(NamedTuple):
     """A verdict for the URLs of a host and its subdomains whose path starts with `path`."""
@@ -110,6 +113,12 @@ def _tally(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("urls").alias("urls"), F.sum("bad").alias("bad"))
 
 
+def _can_branch(paths: DataFrame, level: int, min_labels: int) -> bool:
+    """Whether any template has enough labels below it to name a branch, be that further down, behind wildcards."""
+    reaching = paths.where(F.size("segments") > level)
+    return not _tally(reaching, *_NODE).where(F.col("urls") >= min_labels).isEmpty()
+
+
 def _named_branches(paths: DataFrame, level: int, min_labels: int, min_z: float) -> DataFrame:
     """The branches with enough labels that have no siblings, or differ from them in a test of two proportions."""
     reaching = paths.where(F.size("segments") > level)
@@ -128,7 +137,8 @@ def _descend(rows: DataFrame, level: int, named: DataFrame) -> DataFrame:
     rows = rows.withColumn("segment", F.get("segments", level))
     joined = join_lookup(rows, named.withColumn("name", F.col("segment")), [*_NODE, "segment"], "left")
     extended = F.expr("if(segment IS NULL, template, concat(template, '/', coalesce(name, '*')))")
-    return for_rereading(joined.withColumn("template", extended).drop("segment", "name"), named)
+    rows = joined.withColumn("template", extended).drop("segment", "name")
+    return for_rereading(rows, named) if (level + 1) % _LEVELS_PER_PLAN else materialize(rows, "descended")
 
 
 def _at_leaf(rows: DataFrame, depth: int) -> DataFrame:
@@ -139,7 +149,7 @@ def _at_leaf(rows: DataFrame, depth: int) -> DataFrame:
 
 def learn_templates(
     labelled: DataFrame,
-    max_depth: int = 6,
+    max_depth: int | None = None,
     min_labels: int = 5,
     min_z: float = 3.0,
     prior: float = 0.2,
@@ -148,22 +158,24 @@ def learn_templates(
     """Learn the trees from all rows of a table with a `url` and whether it is `bad`.
 
     A branch keeps its name if it has `min_labels` labels and its share of bad ones lies over `min_z` standard errors
-    from that of its siblings. Segments below `max_depth` share one wildcard. A template's purity is its share of bad
-    URLs after adding `prior_labels` imaginary ones of which the share `prior` is bad, so few labels reject nothing.
+    from that of its siblings. The trees grow, a few jobs for each level, until no template has `min_labels` labels
+    below it, or to `max_depth` if that is given. Deeper segments share one wildcard. A template's purity is its share
+    of bad URLs after adding `prior_labels` imaginary ones of which the share `prior` is bad, so few labels reject
+    nothing.
 
     Rows with a null label or without a host are ignored, and repeated rows each count. No rows give an empty tree.
     """
+    segments = _segments(url_path("url"))
     described = labelled.where(F.col("bad").isNotNull()).select(
         url_host("url").alias("host"),
-        F.slice(_segments(url_path("url")), 1, max_depth + 1).alias("segments"),
+        (segments if max_depth is None else F.slice(segments, 1, max_depth + 1)).alias("segments"),
         F.lit(1).alias("urls"),
         F.col("bad").cast("boolean").cast("int").alias("bad"),
     )
     paths = materialize(_tally(described.where("host != ''"), "host", "segments"), "paths")
-    [(longest,)] = paths.agg(F.max(F.size("segments"))).collect()
 
     levels, paths = [], paths.withColumn("template", F.lit(""))
-    for level in range(min(longest or 0, max_depth)):
+    while (level := len(levels)) != max_depth and _can_branch(paths, level, min_labels):
         levels.append(_named_branches(paths, level, min_labels, min_z))
         paths = _descend(paths, level, levels[-1])
     purity = (F.col("bad") + prior * prior_labels) / (F.col("urls") + prior_labels)

@@ -108,6 +108,18 @@ def test_similar_branches_merge_and_pure_templates_are_rejected(spark, as_at_sca
     assert found["x://c.org/rare"].purity == pytest.approx((2 + 1) / (2 + 5))
 
 
+def test_the_tree_goes_as_deep_as_enough_labels_do_even_behind_a_wildcard(spark):
+    stem = "x://a.org/a/b/c/d/e/f/g"
+    rows = [(f"{stem}/{word}/{kind}", kind == "spam") for word in words(20, 0) for kind in ("spam", "news")]
+    tree = learn_templates(table(spark, LABELLED, [*rows, ("x://b.org" + "/ab" * 1000, True)]))
+    expected = {
+        f"{stem}/unseen/spam": ("/a/b/c/d/e/f/g/*/spam", BLOCK),
+        f"{stem}/unseen/news": ("/a/b/c/d/e/f/g/*/news", ALLOW),
+    }
+    assert {url: (row.template, row.verdict) for url, row in judged(spark, expected, [], tree).items()} == expected
+    assert len(tree.levels) == 9
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_url = "x://a.org" + "/ab" * 50_000 + "f" * 50_000
     tree = learn_templates(with_clashing_columns(table(spark, LABELLED, [(long_url, True)] * 20)), max_depth=2)
