@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.audits import monthly_totals
 from candlemill.operators.layer_checks import layer_checks
+from candlemill.storage.bronze import in_stored_order
 from candlemill.storage.catalog import METRICS_VIEW, STAGING_VIEW
 from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import (
@@ -64,7 +65,7 @@ def compact_store(warehouse: Warehouse, months: Collection[date] | None = None)
     store = warehouse.store()
     folders = store.folders_holding(months)
     old = store.scan(folders)
-    draft = store.write(store.arrange(old).sortWithinPartitions("month", "symbol", "date"))
+    draft = store.write(in_stored_order(store.arrange(old)))
 
     totals = materialize(monthly_totals(draft.rows), "monthly-totals")
     if sorted(totals.collect()) != sorted(monthly_totals(old).collect()):
@@ -76,7 +77,7 @@ def compact_store(warehouse: Warehouse, months: Collection[date] | None = None)
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite any other table that grows by appends, such as a log or what a stream remembers, as one write."""
     table = warehouse.table(name)
-    table.overwrite(table.read())
+    table.publish(table.write(table.arrange(table.read())), replacing=table.folders)
 
 
 def unused_locations(warehouse: Warehouse) -> list[str]:

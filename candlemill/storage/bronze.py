@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.dates import local_time
+from candlemill.functions.dates import local_time, month_start
 from candlemill.storage import files
 from candlemill.storage.table import Draft, Table
 
@@ -16,6 +16,11 @@ from candlemill.storage.table import Draft, Table
 STREAMED = "stream"
 
 
+def in_stored_order(bars: DataFrame) -> DataFrame:
+    """Sort each task's bars by month, stock and date, in which order they are smallest in files and in shuffles."""
+    return bars.sortWithinPartitions(month_start(), "symbol", "date")
+
+
 class BronzeStore(Table):
     """The table of stored bars. It remembers its greatest id and load time, so a load never scans it for them."""
 
@@ -65,7 +70,7 @@ class BronzeStore(Table):
 
     def write_new(self, bars: DataFrame) -> Draft:
         """Write typed bars, with their `origin` and `origin_id`, whose keys are known to be new."""
-        return self.write(self.add_audit_columns(self.arrange(bars)))
+        return self.write(self.add_audit_columns(in_stored_order(self.arrange_if_few(bars))))
 
     def insert(self, bars: DataFrame) -> Draft:
         """`write_new` and publish."""

@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
-from candlemill.session import empty_frame, fits_broadcast
+from candlemill.session import empty_frame, fits_broadcast, tasks_needed
 from candlemill.storage import files
-from candlemill.storage.scratch import measured, parquet_writer
+from candlemill.storage.scratch import dense_writer, measured, parquet_writer
 
 # Each folder of a table with the month that it holds, or None if it may hold any.
 Folders = dict[str, str | None]
 
+# A write takes at most this many times the tasks that its rows or the cluster's cores call for, to limit its files.
+_WRITER_SLACK = 3
+
 
 def _is_own(folder: str) -> bool:
     return folder.startswith("data/")
@@ -156,11 +159,17 @@ class Table:
             return rows
         return rows.withColumn("month", month_start(self.dated_by)).hint("rebalance", "month")
 
+    def arrange_if_few(self, rows: DataFrame) -> DataFrame:
+        """`arrange` rows that one task could hold. More stay in their tasks, each of which writes a file to a month."""
+        if not self.dated_by or (tasks := tasks_needed(rows)) <= 1:
+            return self.arrange(rows)
+        return rows.coalesce(_WRITER_SLACK * max(tasks, self.spark.sparkContext.defaultParallelism))
+
     def write(self, rows: DataFrame) -> Draft:
         """Write rows, arranged as they are, to a new folder without publishing them."""
         rows, folder = self._conform(rows), f"data/{uuid.uuid4().hex}"
         if self.dated_by:
-            writer = parquet_writer(rows.withColumn("month", month_start(self.dated_by))).partitionBy("month")
+            writer = dense_writer(rows.withColumn("month", month_start(self.dated_by))).partitionBy("month")
         else:
             writer = parquet_writer(rows)
         writer.save(self.location(folder))
@@ -193,7 +202,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, **properties) -> Draft:
         """Replace the whole table. The old rows stay readable until the new ones are complete."""
-        return self.publish(self.write(self.arrange(rows)), self.folders, **properties)
+        return self.publish(self.write(self.arrange_if_few(rows)), self.folders, **properties)
 
     def unshare(self) -> None:
         """Copy the rows of the `shared_folders` into folders of the table's own."""
