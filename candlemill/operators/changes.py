@@ -1,5 +1,6 @@
 """Finding what new and late bars change, without recomputing whole histories."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import is_one_of, month_start
 from candlemill.functions.rolling import so_far, trailing_sum
-from candlemill.operators.joins import join_lookup
+from candlemill.operators.joins import join_by_stock, join_lookup
 from candlemill.schemas import BAR_KEY
 from candlemill.storage.scratch import materialize, measured
 from candlemill.storage.table import Table
@@ -84,13 +85,16 @@ def mark_reached(bars: DataFrame, reach: int) -> DataFrame:
     return bars.withColumn("is_reached", trailing_sum("is_new", reach + 1, "CAST({0} AS int)") > 0).drop("is_new")
 
 
-def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+def changed_rows(new: DataFrame, old: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The rows of `new` that `old` lacks or holds with other values, with the kind of `change`.
 
-    Columns that only one of them has aren't compared but passed on.
+    Columns that only one of them has aren't compared but passed on. If the new rows have yet to be made from `new`
+    by windows over each stock, pass that step as `derive`, which must keep other columns. One shuffle then serves both.
     """
-    shared = [name for name in new.columns if name in old.columns and name not in BAR_KEY]
+    columns = (derive(new) if derive else new).columns
+    shared = [name for name in columns if name in old.columns and name not in BAR_KEY]
     values = f"struct({', '.join(shared)})"
-    compared = new.join(old.withColumn("old", F.expr(values)).drop(*shared), BAR_KEY, "left")
+    stored = old.withColumn("old", F.expr(values)).drop(*shared)
+    compared = derive(join_by_stock(new, stored)) if derive else new.join(stored, BAR_KEY, "left")
     change = F.expr(f"if(old IS NULL, '{INSERTED}', '{UPDATED}')")
     return compared.where(f"NOT old <=> {values}").withColumn("change", change).drop("old")

@@ -31,12 +31,17 @@ SECTOR_CHANGES = schemas.schema_of(*schemas.SECTOR_MART, old_rank=schemas.LONG,
 
 
 def update_indicator_mart(warehouse: Warehouse) -> DataFrame:
-    """Merge the pending changes into the indicator mart and return them, each with its kind of `change`."""
+    """Merge the pending changes into the indicator mart and return them, each with its kind of `change`.
+
+    Inserted rows are appended, so only the months that hold an updated row are rewritten.
+    """
     store, mart = warehouse.store(), warehouse.table(INDICATOR_MART)
     if _progress(mart) >= store.last_loaded_at:
         warehouse.update_catalog()
         return empty_frame(warehouse.spark, INDICATOR_CHANGES)
-    return _apply(_changed_indicators(warehouse, store, mart), mart, store)
+    changes = mart.write(mart.arrange_if_few(_changed_indicators(warehouse, store, mart)), notes=["change"])
+    mart.merge_draft(changes, updates=changes.rows.where(F.col("change") == UPDATED), **_caught_up(store))
+    return changes.rows
 
 
 def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame:
@@ -66,19 +71,25 @@ def _progress(mart: Table) -> datetime:
     return datetime.fromisoformat(mart.properties[LOADED_THROUGH])
 
 
+def _caught_up(store: BronzeStore) -> dict[str, str]:
+    return {LOADED_THROUGH: store.last_loaded_at.isoformat()}
+
+
+def _restate(bars: DataFrame) -> DataFrame:
+    return with_indicators(daily_metrics(mark_reached(bars, MART_REACH))).where("is_reached")
+
+
 def _changed_indicators(warehouse: Warehouse, store: BronzeStore, mart: Table) -> DataFrame:
     """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
     is_new, has_new = (F.col(name) > local_time(_progress(mart)) for name in ("loaded_at", "last_loaded_at"))
     surroundings = find_surroundings(stock_months(warehouse).withColumn("has_new", has_new), MART_REACH)
     bars = filter_valid_bars(surroundings.needed.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
-    restated = with_indicators(daily_metrics(mark_reached(bars, MART_REACH))).where("is_reached")
-    shown = [name for name in mart.schema.names if name in restated.columns]
-    return changed_rows(restated.selectExpr(*shown), surroundings.affected.read(mart))
+    old = surroundings.affected.read(mart)
+    return changed_rows(bars, old, _restate).selectExpr(*old.columns, "change")
 
 
 def _apply(changes: DataFrame, mart: Table, store: BronzeStore) -> DataFrame:
     """Inserted rows are appended, so only the months that hold an updated row are rewritten."""
     changes = materialize(changes, "changes")
-    progress = {LOADED_THROUGH: store.last_loaded_at.isoformat()}
-    mart.merge(changes, updates=changes.where(F.col("change") == UPDATED), **progress)
+    mart.merge(changes, updates=changes.where(F.col("change") == UPDATED), **_caught_up(store))
     return changes

@@ -19,9 +19,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from candlemill.functions.dates import distinct_dates, is_one_of, month_start, months_of
+from candlemill.functions.dates import day_bit, distinct_dates, is_one_of, month_start, months_of
 from candlemill.session import empty_frame, fits_broadcast, tasks_needed
 from candlemill.storage import files
 from candlemill.storage.scratch import dense_writer, measured, parquet_writer
@@ -43,15 +43,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Draft:
-    """Rows that are written but not yet published."""
+    """Rows that are written but not yet published. `notes` are columns of their files that the table doesn't show."""
 
     table: "Table"
     folders: Folders
+    notes: Sequence[StructField] = ()
 
     @cached_property
     def rows(self) -> DataFrame:
         """The rows as read back from their files."""
-        return self.table.scan(self.folders)
+        return self.table.scan(self.folders, self.notes)
 
 
 class Table:
@@ -104,11 +105,12 @@ class Table:
         wanted = {None, *(month.isoformat() for month in months)} if months else set()
         return [folder for folder, month in self.folders.items() if month in wanted]
 
-    def scan(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
-        reader = self.spark.read.schema(self.schema)
+    def scan(self, folders: Collection[str], notes: Sequence[StructField] = ()) -> DataFrame:
+        """The rows in some of the table's folders, with any `notes` that were written beside them."""
+        schema = StructType([*self.schema, *notes])
+        reader = self.spark.read.schema(schema)
         own = [self.location(folder) for folder in folders if _is_own(folder)]
-        rows = reader.parquet(*own) if own else empty_frame(self.spark, self.schema)
+        rows = reader.parquet(*own) if own else empty_frame(self.spark, schema)
         for shared in filterfalse(_is_own, folders):
             rows = rows.unionByName(reader.parquet(shared))
         return rows
@@ -165,15 +167,15 @@ class Table:
             return self.arrange(rows)
         return rows.coalesce(_WRITER_SLACK * max(tasks, self.spark.sparkContext.defaultParallelism))
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write rows, arranged as they are, to a new folder without publishing them."""
-        rows, folder = self._conform(rows), f"data/{uuid.uuid4().hex}"
+    def write(self, rows: DataFrame, notes: Sequence[str] = ()) -> Draft:
+        """Write rows, arranged as they are, to a new folder without publishing them. The draft also keeps `notes`."""
+        rows, folder = self._conform(rows, notes), f"data/{uuid.uuid4().hex}"
         if self.dated_by:
             writer = dense_writer(rows.withColumn("month", month_start(self.dated_by))).partitionBy("month")
         else:
             writer = parquet_writer(rows)
         writer.save(self.location(folder))
-        return Draft(self, self._folders_in(folder))
+        return Draft(self, self._folders_in(folder), [rows.schema[name] for name in notes])
 
     def publish(self, draft: Draft, replacing: Collection[str] = (), **properties) -> Draft:
         """In one step add a draft, retire the folders in `replacing` and record `properties`."""
@@ -219,14 +221,33 @@ class Table:
             return self.overwrite(rows, **properties)
         if updates is None:
             updates = rows.join(self.read_matching(rows), self.key, "left_semi") if self.dated_by else rows
-        replaced = measured(updates.select(*self.key))
-        touched = self.folders_holding(distinct_dates(replaced, month_start(self.dated_by)) if self.dated_by else None)
-
-        keys = replaced.toDF(*(f"new_{name}" for name in self.key))
-        same_key = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in self.key))
-        kept = self.scan(touched).join(keys, same_key, "left_anti")
+        touched, kept = self._rewritten_for(updates)
         return self.publish(self.write(kept.unionByName(self._conform(self.arrange(rows)))), touched, **properties)
 
+    def merge_draft(self, draft: Draft, updates: DataFrame, **properties) -> None:
+        """`merge` rows that are written already, without writing them again."""
+        self._publish_with_kept(draft, *self._rewritten_for(updates), **properties)
+
+    def pack_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys of `rows`, for `drop_keys`.
+
+        The days of a month become the bits of one number. So the keys of a large update can still be broadcast, and
+        the rows that stay aren't shuffled.
+        """
+        undated = [F.col(name).alias(f"new_{name}") for name in self.key if name != self.dated_by]
+        if not self.dated_by:
+            return measured(rows.select(*undated))
+        months = rows.groupBy(*undated, month_start(self.dated_by).alias("new_month"))
+        return measured(months.agg(F.bit_or(day_bit(self.dated_by)).alias("new_days")))
+
+    def drop_keys(self, rows: DataFrame, packed: DataFrame) -> DataFrame:
+        """The rows whose key isn't among those that `pack_keys` has packed."""
+        same_key = [F.expr(f"{name} <=> new_{name}") for name in self.key if name != self.dated_by]
+        if self.dated_by:
+            same_key.append(month_start(self.dated_by).eqNullSafe(F.col("new_month")))
+            same_key.append(day_bit(self.dated_by).bitwiseAND(F.col("new_days")) != 0)
+        return rows.join(packed, same_key, "left_anti")
+
     def unused_locations(self) -> list[str]:
         """Old manifests and replaced or abandoned writes, for a retention policy to clear while no job is running."""
         manifests = files.matching_names(self.spark, f"{self.path}/manifests/*.json")
@@ -238,15 +259,25 @@ class Table:
         unused = [folder for folder in written if folder not in self.folders]
         return [f"{self.path}/{entry}" for entry in (*unused, *(f"manifests/{name}" for name in manifests[:-1]))]
 
+    def _rewritten_for(self, updates: DataFrame) -> tuple[list[str], DataFrame]:
+        """The folders that may hold keys of `updates`, and their other rows."""
+        replaced = self.pack_keys(updates)
+        touched = self.folders_holding(distinct_dates(replaced, "new_month") if self.dated_by else None)
+        return touched, self.drop_keys(self.scan(touched), replaced)
+
+    def _publish_with_kept(self, draft: Draft, touched: Collection[str], kept: DataFrame, **properties) -> None:
+        rewritten = self.write(kept).folders if touched else {}
+        self.publish(Draft(self, draft.folders | rewritten), touched, **properties)
+
     def _folders_in(self, write: str) -> Folders:
         if not self.dated_by:
             return {write: None}
         months = files.matching_names(self.spark, f"{self.location(write)}/month=*")
         return {f"{write}/{name}": name.removeprefix("month=") for name in months}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         given = {field.name: field.dataType for field in rows.schema}
         wrong = [field.simpleString() for field in self.schema if given.get(field.name) != field.dataType]
         if wrong:
             raise TypeError(f"rows for {self.path} lack the columns {', '.join(wrong)}")
-        return rows.selectExpr(*self.schema.names)
+        return rows.selectExpr(*self.schema.names, *notes)

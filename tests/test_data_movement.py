@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from candlemill import schemas, session
-from candlemill.plans import marts
+from candlemill.operators import joins
+from candlemill.plans import incremental, marts
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import compact_store, compact_table
 from candlemill.sources import nifty
 from candlemill.storage.warehouse import BRONZE, INDICATOR_MART
-from tests.builders import day, frame, raw_bar
+from tests.builders import day, frame, raw_bar, series, tuples
+from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -91,3 +93,32 @@ def test_compacted_bars_are_in_order_and_stored_as_differences(warehouse):
         keys = [(row["symbol"], row["date"]) for row in file.read().to_pylist()]
         assert keys == sorted(keys)
         assert "DELTA_BINARY_PACKED" in file.metadata.row_group(0).column(schemas.STORE.names.index("close")).encodings
+
+
+def test_an_indicator_update_shuffles_and_writes_its_changes_once(warehouse, writes):
+    load_two_months(warehouse)
+    marts.rebuild_indicator_mart(warehouse)
+    load(warehouse, raw_bar("A", MISSING_DAY, 500))
+    writes.clear()
+    changes = incremental.update_indicator_mart(warehouse)
+    assert writes.shuffles_of("close") == ["symbol"]
+    assert changes.count() == 21
+    assert set(changes.inputFiles()) < set(warehouse.read(INDICATOR_MART).inputFiles())
+
+
+def test_packed_keys_take_a_row_a_month_and_drop_exactly_their_days(spark, warehouse):
+    table, bars = warehouse.table(INDICATOR_MART), series(spark, A=range(1, 61), B=[1])
+    packed = table.pack_keys(bars.where("symbol = 'A' AND close NOT IN (30, 32)"))
+    assert packed.count() == 2
+    assert tuples(table.drop_keys(bars, packed), "symbol", "date") == [("A", day(30)), ("A", day(32)), ("B", day(1))]
+
+
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_a_join_by_stock_equals_a_plain_one_on_repeated_and_null_keys(spark, how):
+    def side(only: str, value: str):
+        keys = [("A", day(1)), ("A", day(1)), ("A", day(2)), ("A", None), (None, day(1)), (only, day(1))]
+        bars = frame(spark, schemas.RAW_BARS, (raw_bar(*key, price) for price, key in enumerate(keys)))
+        return bars.select(*schemas.BAR_KEY, value)
+
+    left, right = side("LEFT", "open"), side("RIGHT", "close")
+    assert_same_rows(joins.join_by_stock(left, right, how), left.join(right, schemas.BAR_KEY, how))
