@@ -4,6 +4,7 @@ The result equals a full rebuild. Each mart records how far it has got in the sa
 depends on the store alone, so either can be refreshed, stopped and retried without regard to the other.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,10 @@ from candlemill.operators.sectors import with_standing
 from candlemill.operators.staging import filter_valid_bars
 from candlemill.plans.marts import LOADED_THROUGH
 from candlemill.plans.summaries import stock_months
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY
+from candlemill.schemas import BAR_COLUMNS
 from candlemill.session import empty_frame
 from candlemill.storage.bronze import BronzeStore
-from candlemill.storage.scratch import materialize
+from candlemill.storage.scratch import dense_writer, materialize
 from candlemill.storage.table import Table
 from candlemill.storage.warehouse import INDICATOR_MART, SECTOR_MART, Warehouse
 
@@ -53,16 +54,18 @@ def update_sector_mart(warehouse: Warehouse, sector_map: DataFrame) -> DataFrame
     if _progress(mart) >= store.last_loaded_at:
         warehouse.update_catalog()
         return empty_frame(warehouse.spark, SECTOR_CHANGES)
-    restated = materialize(_changed_indicators(warehouse, store, mart), "restated")
-    keys = restated.select(*BAR_KEY)
-    others = for_rereading(mart.read_days(distinct_dates(keys)).join(keys, BAR_KEY, "left_anti"), keys)
-    days = others.unionByName(restated, allowMissingColumns=True).withColumnsRenamed(
+    restated = _changed_indicators(warehouse, store, mart, without=["sector", "sector_avg_return"])
+    restated = materialize(restated, "restated", dense_writer)
+    days, keys = distinct_dates(restated), mart.pack_keys(restated)
+    others = for_rereading(mart.drop_keys(mart.read_days(days).drop("sector"), keys), keys)
+    rows = others.unionByName(restated, allowMissingColumns=True).withColumnsRenamed(
         {"daily_return_rank": "old_rank", "sector_avg_return": "old_mean"}
     )
-    changes = with_standing(days.drop("sector"), sector_map).where(
-        "change IS NOT NULL OR daily_return_rank != old_rank OR NOT sector_avg_return <=> old_mean"
-    )
-    return _apply(changes.fillna(UPDATED, "change").selectExpr(*SECTOR_CHANGES.names), mart, store)
+    has_moved = F.expr("daily_return_rank != old_rank OR NOT sector_avg_return <=> old_mean")
+    redone = with_standing(rows, sector_map).withColumn("change", F.coalesce("change", F.when(has_moved, UPDATED)))
+    draft = mart.write(mart.arrange_if_few(redone), notes=["old_rank", "change"])
+    mart.merge_days(draft, days, **_caught_up(store))
+    return draft.rows.where("change IS NOT NULL")
 
 
 def _progress(mart: Table) -> datetime:
@@ -79,17 +82,12 @@ def _restate(bars: DataFrame) -> DataFrame:
     return with_indicators(daily_metrics(mark_reached(bars, MART_REACH))).where("is_reached")
 
 
-def _changed_indicators(warehouse: Warehouse, store: BronzeStore, mart: Table) -> DataFrame:
+def _changed_indicators(
+    warehouse: Warehouse, store: BronzeStore, mart: Table, without: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose indicators, as far as the mart shows them, the bars loaded since its last update change."""
     is_new, has_new = (F.col(name) > local_time(_progress(mart)) for name in ("loaded_at", "last_loaded_at"))
     surroundings = find_surroundings(stock_months(warehouse).withColumn("has_new", has_new), MART_REACH)
     bars = filter_valid_bars(surroundings.needed.read(store)).select(*BAR_COLUMNS, is_new.alias("is_new"))
-    old = surroundings.affected.read(mart)
+    old = surroundings.affected.read(mart).drop(*without)
     return changed_rows(bars, old, _restate).selectExpr(*old.columns, "change")
-
-
-def _apply(changes: DataFrame, mart: Table, store: BronzeStore) -> DataFrame:
-    """Inserted rows are appended, so only the months that hold an updated row are rewritten."""
-    changes = materialize(changes, "changes")
-    mart.merge(changes, updates=changes.where(F.col("change") == UPDATED), **_caught_up(store))
-    return changes

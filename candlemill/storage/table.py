@@ -228,6 +228,12 @@ class Table:
         """`merge` rows that are written already, without writing them again."""
         self._publish_with_kept(draft, *self._rewritten_for(updates), **properties)
 
+    def merge_days(self, draft: Draft, days: Collection[date], **properties) -> None:
+        """Let written rows replace all stored ones of `days`, without a join. Only those rows' months are rewritten."""
+        touched = self.folders_holding(distinct_dates(self.read_days(days), month_start(self.dated_by)))
+        kept = self.scan(touched).where(F.isnull(self.dated_by) | ~is_one_of(self.dated_by, days))
+        self._publish_with_kept(draft, touched, kept, **properties)
+
     def pack_keys(self, rows: DataFrame) -> DataFrame:
         """The keys of `rows`, for `drop_keys`.
 

@@ -15,7 +15,7 @@ from candlemill.plans import incremental, marts
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import compact_store, compact_table
 from candlemill.sources import nifty
-from candlemill.storage.warehouse import BRONZE, INDICATOR_MART
+from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART
 from tests.builders import day, frame, raw_bar, series, tuples
 from tests.comparison import assert_same_rows
 
@@ -122,3 +122,18 @@ def test_a_join_by_stock_equals_a_plain_one_on_repeated_and_null_keys(spark, how
 
     left, right = side("LEFT", "open"), side("RIGHT", "close")
     assert_same_rows(joins.join_by_stock(left, right, how), left.join(right, schemas.BAR_KEY, how))
+
+
+def test_a_sector_update_shuffles_and_writes_its_days_once(warehouse, writes):
+    load_two_months(warehouse)
+    marts.rebuild_sector_mart_alone(warehouse, letters(warehouse))
+    january = warehouse.table(SECTOR_MART).folders_holding([day(1)])
+    load(warehouse, raw_bar("A", MISSING_DAY, 500))
+    writes.clear()
+    changes = incremental.update_sector_mart(warehouse, letters(warehouse))
+    assert writes.shuffles_of("bb_upper") == ["date"]
+
+    updated = warehouse.table(SECTOR_MART)
+    assert set(changes.inputFiles()) < set(updated.read().inputFiles())
+    assert updated.folders_holding([day(1)]) == january
+    assert_same_rows(updated.read(), marts.rebuild_sector_mart_alone(warehouse, letters(warehouse)))
