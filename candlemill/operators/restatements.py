@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.exact import percent_change, rescaled_price, to_ticks
 from candlemill.functions.rolling import newest_first, previous, so_far, whole
 from candlemill.operators.changes import INSERTED
+from candlemill.operators.joins import join_by_stock
 from candlemill.operators.normalize import normalize_quotes
 from candlemill.schemas import BAR_KEY, NUMBERS, PRICES, RETURN
 
@@ -95,7 +96,7 @@ def repaired_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     old, new = (bars.withColumn(name, numbers).drop(*NUMBERS) for bars, name in ((stored, "old"), (fresh, "new")))
     closes = F.struct(to_ticks("new.close").alias("new"), to_ticks("old.close").alias("old"))
     anchor = F.last(F.when(F.expr("new.close > 0 AND old.close > 0"), closes), ignorenulls=True)
-    anchored = old.join(new, BAR_KEY, "full").withColumn("anchor", anchor.over(so_far(newest_first())))
+    anchored = join_by_stock(old, new, "full").withColumn("anchor", anchor.over(so_far(newest_first())))
 
     prices = (rescaled_price(f"old.{name}", "anchor.new", "anchor.old").alias(name) for name in PRICES)
     rescaled = F.when(F.isnotnull("anchor"), F.struct(*prices, F.col("old.volume").alias("volume")))

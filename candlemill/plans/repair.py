@@ -15,7 +15,7 @@ from candlemill.operators.restatements import KEPT, repaired_bars
 from candlemill.plans.inserts import with_origin
 from candlemill.plans.marts import refresh_marts
 from candlemill.schemas import BAR_COLUMNS
-from candlemill.storage.scratch import materialize, scratch_scope
+from candlemill.storage.scratch import dense_writer, materialize, scratch_scope
 from candlemill.storage.warehouse import REPAIR_LOG, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ def repair_history(
 
     sound = join_lookup(bars, verdicts.where("is_sound").select("download_id"), ["download_id"], "left_semi")
     fresh = coerce_bars(last_bar_per_key(sound, ["download_id"]))
-    repaired = materialize(repaired_bars(store.read().selectExpr("id AS stored_id", *BAR_COLUMNS), fresh), "repaired")
+    stored = store.read().selectExpr("id AS stored_id", *BAR_COLUMNS)
+    repaired = materialize(repaired_bars(stored, fresh), "repaired", dense_writer)
     with scratch_scope():
         stamped = store.add_audit_columns(with_origin(repaired.where(F.col("action") != KEPT), "repair", "download_id"))
         changes = materialize(stamped.withColumn("id", F.coalesce("stored_id", "id")), "changes")

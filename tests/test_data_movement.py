@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from candlemill import schemas, session
-from candlemill.operators import joins
+from candlemill.operators import joins, restatements
 from candlemill.plans import incremental, marts
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import compact_store, compact_table
 from candlemill.sources import nifty
+from candlemill.storage.scratch import materialize
 from candlemill.storage.warehouse import BRONZE, INDICATOR_MART, SECTOR_MART
 from tests.builders import day, frame, raw_bar, series, tuples
 from tests.comparison import assert_same_rows
@@ -137,3 +138,10 @@ def test_a_sector_update_shuffles_and_writes_its_days_once(warehouse, writes):
     assert set(changes.inputFiles()) < set(updated.read().inputFiles())
     assert updated.folders_holding([day(1)]) == january
     assert_same_rows(updated.read(), marts.rebuild_sector_mart_alone(warehouse, letters(warehouse)))
+
+
+def test_a_repair_matches_bars_and_finds_their_anchors_in_one_shuffle(spark, writes):
+    stored, fresh = series(spark, A=[10, 20]), series(spark, A=[0, 10, 11]).where("close > 0")
+    repaired = materialize(restatements.repaired_bars(stored, fresh), "repaired")
+    assert writes.shuffles_of("symbol") == ["symbol"]
+    assert tuples(repaired, "close", "action") == [(5, "rescaled"), (10, "replaced"), (11, "inserted")]
