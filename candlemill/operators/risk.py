@@ -8,6 +8,7 @@ from candlemill.functions.exact import from_units, percent_change, to_ticks
 from candlemill.functions.rolling import bar_number, before, running, so_far, trailing_sum
 from candlemill.operators.market import market_return
 from candlemill.schemas import BAR_KEY
+from candlemill.session import tasks_needed
 
 SESSIONS_PER_YEAR = 252
 DAYS_PER_YEAR = 365
@@ -65,9 +66,11 @@ def range_52_week(bars: DataFrame, days: int = DAYS_PER_YEAR) -> DataFrame:
     that a bar's year is the start of its own block plus the end of the one before: two running extremes (van Herk,
     1992). To offer its value to the next block, each bar also appears there as a copy.
     """
+    # Left to itself Spark sizes tasks by the shuffled bytes, a small part of what the bars and copies take in a sort.
+    tasks = max(2 * tasks_needed(bars), bars.sparkSession.sparkContext.defaultParallelism)
     both_blocks = (
         bars.select(*BAR_KEY, to_ticks("close").alias("ticks"))
-        .repartition("symbol")
+        .repartition(tasks, "symbol")
         .selectExpr("*", f"pmod(unix_date(date), {days}) AS day", "explode(array(false, true)) AS is_copy")
         .withColumn("block", F.expr(f"(unix_date(date) - day) div {days} + CAST(is_copy AS int)"))
     )

@@ -8,9 +8,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from candlemill import schemas, session
-from candlemill.operators import joins, restatements
+from candlemill.operators import joins, restatements, risk
 from candlemill.plans import incremental, marts
 from candlemill.plans.inserts import append_strict
 from candlemill.plans.maintenance import compact_store, compact_table
@@ -145,3 +146,14 @@ def test_a_repair_matches_bars_and_finds_their_anchors_in_one_shuffle(spark, wri
     repaired = materialize(restatements.repaired_bars(stored, fresh), "repaired")
     assert writes.shuffles_of("symbol") == ["symbol"]
     assert tuples(repaired, "close", "action") == [(5, "rescaled"), (10, "replaced"), (11, "inserted")]
+
+
+def test_a_task_of_the_52_week_range_does_not_grow_with_the_market(spark, monkeypatch):
+    def largest_task(stocks: int) -> int:
+        bars = spark.range(stocks).selectExpr("DATE '2024-01-01' AS date", "string(id) AS symbol", "10.0 AS close")
+        tasks = risk.range_52_week(bars).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        return max(tasks.value_counts().field("counts").to_pylist())
+
+    monkeypatch.setattr(session, "FILE_BYTES_PER_TASK", 8_000)
+    stocks = 500 * spark.sparkContext.defaultParallelism
+    assert largest_task(4 * stocks) < 1.5 * largest_task(stocks)
